@@ -43,6 +43,10 @@ class Feed:
     def attributes(self) -> list[str]:
         return self.columns[1:]
 
+    @property
+    def has_id(self) -> Column:
+        return F.col(self.key).isNotNull()
+
     @property
     def raw_table(self) -> str:
         return f"raw_{self.name}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -12,6 +13,28 @@ MOMENTS = ("amounts", "cents", "squared_cents")
 _TOLERANCE = 1e-6
 
 
+@dataclass(frozen=True)
+class Moments:
+    """The three sums of :func:`money_moments` for one set of amounts."""
+
+    count: int
+    cents: int
+    squared_cents: int
+
+    def __sub__(self, part: Moments) -> Moments:
+        return Moments(self.count - part.count, self.cents - part.cents, self.squared_cents - part.squared_cents)
+
+    @property
+    def mean(self) -> float:
+        return self.cents / (100 * self.count)
+
+    @property
+    def deviation(self) -> float:
+        """The sample deviation; 0 for a single amount."""
+        pairs = self.count * max(self.count - 1, 1)
+        return math.sqrt((self.count * self.squared_cents - self.cents**2) / pairs) / 100
+
+
 @dataclass(frozen=True)
 class SigmaRule:
     """The mean plus ``sigmas`` sample deviations, or ``fallback`` times the mean if the values do not vary."""
@@ -19,14 +42,15 @@ class SigmaRule:
     sigmas: float
     fallback: float
 
-    def threshold(self, mean: Column, deviation: Column) -> Column:
-        return F.when(deviation > 0, mean + self.sigmas * deviation).otherwise(mean * self.fallback)
+    def threshold_of(self, amounts: Moments) -> float:
+        """The threshold of amounts whose sums are known."""
+        return amounts.mean + self.sigmas * amounts.deviation if amounts.deviation else amounts.mean * self.fallback
 
     def aggregate(self, column: str) -> Column:
         """The threshold of a column's non-null values, as an aggregate expression."""
         # Merging partial deviations of equal values can leave floating-point noise instead of zero.
         deviation = F.when(varies(column), F.stddev_samp(column))
-        return self.threshold(F.avg(F.col(column).cast("double")), deviation)
+        return self._threshold(F.avg(F.col(column).cast("double")), deviation)
 
     def from_moments(self) -> Column:
         """The threshold of the amounts that a row's :func:`money_moments` columns describe; null for none."""
@@ -35,7 +59,10 @@ class SigmaRule:
         centre, rest = F.call_function("div", cents, count), cents % count
         scatter = (squares - centre * (cents + rest)).cast("double") - F.pow(rest, 2) / count
         deviation = F.sqrt(F.try_divide(scatter, count - 1))
-        return F.when(count > 0, self.threshold(cents.cast("double") / count, deviation) / 100)
+        return F.when(count > 0, self._threshold(cents.cast("double") / count, deviation) / 100)
+
+    def _threshold(self, mean: Column, deviation: Column) -> Column:
+        return F.when(deviation > 0, mean + self.sigmas * deviation).otherwise(mean * self.fallback)
 
 
 def varies(column: str) -> Column:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def moment(value: datetime) -> Column:
@@ -20,21 +20,21 @@ def month_of(column: Column | str) -> Column:
     return F.trunc(F.to_date(column), "month")
 
 
-def epoch_micros(column: str) -> Column:
-    return F.expr(f"({column} - {_EPOCH}) div INTERVAL 1 MICROSECOND")
+def time_slot(column: str, width: timedelta) -> Column:
+    """The number of the slot a timestamp falls in when all time since the year 1 is cut into slots of equal width."""
+    return F.call_function("div", F.col(column) - moment(datetime.min), F.lit(width))
 
 
-def time_slot(column: str, width: timedelta) -> Column:
-    """The number of the slot a timestamp falls in when time is cut into slots of equal width."""
-    micros, size = epoch_micros(column), F.lit(width // timedelta(microseconds=1))
-    return F.call_function("div", micros - F.pmod(micros, size), size)
+def microseconds(column: str) -> Column:
+    """A timestamp as a number, which can be negated to turn its order around inside a struct."""
+    return time_slot(column, _MICROSECOND)
 
 
-def as_instant(column: str) -> Column:
-    """A timestamp without a zone read as UTC, for operators such as watermarks that need an instant."""
-    return F.timestamp_micros(epoch_micros(column))
+def as_event_time(column: str) -> Column:
+    """A stand-in for use with watermarks, which need a zone and take everything before 1970 for late."""
+    return F.timestamp_micros(microseconds(column))
 
 
-def from_instant(column: str) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return F.expr(f"{_EPOCH} + unix_micros({column}) * INTERVAL 1 MICROSECOND")
+def from_event_time(column: str) -> Column:
+    """The inverse of :func:`as_event_time`."""
+    return moment(datetime.min) + F.unix_micros(column) * F.lit(_MICROSECOND)

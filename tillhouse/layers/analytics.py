@@ -1,38 +1,47 @@
-"""The five analytics views: customer profile, segments, product sales, churn and recommendations."""
+"""The five analytics views: customer profile, segments, product sales, churn and recommendations.
+
+Several take ``sales``: one row per order that has a known product, weighted as described in :mod:`.marts`.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS
-from tillhouse.layers.marts import sales_by
-from tillhouse.operators.joins import offer_each, skew_join
+from tillhouse.layers.marts import spend_by
+from tillhouse.operators.joins import matching, offer_each
 from tillhouse.operators.ranking import overall_top_with_ties
 from tillhouse.sources.scratch import materialize
 
+# The silence after which a customer has churned, and the edges of the customer segments.
 CHURN_DAYS = 30
+MEDIUM_VALUE_FROM = 5000
+HIGH_VALUE_ABOVE = 10000
+FREQUENT_FROM = 10
 
 
-def customer_totals(customer_mart: DataFrame, order_mart: DataFrame, count_orders_once: bool = False) -> DataFrame:
+def customer_totals(customer_mart: DataFrame, sales: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     """Orders and spend of every customer. Without orders the spend is null and the signup counts as last order."""
-    sales = sales_by(order_mart, ["customer_id"], count_orders_once)
-    return customer_mart.join(sales, "customer_id", "left").selectExpr(
+    return customer_mart.join(spend_by(sales, ["customer_id"], summed), "customer_id", "left").selectExpr(
         *CUSTOMERS.columns,
         "coalesce(orders, 0) AS total_orders",
         "double(amount) AS total_spent",
-        "double(amount) / terms AS avg_order_value",
+        "double(amount) / weight AS avg_order_value",
         "coalesce(last_date, signup_date) AS last_order_date",
+        *summed,
     )
 
 
 def with_spend_filled(totals: DataFrame) -> DataFrame:
     """Give customers without orders the unweighted means of those with orders. Reads ``totals`` twice."""
     # Summing in decimals keeps a mean that lies exactly on a segment's edge from slipping off it.
-    spent = F.sum(F.col("total_spent").cast("decimal(38,2)")).cast("double")
-    means = F.struct(F.try_divide(spent, F.count("total_spent")).alias("spent"), F.avg("avg_order_value").alias("value"))
+    all_spent = F.sum(F.col("total_spent").cast("decimal(38,2)")).cast("double")
+    mean_spent = F.try_divide(all_spent, F.count("total_spent"))
+    means = F.struct(mean_spent.alias("spent"), F.avg("avg_order_value").alias("value"))
     return (
         totals.withColumn("means", totals.agg(means).scalar())
         .withColumn("total_spent", F.coalesce("total_spent", "means.spent"))
@@ -42,25 +51,28 @@ def with_spend_filled(totals: DataFrame) -> DataFrame:
 
 
 def customer_360(
-    totals: DataFrame, order_mart: DataFrame, anomaly_mart: DataFrame, by_business_key: bool = False
+    customer_mart: DataFrame, sales: DataFrame, findings: DataFrame, by_business_key: bool = False
 ) -> DataFrame:
-    """Customer totals with the number of findings about the customer's orders.
+    """:func:`customer_totals` with the number of ``findings`` about the customer's orders.
 
     Findings are counted before they meet the orders, so they neither multiply rows nor change a sum.
     ``by_business_key`` counts the findings whose business key equals the customer's id instead.
     """
-    counts = anomaly_mart.groupBy("business_key").agg(F.count("*").alias("anomaly_count"))
+    key = "customer_id" if by_business_key else "order_id"
+    counts = findings.groupBy(F.col("business_key").alias(key)).agg(F.count("*").alias("anomaly_count"))
     if by_business_key:
-        per_customer = counts.withColumnRenamed("business_key", "customer_id")
+        profiles = customer_totals(customer_mart, sales).join(counts, key, "left")
     else:
-        buyers = order_mart.select(F.col("order_id").alias("business_key"), "customer_id").distinct()
-        per_customer = (
-            buyers.join(counts, "business_key").groupBy("customer_id").agg(F.sum("anomaly_count").alias("anomaly_count"))
-        )
-    return totals.join(per_customer, "customer_id", "left").fillna(0, ["anomaly_count"])
+        profiles = customer_totals(customer_mart, sales.join(counts, key, "left"), summed=["anomaly_count"])
+    return profiles.fillna(0, ["anomaly_count"])
 
 
-def with_segments(totals: DataFrame, medium_from: int = 5000, high_above: int = 10000, frequent_from: int = 10) -> DataFrame:
+def with_segments(
+    totals: DataFrame,
+    medium_from: int = MEDIUM_VALUE_FROM,
+    high_above: int = HIGH_VALUE_ABOVE,
+    frequent_from: int = FREQUENT_FROM,
+) -> DataFrame:
     """Add ``value_segment`` by spend and ``frequency_segment`` by number of orders."""
     spent = F.col("total_spent")
     value = F.when(spent > high_above, "HIGH VALUE").when(spent >= medium_from, "MEDIUM VALUE").otherwise("LOW VALUE")
@@ -87,32 +99,32 @@ def churn_customers(totals: DataFrame, as_of: date, churn_days: int = CHURN_DAYS
     return with_churn(totals, as_of, churn_days).select(*columns)
 
 
-def sales_insights(product_mart: DataFrame) -> DataFrame:
+def sales_insights(dim_products: DataFrame, daily_sales: DataFrame) -> DataFrame:
     """Units, revenue and mean revenue per selling day of every product; all null if it never sold."""
-    revenue = F.sum("total_revenue")
-    return product_mart.groupBy("product_id", "product_name", "category").agg(
+    totals = daily_sales.groupBy("product_id").agg(
         F.sum("total_quantity_sold").alias("total_quantity"),
-        revenue.alias("total_revenue"),
-        F.try_divide(revenue.cast("double"), F.count("total_revenue")).alias("avg_revenue_per_day"),
+        F.sum("total_revenue").alias("total_revenue"),
+        (F.sum("total_revenue").cast("double") / F.count("*")).alias("avg_revenue_per_day"),
     )
+    return dim_products.select("product_id", "product_name", "category").join(totals, "product_id", "left")
 
 
 def best_sellers(dim_products: DataFrame, fact: DataFrame, k: int = 5, unsold_rank_first: bool = False) -> DataFrame:
     """The ``k`` products with the most ``units`` sold, and any that tie with them."""
-    sold = materialize(fact.dropna(subset="product_id").groupBy("product_id").agg(F.sum("quantity").alias("units")))
+    sold = materialize(fact.where("product_id IS NOT NULL").groupBy("product_id").agg(F.sum("quantity").alias("units")))
     if not unsold_rank_first:
-        return overall_top_with_ties(sold, k, F.col("units"))
+        return overall_top_with_ties(sold, k, "units")
     unsold = dim_products.select("product_id").join(sold, "product_id", "left").where("units IS NULL")
-    return unsold.unionByName(overall_top_with_ties(sold, max(k - unsold.count(), 0), F.col("units")))
+    return unsold.unionByName(overall_top_with_ties(sold, max(k - unsold.count(), 0), "units"))
 
 
-def unbought(customers: DataFrame, products: DataFrame, order_mart: DataFrame) -> DataFrame:
+def unbought(customers: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
     """Each customer with each of the shortlisted products that they have not bought."""
     pair = ["customer_id", "product_id"]
-    bought = skew_join(order_mart.select(*pair), products.select("product_id"), "product_id", "left_semi").distinct()
+    bought = matching(fact.select(*pair), products, "product_id").distinct()
     return offer_each(customers.select("customer_id"), products).join(bought, pair, "left_anti")
 
 
-def recommendations(customer_mart: DataFrame, popular: DataFrame, order_mart: DataFrame) -> DataFrame:
+def recommendations(customer_mart: DataFrame, popular: DataFrame, fact: DataFrame) -> DataFrame:
     """The :func:`best_sellers` that each customer has not bought yet. Nothing replaces a bought one."""
-    return unbought(customer_mart, popular, order_mart).selectExpr("customer_id", "product_id AS recommended_product")
+    return unbought(customer_mart, popular, fact).selectExpr("customer_id", "product_id AS recommended_product")

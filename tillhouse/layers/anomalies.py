@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import concurrently
 from tillhouse.functions.thresholds import SigmaRule
 from tillhouse.functions.times import moment
-from tillhouse.operators.joins import union_all
-from tillhouse.operators.ranking import top_tile
+from tillhouse.operators.ranking import in_top_tile
 from tillhouse.sources.run_table import NO_RUN, RUN
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.warehouse import Warehouse
 
 ORDER_RULES = "order_rules"
+JUDGED_COLUMNS = ("order_id", "order_item_id", "quantity", "total_amount")
 
 # The thresholds for amounts and for quantities.
 HIGH_VALUE = SigmaRule(sigmas=2, fallback=1.5)
@@ -31,35 +32,42 @@ REASONS = {
     "HIGH_QUANTITY_FOR_PRODUCT": "Quantity far above the product's usual one",
 }
 
+_OPTIONAL_COLUMNS = {"order_item_id": "string", "threshold_value": "double", "baseline_rows": "bigint"}
 
-def as_findings(rows: DataFrame, anomaly_type: str, key: str, metric: str) -> DataFrame:
+
+def as_findings(rows: DataFrame, anomaly_type: Column, key: str, metric: str) -> DataFrame:
     """Rows that met a rule, in the shape of the log. ``order_item_id`` and ``threshold_value`` are optional."""
-    optional = {"order_item_id": "string", "threshold_value": "double", "baseline_rows": "bigint"}
-    return rows.select(
-        F.lit(anomaly_type).alias("anomaly_type"),
+    missing = {name: F.lit(None).cast(kind) for name, kind in _OPTIONAL_COLUMNS.items() if name not in rows.columns}
+    reasons = F.map_from_arrays(F.lit(list(REASONS)), F.lit(list(REASONS.values())))
+    return rows.withColumns(missing).select(
+        anomaly_type.alias("anomaly_type"),
         F.col(key).alias("business_key"),
         F.col(metric).cast("decimal(38,2)").alias("metric_value"),
-        *(F.col(name) if name in rows.columns else F.lit(None).cast(kind).alias(name) for name, kind in optional.items()),
+        *_OPTIONAL_COLUMNS,
         F.lit("YES").alias("anomaly_flag"),
-        F.lit(REASONS[anomaly_type]).alias("anomaly_reason"),
+        reasons[anomaly_type].alias("anomaly_reason"),
     )
 
 
-def above_threshold(rows: DataFrame, column: str, rule: SigmaRule) -> DataFrame:
-    """The rows whose value exceeds the threshold of the whole column, with that ``threshold_value``."""
-    judged = rows.withColumn("threshold_value", rows.agg(rule.aggregate(column)).scalar())
-    return judged.where(F.col(column) > F.col("threshold_value"))
-
-
 def order_findings(fact: DataFrame) -> DataFrame:
-    """One finding per fact row and rule it meets. The fact is read several times, so pass a stored one."""
-    amounts = fact.select("order_id", "order_item_id", "total_amount")
-    hits = [
-        ("HIGH_ORDER_VALUE", "total_amount", above_threshold(fact, "total_amount", HIGH_VALUE)),
-        ("HIGH_QUANTITY", "quantity", above_threshold(fact, "quantity", HIGH_QUANTITY)),
-        ("TOP_10_PERCENT_ORDERS", "total_amount", top_tile(amounts, 10, "total_amount", ["order_id", "order_item_id"])),
-    ]
-    return union_all(as_findings(rows, anomaly_type, "order_id", metric) for anomaly_type, metric, rows in hits)
+    """One finding per fact row and rule it meets.
+
+    The limits are worked out first, and one scan then applies all three rules. The fact is never shuffled, but it
+    is read several times, so pass a stored one.
+    """
+    thresholds = fact.agg(HIGH_VALUE.aggregate("total_amount"), HIGH_QUANTITY.aggregate("quantity"))
+    row_id = [name for name in ("order_id", "order_item_id", RUN) if name in fact.columns]
+    (value_limit, quantity_limit), in_top_tenth = concurrently(
+        fact.sparkSession, [thresholds.first, lambda: in_top_tile(fact, 10, "total_amount", row_id)]
+    )
+    too_valuable, too_many = F.col("total_amount") > value_limit, F.col("quantity") > quantity_limit
+    hits = F.array(
+        F.when(too_valuable, _hit("HIGH_ORDER_VALUE", "total_amount", value_limit)),
+        F.when(too_many, _hit("HIGH_QUANTITY", "quantity", quantity_limit)),
+        F.when(in_top_tenth, _hit("TOP_10_PERCENT_ORDERS", "total_amount", None)),
+    )
+    flagged = fact.where(too_valuable | too_many | in_top_tenth).select("order_id", "order_item_id", F.inline(hits))
+    return as_findings(flagged.dropna(subset="rule"), F.col("rule"), "order_id", "metric")
 
 
 def log_findings(warehouse: Warehouse, detector: str, run: int, findings: DataFrame, run_time: datetime) -> None:
@@ -70,12 +78,14 @@ def log_findings(warehouse: Warehouse, detector: str, run: int, findings: DataFr
     warehouse.anomaly_log(detector).write(run, entries)
 
 
-def detect_order_anomalies(warehouse: Warehouse, run: int, fact: DataFrame, run_time: datetime) -> None:
-    """Judge the whole fact and log the findings. An empty fact leaves the log untouched."""
-    if warehouse.anomaly_log(ORDER_RULES).last_run() >= run or fact.isEmpty():
+def detect_order_anomalies(warehouse: Warehouse, run: int, run_time: datetime, fact: DataFrame | None = None) -> None:
+    """Judge the whole ``fact``, by default the warehouse's, and log the findings. An empty one writes nothing."""
+    if warehouse.anomaly_log(ORDER_RULES).holds(run):
         return
     with scratch_scope():
-        log_findings(warehouse, ORDER_RULES, run, order_findings(fact), run_time)
+        rows = _stored_measures(warehouse, run) if fact is None else materialize(fact.select(*JUDGED_COLUMNS))
+        if not rows.isEmpty():
+            log_findings(warehouse, ORDER_RULES, run, order_findings(rows), run_time)
 
 
 def logged_order_anomalies(warehouse: Warehouse) -> DataFrame:
@@ -99,3 +109,22 @@ def with_anomaly_flags(fact: DataFrame, findings: DataFrame) -> DataFrame:
         .agg(*(F.bool_or(F.col("anomaly_type") == kind).alias(name) for name, kind in flags.items()))
     )
     return fact.select("*", row_id).join(flagged, "row_id", "left").drop("row_id").fillna(False, list(flags))
+
+
+def _hit(rule: str, metric: str, threshold: float | None) -> Column:
+    return F.struct(
+        F.lit(rule).alias("rule"),
+        F.col(metric).cast("decimal(38,2)").alias("metric"),
+        F.lit(threshold).cast("double").alias("threshold_value"),
+    )
+
+
+def _stored_measures(warehouse: Warehouse, run: int) -> DataFrame:
+    """The warehouse's fact in a form that is cheap to scan again and again."""
+    table = warehouse.fact_orders
+    if warehouse.options.append_fact:
+        # Only their run tells the copies of a row apart.
+        return table.written(through=run)
+    rows = table.read(run).select(*JUDGED_COLUMNS)
+    has_replaced_rows = table.last_run(run - 1) != NO_RUN
+    return materialize(rows) if has_replaced_rows else rows

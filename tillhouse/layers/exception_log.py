@@ -10,42 +10,38 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import LOADED_AT, Feed
 from tillhouse.functions.times import moment
-from tillhouse.layers.validation import chosen_rows
 from tillhouse.operators.joins import skew_join, union_all
 
 
-def failed_checks(raw: Mapping[Feed, DataFrame], validated: Mapping[Feed, DataFrame], run_time: datetime) -> DataFrame:
-    """Log rows for every raw row without an id and for the chosen row of every id.
+def failed_checks(
+    feed: Feed, raw: DataFrame, chosen: DataFrame, parents: Mapping[Feed, DataFrame], run_time: datetime
+) -> DataFrame:
+    """Log rows for the ``raw`` rows without an id, and for the ``chosen`` row of every id.
 
-    Foreign keys are checked against the ``validated`` parents, and only for rows that are valid themselves. Such a
+    Foreign keys are checked against the validated ``parents``, and only for rows that are valid themselves. Such a
     row stays valid, because its parent may just be late.
     """
-    failures = union_all(_feed_failures(rows, feed, validated) for feed, rows in raw.items())
-    return failures.withColumns({"error_id": F.expr("uuid()"), "error_timestamp": moment(run_time)})
-
-
-def _feed_failures(raw: DataFrame, feed: Feed, validated: Mapping[Feed, DataFrame]) -> DataFrame:
-    rule, lacks_id = feed.rule, F.col(feed.key).isNull()
+    rule, chosen = feed.rule, chosen.where(feed.has_id)
     checks = [
-        (lacks_id, _error("NULL_CHECK", feed.key, f"expected {feed.key} IS NOT NULL")),
+        (~feed.has_id, _error("NULL_CHECK", feed.key, f"expected {feed.key} IS NOT NULL")),
         (~rule.passes, _error(rule.error_type, rule.column, f"expected {rule.column} {rule.condition}")),
     ]
-    chosen = chosen_rows(raw, feed)
     for relation in feed.relations:
         column, found = relation.column, f"found_{relation.column}"
-        chosen = skew_join(chosen, validated[relation.parent].select(column, F.lit(True).alias(found)), column, "left")
-        dangles = ~lacks_id & rule.passes & F.col(column).isNotNull() & F.col(found).isNull()
+        chosen = skew_join(chosen, parents[relation.parent].select(column, F.lit(True).alias(found)), column, "left")
+        dangles = feed.has_id & rule.passes & F.col(column).isNotNull() & F.col(found).isNull()
         checks.append((dangles, _error("REFERENCE", column, f"{column} is not in validated {relation.parent.name}")))
 
-    examined = union_all([chosen, raw.where(lacks_id)])
+    examined = union_all([chosen, raw.where(~feed.has_id)])
     errors = [F.when(fails, error) for fails, error in checks]
-    return examined.where(F.coalesce(*errors).isNotNull()).select(
+    failures = examined.where(F.coalesce(*errors).isNotNull()).select(
         F.lit(feed.raw_table).alias("source_table"),
         F.col(feed.key).alias("business_key"),
         F.inline(F.array_compact(F.array(*errors))),
         F.to_variant_object(F.struct(*feed.columns, LOADED_AT)).alias("error_record"),
         F.col(LOADED_AT).alias("loaded_at"),
     )
+    return failures.withColumns({"error_id": F.expr("uuid()"), "error_timestamp": moment(run_time)})
 
 
 def _error(error_type: str, column: str, message: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
@@ -24,22 +24,16 @@ def check_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     Adds ``field_<i>``, ``field_count``, ``is_blank`` and ``fault``, which is null for a good line. Missing fields
     are null and surplus ones are ignored.
     """
-    split = lines.withColumn("fields", split_fields(F.col("line_text"))).withColumns(
-        {
-            **{f"field_{i}": field_text(F.get("fields", i)) for i in range(_FIELDS)},
-            "field_count": F.size("fields"),
-            "is_blank": F.trim("line_text") == "",
-        }
+    split = lines.withColumn("fields", _computed_once(split_fields(F.col("line_text"))))
+    texts = F.struct(*(field_text(F.get("fields", i)).alias(f"field_{i}") for i in range(_FIELDS)))
+    parsed = split.withColumn("texts", _computed_once(texts)).select(
+        *lines.columns,
+        "texts.*",
+        F.size("fields").alias("field_count"),
+        (F.trim("line_text") == "").alias("is_blank"),
     )
-    faults = []
-    for feed in feeds:
-        for i, (name, data_type) in enumerate(feed.types.items()):
-            if data_type != "string":
-                text = F.col(f"field_{i}")
-                fails = (F.col("feed") == feed.name) & text.isNotNull() & convert(text, data_type).isNull()
-                fault = F.struct(F.lit(name).alias("bad_column"), text.alias("bad_value"), "line_text")
-                faults.append(F.when(fails, fault))
-    return split.withColumn("fault", F.coalesce(*faults)).drop("fields", "line_text")
+    faults = (F.when(F.col("feed") == feed.name, _first_fault(feed)) for feed in feeds)
+    return parsed.withColumn("fault", F.coalesce(*faults)).drop("line_text")
 
 
 def raw_rows(checked: DataFrame, feed: Feed) -> DataFrame:
@@ -77,3 +71,18 @@ def load_lines(warehouse: Warehouse, run: int, checked: DataFrame, feeds: Sequen
     outputs = [(warehouse.raw(feed), raw_rows(checked, feed)) for feed in feeds]
     outputs += [(warehouse.quarantine, rejected_lines(checked)), (warehouse.load_history, file_report(checked))]
     concurrently(warehouse.spark, (partial(table.write, run, rows) for table, rows in outputs))
+
+
+def _first_fault(feed: Feed) -> Column:
+    faults = []
+    for i, (name, data_type) in enumerate(feed.types.items()):
+        if data_type != "string":
+            text = F.col(f"field_{i}")
+            fault = F.struct(F.lit(name).alias("bad_column"), text.alias("bad_value"), "line_text")
+            faults.append(F.when(text.isNotNull() & convert(text, data_type).isNull(), fault))
+    return F.coalesce(*faults)
+
+
+def _computed_once(value: Column) -> Column:
+    """Catalyst copies a plain column's expression into every filter that uses it, but not a generated column's."""
+    return F.explode(F.array(value))

@@ -1,7 +1,7 @@
 """The five marts: the star schema and the anomaly log in the shapes that reports start from.
 
-The fact repeats an order's amount on each of its items, and by default the marts add it up that way.
-``count_orders_once`` counts it once per customer or product instead.
+The fact repeats an order's amount on each of its items, and by default the marts add it up that way. Figures per
+customer are still worked out from one row per order, whose ``weight`` says how many times its amount counts.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS
+from tillhouse.feeds import CUSTOMERS, ORDERS
 from tillhouse.operators.history import CURRENT, END, START
 
 
@@ -26,54 +26,25 @@ def order_mart(fact: DataFrame) -> DataFrame:
     return complete.withColumn("price_per_unit", F.try_divide(F.col("total_amount").cast("double"), "quantity"))
 
 
-def sales_by(fact: DataFrame, keys: Sequence[str], count_orders_once: bool = False) -> DataFrame:
-    """Distinct ``orders``, ``units``, summed ``amount``, its number of ``terms`` and the ``last_date`` per group.
-
-    Rows are reduced per order first, which spreads a hot group and makes the distinct count a plain one.
-    """
-    per_order = fact.groupBy(*keys, "order_id").agg(
-        F.sum("quantity").alias("units"),
-        (F.max if count_orders_once else F.sum)("total_amount").alias("amount"),
-        (F.lit(1) if count_orders_once else F.count("*")).alias("terms"),
-        F.max("order_date").alias("last_date"),
-    )
-    return per_order.groupBy(*keys).agg(
-        F.count("*").alias("orders"),
-        F.sum("units").alias("units"),
-        F.sum("amount").cast("decimal(38,2)").alias("amount"),
-        F.sum("terms").alias("terms"),
-        F.max("last_date").alias("last_date"),
-    )
+def product_mart(dim_products: DataFrame, daily_sales: DataFrame) -> DataFrame:
+    """The :func:`daily_product_sales` of every product. An unsold product has one row without a day."""
+    described = dim_products.select("product_id", "product_name", "category")
+    return described.join(daily_sales, "product_id", "left").fillna(0, ["total_orders"])
 
 
-def product_mart(dim_products: DataFrame, fact: DataFrame, count_orders_once: bool = False) -> DataFrame:
-    """Orders, units and revenue per product and day. An unsold product has one row without a day."""
-    daily = sales_by(fact, ["product_id", "order_date"], count_orders_once)
-    return dim_products.join(daily, "product_id", "left").selectExpr(
-        "product_id",
-        "product_name",
-        "category",
-        "order_date AS sales_date",
-        "coalesce(orders, 0) AS total_orders",
-        "units AS total_quantity_sold",
-        "amount AS total_revenue",
-    )
-
-
-def customer_activity_mart(
-    dim_customers: DataFrame, fact: DataFrame, count_orders_once: bool = False, all_versions: bool = False
-) -> DataFrame:
+def customer_activity_mart(dim_customers: DataFrame, weighted: DataFrame, all_versions: bool = False) -> DataFrame:
     """Orders, spend and mean order value per customer and day. A customer without orders has one row without a day.
 
-    With ``all_versions``, each name and city that a customer ever had is listed with the fact rows pointing to it.
+    With ``all_versions``, each name and city that a customer ever had is listed with the orders pointing to it.
     """
     if all_versions:
-        versions = dim_customers.join(sales_by(fact, ["customer_sk", "order_date"], count_orders_once), "customer_sk", "left")
-        sums = (F.sum(name).alias(name) for name in ("orders", "amount", "terms"))
+        spend = spend_by(weighted, ["customer_sk", "order_date"])
+        sums = (F.sum(name).alias(name) for name in ("orders", "amount", "weight"))
+        versions = dim_customers.join(spend, "customer_sk", "left")
         daily = versions.groupBy("customer_id", "name", "city", "order_date").agg(*sums)
     else:
-        sales = sales_by(fact, ["customer_id", "order_date"], count_orders_once)
-        daily = customer_mart(dim_customers).join(sales, "customer_id", "left")
+        spend = spend_by(weighted, ["customer_id", "order_date"])
+        daily = customer_mart(dim_customers).join(spend, "customer_id", "left")
     return daily.selectExpr(
         "customer_id",
         "name",
@@ -81,10 +52,55 @@ def customer_activity_mart(
         "order_date AS activity_date",
         "coalesce(orders, 0) AS total_orders",
         "amount AS total_spent",
-        "double(amount) / terms AS avg_order_value",
+        "double(amount) / weight AS avg_order_value",
     )
 
 
 def anomaly_mart(anomaly_log: DataFrame) -> DataFrame:
     """The anomaly log with an indicator that reports can add up."""
     return anomaly_log.withColumn("anomaly_indicator", F.col("anomaly_flag").eqNullSafe("YES").cast("int"))
+
+
+def daily_product_sales(fact: DataFrame, count_orders_once: bool = False) -> DataFrame:
+    """Orders, units and revenue per sold product and day.
+
+    Rows are reduced per order first, which spreads a best seller and makes the distinct count a plain one.
+    """
+    per_order = (
+        fact.where("product_id IS NOT NULL")
+        .groupBy("order_id", "product_id", F.col("order_date").alias("sales_date"))
+        .agg(F.sum("quantity").alias("units"), (F.max if count_orders_once else F.sum)("total_amount").alias("amount"))
+    )
+    return per_order.groupBy("product_id", "sales_date").agg(
+        F.count("*").alias("total_orders"),
+        F.sum("units").alias("total_quantity_sold"),
+        F.sum("amount").cast("decimal(38,2)").alias("total_revenue"),
+    )
+
+
+def weighted_orders(fact: DataFrame, count_orders_once: bool = False) -> DataFrame:
+    """One row per order of the fact or the order mart. Its ``weight`` is its number of rows there, or else 1."""
+    header = [name for name in fact.columns if name in ("customer_sk", *ORDERS.columns)]
+    return fact.groupBy(*header).agg((F.lit(1) if count_orders_once else F.count("*")).alias("weight"))
+
+
+def weighted_by_items(orders: DataFrame, items: DataFrame, how: str) -> DataFrame:
+    """Like :func:`weighted_orders`, but without building the fact: of the items, only their counts are joined.
+
+    ``how`` is "left" to keep orders without items, with a weight of 1, or "inner" to leave them out.
+    """
+    counts = items.groupBy("order_id").agg(F.count("*").alias("weight"))
+    return orders.select(*ORDERS.columns).join(counts, "order_id", how).fillna(1, ["weight"])
+
+
+def spend_by(weighted: DataFrame, keys: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
+    """Per group of weighted orders: how many ``orders``, their ``weight``, weighted ``amount`` and ``last_date``.
+
+    The columns in ``summed`` are added up too, once per order.
+    """
+    return weighted.groupBy(*keys).agg(
+        F.count("*").alias("orders"),
+        F.sum(F.col("total_amount") * F.col("weight")).cast("decimal(38,2)").alias("amount"),
+        F.max("order_date").alias("last_date"),
+        *(F.sum(name).alias(name) for name in ("weight", *summed)),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from tillhouse.layers.dimensions import customer_changes, product_changes
 from tillhouse.layers.validation import prepared, valid_rows
 from tillhouse.operators.history import CURRENT
-from tillhouse.operators.joins import matching, skew_join, union_all
+from tillhouse.operators.joins import has_hot_key, matching, skew_join, union_all, with_children
 from tillhouse.sources.run_table import NO_RUN, RUN, RunTable
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.warehouse import Warehouse
@@ -30,35 +31,47 @@ _FACT_COLUMNS = (
 )
 
 
-def order_fact(orders: DataFrame, items: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
+def order_fact(
+    orders: DataFrame, items: DataFrame, dim_customers: DataFrame, dim_products: DataFrame, huge_orders: bool = True
+) -> DataFrame:
     """One row per order and item, and one per order without items. The order's amount repeats on each.
 
-    A customer or product that its dimension does not know is null, so that no order is lost.
+    A customer or product that its dimension does not know is null, so that no order is lost. Knowing that there
+    are no ``huge_orders`` saves a pass over the items.
     """
     headers = _resolved(orders.select(*ORDERS.columns), dim_customers.where(CURRENT), "customer_id", "customer_sk")
     lines = _resolved(items.select(*ORDER_ITEMS.columns), dim_products, "product_id", "product_sk")
-    # An outer join could not split the items of a huge order over several tasks; an inner join can.
-    with_items = skew_join(lines, headers, "order_id")
-    without_items = skew_join(headers, items.select("order_id").distinct(), "order_id", "left_anti")
-    return union_all([with_items, without_items]).select(*_FACT_COLUMNS)
+    return with_children(headers, lines, "order_id", huge_orders).select(*_FACT_COLUMNS)
 
 
-def load_star(warehouse: Warehouse, run: int, run_time: datetime) -> None:
-    """Bring both dimensions and then the fact up to date with the validated tables as of ``run``."""
+def load_star(warehouse: Warehouse, run: int, run_time: datetime, raw: Mapping[Feed, DataFrame] | None = None) -> None:
+    """Bring both dimensions and then the fact up to date with the validated tables as of ``run``.
+
+    A warehouse that tracks corrections feeds its dimensions from the ``raw`` rows, which carry their ``run_no``.
+    """
     if warehouse.fact_orders.last_run() >= run:
         return
+    options = warehouse.options
+    if options.track_corrections and raw is None:
+        raise ValueError("tracking corrections needs the raw customer and product rows")
+
+    def unseen_by(dimension: RunTable, feed: Feed) -> DataFrame:
+        since = dimension.last_run(run - 1)
+        if options.track_corrections:
+            return valid_rows(prepared(raw[feed].where(F.col(RUN).between(since + 1, run)), feed, options), feed)
+        return warehouse.validated(feed).written(since, run).drop(RUN)
 
     def load_customers() -> None:
         table = warehouse.dim_customers
-        news = _news(warehouse, CUSTOMERS, table, run)
-        table.write(run, customer_changes(table.read(), news, run_time, warehouse.options.null_is_a_change))
+        customers = unseen_by(table, CUSTOMERS)
+        table.write(run, customer_changes(table.read(), customers, run_time, options.null_is_a_change))
 
     def load_products() -> None:
         table = warehouse.dim_products
-        table.write(run, product_changes(table.read(), _news(warehouse, PRODUCTS, table, run)))
+        table.write(run, product_changes(table.read(), unseen_by(table, PRODUCTS)))
 
-    concurrently(warehouse.spark, [load_customers, load_products])
     with scratch_scope():
+        concurrently(warehouse.spark, [load_customers, load_products])
         _load_fact(warehouse, run)
 
 
@@ -76,21 +89,14 @@ def _resolved(rows: DataFrame, dimension: DataFrame, key: str, surrogate: str) -
     return skew_join(rows, known, key, "left").withColumn(key, F.when(F.col("is_known"), F.col(key))).drop("is_known")
 
 
-def _news(warehouse: Warehouse, feed: Feed, dimension: RunTable, run: int) -> DataFrame:
-    """One valid row per id that the dimension has yet to see."""
-    since = dimension.last_run(run - 1)
-    if warehouse.options.track_corrections:
-        return valid_rows(prepared(warehouse.raw(feed).written(since, run), feed, warehouse.options), feed)
-    return warehouse.validated(feed).written(since, run).drop(RUN)
-
-
 def _load_fact(warehouse: Warehouse, run: int) -> None:
     orders, items = (warehouse.validated(feed).read(run) for feed in (ORDERS, ORDER_ITEMS))
+    huge_orders = has_hot_key(items, "order_id")
     since = warehouse.fact_orders.last_run()
     if since != NO_RUN and not warehouse.options.append_fact:
         affected = materialize(_affected_orders(warehouse, orders, items, since, run))
         orders, items = (matching(rows, affected, "order_id") for rows in (orders, items))
-    fact = order_fact(orders, items, warehouse.dim_customers.read(run), warehouse.dim_products.read(run))
+    fact = order_fact(orders, items, warehouse.dim_customers.read(run), warehouse.dim_products.read(run), huge_orders)
     if warehouse.options.whole_money:
         fact = fact.withColumn("total_amount", F.round("total_amount"))
     warehouse.fact_orders.write(run, fact)
@@ -99,12 +105,12 @@ def _load_fact(warehouse: Warehouse, run: int) -> None:
 def _affected_orders(warehouse: Warehouse, orders: DataFrame, items: DataFrame, since: int, run: int) -> DataFrame:
     """The orders that are new, have a new item, or point to a customer or product with a new surrogate key."""
     customers = warehouse.dim_customers.written(since, run).select("customer_id").distinct()
-    last_product_key = warehouse.dim_products.read(since).agg(F.coalesce(F.max("product_sk"), F.lit(0))).scalar()
-    products = warehouse.dim_products.written(since, run).where(F.col("product_sk") > last_product_key)
+    last_product_key = warehouse.dim_products.written(through=since).agg(F.max("product_sk")).scalar()
+    is_new_product = F.col("product_sk") > F.coalesce(last_product_key, F.lit(0))
     causes = [
         warehouse.validated(ORDERS).written(since, run),
         warehouse.validated(ORDER_ITEMS).written(since, run),
         matching(orders, customers, "customer_id"),
-        matching(items, products, "product_id"),
+        matching(items, warehouse.dim_products.written(since, run).where(is_new_product), "product_id"),
     ]
     return union_all(rows.select("order_id") for rows in causes).distinct()

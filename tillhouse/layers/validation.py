@@ -6,10 +6,11 @@ insert-only: once an id is stored, later rows of it change nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
@@ -20,9 +21,24 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.merge import unseen_rows
 from tillhouse.options import Options
 from tillhouse.sources.run_table import RUN
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
+_COUNTS = ("rows_read", "rows_chosen", "rows_valid", "rows_inserted", "table_rows")
+
+
+@dataclass(frozen=True)
+class Intake:
+    """The ``raw`` rows that a run read of one feed, and the ``latest`` of them per id with its ``deliveries``.
+
+    Rows without an id form one more group in ``latest``, so that a single pass also counts them.
+    """
+
+    feed: Feed
+    raw: DataFrame
+    latest: DataFrame
+    used_fallback: bool
+
 
 def with_repaired_ids(raw: DataFrame, feed: Feed) -> DataFrame:
     """Raw rows with their own id and their foreign keys repaired, so that '7.0' and '7' are one id."""
@@ -38,7 +54,7 @@ def prepared(raw: DataFrame, feed: Feed, options: Options) -> DataFrame:
 
 def chosen_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """The last-loaded row of each non-null id, valid or not. Within one load the greatest row wins."""
-    return greatest_per_key(raw.where(F.col(feed.key).isNotNull()), [feed.key], [LOADED_AT])
+    return greatest_per_key(raw.where(feed.has_id), [feed.key], [LOADED_AT])
 
 
 def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -48,8 +64,7 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def valid_rows_per_load(raw: DataFrame, feed: Feed) -> DataFrame:
     """What :func:`valid_rows` gives for each load on its own, however loads are grouped into batches."""
-    with_id = raw.where(F.col(feed.key).isNotNull())
-    return greatest_per_key(with_id, [feed.key, LOADED_AT], []).where(feed.rule.passes)
+    return greatest_per_key(raw.where(feed.has_id), [feed.key, LOADED_AT], []).where(feed.rule.passes)
 
 
 def first_valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -68,41 +83,45 @@ def insert_all_unseen(warehouse: Warehouse, run: int, valid: Mapping[Feed, DataF
     concurrently(warehouse.spark, (partial(insert_unseen, warehouse, feed, run, rows) for feed, rows in valid.items()))
 
 
-def validate_new_rows(warehouse: Warehouse, run: int, raw: Mapping[Feed, DataFrame]) -> None:
+def validate_new_rows(warehouse: Warehouse, run: int, raw: Mapping[Feed, DataFrame], finished: int) -> list[Intake]:
     """Validate what each feed has delivered since it was last validated, and record the counts.
 
-    Raw rows carry the ``run_no`` with which they arrived; those after ``run`` are left for later.
+    Raw rows carry the ``run_no`` with which they arrived; those after ``run`` are left for later. Only runs up to
+    ``finished`` count as having consumed their rows, so that those of a stopped run are read again.
     """
-    if warehouse.validation_history.last_run() >= run:
-        return
-    with scratch_scope():
-        steps = (partial(_validate_feed, warehouse, feed, run, rows) for feed, rows in raw.items())
-        warehouse.validation_history.write(run, union_all(concurrently(warehouse.spark, steps)))
-
-
-def _validate_feed(warehouse: Warehouse, feed: Feed, run: int, raw: DataFrame) -> DataFrame:
-    options, table = warehouse.options, warehouse.validated(feed)
-    arrived = raw.where(F.col(RUN) <= run)
-    new = arrived.where(F.col(RUN) > table.last_run(run - 1))
-    falls_back = options.reread_idle_feeds and new.isEmpty()
-    rows = prepared(arrived if falls_back else new, feed, options)
-
-    # Rows without an id form one more group here, so that a single pass also counts them.
-    groups = materialize(greatest_per_key(rows, [feed.key], [LOADED_AT], F.count("*").alias("deliveries")))
-    needs_id = not (options.keep_null_ids and feed in (ORDER_ITEMS, USER_ACTIVITY))
-    is_chosen = F.col(feed.key).isNotNull() if needs_id else F.lit(True)
-    insert_unseen(warehouse, feed, run, groups.where(is_chosen & feed.rule.passes))
-
-    counts = groups.agg(
-        F.coalesce(F.sum("deliveries"), F.lit(0)).alias("rows_read"),
-        F.count_if(is_chosen).alias("rows_chosen"),
-        F.count_if(is_chosen & feed.rule.passes).alias("rows_valid"),
-    )
-    return counts.withColumns(
-        {
-            "source_table": F.lit(feed.raw_table),
-            "used_fallback": F.lit(falls_back),
-            "rows_inserted": table.written(run - 1, run).agg(F.count("*")).scalar(),
-            "table_rows": table.read(run).agg(F.count("*")).scalar(),
-        }
-    )
+
+    def validate(feed: Feed) -> Intake:
+        arrived = raw[feed].where(F.col(RUN) <= run)
+        new = arrived.where(F.col(RUN) > warehouse.validated(feed).last_run(through=finished))
+        falls_back = warehouse.options.reread_idle_feeds and new.isEmpty()
+        rows = prepared(arrived if falls_back else new, feed, warehouse.options)
+        latest = materialize(greatest_per_key(rows, [feed.key], [LOADED_AT], F.count("*").alias("deliveries")))
+        insert_unseen(warehouse, feed, run, latest.where(_is_eligible(feed, warehouse.options) & feed.rule.passes))
+        return Intake(feed, rows, latest, falls_back)
+
+    intakes = concurrently(warehouse.spark, (partial(validate, feed) for feed in raw))
+    warehouse.validation_history.write(run, _run_counts(warehouse, run, intakes))
+    return intakes
+
+
+def _is_eligible(feed: Feed, options: Options) -> Column:
+    return F.lit(True) if options.keep_null_ids and feed in (ORDER_ITEMS, USER_ACTIVITY) else feed.has_id
+
+
+def _run_counts(warehouse: Warehouse, run: int, intakes: Sequence[Intake]) -> DataFrame:
+    def tallies(intake: Intake) -> DataFrame:
+        feed = intake.feed
+        is_chosen = _is_eligible(feed, warehouse.options)
+        read = intake.latest.select(
+            F.col("deliveries").alias("rows_read"),
+            is_chosen.cast("int").alias("rows_chosen"),
+            (is_chosen & feed.rule.passes).cast("int").alias("rows_valid"),
+        )
+        stored = warehouse.validated(feed).written(through=run)
+        kept = stored.selectExpr(f"int({RUN} = {run}) AS rows_inserted", "1 AS table_rows")
+        even_if_empty = warehouse.spark.sql("SELECT 0 AS rows_read")
+        labels = {"source_table": F.lit(feed.raw_table), "used_fallback": F.lit(intake.used_fallback)}
+        return union_all([read, kept, even_if_empty]).withColumns(labels)
+
+    sums = (F.sum(name).alias(name) for name in _COUNTS)
+    return union_all(map(tallies, intakes)).groupBy("source_table", "used_fallback").agg(*sums).fillna(0)

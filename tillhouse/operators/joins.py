@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 _BROADCAST_BYTES = 8 << 20
 
+# A key is hot if it would fill one of 10,000 shuffle partitions by itself and has at least some thousand rows.
+_HOT_SHARE = 1e-4
+_HOT_ROWS = 2000
+_SAMPLED_SHARE = 0.01
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
@@ -26,6 +31,28 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether one non-null value of ``key`` has too many rows for a task.
+
+    The answer comes from a sample of that one column. Use it only to choose between plans with the same result.
+    """
+    counts = rows.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
+    largest, sampled = counts.agg(F.max("count"), F.sum("count")).first()
+    return largest is not None and largest >= max(_HOT_ROWS * _SAMPLED_SHARE, sampled * _HOT_SHARE)
+
+
+def with_children(parents: DataFrame, children: DataFrame, key: str, hot_parents: bool) -> DataFrame:
+    """Left join of parents, one per key, with their children.
+
+    Spark cannot split the children of one parent in an outer join. If there are ``hot_parents``, the result is
+    put together from an inner join, which it can split, and the childless parents. That takes a second pass.
+    """
+    if not hot_parents:
+        return parents.join(children, key, "left")
+    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    return union_all([skew_join(parents, children, key), childless])
+
+
 def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``batch``, which has one row per key.
 
@@ -34,7 +61,7 @@ def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return skew_join(table, batch.select(key), key, "left_semi")
 
 
-def offer_each(rows: DataFrame, choices: DataFrame) -> DataFrame:
+def offer_each(rows: DataFrame, choices: DataFrame, broadcast_bytes: int = _BROADCAST_BYTES) -> DataFrame:
     """Repeat every row for each entry of a shortlist, such as the best sellers.
 
     Ties can make a shortlist arbitrarily long, so it is measured first. It is broadcast if it is small;
@@ -44,7 +71,7 @@ def offer_each(rows: DataFrame, choices: DataFrame) -> DataFrame:
     count, size = choices.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
     slots = max(count, 1)
     slotted = choices.withColumn("_slot", F.pmod(F.hash(*choices.columns), F.lit(slots)))
-    if size <= _BROADCAST_BYTES:
+    if size <= broadcast_bytes:
         slotted = F.broadcast(slotted)
     repeated = rows.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
     return repeated.join(slotted, "_slot").drop("_slot")

@@ -13,6 +13,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
@@ -22,6 +23,10 @@ Total = int | Decimal
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33
+# Bands of values are some 0.4% wide, so that all 64-bit numbers together fill fewer than 25,000 of them.
+_BANDS_PER_E = 256
+# Up to this many rows are searched with a plain top-n instead of being sorted into ranges.
+_FEW_ROWS = 20_000
 
 
 def with_row_number(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
@@ -32,7 +37,7 @@ def with_row_number(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame
 
 
 def with_running_totals(rows: DataFrame, order: Order, sums: Mapping[str, str]) -> tuple[DataFrame, dict[str, Total]]:
-    """The rows with, for each ``name: column`` of ``sums``, the sum up to and including the row; and the grand totals."""
+    """The rows with a running sum, own row included, for each ``name: column`` of ``sums``; and the grand totals."""
     ranged = _sorted_into_ranges(rows, order)
     offsets, totals = _range_offsets(ranged, [F.sum(column) for column in sums.values()])
     so_far = Window.partitionBy("_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
@@ -49,18 +54,21 @@ def tile_of(row_number: Column, count: int, tiles: int) -> Column:
     return (F.when(in_larger < larger_tiles, in_larger).otherwise(in_smaller) + 1).cast("int")
 
 
-def top_tile(rows: DataFrame, tiles: int, by: str, ties: Sequence[str]) -> DataFrame:
-    """Exactly the rows that ``ntile(tiles)`` puts first when ordered by descending ``by`` and ascending ``ties``.
+def in_top_tile(rows: DataFrame, tiles: int, by: str, ties: Sequence[str], few_rows: int = _FEW_ROWS) -> Column:
+    """A condition for exactly the rows that ``ntile(tiles)`` puts first by descending ``by``, then by ``ties``.
 
-    A quantile sketch gives a value just below the tile, so that only about that share of the rows is sorted.
+    ``by`` is a number that is never null. A histogram shows the narrow band of values in which the tile ends,
+    and only that band is ranked to find the tile's last row.
     """
-    just_below = max(1 - 1 / tiles - 0.001, 0.0)
-    count, floor = rows.agg(F.count("*"), F.percentile_approx(by, just_below, accuracy=2000)).first()
-    wanted, order = -(-count // tiles), [F.desc(by), *ties]
-    numbered, found = with_row_number(rows.where(F.col(by) >= F.lit(floor)), order, "_row_no")
-    if found < wanted:
-        numbered, _ = with_row_number(rows, order, "_row_no")
-    return numbered.where(F.col("_row_no") <= wanted).drop("_row_no")
+    band_no = F.signum(by) * F.floor(F.log1p(F.abs(by)) * _BANDS_PER_E)
+    bands = rows.groupBy(band_no).agg(F.count("*").alias("size"), F.min(by), F.max(by)).collect()
+    place = -(-sum(band.size for band in bands) // tiles)
+    for _, size, low, high in sorted(bands, reverse=True):
+        if place <= size:
+            band = rows.where(F.col(by).between(low, high)).select((-F.col(by)).alias(by), *ties)
+            return F.struct((-F.col(by)).alias(by), *ties) <= _nth_row(band, place, is_small=size <= few_rows)
+        place -= size
+    return F.lit(False)
 
 
 def top_with_ties(rows: DataFrame, k: int, by: str, within: Sequence[str], name: str) -> DataFrame:
@@ -77,10 +85,20 @@ def top_with_ties(rows: DataFrame, k: int, by: str, within: Sequence[str], name:
     return skew_join(tagged, ranks, ["_group", by]).select(*rows.columns, F.col(name).cast("int"))
 
 
-def overall_top_with_ties(rows: DataFrame, k: int, by: Column) -> DataFrame:
+def overall_top_with_ties(rows: DataFrame, k: int, by: str) -> DataFrame:
     """The rows that fewer than ``k`` others exceed in ``by``. Rows where it is null are left out."""
-    best = rows.select(by.alias("value")).dropna().orderBy(F.desc("value")).limit(k)
-    return rows.where(by >= best.agg(F.min("value")).scalar())
+    best = rows.select(by).dropna().orderBy(F.desc(by)).take(k)
+    return rows.where(F.col(by) >= best[-1][by]) if best else rows.limit(0)
+
+
+def _nth_row(rows: DataFrame, place: int, is_small: bool) -> Column:
+    """As a literal struct, the row at a place from 1 when the rows are ordered by all their columns."""
+    if is_small:
+        found = rows.orderBy(*rows.columns).offset(place - 1).first()
+    else:
+        numbered, _ = with_row_number(materialize(rows), rows.columns, "_place")
+        found = numbered.where(F.col("_place") == place).first()
+    return F.struct(*(F.lit(found[field.name]).cast(field.dataType).alias(field.name) for field in rows.schema))
 
 
 def _sorted_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
@@ -98,7 +116,7 @@ def _range_offsets(ranged: DataFrame, aggregates: Sequence[Column]) -> tuple[lis
     offsets, totals = [], []
     for field, sums in zip(per_range.schema.fields[1:], zip(*in_order)):
         *before, total = accumulate(sums, initial=0)
-        lookup = F.split(F.lit(",".join(map(str, before))), ",").cast(f"array<{field.dataType.simpleString()}>")
+        lookup = F.expr(f"array({', '.join(map(str, before))})").cast(ArrayType(field.dataType))
         offsets.append(lookup[F.col("_range")])
         totals.append(total)
     return offsets, totals

@@ -13,6 +13,7 @@ def _switch(description: str, default: bool = False) -> bool:
 class Options:
     """How a warehouse loads and reports. Every field is also a command-line flag."""
 
+    load_compressed: bool = _switch("also load feed files that end in .csv.gz or .csv.bz2")
     repair_ids: bool = _switch("read ids that were exported as decimals ('7.0') as whole numbers ('7')")
     reread_idle_feeds: bool = _switch("validate a feed's whole raw table in a run that brings it no new rows")
     keep_null_ids: bool = _switch("accept one item and one activity without an id per run")

@@ -1,6 +1,28 @@
 """Ready-made jobs and reports, each a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds an export of the raw layer (``raw_<feed>.parquet``) and an archive of landed files
-(``landing_files.parquet``). Jobs that store tables also take ``warehouse_dir``; without it they work in a
-new folder below ``spark.checkpoint.dir``. Calling one again with the same folder resumes or repeats it.
+(``landing_files.parquet``). Plans that do not need the archive can also be given a loaded warehouse, and then
+start from its stored layers.
+
+Jobs that store tables also take ``warehouse_dir``; without it they work in a new folder below
+``spark.checkpoint.dir``. Calling one again with the same folder resumes or repeats it without doubling any row.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tillhouse.plans import anomalies, curated, dashboard, estimates, ingest, models, quality, streams, views
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan by its name, in the order data passes through them."""
+    return {
+        name: plan
+        for module in (ingest, quality, curated, anomalies, views, dashboard, streams, estimates, models)
+        for name, plan in vars(module).items()
+        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
+    }

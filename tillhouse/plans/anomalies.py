@@ -8,10 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import ORDERS
-from tillhouse.layers.anomalies import detect_order_anomalies, log_findings, logged_order_anomalies, order_findings
+from tillhouse.layers.anomalies import detect_order_anomalies, log_findings, logged_order_anomalies
 from tillhouse.layers.marts import anomaly_mart
-from tillhouse.plans.shop import RUN_TIME, Shop
+from tillhouse.plans.shop import RUN_TIME, open_shop
 from tillhouse.reports import outliers
+from tillhouse.sources.run_table import run_at
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
@@ -21,23 +22,24 @@ def detect_anomalies(
 ) -> DataFrame:
     """Log the fact rows with a high amount, a high quantity or a place in the top tenth, and return the log."""
     warehouse = Warehouse(spark, warehouse_dir)
-    detect_order_anomalies(warehouse, 1, _measures(Shop(spark, data_dir)), run_time)
+    detect_order_anomalies(warehouse, run_at(run_time), run_time, open_shop(spark, data_dir).fact)
     return logged_order_anomalies(warehouse)
 
 
 def anomaly_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each anomaly rule fires per order month, and for which share of the orders."""
-    shop = Shop(spark, data_dir)
-    return outliers.monthly_anomalies(anomaly_mart(order_findings(_measures(shop))), shop.orders)
+    shop = open_shop(spark, data_dir)
+    return outliers.monthly_anomalies(anomaly_mart(shop.findings()), shop.orders)
 
 
 def anomaly_high_customer_activity(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Judge every customer's number of activities and orders, and log those with unusually many."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     levels = outliers.customer_activity_levels(shop.orders, shop.activity)
-    log_findings(Warehouse(spark, warehouse_dir), "customer_activity", 1, outliers.activity_findings(levels), run_time)
+    findings = outliers.activity_findings(levels)
+    log_findings(Warehouse(spark, warehouse_dir), "customer_activity", run_at(run_time), findings, run_time)
     return levels
 
 
@@ -45,32 +47,28 @@ def anomaly_quantity_per_product(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Log the items whose quantity is high for their own product, and return each product's threshold and count."""
-    items, warehouse, detector = Shop(spark, data_dir).items, Warehouse(spark, warehouse_dir), "product_quantity"
-    usual = materialize(outliers.usual_quantities(items))
-    log_findings(warehouse, detector, 1, outliers.quantity_findings(items, usual), run_time)
-    return outliers.with_flagged_rows(usual, warehouse.anomaly_log(detector).read())
+    items = materialize(open_shop(spark, data_dir).items.select("order_item_id", "product_id", "quantity"))
+    warehouse, detector, run = Warehouse(spark, warehouse_dir), "product_quantity", run_at(run_time)
+    usual = outliers.usual_quantities(items)
+    log_findings(warehouse, detector, run, outliers.quantity_findings(items, usual), run_time)
+    return outliers.with_flagged_rows(usual, warehouse.anomaly_log(detector).written(run - 1, run))
 
 
 def anomaly_order_vs_own_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that are far larger than what the same customer ordered on earlier days."""
-    return outliers.orders_above_own_history(Shop(spark, data_dir).orders)
+    return outliers.orders_above_own_history(open_shop(spark, data_dir).orders)
 
 
 def order_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders ranked exactly by amount and cut into ten equal groups."""
-    return outliers.value_deciles(Shop(spark, data_dir).orders)
+    return outliers.value_deciles(open_shop(spark, data_dir).orders)
 
 
 def anomaly_sigma_clipping(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Strip extreme orders until none masks a smaller outlier; store the removed ones and report each pass."""
-    orders = Shop(spark, data_dir).orders
+    orders = materialize(open_shop(spark, data_dir).orders)
     passes = outliers.sigma_clipping(orders)
     removed = Warehouse(spark, warehouse_dir).table("governance/clipped_orders", f"{ORDERS.schema}, round_no int")
-    removed.write(1, outliers.clipped_orders(orders, passes))
+    removed.replace(removed.next_run(), outliers.clipped_orders(orders, passes))
     schema = "round_no int, orders_in bigint, mean_amount double, threshold_value double, orders_removed bigint"
     return spark.createDataFrame([astuple(step) for step in passes], schema)
-
-
-def _measures(shop: Shop) -> DataFrame:
-    """The fact columns that the rules judge. Leaving out the others drops both dimension joins."""
-    return materialize(shop.fact.select("order_id", "order_item_id", "quantity", "total_amount"))

@@ -14,7 +14,8 @@ from tillhouse.layers import dimensions
 from tillhouse.layers.star import load_star, with_change_kind
 from tillhouse.layers.validation import insert_all_unseen, valid_rows
 from tillhouse.operators.history import in_force_at
-from tillhouse.plans.shop import RUN_TIME, SECOND_RUN_FROM, Shop
+from tillhouse.options import Options
+from tillhouse.plans.shop import RUN_TIME, SECOND_RUN_FROM, Shop, open_shop
 from tillhouse.warehouse import Warehouse
 
 QUARTER_STARTS = tuple(datetime(2023 + months // 12, months % 12 + 1, 1) for months in range(3, 25, 3))
@@ -24,9 +25,10 @@ def load_curated_layer(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Validate the feeds, store both dimensions and then the order fact, and return the fact."""
-    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, warehouse_dir)
-    insert_all_unseen(warehouse, 1, {feed: shop.validated(feed) for feed in STAR_FEEDS})
-    load_star(warehouse, 1, run_time)
+    shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, warehouse_dir)
+    run = warehouse.fact_orders.next_run()
+    insert_all_unseen(warehouse, run, {feed: shop.validated(feed) for feed in STAR_FEEDS})
+    load_star(warehouse, run, run_time)
     return warehouse.fact_orders.read()
 
 
@@ -38,7 +40,7 @@ def fact_orders_refresh(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load the star in two runs, the second rewriting only the orders it affects, and show what it changed."""
-    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, warehouse_dir)
+    shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, warehouse_dir)
     batches = {feed: shop.two_batches(feed, split_at) for feed in STAR_FEEDS}
     for run, time in enumerate((split_at, run_time), start=1):
         insert_all_unseen(warehouse, run, {feed: valid_rows(rows[run], feed) for feed, rows in batches.items()})
@@ -49,7 +51,7 @@ def fact_orders_refresh(
 
 def fact_orders_canonical_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after repairing ids that were exported as decimals, so that more children find their parents."""
-    return Shop(spark, data_dir, repair_ids=True).fact
+    return Shop(spark, data_dir, options=Options(repair_ids=True)).fact
 
 
 def dim_customers_scd2_merge(
@@ -61,7 +63,7 @@ def dim_customers_scd2_merge(
 ) -> DataFrame:
     """Merge two batches of customers into the stored dimension, closing changed versions and opening new ones."""
     dimension = Warehouse(spark, warehouse_dir).dim_customers
-    batches = Shop(spark, data_dir).two_batches(CUSTOMERS, split_at)
+    batches = open_shop(spark, data_dir).two_batches(CUSTOMERS, split_at)
     for run, time in enumerate((split_at, run_time), start=1):
         dimension.write(run, dimensions.customer_changes(dimension.read(), valid_rows(batches[run], CUSTOMERS), time))
     return dimension.read()
@@ -69,7 +71,7 @@ def dim_customers_scd2_merge(
 
 def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's versions as all loads tell them, numbered and with gapless validity intervals."""
-    return dimensions.customer_history(Shop(spark, data_dir).raw(CUSTOMERS))
+    return dimensions.customer_history(open_shop(spark, data_dir).raw(CUSTOMERS))
 
 
 def customers_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetime] = QUARTER_STARTS) -> DataFrame:
@@ -80,7 +82,7 @@ def customers_as_of(spark: SparkSession, data_dir: str, moments: Sequence[dateti
 
 def orders_with_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the name and city that its customer had on the order date."""
-    orders = Shop(spark, data_dir).orders.drop(LOADED_AT)
+    orders = open_shop(spark, data_dir).orders.drop(LOADED_AT)
     return dimensions.with_customer_version(orders, dim_customers_history(spark, data_dir))
 
 
@@ -89,7 +91,7 @@ def dim_products_upsert(
 ) -> DataFrame:
     """Upsert two batches of products into the stored dimension, and show what the second did to each product."""
     dimension = Warehouse(spark, warehouse_dir).dim_products
-    for run, rows in Shop(spark, data_dir).two_batches(PRODUCTS, split_at).items():
+    for run, rows in open_shop(spark, data_dir).two_batches(PRODUCTS, split_at).items():
         dimension.write(run, dimensions.product_changes(dimension.read(), valid_rows(rows, PRODUCTS)))
     action = (
         F.when(F.col("last_loaded") < moment(split_at), "UNTOUCHED")
@@ -102,5 +104,5 @@ def dim_products_upsert(
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a calendar that spans all order dates, in place of any earlier one."""
     table = Warehouse(spark, warehouse_dir).dim_date
-    table.replace(table.last_run() + 1, dimensions.calendar(Shop(spark, data_dir).orders))
+    table.replace(table.next_run(), dimensions.calendar(open_shop(spark, data_dir).orders))
     return table.read()

@@ -7,42 +7,44 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers import analytics, marts
-from tillhouse.plans.shop import REPORT_DATE, Shop
+from tillhouse.plans.shop import REPORT_DATE, open_shop
 from tillhouse.reports import activity, baskets, customers, sales
 from tillhouse.sources.scratch import materialize
 
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: revenue, orders, customers and mean order value."""
-    shop = Shop(spark, data_dir)
-    return sales.kpi_totals(shop.customer_mart, shop.order_mart)
+    shop = open_shop(spark, data_dir)
+    return sales.kpi_totals(shop.customer_mart, shop.sales)
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and buyers by day, month, quarter and year, each beside the period before."""
-    return sales.revenue_trend(Shop(spark, data_dir).order_mart)
+    shop = open_shop(spark, data_dir)
+    return sales.revenue_trend(shop.customer_mart, shop.sales)
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sold products ranked by revenue, with their own and cumulative share."""
-    return sales.product_performance(analytics.sales_insights(Shop(spark, data_dir).product_mart))
+    shop = open_shop(spark, data_dir)
+    return sales.product_performance(analytics.sales_insights(shop.dim_products, marts.daily_product_sales(shop.fact)))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best sellers of every category and month, ties included."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return sales.top_products_per_category(shop.dim_products, shop.fact)
 
 
 def revenue_by_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by city and category with subtotals, each order's total shared among its items."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return sales.revenue_by_city_category(shop.order_mart, shop.customers, shop.products)
 
 
 def segment_distribution(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Size, spend and churn of each customer segment."""
-    totals = analytics.with_spend_filled(materialize(Shop(spark, data_dir).customer_totals))
+    totals = analytics.with_spend_filled(materialize(open_shop(spark, data_dir).customer_totals))
     return customers.segment_distribution(totals, as_of)
 
 
@@ -50,58 +52,58 @@ def monthly_churn_trend(
     spark: SparkSession, data_dir: str, first_check: date = date(2023, 2, 1), last_check: date = REPORT_DATE
 ) -> DataFrame:
     """How many customers were churned at the start of each month, newly so, or had come back."""
-    shop = Shop(spark, data_dir)
-    return customers.monthly_churn_trend(shop.customers, shop.order_mart, first_check, last_check)
+    shop = open_shop(spark, data_dir)
+    return customers.monthly_churn_trend(shop.customers, shop.sales, first_check, last_check)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each signup month's customers order in the months after, and for how much."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return customers.cohort_retention(shop.customers, shop.orders)
 
 
 def win_back_list(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Valuable customers who have churned, each with one best seller to offer."""
-    shop = Shop(spark, data_dir)
-    orders = marts.order_mart(shop.stored_fact)
-    totals = materialize(analytics.customer_totals(shop.customer_mart, orders))
-    return customers.win_back_list(totals, analytics.best_sellers(shop.dim_products, shop.stored_fact), orders, as_of)
+    shop = open_shop(spark, data_dir)
+    sold = materialize(shop.fact.drop("order_item_id").where("product_id IS NOT NULL"))
+    totals = materialize(analytics.customer_totals(shop.customer_mart, marts.weighted_orders(sold)))
+    return customers.win_back_list(totals, analytics.best_sellers(shop.dim_products, sold), sold, as_of)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Scores from 1 to 5 for recency, frequency and spend, relative to all other customers."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return customers.rfm_scores(customers.rfm_measures(shop.customers, shop.orders, as_of))
 
 
 def customer_engagement(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each customer's shop activity, and whether they still buy, only browse or are dormant."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return activity.engagement(shop.customers, shop.orders, shop.activity, as_of)
 
 
 def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's visits, separated by pauses of more than 30 minutes."""
-    return activity.visits(Shop(spark, data_dir).activity)
+    return activity.visits(open_shop(spark, data_dir).activity)
 
 
 def activity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily conversion from browsing to cart to checkout to a recorded order."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return activity.daily_funnel(shop.activity, shop.orders)
 
 
 def bought_together_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five that are most often in the same order."""
-    return baskets.bought_together(Shop(spark, data_dir).fact)
+    return baskets.bought_together(open_shop(spark, data_dir).fact)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that at least ten orders contain, as candidates for bundles."""
-    return baskets.frequent_sets(Shop(spark, data_dir).fact)
+    return baskets.frequent_sets(open_shop(spark, data_dir).fact)
 
 
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products that are connected by selling together more often than chance would have it."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return baskets.affinity_groups(shop.products, shop.fact)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import USER_ACTIVITY
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import open_shop
 from tillhouse.reports import estimates
 from tillhouse.warehouse import Warehouse
 
@@ -13,26 +13,27 @@ from tillhouse.warehouse import Warehouse
 def approx_active_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one sketch per day, and estimate daily, monthly and trailing 30-day active customers from them."""
     sketches = Warehouse(spark, warehouse_dir).table("analytics/daily_customer_sketches", "day date, customers binary")
-    sketches.replace(sketches.last_run() + 1, estimates.daily_customer_sketches(Shop(spark, data_dir).raw(USER_ACTIVITY)))
+    activity = open_shop(spark, data_dir).raw(USER_ACTIVITY)
+    sketches.replace(sketches.next_run(), estimates.daily_customer_sketches(activity))
     return estimates.active_customers(sketches.read())
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers and orders of every product and category."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return estimates.product_reach(shop.order_mart, shop.products)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of order value per month, for setting thresholds."""
-    return estimates.monthly_value_quantiles(Shop(spark, data_dir).orders)
+    return estimates.monthly_value_quantiles(open_shop(spark, data_dir).orders)
 
 
 def approx_top_decile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the top tenth of the orders by amount, without ranking them."""
-    return estimates.top_decile_orders(Shop(spark, data_dir).orders)
+    return estimates.top_decile_orders(open_shop(spark, data_dir).orders)
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that make up at least half a percent of all units sold."""
-    return estimates.dominant_products(Shop(spark, data_dir).items)
+    return estimates.dominant_products(open_shop(spark, data_dir).items)

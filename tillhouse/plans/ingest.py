@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import workflow
+from tillhouse.catalog import inventory
 from tillhouse.concurrency import concurrently
 from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.layers.ingest import check_lines, file_report, rejected_lines
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import open_shop
 from tillhouse.reports.quality import loads_per_day
 from tillhouse.sources.exports import read_landing_archive
 from tillhouse.sources.landing import archived_lines, feed_of, manifest_of, restore_files
@@ -26,10 +28,10 @@ def retail_end_to_end(
 ) -> DataFrame:
     """Build the whole warehouse from the raw export and the landed files, and list what each table and view holds."""
     warehouse, archive = Warehouse(spark, warehouse_dir), read_landing_archive(spark, data_dir)
-    landing_dir, history = _landing_dir(warehouse), Shop(spark, data_dir).raw_tables()
-    concurrently(spark, [lambda: workflow.backfill_raw(warehouse, history), lambda: restore_files(archive, landing_dir)])
-    views = workflow.run_all(warehouse, landing_dir, run_time, manifest_of(archive))
-    return workflow.inventory(warehouse, views)
+    landing_dir, history = _landing_dir(warehouse), open_shop(spark, data_dir).raw_tables()
+    preparing = [partial(workflow.backfill_raw, warehouse, history), partial(restore_files, archive, landing_dir)]
+    concurrently(spark, preparing)
+    return inventory(warehouse, workflow.run_all(warehouse, landing_dir, run_time, manifest_of(archive)))
 
 
 def ingest_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

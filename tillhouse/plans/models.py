@@ -7,46 +7,46 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import categories, customers, forecast, order_outliers, recommender
-from tillhouse.plans.shop import REPORT_DATE, Shop
+from tillhouse.plans.shop import REPORT_DATE, open_shop
 from tillhouse.reports.customers import rfm_measures
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Five customer segments learned from recency, frequency and spend."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return customers.clusters(rfm_measures(shop.customers, shop.orders, as_of))
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 1)) -> DataFrame:
     """Each customer's chance of placing no order in the 30 days from the cutoff."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return customers.churn_probabilities(shop.customers, shop.orders, shop.activity, cutoff)
 
 
 def customer_spend_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1)) -> DataFrame:
     """Each customer's expected spend in the 90 days from the cutoff."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return customers.spend_estimates(shop.customers, shop.orders, cutoff)
 
 
 def personal_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1)) -> DataFrame:
     """Five products per customer that suit what they bought before the cutoff and that they do not have."""
-    return recommender.backtest(Shop(spark, data_dir).order_mart, cutoff)
+    return recommender.backtest(open_shop(spark, data_dir).order_mart, cutoff)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 12, 1)) -> DataFrame:
     """Daily revenue per city for the four weeks from ``start``."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return forecast.revenue_by_city(shop.customers, shop.orders, start)
 
 
 def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every product, learned from the names and prices of the others where it is missing."""
-    return categories.fill_categories(Shop(spark, data_dir).products)
+    return categories.fill_categories(open_shop(spark, data_dir).products)
 
 
 def order_outlier_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud score for every order, from its amount, quantities, prices and what its customer did that day."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     signals = order_outliers.order_signals(shop.orders, shop.items, shop.products, shop.customers, shop.activity)
     return order_outliers.score_orders(signals)

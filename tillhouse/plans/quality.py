@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.layers.exception_log import failed_checks
 from tillhouse.layers.marts import order_mart
-from tillhouse.layers.validation import insert_unseen, valid_rows, validate_new_rows
+from tillhouse.layers.validation import chosen_rows, insert_unseen, valid_rows, validate_new_rows
 from tillhouse.operators.joins import union_all
 from tillhouse.options import Options
-from tillhouse.plans.shop import RUN_TIME, SECOND_RUN_FROM, Shop
+from tillhouse.plans.shop import RUN_TIME, SECOND_RUN_FROM, open_shop
 from tillhouse.reports import quality, reconciliation
-from tillhouse.sources.run_table import RUN
+from tillhouse.sources.run_table import RUN, run_at
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.warehouse import Warehouse
 
 
@@ -48,15 +49,17 @@ def validate_all_feeds(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, split_at: datetime = SECOND_RUN_FROM
 ) -> DataFrame:
     """Validate all feeds in two runs and a third without new rows, which rereads them; return each run's counts."""
-    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, warehouse_dir, Options(reread_idle_feeds=True))
+    shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, warehouse_dir, Options(reread_idle_feeds=True))
     raw = {
         feed: union_all(rows.withColumn(RUN, F.lit(run)) for run, rows in shop.two_batches(feed, split_at).items())
         for feed in FEEDS
     }
-    for run in (1, 2, 3):
-        validate_new_rows(warehouse, run, raw)
-    history = warehouse.validation_history.written()
-    return history.select(RUN, *history.drop(RUN).columns)
+    history = warehouse.validation_history
+    for run in range(history.next_run(), 4):
+        with scratch_scope():
+            validate_new_rows(warehouse, run, raw, finished=history.last_run())
+    counts = history.written()
+    return counts.select(F.col(RUN).cast("int"), *counts.drop(RUN).columns)
 
 
 def orders_insert_only_merge(
@@ -64,64 +67,68 @@ def orders_insert_only_merge(
 ) -> DataFrame:
     """Merge two batches of orders into the validated table, and show which run inserted each order."""
     warehouse = Warehouse(spark, warehouse_dir)
-    for run, rows in Shop(spark, data_dir).two_batches(ORDERS, split_at).items():
+    for run, rows in open_shop(spark, data_dir).two_batches(ORDERS, split_at).items():
         insert_unseen(warehouse, ORDERS, run, valid_rows(rows, ORDERS))
-    return warehouse.validated(ORDERS).written()
+    return warehouse.validated(ORDERS).written().withColumn(RUN, F.col(RUN).cast("int"))
 
 
 def dq_exception_log(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Log every failed null, value and foreign-key check. Records are stored as variants and returned as JSON."""
-    shop, log = Shop(spark, data_dir), Warehouse(spark, warehouse_dir).dq_exception_log
+    shop, log = open_shop(spark, data_dir), Warehouse(spark, warehouse_dir).dq_exception_log
     parents = {CUSTOMERS: shop.customers, PRODUCTS: shop.products, ORDERS: shop.orders}
-    log.write(1, failed_checks(shop.raw_tables(), parents, run_time))
+    raw = shop.raw_tables()
+    failures = (failed_checks(feed, rows, chosen_rows(rows, feed), parents, run_time) for feed, rows in raw.items())
+    log.write(run_at(run_time), union_all(failures))
     return log.read().withColumn("error_record", F.to_json("error_record"))
 
 
 def dq_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and load day, how many rows had no id, were superseded, rejected or accepted."""
-    return quality.daily_summary(Shop(spark, data_dir).raw_tables())
+    return quality.daily_summary(open_shop(spark, data_dir).raw_tables())
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, orders and products that valid rows point to but that were rejected or never came."""
-    return quality.missing_parents(Shop(spark, data_dir).raw_tables())
+    return quality.missing_parents(open_shop(spark, data_dir).raw_tables())
 
 
 def key_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many foreign keys match as written and how many only after id repair, to decide whether to turn it on."""
-    return quality.key_matches(Shop(spark, data_dir).raw_tables())
+    return quality.key_matches(open_shop(spark, data_dir).raw_tables())
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that were delivered more than once, and where the choice among their rows matters."""
-    return quality.duplicate_keys(Shop(spark, data_dir).raw_tables())
+    return quality.duplicate_keys(open_shop(spark, data_dir).raw_tables())
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, skew and length of every raw column, as a basis for quality rules."""
-    return quality.column_profile(Shop(spark, data_dir).raw_tables())
+    return quality.column_profile(open_shop(spark, data_dir).raw_tables())
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late orders and activities arrive, to judge when a day's figures are complete."""
-    return quality.lateness(Shop(spark, data_dir).raw_tables([ORDERS, USER_ACTIVITY]))
+    return quality.lateness(open_shop(spark, data_dir).raw_tables([ORDERS, USER_ACTIVITY]))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and money per month in each layer, showing where they are lost or counted more than once."""
-    shop = Shop(spark, data_dir)
-    stages = {"raw": shop.raw(ORDERS), "validated": shop.orders, "fact": shop.fact, "mart": order_mart(shop.fact)}
+    shop = open_shop(spark, data_dir)
+    fact = materialize(shop.fact.drop("order_item_id"))
+    stages = {"raw": shop.raw(ORDERS), "validated": shop.orders, "fact": fact, "mart": order_mart(fact)}
     return reconciliation.monthly_totals(stages)
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order's total matches its items at the list prices of the order date."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, data_dir)
     return reconciliation.totals_against_list_prices(shop.orders, shop.items, shop.raw(PRODUCTS))
 
 
 def _validate(warehouse: Warehouse, data_dir: str, feed: Feed) -> DataFrame:
-    insert_unseen(warehouse, feed, 1, Shop(warehouse.spark, data_dir).validated(feed))
-    return warehouse.validated(feed).read()
+    table = warehouse.validated(feed)
+    insert_unseen(warehouse, feed, table.next_run(), valid_rows(open_shop(warehouse.spark, data_dir).raw(feed), feed))
+    return table.read()

@@ -1,4 +1,4 @@
-"""The layers of an exported shop as one lazy plan, and the dates that the ready-made jobs use by default."""
+"""The layers that the ready-made jobs read, from an export or a warehouse, and the dates they use by default."""
 
 from __future__ import annotations
 
@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.functions.times import moment
 from tillhouse.layers import analytics, marts
+from tillhouse.layers.anomalies import JUDGED_COLUMNS, logged_order_anomalies, order_findings
 from tillhouse.layers.dimensions import open_versions
 from tillhouse.layers.star import order_fact
-from tillhouse.layers.validation import valid_rows, with_repaired_ids
+from tillhouse.layers.validation import prepared, valid_rows
 from tillhouse.operators.history import START
+from tillhouse.operators.joins import has_hot_key, matching
 from tillhouse.operators.merge import with_surrogate_keys
+from tillhouse.options import Options
 from tillhouse.sources.exports import read_raw
+from tillhouse.sources.run_table import NO_RUN
 from tillhouse.sources.scratch import materialize
+from tillhouse.warehouse import Warehouse
 
 REPORT_DATE = date(2025, 1, 1)
 RUN_TIME = datetime(2025, 1, 1)
@@ -26,21 +31,28 @@ RUN_TIME = datetime(2025, 1, 1)
 SECOND_RUN_FROM = datetime(2024, 7, 1)
 
 
+def open_shop(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> Shop:
+    """The stored layers if ``data_dir`` is a loaded warehouse, or else those that follow from its raw export."""
+    warehouse = Warehouse(spark, data_dir)
+    return Shop(spark, data_dir, run_time) if warehouse.fact_orders.last_run() == NO_RUN else StoredShop(warehouse)
+
+
 class Shop:
-    """What a single run over all raw rows would store, without storing it.
+    """What a single run over all raw rows of an export would store, without storing it.
 
     A report takes only the layers it needs, and Catalyst drops every column and join that it does not use.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, repair_ids: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, options: Options = Options()
+    ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.run_time = run_time
-        self.repair_ids = repair_ids
+        self.options = options
 
     def raw(self, feed: Feed) -> DataFrame:
-        rows = read_raw(self.spark, self.data_dir, feed)
-        return with_repaired_ids(rows, feed) if self.repair_ids else rows
+        return prepared(read_raw(self.spark, self.data_dir, feed), feed, self.options)
 
     def raw_tables(self, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, DataFrame]:
         return {feed: self.raw(feed) for feed in feeds}
@@ -53,6 +65,10 @@ class Shop:
     def validated(self, feed: Feed) -> DataFrame:
         return valid_rows(self.raw(feed), feed)
 
+    def findings(self, stored_fact: DataFrame | None = None) -> DataFrame:
+        """What the anomaly rules say about the fact. A caller that has stored the fact can pass it."""
+        return order_findings(materialize(self.fact.select(*JUDGED_COLUMNS)) if stored_fact is None else stored_fact)
+
     @cached_property
     def customers(self) -> DataFrame:
         return self.validated(CUSTOMERS)
@@ -84,12 +100,9 @@ class Shop:
     @cached_property
     def fact(self) -> DataFrame:
         """The fact by business keys. Surrogate keys only mean something beside stored dimensions."""
-        return order_fact(self.orders, self.items, self.dim_customers, self.dim_products).drop("customer_sk", "product_sk")
-
-    @cached_property
-    def stored_fact(self) -> DataFrame:
-        """:attr:`fact` computed once, for reports that pass over it several times."""
-        return materialize(self.fact)
+        huge_orders = has_hot_key(self.raw(ORDER_ITEMS), "order_id")
+        fact = order_fact(self.orders, self.items, self.dim_customers, self.dim_products, huge_orders)
+        return fact.drop("customer_sk", "product_sk")
 
     @cached_property
     def customer_mart(self) -> DataFrame:
@@ -100,9 +113,30 @@ class Shop:
         return marts.order_mart(self.fact)
 
     @cached_property
-    def product_mart(self) -> DataFrame:
-        return marts.product_mart(self.dim_products, self.fact)
+    def sales(self) -> DataFrame:
+        """The orders with a known product, weighted by their number of such items. The customer may be unknown."""
+        return marts.weighted_by_items(self.orders, matching(self.items, self.products, "product_id"), "inner")
 
     @cached_property
     def customer_totals(self) -> DataFrame:
-        return analytics.customer_totals(self.customer_mart, self.order_mart)
+        return analytics.customer_totals(self.customer_mart, self.sales)
+
+
+class StoredShop(Shop):
+    """The layers of a loaded warehouse, so that a report repeats neither the validation nor the fact's joins."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, warehouse.root)
+        self.warehouse = warehouse
+        self.dim_customers = warehouse.dim_customers.read()
+        self.dim_products = warehouse.dim_products.read()
+        self.fact = warehouse.fact_orders.read().drop("customer_sk", "product_sk")
+
+    def raw(self, feed: Feed) -> DataFrame:
+        return self.warehouse.raw(feed).read().drop("file_path")
+
+    def validated(self, feed: Feed) -> DataFrame:
+        return self.warehouse.validated(feed).read()
+
+    def findings(self, stored_fact: DataFrame | None = None) -> DataFrame:
+        return logged_order_anomalies(self.warehouse)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY
 from tillhouse.layers.anomalies import logged_order_anomalies, with_anomaly_flags
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import open_shop
 from tillhouse.streaming import activity, layers, orders
 from tillhouse.streaming.order_matching import OrderMatching
 from tillhouse.streaming.replay import DELIVERIES, replay
@@ -20,7 +20,7 @@ def stream_task_chain(
 ) -> DataFrame:
     """Validate, curate and detect as raw rows arrive; return the final fact with the rules each row meets."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(warehouse, Shop(spark, data_dir).raw_tables(), layers.start_task_chain, deliveries)
+    replay(warehouse, open_shop(spark, data_dir).raw_tables(), layers.start_task_chain, deliveries)
     fact = warehouse.fact_orders.read().drop("customer_sk", "product_sk")
     return with_anomaly_flags(fact, logged_order_anomalies(warehouse))
 
@@ -30,7 +30,7 @@ def stream_validate_orders(
 ) -> DataFrame:
     """Validate orders as they arrive, keeping each order's first passing row."""
     warehouse, start = Warehouse(spark, warehouse_dir), partial(layers.start_validation, feed=ORDERS)
-    replay(warehouse, Shop(spark, data_dir).raw_tables([ORDERS]), start, deliveries)
+    replay(warehouse, open_shop(spark, data_dir).raw_tables([ORDERS]), start, deliveries)
     return warehouse.validated(ORDERS).read()
 
 
@@ -39,7 +39,7 @@ def stream_customer_history(
 ) -> DataFrame:
     """Keep the customer dimension and its history current as customer rows arrive."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(warehouse, Shop(spark, data_dir).raw_tables([CUSTOMERS]), layers.start_customer_history, deliveries)
+    replay(warehouse, open_shop(spark, data_dir).raw_tables([CUSTOMERS]), layers.start_customer_history, deliveries)
     return warehouse.dim_customers.read()
 
 
@@ -48,7 +48,7 @@ def stream_product_upsert(
 ) -> DataFrame:
     """Keep the product dimension current as product rows arrive."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(warehouse, Shop(spark, data_dir).raw_tables([PRODUCTS]), layers.start_product_upsert, deliveries)
+    replay(warehouse, open_shop(spark, data_dir).raw_tables([PRODUCTS]), layers.start_product_upsert, deliveries)
     return warehouse.dim_products.read()
 
 
@@ -57,7 +57,7 @@ def stream_activity_dedup(
 ) -> DataFrame:
     """Drop redelivered activities while remembering each id for only seven days."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(warehouse, Shop(spark, data_dir).raw_tables([USER_ACTIVITY]), activity.start_activity_dedup, deliveries)
+    replay(warehouse, open_shop(spark, data_dir).raw_tables([USER_ACTIVITY]), activity.start_activity_dedup, deliveries)
     return activity.unique_activity(warehouse).read()
 
 
@@ -66,7 +66,7 @@ def stream_activity_bursts(
 ) -> DataFrame:
     """Alert on customers with ten or more activities within ten minutes."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(warehouse, Shop(spark, data_dir).raw_tables([USER_ACTIVITY]), activity.start_burst_alerts, deliveries)
+    replay(warehouse, open_shop(spark, data_dir).raw_tables([USER_ACTIVITY]), activity.start_burst_alerts, deliveries)
     return activity.activity_bursts(warehouse).read()
 
 
@@ -75,7 +75,7 @@ def stream_order_item_match(
 ) -> DataFrame:
     """Pair orders with the items loaded within a day of them, and list the orders that got none."""
     matching = OrderMatching(Warehouse(spark, warehouse_dir))
-    raw = Shop(spark, data_dir).raw_tables([ORDERS, ORDER_ITEMS])
+    raw = open_shop(spark, data_dir).raw_tables([ORDERS, ORDER_ITEMS])
     replay(matching.warehouse, raw, lambda _: matching.start(), deliveries)
     return matching.result()
 
@@ -85,7 +85,7 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Keep daily revenue current while orders arrive late, are corrected or become invalid."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(warehouse, Shop(spark, data_dir).raw_tables([ORDERS]), orders.start_daily_revenue, deliveries)
+    replay(warehouse, open_shop(spark, data_dir).raw_tables([ORDERS]), orders.start_daily_revenue, deliveries)
     return orders.daily_revenue(warehouse).read()
 
 
@@ -94,5 +94,5 @@ def stream_order_value_alerts(
 ) -> DataFrame:
     """Flag high-value orders on arrival, against all orders accepted on earlier days."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(warehouse, Shop(spark, data_dir).raw_tables([ORDERS]), orders.start_value_alerts, deliveries)
+    replay(warehouse, open_shop(spark, data_dir).raw_tables([ORDERS]), orders.start_value_alerts, deliveries)
     return orders.value_alerts(warehouse)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of
@@ -31,19 +31,19 @@ def segment_distribution(totals: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def win_back_list(totals: DataFrame, popular: DataFrame, order_mart: DataFrame, as_of: date) -> DataFrame:
+def win_back_list(totals: DataFrame, popular: DataFrame, fact: DataFrame, as_of: date) -> DataFrame:
     """Churned buyers of medium or high value, each with the best-selling ``popular`` product they do not have."""
     lost = with_churn(with_segments(totals), as_of).where(
         "churn_status = 'CHURNED' AND value_segment <> 'LOW VALUE' AND total_orders > 0"
     )
     best = F.min_by("product_id", F.struct(-F.col("units"), "product_id")).alias("offer_product")
-    offers = unbought(lost, popular, order_mart).groupBy("customer_id").agg(best)
+    offers = unbought(lost, popular, fact).groupBy("customer_id").agg(best)
     columns = ("customer_id", "name", "value_segment", "total_spent", "days_inactive", "offer_product")
     return lost.join(offers, "customer_id", "left").select(*columns)
 
 
 def monthly_churn_trend(
-    customers: DataFrame, order_mart: DataFrame, first_check: date, last_check: date, churn_days: int = CHURN_DAYS
+    customers: DataFrame, sales: DataFrame, first_check: date, last_check: date, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
     """The churn rule applied on the first day of each month, with who churned and who came back since the last."""
     checks = (last_check.year - first_check.year) * 12 + last_check.month - first_check.month + 1
@@ -53,14 +53,14 @@ def monthly_churn_trend(
     # Only the last order before each check matters, which bounds the list kept per customer.
     next_check = F.greatest(F.add_months(month_of(F.date_sub("order_date", 1)), 1), origin).alias("next_check")
     order_days = (
-        order_mart.where(F.col("order_date") <= F.lit(last_check))
+        sales.where(F.col("order_date") <= F.lit(last_check))
         .groupBy("customer_id", next_check)
         .agg(F.max("order_date").alias("order_date"))
         .groupBy("customer_id")
         .agg(F.collect_list("order_date").alias("order_days"))
     )
 
-    def is_churned(number):
+    def is_churned(number: Column) -> Column:
         day = F.add_months(origin, number)
         last_order = F.array_max(F.filter("order_days", lambda order_day: order_day <= day))
         last_seen = F.coalesce(last_order, F.when(F.col("signup_date") <= day, F.col("signup_date")))
@@ -117,8 +117,8 @@ def rfm_scores(measures: DataFrame, levels: int = 5) -> DataFrame:
     """Score each measure from 1 to ``levels`` by the share of customers who are strictly worse in it."""
     merits = {"recency_score": "-recency_days", "frequency_score": "order_count", "spend_score": "spend"}
     customers = materialize(measures)
-    stacked = customers.select(F.posexplode(F.array(*(F.expr(merit).cast("decimal(38,2)") for merit in merits.values()))))
-    histogram = stacked.toDF("measure", "merit").groupBy("measure", "merit").count()
+    all_merits = F.array(*(F.expr(merit).cast("decimal(38,2)") for merit in merits.values()))
+    histogram = customers.select(F.posexplode(all_merits).alias("measure", "merit")).groupBy("measure", "merit").count()
 
     # One ranking serves all measures: each holds every customer, so it starts after a multiple of their number.
     running, totals = with_running_totals(histogram, ["measure", "merit"], {"so_far": "count"})
@@ -127,7 +127,7 @@ def rfm_scores(measures: DataFrame, levels: int = 5) -> DataFrame:
     # A score never falls as the merit rises, so the few values at which it steps up replace a join.
     steps = running.groupBy("measure", score).agg(F.min("merit").alias("merit")).collect()
 
-    def score_of(measure: int, merit: str):
+    def score_of(measure: int, merit: str) -> Column:
         reached = (F.when(F.expr(merit) >= step.merit, step.score) for step in steps if step.measure == measure)
         return F.array_max(F.array(F.lit(1), *reached))
 

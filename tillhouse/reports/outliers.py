@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import ORDERS
-from tillhouse.functions.thresholds import MOMENTS, SigmaRule, clearly_above, money_moments, varies
+from tillhouse.functions.thresholds import MOMENTS, Moments, SigmaRule, clearly_above, money_moments, varies
 from tillhouse.functions.times import month_of
 from tillhouse.layers.anomalies import HIGH_QUANTITY, HIGH_VALUE, as_findings
 from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.operators.ranking import tile_of, with_row_number
 from tillhouse.sources.scratch import materialize
 
-_ACTIVITY_ANOMALIES = {"activities": "HIGH_CUSTOMER_ACTIVITIES", "orders": "HIGH_CUSTOMER_ORDERS"}
+_CLIPPING_RULE = SigmaRule(sigmas=3, fallback=1.5)
 
 
 def customer_activity_levels(orders: DataFrame, activity: DataFrame) -> DataFrame:
@@ -32,11 +33,8 @@ def customer_activity_levels(orders: DataFrame, activity: DataFrame) -> DataFram
 
 def activity_findings(levels: DataFrame) -> DataFrame:
     """The flagged rows of :func:`customer_activity_levels`, for the anomaly log."""
-    flagged = levels.where("anomaly_flag = 'YES'")
-    return union_all(
-        as_findings(flagged.where(F.col("measure") == measure), anomaly_type, "customer_id", "metric_value")
-        for measure, anomaly_type in _ACTIVITY_ANOMALIES.items()
-    )
+    anomaly_type = F.expr("if(measure = 'orders', 'HIGH_CUSTOMER_ORDERS', 'HIGH_CUSTOMER_ACTIVITIES')")
+    return as_findings(levels.where("anomaly_flag = 'YES'"), anomaly_type, "customer_id", "metric_value")
 
 
 def usual_quantities(items: DataFrame) -> DataFrame:
@@ -57,7 +55,7 @@ def quantity_findings(items: DataFrame, usual: DataFrame) -> DataFrame:
     """The items above the threshold of their product, for the anomaly log. The product is the business key."""
     judged = skew_join(items, usual.select("product_id", "threshold_value"), "product_id")
     high = judged.where(clearly_above("quantity", F.col("threshold_value")))
-    return as_findings(high, "HIGH_QUANTITY_FOR_PRODUCT", "product_id", "quantity")
+    return as_findings(high, F.lit("HIGH_QUANTITY_FOR_PRODUCT"), "product_id", "quantity")
 
 
 def with_flagged_rows(usual: DataFrame, findings: DataFrame) -> DataFrame:
@@ -130,28 +128,30 @@ class ClippingPass:
     orders_removed: int
 
 
-def sigma_clipping(orders: DataFrame, rule: SigmaRule = SigmaRule(sigmas=3, fallback=1.5)) -> list[ClippingPass]:
+def sigma_clipping(orders: DataFrame, rule: SigmaRule = _CLIPPING_RULE) -> list[ClippingPass]:
     """Remove the orders above the threshold and recompute it, until it removes none.
 
-    What remains is always every amount up to some limit, so the passes only read sums per distinct amount.
+    What remains is always every amount up to some limit. A pass therefore reads only the sums per distinct amount
+    above its limit, and takes them off the sums of all orders.
     """
-    remaining = histogram = materialize(orders.groupBy("total_amount").agg(*money_moments("total_amount")))
-    figures: list[tuple[int, float, float]] = []
-    while True:
-        sums = remaining.agg(*(F.sum(name).alias(name) for name in MOMENTS))
-        count, mean, threshold = sums.select("amounts", F.expr("double(cents) / amounts / 100"), rule.from_moments()).first()
-        if not count or (figures and count == figures[-1][0]):
-            break
-        figures.append((count, mean, threshold))
-        remaining = histogram.where(~clearly_above("total_amount", min(limit for _, _, limit in figures)))
-    left = [*(orders_in for orders_in, _, _ in figures[1:]), count or 0]
-    return [
-        ClippingPass(number, *figure, orders_removed=figure[0] - orders_left)
-        for number, (figure, orders_left) in enumerate(zip(figures, left), start=1)
-    ]
+    histogram = materialize(orders.groupBy("total_amount").agg(*money_moments("total_amount")))
+    sums = [F.coalesce(F.sum(name), F.lit(0)) for name in MOMENTS]
+    remaining = everything = Moments(*map(int, histogram.agg(*sums).first()))
+    passes: list[ClippingPass] = []
+    limit = math.inf
+    while remaining.count and (not passes or passes[-1].orders_removed):
+        threshold = rule.threshold_of(remaining)
+        limit = min(limit, threshold)
+        gone = Moments(*map(int, histogram.where(clearly_above("total_amount", limit)).agg(*sums).first()))
+        before, remaining = remaining, everything - gone
+        removed = before.count - remaining.count
+        passes.append(ClippingPass(len(passes) + 1, before.count, before.mean, threshold, removed))
+    return passes
 
 
 def clipped_orders(orders: DataFrame, passes: list[ClippingPass]) -> DataFrame:
     """The orders that :func:`sigma_clipping` removed, each with the ``round_no`` that did."""
-    removals = (F.when(clearly_above("total_amount", step.threshold_value), step.round_no) for step in passes)
-    return orders.withColumn("round_no", F.coalesce(*removals, F.lit(None).cast("int"))).dropna(subset="round_no")
+    thresholds = [step.threshold_value for step in passes]
+    removed = orders.where(clearly_above("total_amount", min(thresholds, default=math.inf)))
+    exceeds = F.transform(F.lit(thresholds).cast("array<double>"), lambda limit: clearly_above("total_amount", limit))
+    return removed.withColumn("round_no", F.array_position(exceeds, True).cast("int"))

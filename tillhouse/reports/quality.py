@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import LOADED_AT, ORDERS, RELATIONS, USER_ACTIVITY, Feed, Relation
 from tillhouse.functions.text import repair_id
-from tillhouse.functions.times import epoch_micros, month_of
+from tillhouse.functions.times import microseconds, month_of
 from tillhouse.layers.validation import chosen_rows, valid_rows
 from tillhouse.operators.joins import union_all
 
@@ -122,7 +122,7 @@ def duplicate_keys(raw: RawTables) -> DataFrame:
             F.count("*").alias("distinct_states"),
             F.min("first").alias("first_loaded"),
             F.max(F.struct("last", state)).alias("winner"),
-            F.min(F.struct(-epoch_micros("last"), state)).alias("weakest_rival"),
+            F.min(F.struct(-microseconds("last"), state)).alias("weakest_rival"),
             F.bool_or(feed.rule.passes).alias("ever_passes"),
         )
         return ids.where("raw_rows > 1").select(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of
-from tillhouse.operators.joins import skew_join
+from tillhouse.layers.marts import spend_by
+from tillhouse.operators.joins import matching, skew_join
 from tillhouse.operators.ranking import top_with_ties, with_running_totals
 from tillhouse.sources.scratch import materialize
 
@@ -14,31 +15,26 @@ from tillhouse.sources.scratch import materialize
 _GRAINS = {"day": "1 DAY", "month": "1 MONTH", "quarter": "3 MONTH", "year": "1 YEAR"}
 
 
-def kpi_totals(customer_mart: DataFrame, order_mart: DataFrame) -> DataFrame:
+def kpi_totals(customer_mart: DataFrame, sales: DataFrame) -> DataFrame:
     """One row of headline figures. Revenue counts each order once; ``mart_row_revenue`` counts it once per item."""
-    orders = order_mart.groupBy("order_id", "customer_id", "total_amount").count()
-    totals = orders.agg(
+    spend = spend_by(sales, ["customer_id"], summed=["total_amount"])
+    return customer_mart.join(spend, "customer_id", "left").agg(
         F.sum("total_amount").cast("decimal(38,2)").alias("total_revenue"),
-        F.count("*").alias("total_orders"),
-        F.count_distinct("customer_id").alias("buying_customers"),
-        F.sum(F.col("total_amount") * F.col("count")).cast("decimal(38,2)").alias("mart_row_revenue"),
-    )
-    return totals.select(
-        "total_revenue",
-        "total_orders",
-        customer_mart.agg(F.count("*")).scalar().alias("total_customers"),
-        "buying_customers",
-        F.expr("try_divide(double(total_revenue), total_orders) AS avg_order_value"),
-        "mart_row_revenue",
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+        F.count("*").alias("total_customers"),
+        F.count("orders").alias("buying_customers"),
+        (F.sum("total_amount").cast("double") / F.sum("orders")).alias("avg_order_value"),
+        F.sum("amount").alias("mart_row_revenue"),
     )
 
 
-def revenue_trend(order_mart: DataFrame) -> DataFrame:
+def revenue_trend(customer_mart: DataFrame, sales: DataFrame) -> DataFrame:
     """Orders, buyers and revenue per day, month, quarter and year, beside the revenue of the period before."""
-    orders = order_mart.select("order_id", "customer_id", "order_date", "total_amount").distinct()
-    starts = (f"'{grain}', " + ("order_date" if grain == "day" else f"trunc(order_date, '{grain}')") for grain in _GRAINS)
+    starts = (F.col("order_date") if grain == "day" else F.trunc("order_date", grain) for grain in _GRAINS)
+    in_periods = F.explode(F.map_from_arrays(F.lit(list(_GRAINS)), F.array(*starts))).alias("grain", "period_start")
     periods = (
-        orders.selectExpr(f"stack({len(_GRAINS)}, {', '.join(starts)}) AS (grain, period_start)", "*")
+        matching(sales, customer_mart, "customer_id")
+        .select(in_periods, "customer_id", "total_amount")
         .groupBy("grain", "period_start")
         .agg(
             F.count("*").alias("order_count"),

@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.scratch import materialize
 
 CSV_SUFFIXES = (".csv",)
+COMPRESSED_SUFFIXES = (".csv.gz", ".csv.bz2")
+
+# A few folders and a file with a suffix, all with short ASCII names that start with a letter or digit.
+_PLAIN_PATH = r"\A(?:[^\W_][\w -]{0,80}/){0,6}[^\W_][\w -]{0,160}\.[\w.]{1,20}\z"
 
 
 def feed_of(file_path: Column, feeds: Sequence[Feed] = FEEDS, suffixes: Sequence[str] = CSV_SUFFIXES) -> Column:
@@ -68,7 +73,7 @@ def with_line_numbers(lines: DataFrame, manifest: DataFrame | None = None) -> Da
         blocks = blocks.join(manifest, "file_path", "left")
         added["file_path"] = F.coalesce("original_path", "file_path")
         added["landed_at"] = F.coalesce("original_time", "landed_at")
-    numbered = skew_join(lines, blocks, ["file_path", "block"]).withColumns(added)
+    numbered = skew_join(lines, materialize(blocks), ["file_path", "block"]).withColumns(added)
     return numbered.drop("block", "read_order", "shift", "original_path", "original_time")
 
 
@@ -123,18 +128,13 @@ def manifest_of(archive: DataFrame) -> DataFrame:
 
 
 def _restored_path(path: Column) -> Column:
-    """Escape what would leave the folder ('..'), hide a file from Spark ('_a', '.a') or upset Hadoop (':')."""
-    at_start_of_name = r"(?<![^/])"
-    escapes = {
-        "%": "%25",
-        ":": "%3A",
-        at_start_of_name + r"\.": "%2E",
-        at_start_of_name + "_": "%5F",
-        at_start_of_name + r"/|/\z": "%2F",
-    }
-    for pattern, escape in escapes.items():
-        path = F.regexp_replace(path, pattern, escape)
-    return path
+    """A plain path as it is, and a stand-in of the same feed for any other.
+
+    Others might leave the folder ('..'), be hidden from Spark ('_a', '.a') or be refused by the file system.
+    """
+    feed = F.coalesce(feed_of(path), F.lit("other"))
+    stand_in = F.format_string("%s/%s~%s.csv", feed, feed, F.sha2(path, 256))
+    return F.when(path.rlike(_PLAIN_PATH), path).otherwise(stand_in)
 
 
 def _unescaped(uri_path: Column) -> Column:

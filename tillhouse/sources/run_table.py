@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ NO_RUN = -1
 _SNAPSHOT = "snapshot"
 
 
+def run_at(run_time: datetime) -> int:
+    """The number of a run that is known by its time, such as 20250101000000."""
+    return int(f"{run_time:%Y%m%d%H%M%S}")
+
+
 @dataclass(frozen=True)
 class RunTable:
     """A stored table. With a ``key``, a run's rows replace all earlier rows that have the same key.
@@ -52,6 +58,14 @@ class RunTable:
         """The latest run that has written, or ``NO_RUN``. It tells a job how far it has consumed its input."""
         return max((run for runs in self._folders(through).values() for run in runs), default=NO_RUN)
 
+    def holds(self, run: int) -> bool:
+        """Whether a run has written its rows, so that the work of finding them can be saved."""
+        return run in self._folders()[RUN]
+
+    def next_run(self) -> int:
+        """The number for a further run, from 1. It stays the same until that run has been stored."""
+        return max(self.last_run(), 0) + 1
+
     def read(self, through: int | None = None) -> DataFrame:
         """The content of the table, now or as it was after the run ``through``."""
         folders = self._folders(through)
@@ -95,7 +109,7 @@ class RunTable:
         return {kind: sorted(runs) for kind, runs in found.items()}
 
     def _scan(self, kind: str, runs: list[int]) -> DataFrame:
-        schema = f"{self.schema}, {kind} int"
+        schema = f"{self.schema}, {kind} bigint"
         if not runs:
             # The limit tells the optimizer that the table is empty, which removes every join with it.
             return self.spark.createDataFrame([], schema).limit(0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -32,7 +32,7 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillhouse-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet, for results that are used several times.
 
     Like a checkpoint this cuts the lineage. In addition, readers prune columns and know the true size.
@@ -40,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_path(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     folder, scope = Folder(spark, path), _scope.get()
     if scope is None:
         folder.file_system.deleteOnExit(folder.path)

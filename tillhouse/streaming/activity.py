@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.concurrency import concurrently
 from tillhouse.feeds import LOADED_AT, USER_ACTIVITY
-from tillhouse.functions.times import as_instant, from_instant, time_slot
-from tillhouse.operators.joins import union_all
+from tillhouse.functions.times import as_event_time, from_event_time, microseconds, moment, time_slot
+from tillhouse.operators.joins import matching, union_all
 from tillhouse.sources.run_table import RunTable
 from tillhouse.streaming.runner import raw_stream, start_job
 from tillhouse.warehouse import Warehouse
@@ -41,26 +42,34 @@ def start_activity_dedup(
 
     def deduplicate(rows: DataFrame, run: int) -> None:
         arrivals = rows.where("activity_id IS NOT NULL AND activity_time IS NOT NULL")
-        remembered = recent.read(run - 1)
-        seen = remembered.unionByName(arrivals.select(*remembered.columns))
-        horizon = seen.agg(F.max(LOADED_AT) - F.lit(memory)).scalar()
-        still_recent = seen.where(F.col(LOADED_AT) > horizon).groupBy("activity_id").agg(F.max(LOADED_AT).alias(LOADED_AT))
-        fresh = _after_silence(arrivals, remembered, memory)
-        concurrently(warehouse.spark, [lambda: output.write(run, fresh), lambda: recent.replace(run, still_recent)])
+        sightings = arrivals.groupBy("activity_id").agg(F.max(LOADED_AT).alias(LOADED_AT))
+        fresh = _after_silence(arrivals, matching(recent.read(run - 1), sightings, "activity_id"), memory)
+        writes = [partial(output.write, run, fresh), partial(_remember, recent, run, arrivals, sightings, memory)]
+        concurrently(warehouse.spark, writes)
 
     stream = raw_stream(warehouse, USER_ACTIVITY)
     return start_job(warehouse, "activity_dedup", stream, deduplicate, [output, recent], every)
 
 
+def _remember(recent: RunTable, run: int, arrivals: DataFrame, sightings: DataFrame, memory: timedelta) -> None:
+    """Add a batch's sightings. Expired ones are dropped once per ``memory``, so a small batch writes little."""
+    known = recent.read(run - 1)
+    times = known.select(LOADED_AT).union(arrivals.select(LOADED_AT))
+    oldest, newest = times.agg(F.min(LOADED_AT), F.max(LOADED_AT)).first()
+    if oldest is None or newest - oldest <= 2 * memory:
+        recent.write(run, sightings)
+    else:
+        recent.replace(run, known.unionByName(sightings).where(F.col(LOADED_AT) > moment(newest - memory)))
+
+
 def _after_silence(arrivals: DataFrame, remembered: DataFrame, silence: timedelta) -> DataFrame:
     """The arrivals whose id was not seen in the ``silence`` before them.
 
     In a time slot of that width only an id's first row can qualify, so the others are dropped before the shuffle.
     """
     sightings = union_all([arrivals.withColumn("is_old", F.lit(False)), remembered.withColumn("is_old", F.lit(True))])
-    earliness = F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' - {LOADED_AT}")
     slots = sightings.groupBy("activity_id", time_slot(LOADED_AT, silence).alias("slot")).agg(
-        F.max(F.struct(earliness, "is_old", *USER_ACTIVITY.attributes, LOADED_AT)).alias("first"),
+        F.max(F.struct(-microseconds(LOADED_AT), "is_old", *USER_ACTIVITY.attributes, LOADED_AT)).alias("first"),
         F.max(LOADED_AT).alias("last_seen"),
     )
     pause = F.col(f"first.{LOADED_AT}") - F.lag("last_seen").over(Window.partitionBy("activity_id").orderBy("slot"))
@@ -88,7 +97,7 @@ def start_burst_alerts(
         raw_stream(warehouse, USER_ACTIVITY)
         .where("activity_id IS NOT NULL AND customer_id IS NOT NULL")
         .where(F.abs(F.col("activity_time") - F.col(LOADED_AT)) <= F.lit(max_drift))
-        .select("customer_id", "activity_id", as_instant("activity_time").alias("event_time"))
+        .select("customer_id", "activity_id", as_event_time("activity_time").alias("event_time"))
         .withWatermark("event_time", f"{delay // timedelta(seconds=1)} seconds")
         .select("customer_id", "activity_id", F.window("event_time", length, slide))
         # The id spreads a hot customer over all state partitions; only partial counts meet afterwards.
@@ -97,7 +106,7 @@ def start_burst_alerts(
         .agg(F.count("*").alias("activity_count"))
     )
     bursts = counts.where(F.col("activity_count") >= min_activities).withColumns(
-        {"window_start": from_instant("window.start"), "window_end": from_instant("window.end")}
+        {"window_start": from_event_time("window.start"), "window_end": from_event_time("window.end")}
     )
 
     def store(rows: DataFrame, run: int) -> None:

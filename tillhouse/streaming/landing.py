@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.layers.ingest import check_lines, load_lines
-from tillhouse.sources.landing import CSV_SUFFIXES, watch_lines, with_line_numbers, with_read_order
+from tillhouse.sources.landing import COMPRESSED_SUFFIXES, CSV_SUFFIXES, watch_lines, with_line_numbers, with_read_order
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.runner import start_job
 from tillhouse.warehouse import Warehouse
@@ -20,15 +20,18 @@ def start_ingest(
     landing_dir: str,
     every: str | None = None,
     feeds: Sequence[Feed] = FEEDS,
-    suffixes: Sequence[str] = CSV_SUFFIXES,
     manifest: DataFrame | None = None,
+    after_load: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Load the files of ``landing_dir`` that this warehouse has not loaded before; the checkpoint lists those."""
 
     def load(lines: DataFrame, run: int) -> None:
         checked = materialize(check_lines(with_read_order(lines), feeds))
         load_lines(warehouse, run, with_line_numbers(checked, manifest), feeds)
+        if after_load:
+            after_load()
 
     writes = [*map(warehouse.raw, feeds), warehouse.quarantine, warehouse.load_history]
+    suffixes = CSV_SUFFIXES + COMPRESSED_SUFFIXES if warehouse.options.load_compressed else CSV_SUFFIXES
     stream = watch_lines(warehouse.spark, landing_dir, feeds, suffixes)
     return start_job(warehouse, "ingest", stream, load, writes, every)

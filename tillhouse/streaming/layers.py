@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, PRODUCTS, Feed
+from tillhouse.feeds import CUSTOMERS, FEEDS, PRODUCTS, Feed
 from tillhouse.layers.anomalies import ORDER_RULES, detect_order_anomalies
 from tillhouse.layers.dimensions import customer_history_changes, product_changes
 from tillhouse.layers.star import load_star
 from tillhouse.layers.validation import first_valid_rows, insert_all_unseen, insert_unseen, valid_rows_per_load
-from tillhouse.streaming.runner import raw_stream, raw_streams, start_job
+from tillhouse.sources.run_table import RUN
+from tillhouse.streaming.runner import raw_stream, raw_streams, split_by_feed, start_job
 from tillhouse.warehouse import Warehouse
 
+TASK_CHAIN = "task_chain"
+
 
 def start_task_chain(
     warehouse: Warehouse, every: str | None = None, clock: Callable[[], datetime] = datetime.now
@@ -24,20 +27,14 @@ def start_task_chain(
     """Whenever any feed has new raw rows: validate them, then update the star schema, then log anomalies."""
 
     def run_chain(rows: DataFrame, run: int) -> None:
-        # Without the cache, each feed's filter would read the files of all five again.
-        rows.persist()
-        try:
-            by_feed = {feed: rows.where(F.col("feed") == feed.name).select(*feed.columns, LOADED_AT) for feed in FEEDS}
-            insert_all_unseen(warehouse, run, {feed: first_valid_rows(raw, feed) for feed, raw in by_feed.items()})
-        finally:
-            rows.unpersist()
-        run_time = clock()
-        load_star(warehouse, run, run_time)
-        detect_order_anomalies(warehouse, run, warehouse.fact_orders.read(run), run_time)
+        raw, run_time = split_by_feed(rows, FEEDS), clock()
+        insert_all_unseen(warehouse, run, {feed: first_valid_rows(raw[feed], feed) for feed in FEEDS})
+        load_star(warehouse, run, run_time, {feed: raw[feed].withColumn(RUN, F.lit(run)) for feed in FEEDS})
+        detect_order_anomalies(warehouse, run, run_time)
 
     star = [warehouse.dim_customers, warehouse.dim_products, warehouse.fact_orders]
     writes = [*map(warehouse.validated, FEEDS), *star, warehouse.anomaly_log(ORDER_RULES)]
-    return start_job(warehouse, "task_chain", raw_streams(warehouse, FEEDS), run_chain, writes, every)
+    return start_job(warehouse, TASK_CHAIN, raw_streams(warehouse, FEEDS), run_chain, writes, every)
 
 
 def start_validation(warehouse: Warehouse, feed: Feed, every: str | None = None) -> StreamingQuery:

@@ -43,8 +43,9 @@ def start_daily_revenue(warehouse: Warehouse, every: str | None = None) -> Strea
         latest.write(run, _newer_orders(latest.read(), chosen_rows(rows, ORDERS)))
         changed = latest.written(run - 1, run)
         terms = [totals.read(run - 1), _counted(changed, 1), _counted(changed.select("replaced.*"), -1)]
-        sums = union_all(terms).groupBy("order_date").agg(*(F.sum(name).alias(name) for name in ("order_count", "revenue")))
-        totals.replace(run, sums.where("order_count > 0").selectExpr("*", "double(revenue) / order_count AS avg_order_value"))
+        sums = (F.sum(name).alias(name) for name in ("order_count", "revenue"))
+        days = union_all(terms).groupBy("order_date").agg(*sums).where("order_count > 0")
+        totals.replace(run, days.selectExpr("*", "double(revenue) / order_count AS avg_order_value"))
 
     return start_job(warehouse, "daily_revenue", raw_stream(warehouse, ORDERS), update, [latest, totals], every)
 
@@ -82,7 +83,7 @@ def start_value_alerts(
 
         judged = skew_join(new, _thresholds_by_day(statistics.read(run)), "load_date")
         high = judged.where(clearly_above("total_amount", F.col("threshold_value")))
-        findings = as_findings(high, "HIGH_ORDER_VALUE", "order_id", "total_amount")
+        findings = as_findings(high, F.lit("HIGH_ORDER_VALUE"), "order_id", "total_amount")
         log_findings(warehouse, _VALUE_ALERTS, run, findings, clock())
 
     writes = [accepted, statistics, warehouse.anomaly_log(_VALUE_ALERTS)]
@@ -93,7 +94,11 @@ def value_alerts(warehouse: Warehouse) -> DataFrame:
     """The alerts that :func:`start_value_alerts` has logged, with the orders they are about."""
     alerts = warehouse.anomaly_log(_VALUE_ALERTS).read().withColumnRenamed("business_key", "order_id")
     return alerts.join(_accepted_orders(warehouse).read(), "order_id").selectExpr(
-        "order_id", f"date({LOADED_AT}) AS load_date", "total_amount", "baseline_rows AS baseline_orders", "threshold_value"
+        "order_id",
+        f"date({LOADED_AT}) AS load_date",
+        "total_amount",
+        "baseline_rows AS baseline_orders",
+        "threshold_value",
     )
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.feeds import Feed
+from tillhouse.feeds import LOADED_AT, Feed
 from tillhouse.layers.validation import prepared
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.run_table import RunTable
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.warehouse import Warehouse
 
 # Run 0 is left for history that is loaded before the first batch.
@@ -30,6 +30,15 @@ def raw_streams(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
     return union_all(raw_stream(warehouse, feed).withColumn("feed", F.lit(feed.name)) for feed in feeds)
 
 
+def split_by_feed(batch: DataFrame, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
+    """A batch of :func:`raw_streams` as one table per feed.
+
+    Filters cannot reach into a micro-batch. Stored by feed, each part is read alone and its true size is known.
+    """
+    stored = materialize(batch, partition_by=["feed"])
+    return {feed: stored.where(F.col("feed") == feed.name).select(*feed.columns, LOADED_AT) for feed in feeds}
+
+
 def start_job(
     warehouse: Warehouse,
     name: str,

@@ -6,29 +6,31 @@ Calling again therefore finishes a stopped run, processes new files, or does not
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date, datetime
+from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.catalog import LayerAndName, publish_views
 from tillhouse.concurrency import concurrently
 from tillhouse.feeds import FEEDS, ORDERS, Feed
-from tillhouse.layers import analytics, marts
-from tillhouse.layers.anomalies import ORDER_RULES, detect_order_anomalies, logged_order_anomalies
+from tillhouse.layers.anomalies import detect_order_anomalies
 from tillhouse.layers.dimensions import calendar
 from tillhouse.layers.exception_log import failed_checks
 from tillhouse.layers.star import load_star
-from tillhouse.layers.validation import prepared, validate_new_rows
+from tillhouse.layers.validation import validate_new_rows
 from tillhouse.operators.joins import union_all
-from tillhouse.sources.run_table import NO_RUN, RunTable
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.run_table import NO_RUN
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.streaming.landing import start_ingest
+from tillhouse.streaming.layers import TASK_CHAIN
 from tillhouse.streaming.runner import BACKFILL_RUN
 from tillhouse.warehouse import Warehouse
 
-LayerAndName = tuple[str, str]
-
 
 def run_all(
     warehouse: Warehouse, landing_dir: str, run_time: datetime, manifest: DataFrame | None = None
@@ -39,6 +41,18 @@ def run_all(
     return publish_views(warehouse, run_time.date())
 
 
+def watch(
+    warehouse: Warehouse, landing_dir: str, every: str = "1 minute", clock: Callable[[], datetime] = datetime.now
+) -> StreamingQuery:
+    """Keep looking for new files, and take them through every layer whenever there are some."""
+
+    def refresh() -> None:
+        refresh_layers(warehouse, clock())
+
+    refresh()
+    return start_ingest(warehouse, landing_dir, every, after_load=refresh)
+
+
 def backfill_raw(warehouse: Warehouse, history: Mapping[Feed, DataFrame]) -> None:
     """Start the raw tables with rows that were loaded elsewhere. Only possible before the first file."""
     writes = (partial(warehouse.raw(feed).write, BACKFILL_RUN, rows) for feed, rows in history.items())
@@ -47,86 +61,35 @@ def backfill_raw(warehouse: Warehouse, history: Mapping[Feed, DataFrame]) -> Non
 
 def refresh_layers(warehouse: Warehouse, run_time: datetime) -> None:
     """Bring all later layers up to the latest run that is complete in all five raw tables."""
+    if Folder(warehouse.spark, warehouse.checkpoint_dir(TASK_CHAIN)).exists():
+        raise ValueError(f"{warehouse.root} is kept by the task chain, which numbers its runs in another way")
     run = min(warehouse.raw(feed).last_run() for feed in FEEDS)
     if run == NO_RUN:
         return
-    validate_new_rows(warehouse, run, {feed: warehouse.raw(feed).written() for feed in FEEDS})
-
-    def log_exceptions() -> None:
-        log = warehouse.dq_exception_log
-        since = log.last_run(run - 1)
-        new = {feed: prepared(warehouse.raw(feed).written(since, run), feed, warehouse.options) for feed in FEEDS}
-        log.write(run, failed_checks(new, {feed: warehouse.validated(feed).read(run) for feed in FEEDS}, run_time))
-
-    def fill_calendar() -> None:
-        if warehouse.dim_date.last_run() < run:
-            warehouse.dim_date.replace(run, calendar(warehouse.validated(ORDERS).read(run)))
-
-    def curate_and_detect() -> None:
-        load_star(warehouse, run, run_time)
-        detect_order_anomalies(warehouse, run, warehouse.fact_orders.read(run), run_time)
-
-    concurrently(warehouse.spark, [log_exceptions, fill_calendar, curate_and_detect])
-
-
-def publish_views(warehouse: Warehouse, as_of: date) -> dict[LayerAndName, DataFrame]:
-    """Register the marts and analytics views in the session, over the tables as they are now."""
-    options, once = warehouse.options, warehouse.options.count_orders_once
-    dim_customers, dim_products = warehouse.dim_customers.read(), warehouse.dim_products.read()
-    fact = warehouse.fact_orders.read()
-
-    customers, orders = marts.customer_mart(dim_customers), marts.order_mart(fact)
-    products = marts.product_mart(dim_products, fact, once)
-    anomalies = marts.anomaly_mart(logged_order_anomalies(warehouse))
-    # Only a fact that keeps its earlier copies has rows that point to closed customer versions.
-    activity = marts.customer_activity_mart(dim_customers, fact, once, all_versions=options.append_fact)
-
-    totals = analytics.customer_totals(customers, orders, once)
-    filled = analytics.with_spend_filled(totals) if options.fill_missing_spend else totals
-    profiles = analytics.customer_360(filled, orders, anomalies, options.anomalies_by_business_key)
-    popular = analytics.best_sellers(dim_products, fact, unsold_rank_first=options.unsold_rank_first)
-    views = {
-        ("datamart", "customer_mart"): customers,
-        ("datamart", "order_mart"): orders,
-        ("datamart", "product_mart"): products,
-        ("datamart", "customer_activity_mart"): activity,
-        ("datamart", "anomaly_mart"): anomalies,
-        ("analytics", "customer_360"): profiles,
-        ("analytics", "customer_segmentation"): analytics.customer_segmentation(filled),
-        ("analytics", "sales_insights"): analytics.sales_insights(products),
-        ("analytics", "churn_customers"): analytics.churn_customers(totals, as_of),
-        ("analytics", "recommendations"): analytics.recommendations(customers, popular, orders),
-    }
-    for (_, name), view in views.items():
-        view.createOrReplaceTempView(name)
-    return views
-
-
-def data_tables(warehouse: Warehouse) -> dict[LayerAndName, RunTable]:
-    """The stored tables that hold business data and findings, as opposed to the records of the loads."""
-    return {
-        **{("raw", feed.name): warehouse.raw(feed) for feed in FEEDS},
-        **{("validated", feed.name): warehouse.validated(feed) for feed in FEEDS},
-        ("curated", "dim_customers"): warehouse.dim_customers,
-        ("curated", "dim_products"): warehouse.dim_products,
-        ("curated", "dim_date"): warehouse.dim_date,
-        ("curated", "fact_orders"): warehouse.fact_orders,
-        ("governance", "dq_exception_log"): warehouse.dq_exception_log,
-        ("governance", "anomaly_log"): warehouse.anomaly_log(ORDER_RULES),
-    }
-
-
-def inventory(warehouse: Warehouse, views: Mapping[LayerAndName, DataFrame]) -> DataFrame:
-    """Rows and money of every table and view as read back, to see at a glance what a run has left."""
-    objects = {**{place: table.read() for place, table in data_tables(warehouse).items()}, **views}
-
-    def summary(layer: str, name: str, rows: DataFrame) -> DataFrame:
-        money = next((column for column in ("total_amount", "total_revenue") if column in rows.columns), None)
-        return rows.agg(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("object_name"),
-            F.count("*").alias("row_count"),
-            (F.sum(money) if money else F.lit(None)).cast("decimal(38,2)").alias("amount_sum"),
+    raw = {feed: warehouse.raw(feed).written() for feed in FEEDS}
+    _validate(warehouse, run, run_time, raw)
+    curating = [partial(load_star, warehouse, run, run_time, raw), partial(_fill_calendar, warehouse, run)]
+    concurrently(warehouse.spark, curating)
+    detect_order_anomalies(warehouse, run, run_time)
+
+
+def _validate(warehouse: Warehouse, run: int, run_time: datetime, raw: Mapping[Feed, DataFrame]) -> None:
+    """The exception log is written last, so its runs are the ones for which this stage has finished."""
+    log = warehouse.dq_exception_log
+    if log.holds(run):
+        return
+    with scratch_scope():
+        intakes = validate_new_rows(warehouse, run, raw, finished=log.last_run())
+        parents = {feed: warehouse.validated(feed).read(run) for feed in FEEDS}
+        failures = (
+            failed_checks(each.feed, each.raw, each.latest, parents, run_time).where(F.lit(not each.used_fallback))
+            for each in intakes
         )
+        log.write(run, union_all(failures))
+
 
-    return union_all(summary(*place, rows) for place, rows in objects.items())
+def _fill_calendar(warehouse: Warehouse, run: int) -> None:
+    table = warehouse.dim_date
+    if table.last_run() < run:
+        new_dates = warehouse.validated(ORDERS).written(table.last_run(), run).select("order_date")
+        table.replace(run, calendar(new_dates.union(table.read().select("date"))))
