@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS, LOADED_AT
+from tillhouse.feeds import CUSTOMERS, LOADED_AT, PRODUCTS
 from tillhouse.functions.times import moment
 from tillhouse.layers.validation import valid_rows_per_load
 from tillhouse.operators.dedup import greatest_per_key
@@ -49,7 +49,9 @@ def customer_history(raw_customers: DataFrame, null_is_a_change: bool = False) -
     return versions.select("customer_id", "version_no", *CUSTOMERS.attributes, START, END, CURRENT)
 
 
-def customer_history_changes(dimension: DataFrame, raw_customers: DataFrame, null_is_a_change: bool = False) -> DataFrame:
+def customer_history_changes(
+    dimension: DataFrame, raw_customers: DataFrame, null_is_a_change: bool = False
+) -> DataFrame:
     """The versions that further raw loads close and open; a customer may change several times in one batch.
 
     Loads that are not later than a customer's current version cannot be placed any more and are passed over.
@@ -58,7 +60,7 @@ def customer_history_changes(dimension: DataFrame, raw_customers: DataFrame, nul
     current = matching(dimension.where(CURRENT), raw_customers.select("customer_id").distinct(), "customer_id")
     since = current.select("customer_id", F.col(START).alias("since"))
     later = skew_join(states, since, "customer_id", "left").where(f"since IS NULL OR since < {START}").drop("since")
-    versions = _versions(union_all([later, current.drop(END, CURRENT)]), null_is_a_change)
+    versions = _versions(materialize(union_all([later, current.drop(END, CURRENT)])), null_is_a_change)
     changed = versions.where(f"customer_sk IS NULL OR NOT {CURRENT}")
     return with_surrogate_keys(changed, "customer_sk", ["customer_id", START], dimension)
 
@@ -76,6 +78,13 @@ def product_changes(dimension: DataFrame, products: DataFrame) -> DataFrame:
     return upserted_rows(dimension, source, "product_id", "product_sk", keep=["first_loaded"])
 
 
+def price_history(raw_products: DataFrame) -> DataFrame:
+    """The prices that the product dimension overwrites: one version per change, starting when it was loaded."""
+    prices = valid_rows_per_load(raw_products, PRODUCTS).select("product_id", "price", F.col(LOADED_AT).alias(START))
+    versions = with_validity(materialize(version_openers(prices, "product_id", "price")), "product_id")
+    return versions.select("product_id", "version_no", "price", START, END, CURRENT)
+
+
 def calendar(orders: DataFrame) -> DataFrame:
     """One row per day from the first to the last order date."""
     first, last = orders.agg(F.unix_date(F.min("order_date")), F.unix_date(F.max("order_date"))).first()
@@ -93,4 +102,4 @@ def _versions(states: DataFrame, null_is_a_change: bool) -> DataFrame:
     # A struct is never null and treats a null field as a value of its own.
     always_tracked = F.struct("name", "city") if null_is_a_change else F.col("name")
     openers = version_openers(states.withColumn("tracked", always_tracked), "customer_id", "tracked", "city")
-    return with_validity(openers.drop("tracked"), "customer_id")
+    return with_validity(materialize(openers.drop("tracked")), "customer_id")

@@ -20,7 +20,7 @@ END = "effective_end"
 CURRENT = "is_current"
 
 
-def version_openers(states: DataFrame, key: str, required: str, optional: str) -> DataFrame:
+def version_openers(states: DataFrame, key: str, required: str, optional: str | None = None) -> DataFrame:
     """Keep the states that open a version, given at most one state per key and ``effective_start``.
 
     A state opens one if it differs from the open version in ``required``, which is never null, or in ``optional``,
@@ -28,6 +28,7 @@ def version_openers(states: DataFrame, key: str, required: str, optional: str) -
     ``optional`` is a single version, and in any other stretch each non-null value is compared with the previous.
     """
     in_day, over_days = _windows(key)
+    optional = optional or required
     has_optional = F.col(optional).isNotNull()
     rows = (
         states.withColumn("_day", F.to_date(START))
@@ -96,7 +97,8 @@ def join_as_of_day(facts: DataFrame, changes: DataFrame, key: str, day: str, cha
     values = [name for name in changes.columns if name not in (key, changed_at)]
     asked = facts.select(key, day)
     changed = changes.select(key, F.to_date(changed_at).alias(day), F.struct(changed_at, *values).alias("_change"))
-    days = union_all([asked, changed]).dropna(subset=[key, day]).groupBy(key, day).agg(F.max("_change").alias("_change"))
+    mentions = union_all([asked, changed]).dropna(subset=[key, day])
+    days = mentions.groupBy(key, day).agg(F.max("_change").alias("_change"))
     latest = F.last("_change", ignorenulls=True).over(Window.partitionBy(key).orderBy(day))
     answers = days.withColumn("_change", latest).select(key, day, *(f"_change.{name}" for name in values))
     return skew_join(facts, answers, [key, day], "left").select(*facts.columns, *values)

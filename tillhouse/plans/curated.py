@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS, LOADED_AT, PRODUCTS, STAR_FEEDS
+from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, PRODUCTS, STAR_FEEDS, Feed
 from tillhouse.functions.times import moment
 from tillhouse.layers import dimensions
 from tillhouse.layers.star import load_star, with_change_kind
@@ -16,6 +16,7 @@ from tillhouse.layers.validation import insert_all_unseen, valid_rows
 from tillhouse.operators.history import in_force_at
 from tillhouse.options import Options
 from tillhouse.plans.shop import RUN_TIME, SECOND_RUN_FROM, Shop, open_shop
+from tillhouse.reports.integrity import integrity_checks
 from tillhouse.warehouse import Warehouse
 
 QUARTER_STARTS = tuple(datetime(2023 + months // 12, months % 12 + 1, 1) for months in range(3, 25, 3))
@@ -40,15 +41,21 @@ def fact_orders_refresh(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load the star in two runs, the second rewriting only the orders it affects, and show what it changed."""
-    shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, warehouse_dir)
-    batches = {feed: shop.two_batches(feed, split_at) for feed in STAR_FEEDS}
-    for run, time in enumerate((split_at, run_time), start=1):
-        insert_all_unseen(warehouse, run, {feed: valid_rows(rows[run], feed) for feed, rows in batches.items()})
-        load_star(warehouse, run, time)
+    warehouse = Warehouse(spark, warehouse_dir)
+    _load_in_two_runs(warehouse, open_shop(spark, data_dir), split_at, run_time)
     fact = warehouse.fact_orders
     return with_change_kind(fact.read(), fact.read(through=1)).drop("customer_sk", "product_sk")
 
 
+def star_integrity_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count the broken keys, histories and links of a warehouse. An export is first loaded into one, in two runs."""
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.is_loaded():
+        warehouse = Warehouse(spark, warehouse_dir)
+        _load_in_two_runs(warehouse, Shop(spark, data_dir), SECOND_RUN_FROM, RUN_TIME, FEEDS)
+    return integrity_checks(warehouse)
+
+
 def fact_orders_canonical_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after repairing ids that were exported as decimals, so that more children find their parents."""
     return Shop(spark, data_dir, options=Options(repair_ids=True)).fact
@@ -101,8 +108,22 @@ def dim_products_upsert(
     return dimension.read().select("product_sk", *PRODUCTS.columns, action.alias("last_action"))
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's list prices with the intervals in which they held, which the product dimension does not keep."""
+    return dimensions.price_history(open_shop(spark, data_dir).raw(PRODUCTS))
+
+
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a calendar that spans all order dates, in place of any earlier one."""
     table = Warehouse(spark, warehouse_dir).dim_date
     table.replace(table.next_run(), dimensions.calendar(open_shop(spark, data_dir).orders))
     return table.read()
+
+
+def _load_in_two_runs(
+    warehouse: Warehouse, shop: Shop, split_at: datetime, run_time: datetime, feeds: Sequence[Feed] = STAR_FEEDS
+) -> None:
+    batches = {feed: shop.two_batches(feed, split_at) for feed in feeds}
+    for run, time in enumerate((split_at, run_time), start=1):
+        insert_all_unseen(warehouse, run, {feed: valid_rows(rows[run], feed) for feed, rows in batches.items()})
+        load_star(warehouse, run, time)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,17 @@ def monthly_churn_trend(
     return customers.monthly_churn_trend(shop.customers, shop.sales, first_check, last_check)
 
 
+def churn_rule_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORT_DATE,
+    limits: Sequence[int] = (15, 30, 45, 60, 90, 120, 180),
+) -> DataFrame:
+    """How many customers came back after counting as churned, for several limits of days, to choose the limit."""
+    shop = open_shop(spark, data_dir)
+    return customers.churn_rule_backtest(shop.customers, shop.sales, as_of, limits)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each signup month's customers order in the months after, and for how much."""
     shop = open_shop(spark, data_dir)

@@ -15,6 +15,7 @@ from tillhouse.concurrency import concurrently
 from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.layers.ingest import check_lines, file_report, rejected_lines
 from tillhouse.plans.shop import open_shop
+from tillhouse.reports.deliveries import fault_patterns, repeated_files
 from tillhouse.reports.quality import loads_per_day
 from tillhouse.sources.exports import read_landing_archive
 from tillhouse.sources.landing import archived_lines, feed_of, manifest_of, restore_files
@@ -72,7 +73,8 @@ def stream_ingest_feeds(
 def ingest_rejected_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine every archived line that a load skips, with its place and the value at fault."""
     quarantine = Warehouse(spark, warehouse_dir).quarantine
-    quarantine.write(1, rejected_lines(check_lines(archived_lines(read_landing_archive(spark, data_dir)))))
+    lines = archived_lines(read_landing_archive(spark, data_dir))
+    quarantine.write(1, rejected_lines(check_lines(lines)))
     return quarantine.read()
 
 
@@ -83,6 +85,16 @@ def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_report(check_lines(archived_lines(archive)), files)
 
 
+def rejected_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wrong formats that cost each feed its lines, with counts and an example, to pass on to the sender."""
+    return fault_patterns(rejected_lines(check_lines(archived_lines(read_landing_archive(spark, data_dir)))))
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed files that repeat an earlier file under another path, each with its original."""
+    return repeated_files(read_landing_archive(spark, data_dir))
+
+
 def _ingest(warehouse: Warehouse, data_dir: str, feed: Feed) -> DataFrame:
     archive = read_landing_archive(warehouse.spark, data_dir).where(F.col("file_path").startswith(f"{feed.name}/"))
     _land_and_load(warehouse, archive, archive, [feed])

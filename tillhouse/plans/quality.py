@@ -14,7 +14,7 @@ from tillhouse.layers.validation import chosen_rows, insert_unseen, valid_rows,
 from tillhouse.operators.joins import union_all
 from tillhouse.options import Options
 from tillhouse.plans.shop import RUN_TIME, SECOND_RUN_FROM, open_shop
-from tillhouse.reports import quality, reconciliation
+from tillhouse.reports import deliveries, quality, reconciliation
 from tillhouse.sources.run_table import RUN, run_at
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.warehouse import Warehouse
@@ -104,6 +104,16 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_keys(open_shop(spark, data_dir).raw_tables())
 
 
+def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids whose later corrections the insert-only validated layer passes over, with the columns concerned."""
+    return quality.ignored_corrections(open_shop(spark, data_dir).raw_tables())
+
+
+def feed_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's rows per day against its usual volume for that weekday, to catch missing and doubled deliveries."""
+    return deliveries.daily_volumes(open_shop(spark, data_dir).raw_tables())
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, skew and length of every raw column, as a basis for quality rules."""
     return quality.column_profile(open_shop(spark, data_dir).raw_tables())

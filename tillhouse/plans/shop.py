@@ -21,7 +21,6 @@ from tillhouse.operators.joins import has_hot_key, matching
 from tillhouse.operators.merge import with_surrogate_keys
 from tillhouse.options import Options
 from tillhouse.sources.exports import read_raw
-from tillhouse.sources.run_table import NO_RUN
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
@@ -34,7 +33,7 @@ SECOND_RUN_FROM = datetime(2024, 7, 1)
 def open_shop(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> Shop:
     """The stored layers if ``data_dir`` is a loaded warehouse, or else those that follow from its raw export."""
     warehouse = Warehouse(spark, data_dir)
-    return Shop(spark, data_dir, run_time) if warehouse.fact_orders.last_run() == NO_RUN else StoredShop(warehouse)
+    return StoredShop(warehouse) if warehouse.is_loaded() else Shop(spark, data_dir, run_time)
 
 
 class Shop:

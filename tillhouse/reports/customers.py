@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of
@@ -82,6 +83,26 @@ def monthly_churn_trend(
     return every_check.select(F.add_months(origin, F.col("id").cast("int")).alias("check_date"), *counts.columns[1:])
 
 
+def churn_rule_backtest(customers: DataFrame, sales: DataFrame, as_of: date, limits: Sequence[int]) -> DataFrame:
+    """Per limit of days: how often a customer had churned by that rule until ``as_of``, and then ordered again."""
+    order_days = sales.where(F.col("order_date") <= F.lit(as_of)).select("customer_id", "order_date").distinct()
+    next_date = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    silences = order_days.join(customers, "customer_id", "left_semi").select(
+        F.date_diff(F.coalesce(next_date, F.lit(as_of)), "order_date").alias("days"),
+        next_date.isNotNull().alias("ended"),
+    )
+    outcomes = (
+        F.struct(
+            F.lit(limit).alias("churn_days"),
+            F.count_if(F.col("days") > limit).alias("times_churned"),
+            F.count_if((F.col("days") > limit) & F.col("ended")).alias("times_returned"),
+        )
+        for limit in limits
+    )
+    per_limit = silences.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return per_limit.withColumn("return_rate", F.try_divide("times_returned", "times_churned"))
+
+
 def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per signup month and each month from then on: how many of the cohort order, and for how much."""
     members = customers.select("customer_id", month_of("signup_date").alias("cohort_month")).dropna()

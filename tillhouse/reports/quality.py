@@ -11,6 +11,7 @@ from tillhouse.feeds import LOADED_AT, ORDERS, RELATIONS, USER_ACTIVITY, Feed, R
 from tillhouse.functions.text import repair_id
 from tillhouse.functions.times import microseconds, month_of
 from tillhouse.layers.validation import chosen_rows, valid_rows
+from tillhouse.operators.dedup import greatest_per_key
 from tillhouse.operators.joins import union_all
 
 RawTables = Mapping[Feed, DataFrame]
@@ -139,6 +140,29 @@ def duplicate_keys(raw: RawTables) -> DataFrame:
     return union_all(duplicates(*table) for table in raw.items())
 
 
+def ignored_corrections(raw: RawTables) -> DataFrame:
+    """The ids that an insert-only table, fed load by load, holds with other values than their latest row has."""
+
+    def outdated(feed: Feed, rows: DataFrame) -> DataFrame:
+        loads = greatest_per_key(rows.where(feed.has_id), [feed.key, LOADED_AT], [])
+        row = F.struct(LOADED_AT, *feed.attributes, feed.rule.passes.alias("passes"))
+        ids = loads.groupBy(feed.key).agg(
+            F.min(F.when(feed.rule.passes, row)).alias("accepted"), F.max(row).alias("latest")
+        )
+        changed = (F.expr(f"if(accepted.{name} <=> latest.{name}, NULL, '{name}')") for name in feed.attributes)
+        compared = ids.where("accepted IS NOT NULL").select(
+            _source(feed),
+            F.col(feed.key).alias("business_key"),
+            F.col(f"accepted.{LOADED_AT}").alias("accepted_at"),
+            F.col(f"latest.{LOADED_AT}").alias("last_loaded"),
+            F.concat_ws(",", *changed).alias("changed_columns"),
+            F.col("latest.passes").alias("still_valid"),
+        )
+        return compared.where("changed_columns <> ''")
+
+    return union_all(outdated(*table) for table in raw.items())
+
+
 def column_profile(raw: RawTables) -> DataFrame:
     """Nulls, exact distinct count, rows of the commonest value and longest text of every column, in one scan."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tillhouse.feeds import Feed
 from tillhouse.options import Options
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.run_table import RunTable
+from tillhouse.sources.run_table import NO_RUN, RunTable
 from tillhouse.sources.scratch import new_path
 
 _ANOMALY_LOG = "governance/anomaly_log"
@@ -21,6 +21,10 @@ class Warehouse:
         self.root = (root or new_path(spark, "warehouse")).rstrip("/")
         self.options = options
 
+    def is_loaded(self) -> bool:
+        """Whether any run has got as far as the fact."""
+        return self.fact_orders.last_run() != NO_RUN
+
     def table(self, name: str, schema: str, key: tuple[str, ...] = ()) -> RunTable:
         return RunTable(self.spark, f"{self.root}/{name}", schema, key)
 

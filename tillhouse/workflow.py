@@ -35,10 +35,17 @@ from tillhouse.warehouse import Warehouse
 def run_all(
     warehouse: Warehouse, landing_dir: str, run_time: datetime, manifest: DataFrame | None = None
 ) -> dict[LayerAndName, DataFrame]:
-    """Take all new files of ``landing_dir`` through every layer, and return the published views."""
+    """Load all new files, and publish the marts and analytics views as of the day of ``run_time``."""
+    load_new_files(warehouse, landing_dir, run_time, manifest)
+    return publish_views(warehouse, run_time.date())
+
+
+def load_new_files(
+    warehouse: Warehouse, landing_dir: str, run_time: datetime, manifest: DataFrame | None = None
+) -> None:
+    """Take the files of ``landing_dir`` that were not loaded before through every stored layer."""
     start_ingest(warehouse, landing_dir, manifest=manifest).awaitTermination()
     refresh_layers(warehouse, run_time)
-    return publish_views(warehouse, run_time.date())
 
 
 def watch(
