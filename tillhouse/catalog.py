@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import concurrently
 from tillhouse.feeds import FEEDS
 from tillhouse.layers import analytics, marts
 from tillhouse.layers.anomalies import ORDER_RULES, logged_order_anomalies
 from tillhouse.operators.joins import union_all
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.run_table import RunTable
 from tillhouse.warehouse import Warehouse
 
@@ -83,6 +86,27 @@ def publish_views(warehouse: Warehouse, as_of: date) -> dict[LayerAndName, DataF
     return views
 
 
+def store_views(warehouse: Warehouse, as_of: date, prefix: str = "") -> list[str]:
+    """Compute the marts and analytics views once for dashboards, and return their lasting names in the catalog.
+
+    The databases are ``<prefix>datamart`` and ``<prefix>analytics``. A name switches to its new rows only when they
+    are complete, so a reader never sees half a view.
+    """
+    spark, views = warehouse.spark, publish_views(warehouse, as_of)
+    for layer in {layer for layer, _ in views}:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [prefix + layer])
+
+    def store(layer: str, name: str, view: DataFrame) -> str:
+        table, full_name = warehouse.table(f"{layer}/{name}", view.schema.toDDL()), f"{prefix}{layer}.{name}"
+        run = table.next_run()
+        table.replace(run, view)
+        folder = Folder(spark, table.snapshot_dir(run))
+        spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS SELECT * FROM parquet.`{folder.uri}`")
+        return full_name
+
+    return concurrently(spark, (partial(store, *place, view) for place, view in views.items()))
+
+
 def inventory(warehouse: Warehouse, views: Iterable[LayerAndName]) -> DataFrame:
     """Rows and money of every table and published view as read back, to see at a glance what a run has left."""
     objects = {place: table.read() for place, table in data_tables(warehouse).items()}

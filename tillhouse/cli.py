@@ -1,8 +1,9 @@
-"""Load, query, check and maintain a retail warehouse. Arguments can also come from a file: @shop.args."""
+"""Load, query, publish, check and maintain a retail warehouse."""
 
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -45,6 +46,11 @@ def sql(spark: SparkSession, arguments: Namespace) -> None:
     _deliver(spark.sql(arguments.query), arguments)
 
 
+def publish(spark: SparkSession, arguments: Namespace) -> None:
+    """Store the marts and analytics views and name them in the metastore, for dashboards to read."""
+    print(*catalog.store_views(_loaded_warehouse(spark, arguments), arguments.as_of, arguments.prefix), sep="\n")
+
+
 def check(spark: SparkSession, arguments: Namespace) -> None:
     """Check the keys and links of the stored tables, and fail if any is broken."""
     outcomes = sorted(integrity_checks(_loaded_warehouse(spark, arguments)).collect())
@@ -70,11 +76,13 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
-    arguments.command(build_session(), arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    arguments.command(SparkSession.getActiveSession() or build_session(), arguments)
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tillhouse", description=__doc__, fromfile_prefix_chars="@")
+    parser = ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     def add_command(command: Callable, *parents: ArgumentParser) -> ArgumentParser:
@@ -83,22 +91,21 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    warehouse, landing, output = (ArgumentParser(add_help=False) for _ in range(3))
+    warehouse, landing, output, views = (ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("--warehouse", required=True, help="the folder that holds the tables")
     for option in fields(Options):
-        about = option.metadata["help"]
-        warehouse.add_argument(_flag(option.name), action=BooleanOptionalAction, default=option.default, help=about)
+        warehouse.add_argument(_flag(option.name), action=BooleanOptionalAction, help=option.metadata["help"])
     landing.add_argument("--landing", required=True, help="the folder with one subfolder of CSV files per feed")
     output.add_argument("--output", help=f"a new folder for the whole result; else {_SHOWN_ROWS} rows are shown")
     output.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    views.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day to judge churn on")
 
     loading = add_command(load, warehouse, landing)
     loading.add_argument("--history", help="an export whose rows start the raw tables of a new warehouse")
     loading.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     add_command(watch, warehouse, landing).add_argument("--every", default="1 minute", help="default: %(default)s")
-    querying = add_command(sql, warehouse, output)
-    querying.add_argument("query")
-    querying.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day to judge churn on")
+    add_command(sql, warehouse, views, output).add_argument("query")
+    add_command(publish, warehouse, views).add_argument("--prefix", default="", help="put before the database names")
     add_command(check, warehouse)
     add_command(compact, warehouse)
 
@@ -127,8 +134,8 @@ def _flag(name: str) -> str:
 
 
 def _warehouse(spark: SparkSession, arguments: Namespace) -> Warehouse:
-    options = Options(**{option.name: getattr(arguments, option.name) for option in fields(Options)})
-    return Warehouse(spark, arguments.warehouse, options)
+    flags = {option.name: getattr(arguments, option.name) for option in fields(Options)}
+    return Warehouse.open(spark, arguments.warehouse, **{name: on for name, on in flags.items() if on is not None})
 
 
 def _loaded_warehouse(spark: SparkSession, arguments: Namespace) -> Warehouse:

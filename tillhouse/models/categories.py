@@ -1,6 +1,6 @@
-"""Product categories from names and prices, by naive Bayes.
+"""Product categories by naive Bayes, from the words of the name and a log-normal price.
 
-The model is a table of counts, so a product's own contribution can be subtracted exactly. Every prediction is thus
+The model is a table of sums, so a product's own contribution can be subtracted exactly. Every prediction is thus
 held out, and comparing it with a known category measures the model honestly.
 """
 
@@ -13,32 +13,41 @@ from tillhouse.functions.text import plain_label
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
 
-# Every product has this clue, so its counts are the sizes of the categories.
+# Every product has this word. Its rows carry the size of each category and how well the price fits there.
 _ANY_PRODUCT = "<any>"
 
 
 def fill_categories(products: DataFrame, smoothing: float = 2.0) -> DataFrame:
     """Each product's known, predicted and filled category.
 
-    ``smoothing`` is the number of average products that a clue is imagined to occur in besides its real ones.
+    ``smoothing`` is the number of average products that a word is imagined to occur in besides its real ones.
+    Within a category, prices are taken to scatter by a factor of two.
     """
-    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    price_band = F.format_string("<price %d>", F.floor(F.log2("price") * 2))
-    all_clues = F.array_union(words, F.array(price_band, F.lit(_ANY_PRODUCT)))
-    described = materialize(products.select("product_id", plain_label("category").alias("known"), all_clues.alias("clues")))
-    clues = described.select("product_id", "known", F.explode("clues").alias("clue"))
+    name_words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    # Decimals make all sums, and so the outcome of ties, independent of row order.
+    described = materialize(
+        products.select(
+            "product_id",
+            plain_label("category").alias("known"),
+            F.log2("price").cast("decimal(8,5)").alias("log_price"),
+            F.array_union(name_words, F.lit([_ANY_PRODUCT])).alias("words"),
+        )
+    )
+    words = described.select("product_id", "known", "log_price", F.explode("words").alias("word"))
 
     category = F.col("known").alias("category")
-    counts = clues.dropna().groupBy("clue", category).agg(F.count("*").alias("with_clue"))
-    sizes = described.groupBy(category).agg(F.count("*").alias("in_category"))
+    counts = words.dropna(subset="known").groupBy("word", category).agg(F.count("*").alias("with_word"))
+    sizes = described.groupBy(category).agg(F.count("*").alias("in_category"), F.sum("log_price").alias("log_prices"))
     model = skew_join(counts, sizes, "category").withColumn("labelled", described.agg(F.count("known")).scalar())
 
     own = F.expr("int(known <=> category)")
-    others = skew_join(clues, model, "clue").where(F.col("with_clue") > own)
+    others = skew_join(words, model, "word").where(F.col("with_word") > own)
     prior = (F.col("in_category") - own) / F.expr("labelled - int(known IS NOT NULL)")
-    lift = 1 + (F.col("with_clue") - own) / (smoothing * prior)
-    # Decimal terms make the sums, and so the outcome of ties, independent of row order.
-    term = F.log(F.when(F.col("clue") == _ANY_PRODUCT, prior).otherwise(lift)).cast("decimal(8,5)")
+    usual_price = (F.col("log_prices") - own * F.col("log_price")).cast("double") / (F.col("in_category") - own)
+    base_term = F.log(prior) - F.pow(F.col("log_price") - usual_price, 2) / 2
+    word_term = F.log1p((F.col("with_word") - own) / (smoothing * prior))
+    term = F.when(F.col("word") == _ANY_PRODUCT, base_term).otherwise(word_term).cast("decimal(8,5)")
+
     scores = others.groupBy("product_id", "category").agg(F.sum(term).alias("score"))
     best = scores.groupBy("product_id").agg(F.max(F.struct("score", "category"))["category"].alias("predicted"))
     return described.join(best, "product_id", "left").selectExpr(

@@ -30,7 +30,8 @@ def clusters(rfm_measures: DataFrame, count: int = 5, seed: int = 7) -> DataFram
     """Add a k-means ``cluster_id``, learned on the standardised logarithms of recency, frequency and spend."""
     customers = materialize(rfm_measures)
     logs = [f"log1p(greatest({name}, 0))" for name in ("recency_days", "order_count", "spend")]
-    scales = customers.selectExpr(*(f"if(min({x}) < max({x}), array(avg({x}), stddev({x})), NULL)" for x in logs)).first()
+    spreads = (f"if(min({x}) < max({x}), array(avg({x}), stddev({x})), NULL)" for x in logs)
+    scales = customers.selectExpr(*spreads).first()
     axes = [f"({x} - {scale[0]!r}D) / {scale[1]!r}D" for x, scale in zip(logs, scales) if scale]
     if not axes:
         return customers.withColumn("cluster_id", F.lit(0))
@@ -54,11 +55,13 @@ def churn_probabilities(
     else:
         # Without examples of both outcomes, all that is known is that a longer silence is worse.
         scored = present.withColumn("prediction", F.col("days_inactive") / (F.col("days_inactive") + horizon_days))
-    return scored.selectExpr("customer_id", "days_inactive", "prediction AS churn_probability", "next_orders = 0 AS churned")
+    return scored.selectExpr(
+        "customer_id", "days_inactive", "prediction AS churn_probability", "next_orders = 0 AS churned"
+    )
 
 
 def spend_estimates(customers: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
-    """For each earlier buyer, the spend of the 90 days before ``cutoff``, and predicted and actual spend of the next 90.
+    """Each earlier buyer's spend in the 90 days before ``cutoff``, and predicted and actual spend in the next 90.
 
     The model is linear, so it carries over to accounts far larger than those it has seen. The scatter of spend grows
     with the number of orders, hence the weights; they also keep one huge account from deciding the fit.

@@ -48,8 +48,9 @@ class NormalOrders:
         return cls(np.array(means), covariance + _NOISE_FLOOR * np.eye(len(gaps)))
 
     def distance(self) -> Column:
-        whitening, gaps = np.linalg.inv(np.linalg.cholesky(self.covariance)), _gaps(self.mean)
-        axes = (" + ".join(f"{weight}D * {gap}" for weight, gap in zip(row[: i + 1], gaps)) for i, row in enumerate(whitening))
+        """The Mahalanobis distance of a row's signals from the mean."""
+        whitening, gaps = np.tril(np.linalg.inv(np.linalg.cholesky(self.covariance))), _gaps(self.mean)
+        axes = (" + ".join(f"{weight}D * {gap}" for weight, gap in zip(row, gaps) if weight) for row in whitening)
         return F.expr(f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in axes)})")
 
     def main_signal(self) -> Column:
@@ -83,7 +84,9 @@ def score_orders(signals: DataFrame, limit: float = 6.0, refits: int = 1) -> Dat
     model = NormalOrders.fit(signals)
     for _ in range(refits):
         model = NormalOrders.fit(signals.where(model.distance() <= limit))
-    scored = signals.select(*ORDERS.columns, model.distance().alias("outlier_score"), model.main_signal().alias("main_signal"))
+    scored = signals.select(
+        *ORDERS.columns, model.distance().alias("outlier_score"), model.main_signal().alias("main_signal")
+    )
     return scored.withColumn("is_outlier", F.col("outlier_score") > limit)
 
 

@@ -25,7 +25,7 @@ _PRIOR_BASKETS = 10
 
 
 def recommend(history: DataFrame, length: int = 5, neighbours: int = 20) -> DataFrame:
-    """For each customer of some order mart rows, the ``length`` best-scored of its products that they have not bought."""
+    """For each customer in ``history``, the ``length`` best-scored of its products that they have not bought."""
     lines = materialize(history.select("order_id", *_PAIR).distinct())
     bought = lines.groupBy(*_PAIR).agg(F.count("*").alias("times"))
     customers = lines.groupBy("customer_id").agg(F.count("*").alias("purchases"))
@@ -33,8 +33,9 @@ def recommend(history: DataFrame, length: int = 5, neighbours: int = 20) -> Data
     products, _ = with_row_number(buyers, [F.desc("buyers"), "product_id"], "place")
 
     links = _links(lines.selectExpr("order_id AS basket", "product_id AS item"), neighbours)
+    pulled = skew_join(bought, links, "product_id")
     evidence = [
-        skew_join(bought, links, "product_id").selectExpr("customer_id", "partner AS product_id", "times * pull AS pull"),
+        pulled.selectExpr("customer_id", "partner AS product_id", "times * pull AS pull"),
         _popular_gaps(bought, customers, products, length),
         bought,
     ]

@@ -16,7 +16,9 @@ from tillhouse.sources.scratch import materialize
 NARROW_BASKET = 128
 
 
-def shared_baskets(members: DataFrame, min_shared: int, top: int | None = None, narrow: int = NARROW_BASKET) -> DataFrame:
+def shared_baskets(
+    members: DataFrame, min_shared: int, top: int | None = None, narrow: int = NARROW_BASKET
+) -> DataFrame:
     """Item pairs ``a < b`` with the number of baskets ``shared``, where that is at least ``min_shared``.
 
     ``members`` is a stored table of distinct (``basket``, ``item``) rows. With ``top``, pairs may be left out if

@@ -29,7 +29,8 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, narrow: int = NARROW
     holders = _extended(singles, steps.selectExpr("array(last) AS items", "item"), members)
     while not (candidates := materialize(_candidates(levels[-1], steps))).isEmpty():
         holders = materialize(_extended(holders, candidates, members))
-        levels.append(holders.groupBy("items").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets))
+        counted = holders.groupBy("items").agg(F.count("*").alias("baskets"))
+        levels.append(counted.where(F.col("baskets") >= min_baskets))
     return union_all(levels).withColumn("items", F.sort_array("items"))
 
 

@@ -17,7 +17,9 @@ def unseen_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return source.join(matching(target.select(key), source, key), key, "left_anti")
 
 
-def upserted_rows(target: DataFrame, source: DataFrame, key: str, surrogate: str, keep: Sequence[str] = ()) -> DataFrame:
+def upserted_rows(
+    target: DataFrame, source: DataFrame, key: str, surrogate: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """Upsert: every source row. A known key retains its surrogate key and its ``keep`` columns from the target."""
     known = matching(target.select(key, surrogate, F.struct(surrogate, *keep).alias("_stored")), source, key)
     retained = {name: F.coalesce(f"_stored.{name}", name) for name in keep}

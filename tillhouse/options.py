@@ -1,28 +1,37 @@
-"""Business choices on which teams differ. A warehouse should keep the same options for its whole life."""
+"""Business choices on which teams differ."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 
-def _switch(description: str, default: bool = False) -> bool:
-    return field(default=default, metadata={"help": description})
+def _switch(description: str, default: bool = False, fixed: bool = False) -> bool:
+    return field(default=default, metadata={"help": description, "fixed": fixed})
 
 
 @dataclass(frozen=True)
 class Options:
-    """How a warehouse loads and reports. Every field is also a command-line flag."""
+    """How a warehouse loads and reports. Every field is also a command-line flag.
+
+    The ``fixed`` ones shape the stored rows, so a warehouse keeps them from its first load on.
+    """
+
+    load_compressed: bool = _switch("also load feed files that end in .csv.gz or .csv.bz2", fixed=True)
+    repair_ids: bool = _switch("read ids that were exported as decimals ('7.0') as whole numbers ('7')", fixed=True)
+    keep_null_ids: bool = _switch("accept one item and one activity without an id per run", fixed=True)
+    track_corrections: bool = _switch("let later rows of a known customer or product reach the dimensions", fixed=True)
+    null_is_a_change: bool = _switch("open a customer version when the city changes from or to null", fixed=True)
+    whole_money: bool = _switch("keep amounts in the fact and thresholds in the anomaly log without cents", fixed=True)
+    append_fact: bool = _switch("append a full copy of the fact in every run instead of replacing orders", fixed=True)
 
-    load_compressed: bool = _switch("also load feed files that end in .csv.gz or .csv.bz2")
-    repair_ids: bool = _switch("read ids that were exported as decimals ('7.0') as whole numbers ('7')")
     reread_idle_feeds: bool = _switch("validate a feed's whole raw table in a run that brings it no new rows")
-    keep_null_ids: bool = _switch("accept one item and one activity without an id per run")
-    track_corrections: bool = _switch("let later rows of a known customer or product reach the dimensions")
-    null_is_a_change: bool = _switch("open a customer version when the city changes from or to null")
-    whole_money: bool = _switch("keep amounts in the fact and thresholds in the anomaly log without cents")
-    append_fact: bool = _switch("append a full copy of the fact in every run instead of replacing changed orders")
     all_anomaly_runs: bool = _switch("report the findings of every run instead of the latest run's")
     anomalies_by_business_key: bool = _switch("link findings to the customer whose id equals their business key")
     count_orders_once: bool = _switch("count an order's amount once per customer or product, not once per item")
     fill_missing_spend: bool = _switch("give customers without orders the mean spend of the others", default=True)
     unsold_rank_first: bool = _switch("rank products that never sold ahead of all others in recommendations")
+
+    def conflicts_with(self, other: Options) -> list[str]:
+        """The names of the fixed options in which the two differ."""
+        fixed = (option.name for option in fields(self) if option.metadata["fixed"])
+        return [name for name in fixed if getattr(self, name) != getattr(other, name)]

@@ -7,7 +7,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import ORDERS
 from tillhouse.layers.anomalies import detect_order_anomalies, log_findings, logged_order_anomalies
 from tillhouse.layers.marts import anomaly_mart
 from tillhouse.plans.shop import RUN_TIME, open_shop
@@ -68,7 +67,7 @@ def anomaly_sigma_clipping(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Strip extreme orders until none masks a smaller outlier; store the removed ones and report each pass."""
     orders = materialize(open_shop(spark, data_dir).orders)
     passes = outliers.sigma_clipping(orders)
-    removed = Warehouse(spark, warehouse_dir).table("governance/clipped_orders", f"{ORDERS.schema}, round_no int")
+    removed = Warehouse(spark, warehouse_dir).clipped_orders
     removed.replace(removed.next_run(), outliers.clipped_orders(orders, passes))
     schema = "round_no int, orders_in bigint, mean_amount double, threshold_value double, orders_removed bigint"
     return spark.createDataFrame([astuple(step) for step in passes], schema)

@@ -49,7 +49,7 @@ def fact_orders_refresh(
 
 def star_integrity_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the broken keys, histories and links of a warehouse. An export is first loaded into one, in two runs."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
     if not warehouse.is_loaded():
         warehouse = Warehouse(spark, warehouse_dir)
         _load_in_two_runs(warehouse, Shop(spark, data_dir), SECOND_RUN_FROM, RUN_TIME, FEEDS)

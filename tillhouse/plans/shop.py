@@ -32,7 +32,7 @@ SECOND_RUN_FROM = datetime(2024, 7, 1)
 
 def open_shop(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> Shop:
     """The stored layers if ``data_dir`` is a loaded warehouse, or else those that follow from its raw export."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
     return StoredShop(warehouse) if warehouse.is_loaded() else Shop(spark, data_dir, run_time)
 
 

@@ -16,7 +16,8 @@ from tillhouse.operators.sessions import sessionize
 def engagement(customers: DataFrame, orders: DataFrame, activity: DataFrame, as_of: date) -> DataFrame:
     """Each customer's activity, and whether they have lately been BUYING, only BROWSING, or DORMANT."""
     days = activity.groupBy("customer_id", F.to_date("activity_time")).agg(
-        F.count("*").alias("activities"), F.max(F.struct("activity_time", "activity_id", "activity_type")).alias("latest")
+        F.count("*").alias("activities"),
+        F.max(F.struct("activity_time", "activity_id", "activity_type")).alias("latest"),
     )
     active = days.groupBy("customer_id").agg(
         F.sum("activities").alias("activity_count"), F.count("*").alias("active_days"), F.max("latest").alias("latest")
@@ -65,7 +66,8 @@ def daily_funnel(activity: DataFrame, orders: DataFrame) -> DataFrame:
         F.expr("max(activity_time) FILTER (WHERE step = 'checkout') AS last_checkout"),
     )
     carts = skew_join(events.where("step = 'cart_add'"), days.where("first_browse < last_checkout"), customer_day)
-    finished = carts.where("first_browse < activity_time AND activity_time < last_checkout").select(*customer_day).distinct()
+    in_between = carts.where("first_browse < activity_time AND activity_time < last_checkout")
+    finished = in_between.select(*customer_day).distinct()
     order_days = orders.selectExpr("customer_id", "order_date AS activity_date", "true AS has_order").distinct()
 
     early_steps = days.groupBy("activity_date").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of
 from tillhouse.operators.heavy_hitters import heavy_key_summary
-from tillhouse.operators.joins import skew_join, union_all
+from tillhouse.operators.joins import union_all
 from tillhouse.sources.scratch import materialize
 
 # HyperLogLog with 2^14 registers: at most 16 KB per sketch and a standard error below 1%.
@@ -43,7 +43,9 @@ def active_customers(daily_sketches: DataFrame, trailing_days: int = 30) -> Data
 def product_reach(order_mart: DataFrame, products: DataFrame) -> DataFrame:
     """Units and estimated buyers and orders of each product and, by merging their sketches, of each category."""
     per_product = order_mart.groupBy("product_id").agg(
-        F.sum("quantity").alias("units"), _sketch("customer_id").alias("buyers"), _sketch("order_id").alias("order_count")
+        F.sum("quantity").alias("units"),
+        _sketch("customer_id").alias("buyers"),
+        _sketch("order_id").alias("order_count"),
     )
     parts = per_product.join(products.select("product_id", "category"), "product_id").selectExpr(
         "stack(2, 'product', product_id, 'category', category) AS (breakdown, group_key)", "*"
@@ -58,7 +60,7 @@ def monthly_value_quantiles(orders: DataFrame) -> DataFrame:
         F.count("*").alias("order_count"),
         F.percentile_approx("total_amount", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("amounts"),
     )
-    return months.selectExpr("order_month", "order_count", "amounts[0] AS p50", "amounts[1] AS p90", "amounts[2] AS p99")
+    return months.selectExpr("*", "amounts[0] AS p50", "amounts[1] AS p90", "amounts[2] AS p99").drop("amounts")
 
 
 def top_decile_orders(orders: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def dominant_products(items: DataFrame, share: float = 0.005, error: float = 0.0
     """All products with at least ``share`` of the units sold, and none with less than ``share - error``."""
     summary = materialize(heavy_key_summary(items, "product_id", "quantity", counters=round(1 / error)))
     total = summary.where("product_id IS NULL").select("quantity").scalar()
-    estimates = summary.dropna().select("product_id", F.col("quantity").alias("estimated_units"), total.alias("total_units"))
+    estimates = summary.dropna().withColumnRenamed("quantity", "estimated_units").withColumn("total_units", total)
     return estimates.where(F.col("estimated_units") >= F.col("total_units") * (share - error))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,8 @@ class Folder:
     """A folder, existing or not, on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self.path = self._java("org.apache.hadoop.fs.Path")(path)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -20,15 +23,19 @@ class Folder:
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
-    def create(self) -> None:
-        self.file_system.mkdirs(self.path)
-
     def entries(self) -> list[str]:
         """The names directly below the folder; none if it does not exist."""
-        statuses = self.file_system.listStatus(self.path) if self.exists() else []
-        return [status.getPath().getName() for status in statuses]
+        if not self.exists():
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.path))
+        # Joined inside the JVM, thousands of names cost one call from Python instead of several each.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [posixpath.basename(path) for path in listing.splitlines()]
 
     def rename(self, target: Folder) -> None:
         """Move the folder to a place that is still free."""
         if target.exists() or not self.file_system.rename(self.path, target.path):
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

@@ -17,6 +17,10 @@ from tillhouse.sources.scratch import materialize
 CSV_SUFFIXES = (".csv",)
 COMPRESSED_SUFFIXES = (".csv.gz", ".csv.bz2")
 
+# A backlog is loaded in batches of this many files. A stop then costs one batch at most, and the table of a batch's
+# blocks stays small enough for Spark to broadcast it, so that the lines themselves are never shuffled.
+FILES_PER_BATCH = 100_000
+
 # A few folders and a file with a suffix, all with short ASCII names that start with a letter or digit.
 _PLAIN_PATH = r"\A(?:[^\W_][\w -]{0,80}/){0,6}[^\W_][\w -]{0,160}\.[\w.]{1,20}\z"
 
@@ -29,7 +33,11 @@ def feed_of(file_path: Column, feeds: Sequence[Feed] = FEEDS, suffixes: Sequence
 
 
 def watch_lines(
-    spark: SparkSession, landing_dir: str, feeds: Sequence[Feed] = FEEDS, suffixes: Sequence[str] = CSV_SUFFIXES
+    spark: SparkSession,
+    landing_dir: str,
+    feeds: Sequence[Feed] = FEEDS,
+    suffixes: Sequence[str] = CSV_SUFFIXES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A stream of the lines of every feed file, present or future. Large files are read in parallel blocks.
 
@@ -39,6 +47,7 @@ def watch_lines(
     lines = (
         spark.readStream.option("lineSep", "\n")
         .option("recursiveFileLookup", True)
+        .option("maxFilesPerTrigger", files_per_batch)
         # By default Spark overlooks a file that is dated a week before the newest one.
         .option("maxFileAge", "36500d")
         .text(f"{root}/{{{','.join(feed.name for feed in feeds)}}}")

@@ -7,6 +7,8 @@ streaming checkpoints, this needs a file system with atomic renames and one writ
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
@@ -23,6 +25,8 @@ NO_RUN = -1
 
 _SNAPSHOT = "snapshot"
 
+_log = logging.getLogger(__name__)
+
 
 def run_at(run_time: datetime) -> int:
     """The number of a run that is known by its time, such as 20250101000000."""
@@ -50,9 +54,17 @@ class RunTable:
         self._commit(_SNAPSHOT, run, rows)
 
     def compact(self) -> None:
-        """Fold all runs into one snapshot, which spares readers the many small folders."""
-        if self.last_run() != NO_RUN:
-            self.replace(self.last_run(), self.read())
+        """Fold all runs into one snapshot, which spares readers the many small folders.
+
+        The table's writer can carry on meanwhile: its new runs simply come after the snapshot.
+        """
+        run = self.last_run()
+        if self.last_run(run - 1) != NO_RUN and run not in self._folders()[_SNAPSHOT]:
+            self._store(_SNAPSHOT, run, self.read(run))
+
+    def snapshot_dir(self, run: int) -> str:
+        """The plain Parquet folder that :meth:`replace` wrote for a run."""
+        return f"{self.path}/{_SNAPSHOT}={run}"
 
     def last_run(self, through: int | None = None) -> int:
         """The latest run that has written, or ``NO_RUN``. It tells a job how far it has consumed its input."""
@@ -87,7 +99,7 @@ class RunTable:
             # Only the keys of the later runs are aggregated; the bulk of the table is just probed.
             newest = later.groupBy(*self.key).agg(F.max(RUN).alias("newest_run"))
             rows = skew_join(rows, newest, self.key, "left").where(f"newest_run IS NULL OR newest_run = {RUN}")
-        return rows.select(*self._columns())
+        return rows.select(*oldest.drop(RUN).columns)
 
     def written(self, after: int = NO_RUN, through: int | None = None) -> DataFrame:
         """The rows written by the runs in ``(after, through]``, each with its ``run_no``."""
@@ -97,9 +109,6 @@ class RunTable:
         """The rows of past and future runs as a stream."""
         return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/{RUN}=*")
 
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
     def _folders(self, through: int | None = None) -> dict[str, list[int]]:
         found: dict[str, list[int]] = {RUN: [], _SNAPSHOT: []}
         for name in Folder(self.spark, self.path).entries():
@@ -112,7 +121,7 @@ class RunTable:
         schema = f"{self.schema}, {kind} bigint"
         if not runs:
             # The limit tells the optimizer that the table is empty, which removes every join with it.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{kind}={run}" for run in runs)).withColumnRenamed(kind, RUN)
 
@@ -122,6 +131,11 @@ class RunTable:
             return
         if any(stored > run for runs in folders.values() for stored in runs):
             raise ValueError(f"{self.path} already holds runs later than {run}")
-        pending = f"{self.path}/_pending/{uuid.uuid4().hex}"
+        self._store(kind, run, rows)
+
+    def _store(self, kind: str, run: int, rows: DataFrame) -> None:
+        started = time.monotonic()
+        pending, target = f"{self.path}/_pending/{uuid.uuid4().hex}", f"{self.path}/{kind}={run}"
         rows.to(StructType.fromDDL(self.schema)).write.parquet(pending)
-        Folder(self.spark, pending).rename(Folder(self.spark, f"{self.path}/{kind}={run}"))
+        Folder(self.spark, pending).rename(Folder(self.spark, target))
+        _log.info("stored %s in %.1f s", target, time.monotonic() - started)

@@ -23,6 +23,11 @@ def unique_activity(warehouse: Warehouse) -> RunTable:
     return warehouse.table("live/unique_activity", USER_ACTIVITY.schema)
 
 
+def recent_activity_ids(warehouse: Warehouse) -> RunTable:
+    """The ids that :func:`start_activity_dedup` still remembers."""
+    return warehouse.table("state/recent_activity_ids", f"activity_id string, {LOADED_AT} timestamp_ntz")
+
+
 def activity_bursts(warehouse: Warehouse) -> RunTable:
     """The output of :func:`start_burst_alerts`."""
     schema = "customer_id string, window_start timestamp_ntz, window_end timestamp_ntz, activity_count bigint"
@@ -37,8 +42,7 @@ def start_activity_dedup(
     Every redelivery starts the period anew, and among rivals in one load the greatest row wins. Spark's
     ``dropDuplicatesWithinWatermark`` does neither, so the ids seen lately are kept in a table.
     """
-    output = unique_activity(warehouse)
-    recent = warehouse.table("state/recent_activity_ids", f"activity_id string, {LOADED_AT} timestamp_ntz")
+    output, recent = unique_activity(warehouse), recent_activity_ids(warehouse)
 
     def deduplicate(rows: DataFrame, run: int) -> None:
         arrivals = rows.where("activity_id IS NOT NULL AND activity_time IS NOT NULL")

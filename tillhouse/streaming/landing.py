@@ -9,7 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.layers.ingest import check_lines, load_lines
-from tillhouse.sources.landing import COMPRESSED_SUFFIXES, CSV_SUFFIXES, watch_lines, with_line_numbers, with_read_order
+from tillhouse.sources.landing import (
+    COMPRESSED_SUFFIXES,
+    CSV_SUFFIXES,
+    FILES_PER_BATCH,
+    watch_lines,
+    with_line_numbers,
+    with_read_order,
+)
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.runner import start_job
 from tillhouse.warehouse import Warehouse
@@ -22,16 +29,17 @@ def start_ingest(
     feeds: Sequence[Feed] = FEEDS,
     manifest: DataFrame | None = None,
     after_load: Callable[[], None] | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Load the files of ``landing_dir`` that this warehouse has not loaded before; the checkpoint lists those."""
 
     def load(lines: DataFrame, run: int) -> None:
-        checked = materialize(check_lines(with_read_order(lines), feeds))
+        checked = materialize(check_lines(with_read_order(lines), feeds), partition_by=["feed"])
         load_lines(warehouse, run, with_line_numbers(checked, manifest), feeds)
         if after_load:
             after_load()
 
     writes = [*map(warehouse.raw, feeds), warehouse.quarantine, warehouse.load_history]
     suffixes = CSV_SUFFIXES + COMPRESSED_SUFFIXES if warehouse.options.load_compressed else CSV_SUFFIXES
-    stream = watch_lines(warehouse.spark, landing_dir, feeds, suffixes)
+    stream = watch_lines(warehouse.spark, landing_dir, feeds, suffixes, files_per_batch)
     return start_job(warehouse, "ingest", stream, load, writes, every)

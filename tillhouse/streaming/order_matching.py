@@ -25,7 +25,7 @@ from tillhouse.warehouse import Warehouse
 
 _ORDER = [*ORDERS.columns, "order_loaded"]
 _ITEM = [*ORDER_ITEMS.columns, "item_loaded"]
-_ORDER_SCHEMA = "order_id string, customer_id string, order_date date, total_amount decimal(10,2), order_loaded timestamp_ntz"
+_ORDER_SCHEMA = ORDERS.schema.replace(LOADED_AT, "order_loaded")
 _ITEM_SCHEMA = "order_item_id string, product_id string, quantity bigint, item_loaded timestamp_ntz"
 
 
@@ -61,7 +61,7 @@ class OrderMatching:
         judged = evidence.groupBy(*_ORDER).agg(F.bool_or("is_matched").alias("is_matched"))
 
         # The slower stream decides what can be forgotten: it may still deliver rows from its latest load time on.
-        clocks = union_all([orders, items]).agg(F.max("order_loaded"), F.max("item_loaded")).first()
+        clocks = tuple(union_all([orders, items]).agg(F.max("order_loaded"), F.max("item_loaded")).first())
         horizon = None if None in clocks else moment(min(clocks)) - F.lit(self.within)
         order_is_open, item_is_open = (
             F.lit(True) if horizon is None else F.col(time) >= horizon for time in ("order_loaded", "item_loaded")

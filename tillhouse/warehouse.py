@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict, replace
+
 from pyspark.sql import SparkSession
 
-from tillhouse.feeds import Feed
+from tillhouse.feeds import ORDERS, Feed
 from tillhouse.options import Options
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.run_table import NO_RUN, RunTable
@@ -21,6 +24,20 @@ class Warehouse:
         self.root = (root or new_path(spark, "warehouse")).rstrip("/")
         self.options = options
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, **changes: bool) -> Warehouse:
+        """The warehouse at ``root`` with the options of its first load, if it had one, and any ``changes`` to them."""
+        recorded = cls(spark, root)._recorded_options() or Options()
+        return cls(spark, root, replace(recorded, **changes))
+
+    def record_options(self) -> None:
+        """Remember the options of the first load, and refuse a later load that would store rows in another way."""
+        recorded = self._recorded_options()
+        if recorded is None:
+            self._options_table.write(0, self.spark.sql("SELECT ? AS options", [json.dumps(asdict(self.options))]))
+        elif conflicts := self.options.conflicts_with(recorded):
+            raise ValueError(f"{self.root} was first loaded with another choice of {', '.join(conflicts)}")
+
     def is_loaded(self) -> bool:
         """Whether any run has got as far as the fact."""
         return self.fact_orders.last_run() != NO_RUN
@@ -84,6 +101,10 @@ class Warehouse:
             error_message string, error_record variant, loaded_at timestamp_ntz, error_timestamp timestamp_ntz"""
         return self.table("governance/dq_exception_log", schema)
 
+    @property
+    def clipped_orders(self) -> RunTable:
+        return self.table("governance/clipped_orders", f"{ORDERS.schema}, round_no int")
+
     def anomaly_log(self, detector: str) -> RunTable:
         """One detector's partition of the anomaly log. Detectors number their runs independently."""
         schema = """anomaly_id string, anomaly_type string, business_key string, order_item_id string,
@@ -95,3 +116,12 @@ class Warehouse:
         """The detectors that have written to the anomaly log."""
         names = Folder(self.spark, f"{self.root}/{_ANOMALY_LOG}").entries()
         return sorted(name.removeprefix("detector=") for name in names if name.startswith("detector="))
+
+    @property
+    def _options_table(self) -> RunTable:
+        return self.table("governance/options", "options string")
+
+    def _recorded_options(self) -> Options | None:
+        if self._options_table.last_run() == NO_RUN:
+            return None
+        return Options(**json.loads(self._options_table.read().first().options))

@@ -44,6 +44,7 @@ def load_new_files(
     warehouse: Warehouse, landing_dir: str, run_time: datetime, manifest: DataFrame | None = None
 ) -> None:
     """Take the files of ``landing_dir`` that were not loaded before through every stored layer."""
+    warehouse.record_options()
     start_ingest(warehouse, landing_dir, manifest=manifest).awaitTermination()
     refresh_layers(warehouse, run_time)
 
@@ -56,6 +57,7 @@ def watch(
     def refresh() -> None:
         refresh_layers(warehouse, clock())
 
+    warehouse.record_options()
     refresh()
     return start_ingest(warehouse, landing_dir, every, after_load=refresh)
 
