@@ -1,25 +1,64 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests import corner_shop
+from tests.odd_shop import write_odd_shop
+from tests.support import sample_dir, write_export
 from tillhouse import Warehouse, build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("databases")),
         # A zone with daylight saving time exposes any conversion of the zoneless timestamps.
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def exports(tmp_path_factory):
+    """Three shops by name: a realistic sample, one full of odd rows, and one without any rows."""
+    return {
+        "sample": sample_dir("sf0.01"),
+        "odd": write_odd_shop(tmp_path_factory.mktemp("odd")),
+        "empty": write_export(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="session")
+def loaded(spark, tmp_path_factory):
+    """A warehouse with default options after both deliveries of the corner shop."""
+    return corner_shop.load(spark, tmp_path_factory.mktemp("corner_shop"))
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, work):
+    """The module's ``work`` for the parameters of every selected test that asks for an ``outcome``.
+
+    Jobs on small inputs keep only one core busy, so all cases are started side by side.
+    """
+    tests = [test for test in request.session.items if test.module is request.module and "outcome" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {test.nodeid: pool.submit(work, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, started):
+    """What the module's ``work`` returns for this test's parameters."""
+    return started[request.node.nodeid].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

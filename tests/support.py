@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,13 @@ _TYPES = {
     "decimal(10,2)": (pa.decimal128(10, 2), lambda value: Decimal(str(value))),
 }
 
+# Plans whose SQL definition is named after the table they store.
+_DEFINED_AS = {"load_curated_layer": "fact_orders", "detect_anomalies": "order_anomalies"}
+# Columns whose values the library is free to choose: keys with what they stand for, unique ids and descriptions.
+_SURROGATES = {"customer_sk": ("customer_id", "effective_start"), "product_sk": ("product_id",)}
+_LOG_IDS = ("anomaly_id", "error_id")
+_FREE_TEXTS = ("error_message", "error_record")
+
 
 def sample_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -43,7 +51,8 @@ def arrow_table(types: Mapping[str, str], rows: Iterable[Sequence]) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
-    return spark.createDataFrame(arrow_table(types, rows))
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return spark.createDataFrame(arrow_table(types, rows), schema)
 
 
 def raw_frame(spark: SparkSession, feed: Feed, rows: Iterable[Sequence]) -> DataFrame:
@@ -61,9 +70,21 @@ def write_export(folder: Path, files: Iterable[Sequence] = (), **raw: Iterable[S
     return str(folder)
 
 
+def read_export(data_dir: str, feed: Feed) -> pa.Table:
+    return pq.read_table(f"{data_dir}/{feed.raw_table}.parquet")
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Put texts at their paths below a folder, line ends unchanged."""
+    for path, text in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(text.encode())
+    return str(folder)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of an export as views."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in [*(feed.raw_table for feed in FEEDS), "landing_files"]:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
@@ -74,6 +95,35 @@ def expected(name: str, data_dir: str) -> pa.Table:
     return pa.table(connect(data_dir).sql(definition(name)))
 
 
+def expected_inventory(data_dir: str, scratch: Path) -> list[tuple]:
+    """Layer, name, rows and money of every object after one run over an export's raw rows and landed files."""
+    source = connect(data_dir)
+    write_export(scratch)
+    objects = {}
+    for feed in FEEDS:
+        loaded = f"SELECT * EXCLUDE (file_path) FROM ({definition(f'ingest_{feed.name}')})"
+        objects["raw", feed.name] = pa.table(source.sql(f"FROM {feed.raw_table} UNION ALL {loaded}"))
+        pq.write_table(objects["raw", feed.name], scratch / f"{feed.raw_table}.parquet")
+
+    layers = {
+        "validated": [feed.name for feed in FEEDS],
+        "curated": ["dim_customers", "dim_products", "dim_date", "fact_orders"],
+        "governance": ["dq_exception_log", "anomaly_log"],
+        "datamart": ["customer_mart", "order_mart", "product_mart", "customer_activity_mart", "anomaly_mart"],
+        "analytics": ["customer_360", "customer_segmentation", "sales_insights", "churn_customers", "recommendations"],
+    }
+    same_rows_as = {feed.name: f"validate_{feed.name}" for feed in FEEDS}
+    same_rows_as.update(dim_customers="customer_mart", dim_products="validate_products", anomaly_log="order_anomalies")
+    for layer, names in layers.items():
+        objects.update({(layer, name): expected(same_rows_as.get(name, name), str(scratch)) for name in names})
+
+    def money(rows: pa.Table) -> Decimal | None:
+        columns = {"total_amount", "total_revenue"}.intersection(rows.column_names)
+        return pc.sum(rows[columns.pop()]).as_py() if columns else None
+
+    return sorted((*place, rows.num_rows, money(rows)) for place, rows in objects.items())
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, in which floats have the last say."""
     result = result.select(list(columns)) if columns else result
@@ -91,12 +141,27 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
     assert len(actual_rows) == len(wanted_rows)
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str, free_columns: Sequence[str] = ()) -> int:
-    """Compare names, types and rows with a SQL definition, leaving out ``free_columns``. Returns the row count."""
-    actual, wanted = result.toArrow().drop_columns(list(free_columns)), expected(name, data_dir)
-    assert _layout(actual) == _layout(wanted)
-    assert_same_rows(actual, wanted)
-    return actual.num_rows
+def assert_matches_definition(result: pa.Table, plan: str, data_dir: str) -> None:
+    """Compare names, types and rows with a plan's SQL definition, and check the generated columns that it lacks."""
+    wanted = expected(_DEFINED_AS.get(plan, plan), data_dir)
+    free = [name for name in result.column_names if name in (*_SURROGATES, *_LOG_IDS, *_FREE_TEXTS)]
+    assert _layout(result.drop_columns(free)) == _layout(wanted)
+    assert_same_rows(result.drop_columns(free), wanted)
+
+    for name in free:
+        if name in _SURROGATES:
+            identity = [column for column in _SURROGATES[name] if column in result.column_names]
+            keyed = set(rows_of(result, name, *identity)) - {(None, None)}
+            assert len({row[0] for row in keyed}) == len({row[1:] for row in keyed}) == len(keyed)
+            assert all(row[0] > 0 and None not in row for row in keyed)
+        else:
+            assert result[name].null_count == 0
+            assert name in _FREE_TEXTS or len(result[name].unique()) == result.num_rows
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it. After an action on ``rows`` it shows what adaptive execution made of it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def _layout(table: pa.Table) -> list[tuple]:
