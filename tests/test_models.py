@@ -13,7 +13,7 @@ from tillhouse.models.customers import churn_probabilities, spend_estimates
 from tillhouse.models.forecast import revenue_by_city
 from tillhouse.models.order_outliers import order_signals, score_orders
 from tillhouse.models.recommender import recommend
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import open_shop
 
 CUTOFF, LOADED = date(2024, 7, 1), "2024-01-01"
 
@@ -28,7 +28,7 @@ CUTOFF, LOADED = date(2024, 7, 1), "2024-01-01"
     ids=["churn", "spend", "forecast"],
 )
 def test_nothing_from_the_cutoff_on_reaches_a_prediction(spark, exports, predict, facts):
-    shop = Shop(spark, exports["odd"])
+    shop = open_shop(spark, exports["odd"])
     past = shop.orders.where(F.col("order_date") < CUTOFF), shop.activity.where(F.to_date("activity_time") < CUTOFF)
     with_future, without = predict(shop, shop.orders, shop.activity).toArrow(), predict(shop, *past).toArrow()
     assert rows_of(with_future, facts) != rows_of(without, facts)

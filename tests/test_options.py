@@ -4,9 +4,11 @@ import pytest
 
 from tests import corner_shop
 from tests.corner_shop import FIRST_RUN, SECOND_RUN
-from tests.support import rows_of
+from tests.support import frame, rows_of
 from tillhouse import Options, Warehouse, catalog
 from tillhouse.feeds import ORDER_ITEMS
+from tillhouse.layers.analytics import customer_360
+from tillhouse.layers.marts import weighted_orders
 
 OTHER_OPTIONS = Options(
     repair_ids=True,
@@ -92,6 +94,14 @@ def test_profile_options(loaded, changes, column, by_customer):
     assert profiles == list(zip(["1", "2.0", "3", "5"], by_customer))
 
 
+def test_findings_joined_by_business_key_repeat_the_spend(spark, loaded):
+    findings = frame(spark, [("1",), ("1",), ("1",)], business_key="string")
+    sales = weighted_orders(loaded.fact_orders.read())
+    profiles = customer_360(loaded.dim_customers.read(), sales, findings, by_business_key=True)
+    buyers = rows_of(profiles.where("total_orders > 0"), "customer_id", "total_spent", "avg_order_value")
+    assert buyers == [("1", 3 * 48.0, 16.0), ("5", 100.0, 100.0)]
+
+
 @pytest.mark.parametrize(("unsold_rank_first", "products"), [(False, "2"), (True, "45678")])
 def test_unsold_products_can_crowd_out_the_best_sellers(loaded, unsold_rank_first, products):
     offers = view(loaded, "recommendations", unsold_rank_first=unsold_rank_first).where("customer_id = '5'")

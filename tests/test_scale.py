@@ -11,7 +11,7 @@ from tillhouse.layers.star import order_fact
 from tillhouse.layers.validation import valid_rows
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans import quality
-from tillhouse.plans.shop import SECOND_RUN_FROM, Shop
+from tillhouse.plans.shop import SECOND_RUN_FROM, open_shop
 from tillhouse.reports.outliers import value_deciles
 from tillhouse.sources.scratch import materialize
 
@@ -61,7 +61,7 @@ def test_a_frequent_amount_is_ranked_by_many_tasks(rows):
 
 
 def test_copies_of_an_id_are_reduced_before_the_shuffle_and_the_batch_filter_reaches_the_scan(spark, exports):
-    batch = Shop(spark, exports["odd"]).two_batches(ORDERS, SECOND_RUN_FROM)[2]
+    batch = open_shop(spark, exports["odd"]).two_batches(ORDERS, SECOND_RUN_FROM)[2]
     plan = physical_plan(valid_rows(batch, ORDERS))
     assert re.search(r"Exchange hashpartitioning\(order_id.*\n.*partial_max", plan) and plan.count("Exchange") == 1
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(_load_timestamp", plan)

@@ -64,8 +64,9 @@ def publish_views(warehouse: Warehouse, as_of: date) -> dict[LayerAndName, DataF
     # Only a fact that keeps its earlier copies has rows that point to closed customer versions.
     activity = marts.customer_activity_mart(dim_customers, marts.weighted_orders(fact, once), options.append_fact)
 
-    totals = analytics.customer_totals(customers, sales)
     profiles = analytics.customer_360(customers, sales, anomalies, options.anomalies_by_business_key)
+    # Segments and churn can do without the findings, unless those change the spend.
+    totals = profiles if options.anomalies_by_business_key else analytics.customer_totals(customers, sales)
     if options.fill_missing_spend:
         totals, profiles = analytics.with_spend_filled(totals), analytics.with_spend_filled(profiles)
     popular = analytics.best_sellers(dim_products, fact, unsold_rank_first=options.unsold_rank_first)

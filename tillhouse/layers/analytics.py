@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS
@@ -56,17 +56,24 @@ def customer_360(
     """:func:`customer_totals` with the number of ``findings`` about the customer's orders.
 
     Findings are counted before they meet the orders, so they neither multiply rows nor change a sum.
-    ``by_business_key`` counts the findings whose business key equals the customer's id instead.
+    ``by_business_key`` gives what joining the findings to the customer's id gives instead: those whose business key
+    happens to equal it count, and the spend is added up once for each of them.
     """
     key = "customer_id" if by_business_key else "order_id"
     counts = findings.groupBy(F.col("business_key").alias(key)).agg(F.count("*").alias("anomaly_count"))
     if by_business_key:
         profiles = customer_totals(customer_mart, sales).join(counts, key, "left")
+        profiles = profiles.withColumn("total_spent", F.expr("total_spent * coalesce(anomaly_count, 1)"))
     else:
         profiles = customer_totals(customer_mart, sales.join(counts, key, "left"), summed=["anomaly_count"])
     return profiles.fillna(0, ["anomaly_count"])
 
 
+def value_segment(spent: Column, medium_from: int = MEDIUM_VALUE_FROM, high_above: int = HIGH_VALUE_ABOVE) -> Column:
+    """The segment of a total spend. Both edges are medium, and null is low."""
+    return F.when(spent > high_above, "HIGH VALUE").when(spent >= medium_from, "MEDIUM VALUE").otherwise("LOW VALUE")
+
+
 def with_segments(
     totals: DataFrame,
     medium_from: int = MEDIUM_VALUE_FROM,
@@ -74,8 +81,7 @@ def with_segments(
     frequent_from: int = FREQUENT_FROM,
 ) -> DataFrame:
     """Add ``value_segment`` by spend and ``frequency_segment`` by number of orders."""
-    spent = F.col("total_spent")
-    value = F.when(spent > high_above, "HIGH VALUE").when(spent >= medium_from, "MEDIUM VALUE").otherwise("LOW VALUE")
+    value = value_segment(F.col("total_spent"), medium_from, high_above)
     frequency = F.when(F.col("total_orders") >= frequent_from, "FREQUENT").otherwise("OCCASIONAL")
     return totals.withColumns({"value_segment": value, "frequency_segment": frequency})
 

@@ -12,7 +12,7 @@ from tillhouse.functions.times import moment
 from tillhouse.layers.validation import valid_rows_per_load
 from tillhouse.operators.dedup import greatest_per_key
 from tillhouse.operators.history import CURRENT, END, START, join_as_of_day, version_openers, with_validity
-from tillhouse.operators.joins import matching, skew_join, union_all
+from tillhouse.operators.joins import join_stored, matching, skew_join, union_all
 from tillhouse.operators.merge import upserted_rows, with_surrogate_keys
 from tillhouse.sources.scratch import materialize
 
@@ -30,9 +30,8 @@ def customer_changes(
 
     Name and city are tracked. Closed versions keep their surrogate keys.
     """
-    current = matching(dimension.where(CURRENT), customers, "customer_id")
-    stored = current.select("customer_id", F.struct(*dimension.columns).alias("stored"))
-    compared = open_versions(customers, run_time).join(stored, "customer_id", "left")
+    stored = dimension.where(CURRENT).select("customer_id", F.struct(*dimension.columns).alias("stored"))
+    compared = join_stored(open_versions(customers, run_time), stored, "customer_id", "left")
     differs = "IS DISTINCT FROM" if null_is_a_change else "<>"
     changed = compared.where(f"stored IS NULL OR name {differs} stored.name OR city {differs} stored.city")
 

@@ -91,11 +91,11 @@ def _resolved(rows: DataFrame, dimension: DataFrame, key: str, surrogate: str) -
 
 def _load_fact(warehouse: Warehouse, run: int) -> None:
     orders, items = (warehouse.validated(feed).read(run) for feed in (ORDERS, ORDER_ITEMS))
-    huge_orders = has_hot_key(items, "order_id")
     since = warehouse.fact_orders.last_run()
     if since != NO_RUN and not warehouse.options.append_fact:
         affected = materialize(_affected_orders(warehouse, orders, items, since, run))
-        orders, items = (matching(rows, affected, "order_id") for rows in (orders, items))
+        orders, items = matching(orders, affected, "order_id"), materialize(matching(items, affected, "order_id"))
+    huge_orders = has_hot_key(items, "order_id")
     fact = order_fact(orders, items, warehouse.dim_customers.read(run), warehouse.dim_products.read(run), huge_orders)
     if warehouse.options.whole_money:
         fact = fact.withColumn("total_amount", F.round("total_amount"))

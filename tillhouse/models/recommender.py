@@ -22,28 +22,33 @@ _PAIR = ["customer_id", "product_id"]
 # Imagined average purchases added to every customer and product, so that scant evidence counts for little.
 _PRIOR_PURCHASES = 5
 _PRIOR_BASKETS = 10
+# Pulls are whole millionths, so that their sums do not depend on row order.
+_PULL_UNITS = 1_000_000
 
 
 def recommend(history: DataFrame, length: int = 5, neighbours: int = 20) -> DataFrame:
     """For each customer in ``history``, the ``length`` best-scored of its products that they have not bought."""
     lines = materialize(history.select("order_id", *_PAIR).distinct())
-    bought = lines.groupBy(*_PAIR).agg(F.count("*").alias("times"))
     customers = lines.groupBy("customer_id").agg(F.count("*").alias("purchases"))
+    bought = materialize(skew_join(lines.groupBy(*_PAIR).agg(F.count("*").alias("times")), customers, "customer_id"))
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
     products, _ = with_row_number(buyers, [F.desc("buyers"), "product_id"], "place")
 
+    # Candidates far outnumber customers and products, so they bring ``purchases`` and ``buyers`` along.
     links = _links(lines.selectExpr("order_id AS basket", "product_id AS item"), neighbours)
-    pulled = skew_join(bought, links, "product_id")
-    evidence = [
-        pulled.selectExpr("customer_id", "partner AS product_id", "times * pull AS pull"),
-        _popular_gaps(bought, customers, products, length),
-        bought,
-    ]
-    merged = union_all(evidence).groupBy(*_PAIR).agg(F.sum("pull").alias("pull"), F.max("times").alias("times"))
-    candidates = skew_join(skew_join(merged.where("times IS NULL"), products, "product_id"), customers, "customer_id")
+    links = skew_join(links, products.selectExpr("product_id AS partner", "buyers"), "partner")
+    pulled = skew_join(bought, links, "product_id").selectExpr(
+        "customer_id", "purchases", "partner AS product_id", "buyers", "times * pull AS pull"
+    )
+    candidates = (
+        union_all([pulled, _popular_gaps(bought, customers, products, length), bought])
+        .groupBy(*_PAIR, "purchases")
+        .agg(F.sum("pull").alias("pull"), F.max("buyers").alias("buyers"), F.max("times").alias("times"))
+        .where("times IS NULL")
+    )
 
     popularity = F.col("buyers") / products.agg(F.sum("buyers")).scalar()
-    score = (F.col("purchases") + _PRIOR_PURCHASES) * popularity + F.coalesce("pull", F.lit(0))
+    score = (F.col("purchases") + _PRIOR_PURCHASES) * popularity + F.coalesce("pull", F.lit(0)) / _PULL_UNITS
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     ranked = candidates.withColumn("score", score).select("customer_id", rank.alias("list_rank"), "product_id", "score")
     return ranked.where(F.col("list_rank") <= length)
@@ -59,10 +64,10 @@ def backtest(order_mart: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _links(members: DataFrame, neighbours: int) -> DataFrame:
-    """Each product's nearest neighbours. The pull is a decimal, so that its sums do not depend on row order."""
+    """Each product's nearest neighbours with their pull."""
     partners = with_basket_counts(top_partners(members, 2, neighbours), members, "item", "partner")
     usual = F.col("partner_baskets") / members.agg(F.count_distinct("basket")).scalar()
-    pull = (F.col("shared") / (F.col("item_baskets") + _PRIOR_BASKETS) - usual).cast("decimal(7,6)")
+    pull = F.floor((F.col("shared") / (F.col("item_baskets") + _PRIOR_BASKETS) - usual) * _PULL_UNITS)
     return partners.select(F.col("item").alias("product_id"), "partner", pull.alias("pull")).where("pull > 0")
 
 
@@ -71,8 +76,7 @@ def _popular_gaps(bought: DataFrame, customers: DataFrame, products: DataFrame,
 
     Those follow closely on either the top of the ranking or a place that the customer has bought.
     """
-    places = skew_join(skew_join(bought, products, "product_id"), customers, "customer_id")
-    near_top = places.where(F.col("place") < F.col("purchases") + length).select("customer_id", "place")
-    starts = near_top.unionByName(customers.selectExpr("customer_id", "0 AS place"))
-    following = starts.selectExpr("customer_id", f"explode(sequence(place + 1, place + {length})) AS place")
-    return skew_join(following, products, "place").select(*_PAIR)
+    near_top = skew_join(bought, products, "product_id").where(F.col("place") < F.col("purchases") + length)
+    starts = union_all([near_top, customers.withColumn("place", F.lit(0))])
+    following = starts.selectExpr(*customers.columns, f"explode(sequence(place + 1, place + {length})) AS place")
+    return skew_join(following, products, "place").drop("place")

@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import matching
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str], *extras: Column) -> DataFrame:
     """The greatest row of each key, with any ``extras`` aggregated over all its rows.
@@ -26,6 +28,16 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str], *extr
     return _choose(F.min, rows, keys, by, extras)
 
 
+def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys that have more than one row."""
+    return rows.groupBy(*keys).count().where("count > 1").drop("count")
+
+
+def contested_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their non-null key with another. They are usually few, so later steps become cheap."""
+    return matching(rows, repeated_keys(rows, key), key)
+
+
 def _choose(
     pick: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], by: Sequence[str], extras: Sequence[Column]
 ) -> DataFrame:

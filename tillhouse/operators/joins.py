@@ -22,13 +22,14 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     Spark splits a skewed partition only if both inputs come straight from a shuffle and no later operator
     relies on the join's partitioning. A plain join with a deduplicated or aggregated table, or one followed by
     a grouping on the same key, breaks these conditions, and the hot key silently ends up in one task. Joining
-    on a hash of the key as well gives the join a partitioning of its own, which neighbours cannot share.
+    on a column derived from the key as well gives the join a partitioning of its own, which neighbours cannot
+    share. That column is all but constant, so it compresses to nearly nothing in the shuffle.
 
     The hot side must be the left one, unless the join is inner. A side that proves small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    tag = F.expr(f"hash({', '.join(keys)}) = 0")
+    return left.withColumn("_tag", tag).join(right.withColumn("_tag", tag), [*keys, "_tag"], how).drop("_tag")
 
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:
@@ -53,12 +54,18 @@ def with_children(parents: DataFrame, children: DataFrame, key: str, hot_parents
     return union_all([skew_join(parents, children, key), childless])
 
 
-def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose key occurs in ``batch``, which has one row per key.
+def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows``, however many per key, whose key occurs in ``wanted``, which has one row per key."""
+    return skew_join(rows, wanted.select(key), key, "left_semi")
 
-    Narrowing a stored table first lets a small batch be merged without shuffling the table.
+
+def join_stored(batch: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """A left or anti join of a batch with a stored table, where both have one row per key.
+
+    Spark cannot broadcast the left side of such a join and would shuffle the whole table for every small batch.
+    It can broadcast the batch's keys to narrow the table first. A large batch still costs only one shuffle.
     """
-    return skew_join(table, batch.select(key), key, "left_semi")
+    return batch.join(table.join(batch.select(key), key, "left_semi"), key, how)
 
 
 def offer_each(rows: DataFrame, choices: DataFrame, broadcast_bytes: int = _BROADCAST_BYTES) -> DataFrame:

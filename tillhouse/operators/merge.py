@@ -7,23 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import join_stored
 
 _KEY_LANES = 8192
 
 
 def unseen_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Insert-only merge: the source rows whose key is not in the target. A null key matches nothing."""
-    return source.join(matching(target.select(key), source, key), key, "left_anti")
+    return join_stored(source, target.select(key), key, "left_anti")
 
 
 def upserted_rows(
     target: DataFrame, source: DataFrame, key: str, surrogate: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Upsert: every source row. A known key retains its surrogate key and its ``keep`` columns from the target."""
-    known = matching(target.select(key, surrogate, F.struct(surrogate, *keep).alias("_stored")), source, key)
+    known = target.select(key, surrogate, F.struct(surrogate, *keep).alias("_stored"))
     retained = {name: F.coalesce(f"_stored.{name}", name) for name in keep}
-    merged = source.join(known, key, "left").withColumns(retained).drop("_stored")
+    merged = join_stored(source, known, key, "left").withColumns(retained).drop("_stored")
     return with_surrogate_keys(merged, surrogate, [key], target)
 
 

@@ -26,7 +26,7 @@ class Options:
 
     reread_idle_feeds: bool = _switch("validate a feed's whole raw table in a run that brings it no new rows")
     all_anomaly_runs: bool = _switch("report the findings of every run instead of the latest run's")
-    anomalies_by_business_key: bool = _switch("link findings to the customer whose id equals their business key")
+    anomalies_by_business_key: bool = _switch("join findings on the customer id, repeating the spend for each")
     count_orders_once: bool = _switch("count an order's amount once per customer or product, not once per item")
     fill_missing_spend: bool = _switch("give customers without orders the mean spend of the others", default=True)
     unsold_rank_first: bool = _switch("rank products that never sold ahead of all others in recommendations")

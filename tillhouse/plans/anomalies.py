@@ -58,6 +58,11 @@ def anomaly_order_vs_own_history(spark: SparkSession, data_dir: str) -> DataFram
     return outliers.orders_above_own_history(open_shop(spark, data_dir).orders)
 
 
+def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that seem to count twice: same customer, date and amount as an earlier one, under another id."""
+    return outliers.repeated_orders(open_shop(spark, data_dir).orders)
+
+
 def order_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders ranked exactly by amount and cut into ten equal groups."""
     return outliers.value_deciles(open_shop(spark, data_dir).orders)

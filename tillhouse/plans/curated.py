@@ -14,7 +14,6 @@ from tillhouse.layers import dimensions
 from tillhouse.layers.star import load_star, with_change_kind
 from tillhouse.layers.validation import insert_all_unseen, valid_rows
 from tillhouse.operators.history import in_force_at
-from tillhouse.options import Options
 from tillhouse.plans.shop import RUN_TIME, SECOND_RUN_FROM, Shop, open_shop
 from tillhouse.reports.integrity import integrity_checks
 from tillhouse.warehouse import Warehouse
@@ -52,13 +51,13 @@ def star_integrity_checks(spark: SparkSession, data_dir: str, warehouse_dir: str
     warehouse = Warehouse.open(spark, data_dir)
     if not warehouse.is_loaded():
         warehouse = Warehouse(spark, warehouse_dir)
-        _load_in_two_runs(warehouse, Shop(spark, data_dir), SECOND_RUN_FROM, RUN_TIME, FEEDS)
+        _load_in_two_runs(warehouse, open_shop(spark, data_dir), SECOND_RUN_FROM, RUN_TIME, FEEDS)
     return integrity_checks(warehouse)
 
 
 def fact_orders_canonical_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after repairing ids that were exported as decimals, so that more children find their parents."""
-    return Shop(spark, data_dir, options=Options(repair_ids=True)).fact
+    return open_shop(spark, data_dir).with_repaired_ids().fact
 
 
 def dim_customers_scd2_merge(

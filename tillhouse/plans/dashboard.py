@@ -49,6 +49,14 @@ def segment_distribution(spark: SparkSession, data_dir: str, as_of: date = REPOR
     return customers.segment_distribution(totals, as_of)
 
 
+def segment_migration(
+    spark: SparkSession, data_dir: str, since: date = date(2024, 1, 1), as_of: date = REPORT_DATE
+) -> DataFrame:
+    """How many customers moved from one value segment to another between two days, and what they spent on the way."""
+    shop = open_shop(spark, data_dir)
+    return customers.segment_migration(shop.customers, shop.sales, since, as_of)
+
+
 def monthly_churn_trend(
     spark: SparkSession, data_dir: str, first_check: date = date(2023, 2, 1), last_check: date = REPORT_DATE
 ) -> DataFrame:
@@ -68,6 +76,12 @@ def churn_rule_backtest(
     return customers.churn_rule_backtest(shop.customers, shop.sales, as_of, limits)
 
 
+def best_seller_backtest(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1)) -> DataFrame:
+    """How many of the best-seller recommendations made at the cutoff were bought afterwards, per product."""
+    shop = open_shop(spark, data_dir)
+    return customers.best_seller_backtest(shop.dim_products, shop.fact, cutoff)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each signup month's customers order in the months after, and for how much."""
     shop = open_shop(spark, data_dir)

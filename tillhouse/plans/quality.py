@@ -94,6 +94,11 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_parents(open_shop(spark, data_dir).raw_tables())
 
 
+def late_parent_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long rows wait for a late customer, order or product, to know when a missing one is worth chasing."""
+    return quality.parent_waits(open_shop(spark, data_dir).raw_tables())
+
+
 def key_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many foreign keys match as written and how many only after id repair, to decide whether to turn it on."""
     return quality.key_matches(open_shop(spark, data_dir).raw_tables())

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,10 @@ from tillhouse.layers import analytics, marts
 from tillhouse.layers.anomalies import JUDGED_COLUMNS, logged_order_anomalies, order_findings
 from tillhouse.layers.dimensions import open_versions
 from tillhouse.layers.star import order_fact
-from tillhouse.layers.validation import prepared, valid_rows
+from tillhouse.layers.validation import prepared, valid_rows, with_repaired_ids
 from tillhouse.operators.history import START
 from tillhouse.operators.joins import has_hot_key, matching
 from tillhouse.operators.merge import with_surrogate_keys
-from tillhouse.options import Options
 from tillhouse.sources.exports import read_raw
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
@@ -33,25 +32,22 @@ SECOND_RUN_FROM = datetime(2024, 7, 1)
 def open_shop(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> Shop:
     """The stored layers if ``data_dir`` is a loaded warehouse, or else those that follow from its raw export."""
     warehouse = Warehouse.open(spark, data_dir)
-    return StoredShop(warehouse) if warehouse.is_loaded() else Shop(spark, data_dir, run_time)
+    return StoredShop(warehouse) if warehouse.is_loaded() else Shop(partial(read_raw, spark, data_dir), run_time)
 
 
 class Shop:
-    """What a single run over all raw rows of an export would store, without storing it.
+    """What a single run over each feed's ``raw`` rows would store, without storing it.
 
     A report takes only the layers it needs, and Catalyst drops every column and join that it does not use.
     """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, options: Options = Options()
-    ) -> None:
-        self.spark = spark
-        self.data_dir = data_dir
+    def __init__(self, raw: Callable[[Feed], DataFrame], run_time: datetime = RUN_TIME) -> None:
+        self.raw = raw
         self.run_time = run_time
-        self.options = options
 
-    def raw(self, feed: Feed) -> DataFrame:
-        return prepared(read_raw(self.spark, self.data_dir, feed), feed, self.options)
+    def with_repaired_ids(self) -> Shop:
+        """The layers that the same rows give once ids like '7.0' are read as '7'."""
+        return Shop(lambda feed: with_repaired_ids(self.raw(feed), feed), self.run_time)
 
     def raw_tables(self, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, DataFrame]:
         return {feed: self.raw(feed) for feed in feeds}
@@ -125,15 +121,12 @@ class StoredShop(Shop):
     """The layers of a loaded warehouse, so that a report repeats neither the validation nor the fact's joins."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse.spark, warehouse.root)
+        super().__init__(lambda feed: prepared(warehouse.raw(feed).read(), feed, warehouse.options))
         self.warehouse = warehouse
         self.dim_customers = warehouse.dim_customers.read()
         self.dim_products = warehouse.dim_products.read()
         self.fact = warehouse.fact_orders.read().drop("customer_sk", "product_sk")
 
-    def raw(self, feed: Feed) -> DataFrame:
-        return self.warehouse.raw(feed).read().drop("file_path")
-
     def validated(self, feed: Feed) -> DataFrame:
         return self.warehouse.validated(feed).read()
 

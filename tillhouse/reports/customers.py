@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of
-from tillhouse.layers.analytics import CHURN_DAYS, unbought, with_churn, with_segments
+from tillhouse.layers.analytics import CHURN_DAYS, best_sellers, unbought, value_segment, with_churn, with_segments
+from tillhouse.operators.joins import matching
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.sources.scratch import materialize
 
@@ -32,6 +33,44 @@ def segment_distribution(totals: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def segment_migration(customers: DataFrame, sales: DataFrame, since: date, as_of: date) -> DataFrame:
+    """The buyers by their value segment on the day ``since`` and on the day ``as_of``, and what they spent between."""
+    amount = F.col("total_amount") * F.col("weight")
+    spend = (
+        sales.where(F.col("order_date") <= F.lit(as_of))
+        .groupBy("customer_id")
+        .agg(F.sum(F.when(F.col("order_date") <= F.lit(since), amount)).alias("earlier"), F.sum(amount).alias("later"))
+        .join(customers, "customer_id", "left_semi")
+    )
+    earlier, later = F.col("earlier"), F.col("later")
+    from_segment = F.when(earlier.isNull(), "NO ORDERS").otherwise(value_segment(earlier))
+    return spend.groupBy(from_segment.alias("from_segment"), value_segment(later).alias("to_segment")).agg(
+        F.count("*").alias("customer_count"), F.sum(later - F.coalesce(earlier, F.lit(0))).alias("added_spend")
+    )
+
+
+def best_seller_backtest(dim_products: DataFrame, fact: DataFrame, cutoff: date) -> DataFrame:
+    """For each best seller of the time before ``cutoff``: the buyers who lacked it then, and how many got it later.
+
+    The offers are counted rather than listed: they go to all earlier buyers but the product's own.
+    """
+    sold = materialize(fact.select("customer_id", "product_id", "order_date", "quantity").dropna(subset="product_id"))
+    is_earlier = F.col("order_date") < F.lit(cutoff)
+    popular = best_sellers(dim_products, sold.where(is_earlier))
+    buyers = sold.where(is_earlier).select("customer_id").dropna().distinct()
+    outcomes = (
+        matching(sold, popular, "product_id")
+        .groupBy("customer_id", "product_id")
+        .agg(F.min("order_date").alias("order_date"))
+        .join(buyers, "customer_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.count_if(is_earlier).alias("owned_by"), F.count_if(~is_earlier).alias("bought_by"))
+    )
+    offered_to = (buyers.agg(F.count("*")).scalar() - F.col("owned_by")).alias("offered_to")
+    offers = popular.join(outcomes, "product_id", "left").fillna(0).select(*popular.columns, offered_to, "bought_by")
+    return offers.withColumn("hit_rate", F.try_divide("bought_by", "offered_to"))
+
+
 def win_back_list(totals: DataFrame, popular: DataFrame, fact: DataFrame, as_of: date) -> DataFrame:
     """Churned buyers of medium or high value, each with the best-selling ``popular`` product they do not have."""
     lost = with_churn(with_segments(totals), as_of).where(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, ORDER_ITEMS, ORDERS
+from tillhouse.operators.dedup import repeated_keys
 from tillhouse.operators.history import CURRENT, END, START
 from tillhouse.operators.joins import matching, union_all
 from tillhouse.warehouse import Warehouse
@@ -25,31 +26,27 @@ def integrity_checks(warehouse: Warehouse) -> DataFrame:
     version_ends = customers.select("customer_id", F.col(END).alias(START))
     ordered_items = matching(validated[ORDER_ITEMS], orders, "order_id")
     offenders = {
-        (f"validated_{feed.name}", "unique_id"): _repeated(rows.where(feed.has_id), feed.key)
+        (f"validated_{feed.name}", "unique_id"): repeated_keys(rows.where(feed.has_id), feed.key)
         for feed, rows in validated.items()
     } | {
-        ("dim_customers", "unique_surrogate_key"): _repeated(customers, "customer_sk"),
+        ("dim_customers", "unique_surrogate_key"): repeated_keys(customers, "customer_sk"),
         ("dim_customers", "one_current_version"): current_versions.where("versions <> 1"),
         ("dim_customers", "no_gap_after_a_version"): _absent(version_ends, customers, "customer_id", START),
-        ("dim_products", "unique_surrogate_key"): _repeated(products, "product_sk"),
-        ("dim_products", "unique_id"): _repeated(products, "product_id"),
+        ("dim_products", "unique_surrogate_key"): repeated_keys(products, "product_sk"),
+        ("dim_products", "unique_id"): repeated_keys(products, "product_id"),
         ("fact_orders", "holds_every_order"): _absent(orders, fact, "order_id"),
         ("fact_orders", "holds_every_ordered_item"): _absent(ordered_items, fact, "order_item_id"),
         ("fact_orders", "customer_keys_resolve"): _absent(fact, customers, "customer_sk", "customer_id"),
         ("fact_orders", "product_keys_resolve"): _absent(fact, products, "product_sk", "product_id"),
     }
     if not warehouse.options.append_fact:
-        offenders["fact_orders", "unique_order_and_item"] = _repeated(fact, "order_id", "order_item_id")
+        offenders["fact_orders", "unique_order_and_item"] = repeated_keys(fact, "order_id", "order_item_id")
     return union_all(
         rows.agg(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.count("*").alias("violations"))
         for (table, check), rows in offenders.items()
     )
 
 
-def _repeated(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy(*key).count().where("count > 1")
-
-
 def _absent(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     """The distinct complete keys of ``rows`` that ``others`` lacks."""
     return rows.select(*key).dropna().distinct().join(others.select(*key).distinct(), list(key), "left_anti")

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import ORDERS
+from tillhouse.feeds import LOADED_AT, ORDERS
+from tillhouse.functions.text import repair_id
 from tillhouse.functions.thresholds import MOMENTS, Moments, SigmaRule, clearly_above, money_moments, varies
 from tillhouse.functions.times import month_of
 from tillhouse.layers.anomalies import HIGH_QUANTITY, HIGH_VALUE, as_findings
@@ -70,18 +71,30 @@ def orders_above_own_history(orders: DataFrame, min_prior_orders: int = 5) -> Da
     The running sums are taken over one row per customer and day, so no customer's orders are sorted together.
     """
     dated = orders.dropna(subset=["customer_id", "order_date"])
-    days = dated.groupBy("customer_id", "order_date").agg(*money_moments("total_amount"))
+    days = dated.groupBy("customer_id", "order_date").agg(
+        F.max("total_amount").alias("largest"), *money_moments("total_amount")
+    )
     earlier = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
     histories = days.withColumns({name: F.sum(name).over(earlier) for name in MOMENTS})
-    thresholds = histories.where(F.col("amounts") >= min_prior_orders).select(
-        "customer_id",
-        "order_date",
-        F.col("amounts").alias("prior_orders"),
-        HIGH_VALUE.from_moments().alias("threshold_value"),
-    )
-    judged = skew_join(dated, thresholds, ["customer_id", "order_date"])
+    # No threshold lies below the mean, which is far cheaper to work out.
+    above_mean = histories.where(f"amounts >= {min_prior_orders} AND 100 * double(largest) * amounts >= double(cents)")
+    thresholds = above_mean.withColumn("threshold_value", HIGH_VALUE.from_moments())
+    unusual_days = thresholds.where(clearly_above("largest", F.col("threshold_value")))
+    judged = skew_join(dated, unusual_days, ["customer_id", "order_date"])
     high = judged.where(clearly_above("total_amount", F.col("threshold_value")))
-    return high.select(*ORDERS.columns, "prior_orders", "threshold_value")
+    return high.select(*ORDERS.columns, F.col("amounts").alias("prior_orders"), "threshold_value")
+
+
+def repeated_orders(orders: DataFrame) -> DataFrame:
+    """The orders that equal an earlier-loaded one in all but their id, each with the first of its kind.
+
+    ``is_respelling`` says that the two ids only differ like '7' and '7.0', so that id repair would merge them.
+    """
+    first = F.min(F.struct(LOADED_AT, "order_id"))["order_id"].alias("original_id")
+    originals = orders.groupBy(*ORDERS.attributes).agg(first, F.count("*").alias("copies")).where("copies > 1")
+    repeats = skew_join(orders, originals, ORDERS.attributes).where("order_id <> original_id")
+    is_respelling = repair_id("order_id") == repair_id("original_id")
+    return repeats.select(*ORDERS.columns, "original_id", is_respelling.alias("is_respelling"))
 
 
 def value_deciles(orders: DataFrame) -> DataFrame:

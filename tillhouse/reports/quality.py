@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,13 +11,19 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import LOADED_AT, ORDERS, RELATIONS, USER_ACTIVITY, Feed, Relation
 from tillhouse.functions.text import repair_id
 from tillhouse.functions.times import microseconds, month_of
-from tillhouse.layers.validation import chosen_rows, valid_rows
-from tillhouse.operators.dedup import greatest_per_key
-from tillhouse.operators.joins import union_all
+from tillhouse.layers.validation import chosen_rows, first_valid_rows, valid_rows
+from tillhouse.operators.dedup import contested_rows, greatest_per_key
+from tillhouse.operators.joins import skew_join, union_all
 
 RawTables = Mapping[Feed, DataFrame]
 
 _EVENT_TIMES = {ORDERS: "order_date", USER_ACTIVITY: "activity_time"}
+_WAITS = {
+    "NONE": timedelta(0),
+    "UP_TO_AN_HOUR": timedelta(hours=1),
+    "UP_TO_A_DAY": timedelta(days=1),
+    "UP_TO_A_WEEK": timedelta(weeks=1),
+}
 
 
 def daily_summary(raw: RawTables) -> DataFrame:
@@ -78,6 +85,23 @@ def missing_parents(raw: RawTables) -> DataFrame:
     return union_all(map(missing, RELATIONS))
 
 
+def parent_waits(raw: RawTables) -> DataFrame:
+    """Per relation, the accepted rows by how long they had to ``wait`` until their parent was accepted too."""
+    accepted = {feed: first_valid_rows(rows, feed) for feed, rows in raw.items()}
+    delay = F.col("parent_loaded") - F.col(LOADED_AT)
+    within = (F.when(delay <= F.lit(limit), name) for name, limit in _WAITS.items())
+    wait = F.coalesce(*within, F.when(delay.isNull(), "STILL_MISSING"), F.lit("LONGER"))
+
+    def waits(relation: Relation) -> DataFrame:
+        children = accepted[relation.child].dropna(subset=relation.column)
+        parents = accepted[relation.parent].select(relation.column, F.col(LOADED_AT).alias("parent_loaded"))
+        joined = skew_join(children, parents, relation.column, "left")
+        return joined.select(F.lit(relation.name).alias("relation"), wait.alias("wait"))
+
+    counts = union_all(map(waits, RELATIONS)).groupBy("relation", "wait").agg(F.count("*").alias("child_rows"))
+    return counts.withColumn("row_share", F.expr("child_rows / sum(child_rows) OVER (PARTITION BY relation)"))
+
+
 def key_matches(raw: RawTables) -> DataFrame:
     """Per relation, how many raw rows find a raw parent as written, only after id repair, or not at all."""
 
@@ -113,7 +137,7 @@ def duplicate_keys(raw: RawTables) -> DataFrame:
 
     def duplicates(feed: Feed, rows: DataFrame) -> DataFrame:
         states = (
-            rows.dropna(subset=feed.key)
+            contested_rows(rows, feed.key)
             .groupBy(*feed.columns)
             .agg(F.count("*").alias("copies"), F.min(LOADED_AT).alias("first"), F.max(LOADED_AT).alias("last"))
         )
@@ -144,7 +168,7 @@ def ignored_corrections(raw: RawTables) -> DataFrame:
     """The ids that an insert-only table, fed load by load, holds with other values than their latest row has."""
 
     def outdated(feed: Feed, rows: DataFrame) -> DataFrame:
-        loads = greatest_per_key(rows.where(feed.has_id), [feed.key, LOADED_AT], [])
+        loads = greatest_per_key(contested_rows(rows, feed.key), [feed.key, LOADED_AT], [])
         row = F.struct(LOADED_AT, *feed.attributes, feed.rule.passes.alias("passes"))
         ids = loads.groupBy(feed.key).agg(
             F.min(F.when(feed.rule.passes, row)).alias("accepted"), F.max(row).alias("latest")

@@ -37,13 +37,15 @@ def run_at(run_time: datetime) -> int:
 class RunTable:
     """A stored table. With a ``key``, a run's rows replace all earlier rows that have the same key.
 
-    An update thus costs as much as the rows it changes, however large the table is.
+    An update thus costs as much as the rows it changes, however large the table is. Each file is ordered by the
+    columns ``sorted_by``, so that a filter on them skips most of its row groups and pages.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     def write(self, run: int, rows: DataFrame) -> None:
         """Add the rows of a run, unless it is stored already."""
@@ -136,6 +138,7 @@ class RunTable:
     def _store(self, kind: str, run: int, rows: DataFrame) -> None:
         started = time.monotonic()
         pending, target = f"{self.path}/_pending/{uuid.uuid4().hex}", f"{self.path}/{kind}={run}"
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(pending)
+        rows = rows.to(StructType.fromDDL(self.schema))
+        (rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows).write.parquet(pending)
         Folder(self.spark, pending).rename(Folder(self.spark, target))
         _log.info("stored %s in %.1f s", target, time.monotonic() - started)

@@ -13,7 +13,7 @@ from tillhouse.feeds import LOADED_AT, ORDERS
 from tillhouse.functions.thresholds import MOMENTS, clearly_above, money_moments
 from tillhouse.layers.anomalies import HIGH_VALUE, as_findings, log_findings
 from tillhouse.layers.validation import chosen_rows, first_valid_rows
-from tillhouse.operators.joins import matching, skew_join, union_all
+from tillhouse.operators.joins import join_stored, skew_join, union_all
 from tillhouse.operators.merge import unseen_rows
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.sources.run_table import RunTable
@@ -53,10 +53,10 @@ def start_daily_revenue(warehouse: Warehouse, every: str | None = None) -> Strea
 def _newer_orders(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The arrived rows that beat the stored row of their order, each with the values it ``replaced``."""
     precedence = F.struct(LOADED_AT, *ORDERS.attributes)
-    rivals = matching(stored, arrived, "order_id").select(
-        "order_id", precedence.alias("rival"), F.struct("order_date", "total_amount").alias("replaced")
-    )
-    return arrived.join(rivals, "order_id", "left").where(F.col("rival").isNull() | (precedence > F.col("rival")))
+    counted = F.struct("order_date", "total_amount")
+    rivals = stored.select("order_id", precedence.alias("rival"), counted.alias("replaced"))
+    compared = join_stored(arrived, rivals, "order_id", "left")
+    return compared.where(F.col("rival").isNull() | (precedence > F.col("rival")))
 
 
 def _counted(orders: DataFrame, sign: int) -> DataFrame:

@@ -42,8 +42,8 @@ class Warehouse:
         """Whether any run has got as far as the fact."""
         return self.fact_orders.last_run() != NO_RUN
 
-    def table(self, name: str, schema: str, key: tuple[str, ...] = ()) -> RunTable:
-        return RunTable(self.spark, f"{self.root}/{name}", schema, key)
+    def table(self, name: str, schema: str, key: tuple[str, ...] = (), sorted_by: tuple[str, ...] = ()) -> RunTable:
+        return RunTable(self.spark, f"{self.root}/{name}", schema, key, sorted_by)
 
     def checkpoint_dir(self, job: str) -> str:
         """Where a streaming job keeps its offsets: beside the tables, because they are only valid together."""
@@ -76,7 +76,8 @@ class Warehouse:
         """Keyed by order, so that a run replaces all rows of the orders it touches."""
         schema = """order_id string, order_item_id string, customer_sk bigint, product_sk bigint, customer_id string,
             product_id string, order_date date, quantity bigint, total_amount decimal(10,2)"""
-        return self.table("curated/fact_orders", schema, key=() if self.options.append_fact else ("order_id",))
+        key = () if self.options.append_fact else ("order_id",)
+        return self.table("curated/fact_orders", schema, key, sorted_by=("order_date",))
 
     @property
     def quarantine(self) -> RunTable:
