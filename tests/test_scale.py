@@ -10,6 +10,7 @@ from tillhouse.feeds import ORDER_ITEMS, ORDERS
 from tillhouse.layers.star import order_fact
 from tillhouse.layers.validation import valid_rows
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.merge import unseen_rows
 from tillhouse.plans import quality
 from tillhouse.plans.shop import SECOND_RUN_FROM, open_shop
 from tillhouse.reports.outliers import value_deciles
@@ -60,6 +61,11 @@ def test_a_frequent_amount_is_ranked_by_many_tasks(rows):
     assert ranges.agg(F.max("count")).first()[0] < ROWS / 8
 
 
+def test_a_small_batch_narrows_a_large_table_before_any_shuffle(spark):
+    plan = physical_plan(unseen_rows(spark.range(10**12), spark.range(10), "id"))
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*Range \(0, 1000000000000", plan)
+
+
 def test_copies_of_an_id_are_reduced_before_the_shuffle_and_the_batch_filter_reaches_the_scan(spark, exports):
     batch = open_shop(spark, exports["odd"]).two_batches(ORDERS, SECOND_RUN_FROM)[2]
     plan = physical_plan(valid_rows(batch, ORDERS))

@@ -102,13 +102,11 @@ def with_anomaly_flags(fact: DataFrame, findings: DataFrame) -> DataFrame:
         "high_quantity": "HIGH_QUANTITY",
         "top_10_percent": "TOP_10_PERCENT_ORDERS",
     }
-    row_id = F.struct("order_id", "order_item_id").alias("row_id")
-    flagged = (
-        findings.withColumnRenamed("business_key", "order_id")
-        .groupBy(row_id)
-        .agg(*(F.bool_or(F.col("anomaly_type") == kind).alias(name) for name, kind in flags.items()))
+    flagged = findings.groupBy("business_key", F.col("order_item_id").alias("flagged_item")).agg(
+        *(F.bool_or(F.col("anomaly_type") == kind).alias(name) for name, kind in flags.items())
     )
-    return fact.select("*", row_id).join(flagged, "row_id", "left").drop("row_id").fillna(False, list(flags))
+    joined = fact.join(flagged, F.expr("order_id = business_key AND order_item_id <=> flagged_item"), "left")
+    return joined.select(*fact.columns, *flags).fillna(False, list(flags))
 
 
 def _hit(rule: str, metric: str, threshold: float | None) -> Column:

@@ -12,7 +12,7 @@ from tillhouse.functions.times import moment
 from tillhouse.layers.validation import valid_rows_per_load
 from tillhouse.operators.dedup import greatest_per_key
 from tillhouse.operators.history import CURRENT, END, START, join_as_of_day, version_openers, with_validity
-from tillhouse.operators.joins import join_stored, matching, skew_join, union_all
+from tillhouse.operators.joins import join_stored, referenced_by, skew_join, union_all
 from tillhouse.operators.merge import upserted_rows, with_surrogate_keys
 from tillhouse.sources.scratch import materialize
 
@@ -57,7 +57,7 @@ def customer_history_changes(
     Loads that are not later than a customer's current version cannot be placed any more and are passed over.
     """
     states = _states(raw_customers)
-    current = matching(dimension.where(CURRENT), raw_customers.select("customer_id").distinct(), "customer_id")
+    current = referenced_by(dimension.where(CURRENT), raw_customers, "customer_id")
     since = current.select("customer_id", F.col(START).alias("since"))
     later = skew_join(states, since, "customer_id", "left").where(f"since IS NULL OR since < {START}").drop("since")
     versions = _versions(materialize(union_all([later, current.drop(END, CURRENT)])), null_is_a_change)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from tillhouse.layers.dimensions import customer_changes, product_changes
 from tillhouse.layers.validation import prepared, valid_rows
 from tillhouse.operators.history import CURRENT
-from tillhouse.operators.joins import has_hot_key, matching, skew_join, union_all, with_children
+from tillhouse.operators.joins import has_hot_key, matching, referenced_by, skew_join, union_all, with_children
 from tillhouse.sources.run_table import NO_RUN, RUN, RunTable
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.warehouse import Warehouse
@@ -77,9 +78,9 @@ def load_star(warehouse: Warehouse, run: int, run_time: datetime, raw: Mapping[F
 
 def with_change_kind(fact: DataFrame, earlier: DataFrame) -> DataFrame:
     """Say of each fact row whether it was ADDED since an earlier state, REPAIRED by a late parent, or KEPT."""
-    row_id = F.struct("order_id", "order_item_id").alias("row_id")
     parents = F.expr("int(customer_id IS NOT NULL) + int(product_id IS NOT NULL)")
-    compared = fact.select("*", row_id).join(earlier.select(row_id, parents.alias("parents")), "row_id", "left")
+    before = earlier.select("order_id", "order_item_id", parents).toDF("same_order", "same_item", "parents")
+    compared = fact.join(before, F.expr("order_id = same_order AND order_item_id <=> same_item"), "left")
     kind = F.when(F.col("parents").isNull(), "ADDED").when(parents > F.col("parents"), "REPAIRED").otherwise("KEPT")
     return compared.select(*fact.columns, kind.alias("change_kind"))
 
@@ -91,12 +92,16 @@ def _resolved(rows: DataFrame, dimension: DataFrame, key: str, surrogate: str) -
 
 def _load_fact(warehouse: Warehouse, run: int) -> None:
     orders, items = (warehouse.validated(feed).read(run) for feed in (ORDERS, ORDER_ITEMS))
+    customers, products = warehouse.dim_customers.read(run).where(CURRENT), warehouse.dim_products.read(run)
     since = warehouse.fact_orders.last_run()
     if since != NO_RUN and not warehouse.options.append_fact:
+        # All four tables are cut down to what the run touches, so a small run scans them but shuffles none.
         affected = materialize(_affected_orders(warehouse, orders, items, since, run))
-        orders, items = matching(orders, affected, "order_id"), materialize(matching(items, affected, "order_id"))
-    huge_orders = has_hot_key(items, "order_id")
-    fact = order_fact(orders, items, warehouse.dim_customers.read(run), warehouse.dim_products.read(run), huge_orders)
+        cuts = [partial(materialize, matching(rows, affected, "order_id")) for rows in (orders, items)]
+        orders, items = concurrently(warehouse.spark, cuts)
+        customers = referenced_by(customers, orders, "customer_id")
+        products = referenced_by(products, items, "product_id")
+    fact = order_fact(orders, items, customers, products, has_hot_key(items, "order_id"))
     if warehouse.options.whole_money:
         fact = fact.withColumn("total_amount", F.round("total_amount"))
     warehouse.fact_orders.write(run, fact)
@@ -105,7 +110,7 @@ def _load_fact(warehouse: Warehouse, run: int) -> None:
 def _affected_orders(warehouse: Warehouse, orders: DataFrame, items: DataFrame, since: int, run: int) -> DataFrame:
     """The orders that are new, have a new item, or point to a customer or product with a new surrogate key."""
     customers = warehouse.dim_customers.written(since, run).select("customer_id").distinct()
-    last_product_key = warehouse.dim_products.written(through=since).agg(F.max("product_sk")).scalar()
+    last_product_key = warehouse.dim_products.read(since).agg(F.max("product_sk")).scalar()
     is_new_product = F.col("product_sk") > F.coalesce(last_product_key, F.lit(0))
     causes = [
         warehouse.validated(ORDERS).written(since, run),

@@ -117,11 +117,11 @@ def _run_counts(warehouse: Warehouse, run: int, intakes: Sequence[Intake]) -> Da
             is_chosen.cast("int").alias("rows_chosen"),
             (is_chosen & feed.rule.passes).cast("int").alias("rows_valid"),
         )
-        stored = warehouse.validated(feed).written(through=run)
-        kept = stored.selectExpr(f"int({RUN} = {run}) AS rows_inserted", "1 AS table_rows")
+        inserted = warehouse.validated(feed).written(run - 1, run).selectExpr("1 AS rows_inserted")
+        stored = warehouse.validated(feed).read(run).selectExpr("1 AS table_rows")
         even_if_empty = warehouse.spark.sql("SELECT 0 AS rows_read")
         labels = {"source_table": F.lit(feed.raw_table), "used_fallback": F.lit(intake.used_fallback)}
-        return union_all([read, kept, even_if_empty]).withColumns(labels)
+        return union_all([read, inserted, stored, even_if_empty]).withColumns(labels)
 
     sums = (F.sum(name).alias(name) for name in _COUNTS)
     return union_all(map(tallies, intakes)).groupBy("source_table", "used_fallback").agg(*sums).fillna(0)

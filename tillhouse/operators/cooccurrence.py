@@ -7,7 +7,7 @@ alone, and are then probed for each candidate. A single huge basket proposes not
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
@@ -53,6 +53,11 @@ def with_basket_counts(pairs: DataFrame, members: DataFrame, *columns: str) -> D
     return pairs
 
 
+def set_fingerprint(column: str) -> list[Column]:
+    """Two aggregates whose 128 bits identify a set of distinct values without collecting it."""
+    return [F.bit_xor(F.xxhash64(F.lit(half), column)) for half in range(2)]
+
+
 def _narrow_pairs(members: DataFrame) -> DataFrame:
     baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
     firsts = baskets.where("size(items) > 1").selectExpr("items", "posexplode(items) AS (place, a)")
@@ -65,9 +70,9 @@ def _added_up(pairs: DataFrame) -> DataFrame:
 
 
 def _with_wider_baskets(wide: DataFrame) -> DataFrame:
-    """Add how many ``wider`` baskets also hold the item, and a 128-bit ``fingerprint`` of which ones they are."""
+    """Add how many ``wider`` baskets also hold the item, and a ``fingerprint`` of which ones they are."""
     wider = Window.partitionBy("item").orderBy(F.desc("size"), "basket").rowsBetween(Window.unboundedPreceding, -1)
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")).over(wider) for half in range(2))
+    halves = (half.over(wider) for half in set_fingerprint("basket"))
     return wide.withColumns({"wider": F.count("*").over(wider), "fingerprint": F.array(*halves)})
 
 

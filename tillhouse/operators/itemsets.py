@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import NARROW_BASKET, shared_baskets, with_basket_counts
-from tillhouse.operators.joins import skew_join, union_all
+from tillhouse.operators.cooccurrence import NARROW_BASKET, set_fingerprint, shared_baskets, with_basket_counts
+from tillhouse.operators.joins import matching, skew_join, union_all
 from tillhouse.sources.scratch import materialize
 
 
@@ -25,15 +25,25 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, narrow: int = NARROW
     levels = [materialize(pairs.selectExpr(rarer_first, "shared AS baskets"))]
     steps = levels[0].selectExpr("items[0] AS last", "items[1] AS item")
 
-    singles = members.selectExpr("basket", "array(item) AS items")
+    members = materialize(_condensed(members, levels[0]))
+    singles = members.selectExpr("basket", "copies", "array(item) AS items")
     holders = _extended(singles, steps.selectExpr("array(last) AS items", "item"), members)
     while not (candidates := materialize(_candidates(levels[-1], steps))).isEmpty():
         holders = materialize(_extended(holders, candidates, members))
-        counted = holders.groupBy("items").agg(F.count("*").alias("baskets"))
+        counted = holders.groupBy("items").agg(F.sum("copies").alias("baskets"))
         levels.append(counted.where(F.col("baskets") >= min_baskets))
     return union_all(levels).withColumn("items", F.sort_array("items"))
 
 
+def _condensed(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The baskets with three or more items of frequent ``pairs``. One stands for all its ``copies``."""
+    useful = matching(members, pairs.selectExpr("explode(items) AS item").distinct(), "item")
+    contents = useful.groupBy("basket").agg(F.count("*"), *set_fingerprint("item"))
+    alike = contents.toDF("basket", "size", "low", "high").where("size >= 3").groupBy("low", "high")
+    kept = alike.agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+    return skew_join(useful, kept.select("basket", "copies"), "basket")
+
+
 def _candidates(frequent: DataFrame, steps: DataFrame) -> DataFrame:
     """Frequent ``items`` and an ``item`` that is frequent both with the last of them and with all the others."""
     grown = skew_join(frequent.selectExpr("items", "element_at(items, -1) AS last"), steps, "last")
@@ -45,4 +55,4 @@ def _extended(holders: DataFrame, candidates: DataFrame, members: DataFrame) ->
     """From the baskets that hold a set to the baskets that hold each of its candidate extensions."""
     tried = skew_join(holders, candidates, "items")
     found = skew_join(tried, members, ["basket", "item"], "left_semi")
-    return found.selectExpr("basket", "concat(items, array(item)) AS items")
+    return found.selectExpr("basket", "copies", "concat(items, array(item)) AS items")

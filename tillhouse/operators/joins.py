@@ -59,13 +59,18 @@ def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return skew_join(rows, wanted.select(key), key, "left_semi")
 
 
-def join_stored(batch: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
-    """A left or anti join of a batch with a stored table, where both have one row per key.
+def referenced_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a ``table`` without hot keys that some row of ``batch`` points to.
 
-    Spark cannot broadcast the left side of such a join and would shuffle the whole table for every small batch.
-    It can broadcast the batch's keys to narrow the table first. A large batch still costs only one shuffle.
+    Spark cannot broadcast the left side of a left or anti join, and would shuffle a whole stored table to join a
+    small batch with it. It can broadcast the batch's keys to narrow the table first.
     """
-    return batch.join(table.join(batch.select(key), key, "left_semi"), key, how)
+    return table.join(batch.select(key).distinct(), key, "left_semi")
+
+
+def join_stored(batch: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """A left or anti join of a batch with a much larger table, where both have one row per key."""
+    return batch.join(referenced_by(table, batch, key), key, how)
 
 
 def offer_each(rows: DataFrame, choices: DataFrame, broadcast_bytes: int = _BROADCAST_BYTES) -> DataFrame:

@@ -76,13 +76,13 @@ def top_with_ties(rows: DataFrame, k: int, by: str, within: Sequence[str], name:
 
     Ranks are worked out on the counts of distinct values, of which each task passes on only a group's best ``k``.
     """
-    tagged = rows.withColumn("_group", F.struct(*within))
-    descending = Window.partitionBy("_group").orderBy(F.desc(by))
-    values = tagged.groupBy("_group", by).count()
+    descending = Window.partitionBy(*within).orderBy(F.desc(by))
+    values = rows.groupBy(*within, by).count()
     best = values.withColumn("place", F.row_number().over(descending)).where(F.col("place") <= k)
     rank = (F.sum("count").over(descending) - F.col("count") + 1).alias(name)
-    ranks = best.select("_group", by, rank).where(F.col(name) <= k)
-    return skew_join(tagged, ranks, ["_group", by]).select(*rows.columns, F.col(name).cast("int"))
+    group = F.struct(*within).alias("_group")
+    ranks = best.select(group, by, rank).where(F.col(name) <= k)
+    return skew_join(rows.select("*", group), ranks, [by, "_group"]).select(*rows.columns, F.col(name).cast("int"))
 
 
 def overall_top_with_ties(rows: DataFrame, k: int, by: str) -> DataFrame:

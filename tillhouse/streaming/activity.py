@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.concurrency import concurrently
 from tillhouse.feeds import LOADED_AT, USER_ACTIVITY
 from tillhouse.functions.times import as_event_time, from_event_time, microseconds, moment, time_slot
-from tillhouse.operators.joins import matching, union_all
+from tillhouse.operators.joins import referenced_by, union_all
 from tillhouse.sources.run_table import RunTable
 from tillhouse.streaming.runner import raw_stream, start_job
 from tillhouse.warehouse import Warehouse
@@ -45,27 +45,28 @@ def start_activity_dedup(
     output, recent = unique_activity(warehouse), recent_activity_ids(warehouse)
 
     def deduplicate(rows: DataFrame, run: int) -> None:
-        arrivals = rows.where("activity_id IS NOT NULL AND activity_time IS NOT NULL")
-        sightings = arrivals.groupBy("activity_id").agg(F.max(LOADED_AT).alias(LOADED_AT))
-        fresh = _after_silence(arrivals, matching(recent.read(run - 1), sightings, "activity_id"), memory)
-        writes = [partial(output.write, run, fresh), partial(_remember, recent, run, arrivals, sightings, memory)]
-        concurrently(warehouse.spark, writes)
+        arrivals, known = rows.where("activity_id IS NOT NULL AND activity_time IS NOT NULL"), recent.read(run - 1)
+        times = union_all([arrivals.select(LOADED_AT), known.select(F.col(LOADED_AT).alias("known"))])
+        oldest, first, last = times.agg(F.min("known"), F.min(LOADED_AT), F.max(LOADED_AT)).first()
+        if first is None:
+            return
+        # Only the start of a long batch can be suppressed by earlier ones, and only its end can suppress later ones.
+        is_early = F.col(LOADED_AT) - moment(first) < F.lit(memory)
+        is_recent = moment(last) - F.col(LOADED_AT) < F.lit(memory)
+        fresh = _after_silence(arrivals, referenced_by(known, arrivals.where(is_early), "activity_id"), memory)
+
+        sightings = arrivals.where(is_recent).groupBy("activity_id").agg(F.max(LOADED_AT).alias(LOADED_AT))
+        # Expired ids are dropped once per ``memory``, so that a small batch writes little.
+        if oldest is not None and last - oldest > 2 * memory:
+            remember = partial(recent.replace, run, known.where(is_recent).unionByName(sightings))
+        else:
+            remember = partial(recent.write, run, sightings)
+        concurrently(warehouse.spark, [partial(output.write, run, fresh), remember])
 
     stream = raw_stream(warehouse, USER_ACTIVITY)
     return start_job(warehouse, "activity_dedup", stream, deduplicate, [output, recent], every)
 
 
-def _remember(recent: RunTable, run: int, arrivals: DataFrame, sightings: DataFrame, memory: timedelta) -> None:
-    """Add a batch's sightings. Expired ones are dropped once per ``memory``, so a small batch writes little."""
-    known = recent.read(run - 1)
-    times = known.select(LOADED_AT).union(arrivals.select(LOADED_AT))
-    oldest, newest = times.agg(F.min(LOADED_AT), F.max(LOADED_AT)).first()
-    if oldest is None or newest - oldest <= 2 * memory:
-        recent.write(run, sightings)
-    else:
-        recent.replace(run, known.unionByName(sightings).where(F.col(LOADED_AT) > moment(newest - memory)))
-
-
 def _after_silence(arrivals: DataFrame, remembered: DataFrame, silence: timedelta) -> DataFrame:
     """The arrivals whose id was not seen in the ``silence`` before them.
 

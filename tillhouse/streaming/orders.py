@@ -13,7 +13,7 @@ from tillhouse.feeds import LOADED_AT, ORDERS
 from tillhouse.functions.thresholds import MOMENTS, clearly_above, money_moments
 from tillhouse.layers.anomalies import HIGH_VALUE, as_findings, log_findings
 from tillhouse.layers.validation import chosen_rows, first_valid_rows
-from tillhouse.operators.joins import join_stored, skew_join, union_all
+from tillhouse.operators.joins import matching, skew_join, union_all
 from tillhouse.operators.merge import unseen_rows
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.sources.run_table import RunTable
@@ -37,26 +37,26 @@ def start_daily_revenue(warehouse: Warehouse, every: str | None = None) -> Strea
     """
     totals = daily_revenue(warehouse)
     schema = f"{ORDERS.schema}, replaced struct<order_date: date, total_amount: decimal(10,2)>"
-    latest = warehouse.table("state/latest_orders", schema, key=("order_id",))
+    versions = warehouse.table("state/order_versions", schema)
 
     def update(rows: DataFrame, run: int) -> None:
-        latest.write(run, _newer_orders(latest.read(), chosen_rows(rows, ORDERS)))
-        changed = latest.written(run - 1, run)
+        versions.write(run, _newer_orders(versions.read().drop("replaced"), chosen_rows(rows, ORDERS)))
+        changed = versions.written(run - 1, run)
         terms = [totals.read(run - 1), _counted(changed, 1), _counted(changed.select("replaced.*"), -1)]
         sums = (F.sum(name).alias(name) for name in ("order_count", "revenue"))
         days = union_all(terms).groupBy("order_date").agg(*sums).where("order_count > 0")
         totals.replace(run, days.selectExpr("*", "double(revenue) / order_count AS avg_order_value"))
 
-    return start_job(warehouse, "daily_revenue", raw_stream(warehouse, ORDERS), update, [latest, totals], every)
+    return start_job(warehouse, "daily_revenue", raw_stream(warehouse, ORDERS), update, [versions, totals], every)
 
 
 def _newer_orders(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrived rows that beat the stored row of their order, each with the values it ``replaced``."""
+    """The arrived rows that beat all stored rows of their order, each with the values it ``replaced``."""
     precedence = F.struct(LOADED_AT, *ORDERS.attributes)
     counted = F.struct("order_date", "total_amount")
-    rivals = stored.select("order_id", precedence.alias("rival"), counted.alias("replaced"))
-    compared = join_stored(arrived, rivals, "order_id", "left")
-    return compared.where(F.col("rival").isNull() | (precedence > F.col("rival")))
+    current = chosen_rows(matching(stored, arrived, "order_id"), ORDERS)
+    rivals = current.select("order_id", precedence.alias("rival"), counted.alias("replaced"))
+    return arrived.join(rivals, "order_id", "left").where(F.col("rival").isNull() | (precedence > F.col("rival")))
 
 
 def _counted(orders: DataFrame, sign: int) -> DataFrame:

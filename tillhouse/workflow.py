@@ -11,7 +11,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.catalog import LayerAndName, publish_views
@@ -21,8 +20,8 @@ from tillhouse.layers.anomalies import detect_order_anomalies
 from tillhouse.layers.dimensions import calendar
 from tillhouse.layers.exception_log import failed_checks
 from tillhouse.layers.star import load_star
-from tillhouse.layers.validation import validate_new_rows
-from tillhouse.operators.joins import union_all
+from tillhouse.layers.validation import Intake, validate_new_rows
+from tillhouse.operators.joins import referenced_by, union_all
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.run_table import NO_RUN
 from tillhouse.sources.scratch import scratch_scope
@@ -75,7 +74,9 @@ def refresh_layers(warehouse: Warehouse, run_time: datetime) -> None:
     run = min(warehouse.raw(feed).last_run() for feed in FEEDS)
     if run == NO_RUN:
         return
-    raw = {feed: warehouse.raw(feed).written() for feed in FEEDS}
+    # Runs that have reached the fact are done with, and need not even be listed.
+    consumed = NO_RUN if warehouse.options.reread_idle_feeds else warehouse.fact_orders.last_run()
+    raw = {feed: warehouse.raw(feed).written(after=consumed) for feed in FEEDS}
     _validate(warehouse, run, run_time, raw)
     curating = [partial(load_star, warehouse, run, run_time, raw), partial(_fill_calendar, warehouse, run)]
     concurrently(warehouse.spark, curating)
@@ -87,14 +88,20 @@ def _validate(warehouse: Warehouse, run: int, run_time: datetime, raw: Mapping[F
     log = warehouse.dq_exception_log
     if log.holds(run):
         return
+    finished = log.last_run()
+
+    def failures(intake: Intake) -> DataFrame:
+        parents = {}
+        for relation in intake.feed.relations:
+            parents[relation.parent] = warehouse.validated(relation.parent).read(run)
+            # The first run points to nearly all parents, so narrowing them would only add work.
+            if finished != NO_RUN:
+                parents[relation.parent] = referenced_by(parents[relation.parent], intake.latest, relation.column)
+        found = failed_checks(intake.feed, intake.raw, intake.latest, parents, run_time)
+        return found.limit(0) if intake.used_fallback else found
+
     with scratch_scope():
-        intakes = validate_new_rows(warehouse, run, raw, finished=log.last_run())
-        parents = {feed: warehouse.validated(feed).read(run) for feed in FEEDS}
-        failures = (
-            failed_checks(each.feed, each.raw, each.latest, parents, run_time).where(F.lit(not each.used_fallback))
-            for each in intakes
-        )
-        log.write(run, union_all(failures))
+        log.write(run, union_all(map(failures, validate_new_rows(warehouse, run, raw, finished))))
 
 
 def _fill_calendar(warehouse: Warehouse, run: int) -> None:
