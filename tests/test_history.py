@@ -33,12 +33,12 @@ def walked_history(loads, null_is_a_change):
 
 
 @pytest.mark.parametrize("null_is_a_change", [False, True])
-def test_versions_open_within_and_across_days(spark, null_is_a_change):
+def test_versions_open_within_and_across_hours(spark, null_is_a_change):
     random = Random(1)
     loads = [
-        (str(customer), random.choice("AAAAAB"), random.choice(["Oslo", "Oslo", "Rome", None]), None, hours(hour))
+        (str(customer), random.choice("AAAAAB"), random.choice(["Oslo", "Oslo", "Rome", None]), None, hours(n / 24))
         for customer in range(60)
-        for hour in random.sample(range(150), 25)
+        for n in random.sample(range(150), 25)
     ]
     history = customer_history(raw_frame(spark, CUSTOMERS, loads), null_is_a_change)
     assert rows_of(history) == walked_history(loads, null_is_a_change)

@@ -4,29 +4,40 @@ import re
 
 import pytest
 
-from tests.support import assert_matches_definition, physical_plan
+from tests.support import assert_matches_definition, expected_inventory, physical_plan, rows_of
 from tillhouse.plans import all_plans, estimates, models, views
 
-# These, like the estimates and models, cannot be stated in one SQL query and have tests of their own.
+# These, like the estimates and models, are not stated in one SQL query and have tests of their own.
 UNDEFINED = ("retail_end_to_end", "star_integrity_checks", "anomaly_sigma_clipping")
-PLANS = {
-    name: plan
+DEFINED = [
+    name
     for name, plan in all_plans().items()
     if name not in UNDEFINED and plan.__module__ not in (estimates.__name__, models.__name__)
-}
+]
+
+pytestmark = pytest.mark.parametrize("shop", ["odd", "sample", "empty"])
 
 
 @pytest.fixture(scope="module")
 def work(spark, exports):
     def run(name, shop):
-        result = PLANS[name](spark, exports[shop])
+        result = all_plans()[name](spark, exports[shop])
         return result.toArrow(), physical_plan(result)
 
     return run
 
 
-@pytest.mark.parametrize("name", PLANS)
-@pytest.mark.parametrize("shop", ["odd", "sample", "empty"])
+@pytest.mark.parametrize("name", ["retail_end_to_end"])
+def test_every_table_and_view_holds_what_its_definition_says(exports, tmp_path, outcome, name, shop):
+    assert rows_of(outcome[0]) == expected_inventory(exports[shop], tmp_path)
+
+
+@pytest.mark.parametrize("name", ["star_integrity_checks"])
+def test_two_runs_break_no_constraint(outcome, name, shop):
+    assert set(rows_of(outcome[0], "violations")) == {(0,)}
+
+
+@pytest.mark.parametrize("name", DEFINED)
 def test_plan_matches_its_definition(spark, exports, outcome, name, shop):
     rows, plan = outcome
     assert_matches_definition(rows, name, exports[shop])
@@ -34,5 +45,5 @@ def test_plan_matches_its_definition(spark, exports, outcome, name, shop):
 
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
-    if PLANS[name].__module__ == views.__name__:
+    if all_plans()[name].__module__ == views.__name__:
         assert spark.table(name).columns == rows.column_names

@@ -3,13 +3,15 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.corner_shop import FIRST_RUN, SECOND_RUN, deliver
+from tests.corner_shop import FIRST_DELIVERY, FIRST_RUN, SECOND_DELIVERY, SECOND_RUN, deliver
 from tests.support import rows_of
 from tillhouse import catalog, workflow
 from tillhouse.feeds import ORDERS
 from tillhouse.reports.integrity import integrity_checks
+from tillhouse.sources.run_table import RunTable
 
 
 def test_late_rows_repair_the_fact_and_rewrite_only_their_orders(loaded):
@@ -48,6 +50,29 @@ def test_a_run_without_new_files_stores_nothing_and_publishes_the_views(spark, l
     assert rows_of(spark.sql("SELECT customer_id FROM churn_customers WHERE churn_status = 'ACTIVE'")) == [("3",)]
 
 
+def test_the_next_delivery_also_finishes_a_run_that_failed(loaded, warehouse, tmp_path, monkeypatch):
+    write = RunTable.write
+
+    def write_all_but_orders(table, run, rows):
+        if table == warehouse.validated(ORDERS):
+            raise OSError("disk full")
+        write(table, run, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(RunTable, "write", write_all_but_orders)
+        workflow.load_new_files(warehouse, deliver(tmp_path, 1, FIRST_DELIVERY), FIRST_RUN)
+    assert not Path(warehouse.root, "curated").exists()
+
+    workflow.load_new_files(warehouse, deliver(tmp_path, 2, SECOND_DELIVERY), SECOND_RUN)
+    facts = [each.fact_orders.read().drop("customer_sk", "product_sk") for each in (warehouse, loaded)]
+    assert rows_of(facts[0]) == rows_of(facts[1])
+    assert rows_of(warehouse.dq_exception_log.read().groupBy("error_type").count()) == [
+        ("NULL_CHECK", 3),
+        ("REFERENCE", 1),
+        ("VALUE_CHECK", 1),
+    ]
+
+
 def test_tables_are_published_by_name(spark, loaded):
     catalog.publish_tables(loaded)
     assert rows_of(spark.table("dim_date"), "date") == [(date(2025, 1, 1),), (date(2025, 1, 2),)]

@@ -1,24 +1,26 @@
 """Version histories (slowly changing dimensions of type 2) and lookups in them.
 
-No window here sees all rows of a key. Rows are ordered within a key and day; what a day needs to know about the
-others comes from a second window over one summary row per day, which the calendar keeps short.
+No window here sees all rows of a key. Rows are ordered within a key and hour; what an hour needs to know about the
+others comes from a second window over one summary row per hour, which the calendar keeps short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import moment
+from tillhouse.functions.times import moment, time_slot
 from tillhouse.operators.joins import skew_join, union_all
 
 START = "effective_start"
 END = "effective_end"
 CURRENT = "is_current"
 
+_HOUR = timedelta(hours=1)
+
 
 def version_openers(states: DataFrame, key: str, required: str, optional: str | None = None) -> DataFrame:
     """Keep the states that open a version, given at most one state per key and ``effective_start``.
@@ -27,54 +29,56 @@ def version_openers(states: DataFrame, key: str, required: str, optional: str |
     where null on either side is no difference. So a stretch of equal ``required`` values that begins with a null
     ``optional`` is a single version, and in any other stretch each non-null value is compared with the previous.
     """
-    in_day, over_days = _windows(key)
+    in_hour, over_hours = _windows(key)
     optional = optional or required
     has_optional = F.col(optional).isNotNull()
+    # As far as its own hour tells: whether a row ``breaks`` a stretch, the ``previous`` optional value, and whether
+    # its stretch ``compares`` those at all. Where the hour cannot tell, the answer is carried in from earlier ones.
     rows = (
-        states.withColumn("_day", F.to_date(START))
-        .withColumn("_breaks", F.col(required) != F.lag(required).over(in_day))
-        .withColumn("_previous", F.last(optional, ignorenulls=True).over(_preceding(in_day)))
-        .withColumn("_compares", F.last(F.when(F.col("_breaks"), has_optional), ignorenulls=True).over(in_day))
+        states.withColumn("_hour", time_slot(START, _HOUR))
+        .withColumn("_breaks", F.col(required) != F.lag(required).over(in_hour))
+        .withColumn("_previous", F.last(optional, ignorenulls=True).over(_preceding(in_hour)))
+        .withColumn("_compares", F.last(F.when(F.col("_breaks"), has_optional), ignorenulls=True).over(in_hour))
     )
 
-    days = rows.groupBy(key, "_day").agg(
+    hours = rows.groupBy(key, "_hour").agg(
         F.min_by(required, START).alias("first_required"),
         F.min_by(has_optional, START).alias("first_has_optional"),
         F.max_by(required, START).alias("last_required"),
         F.max_by(optional, F.when(has_optional, F.col(START))).alias("last_optional"),
         F.max_by("_compares", START).alias("last_compares"),
     )
-    days = days.withColumn("breaks", ~F.col("first_required").eqNullSafe(F.lag("last_required").over(over_days)))
+    hours = hours.withColumn("breaks", ~F.col("first_required").eqNullSafe(F.lag("last_required").over(over_hours)))
     set_at_start = F.when(F.col("breaks"), F.col("first_has_optional"))
-    set_earlier = F.last(F.coalesce("last_compares", set_at_start), ignorenulls=True).over(_preceding(over_days))
-    carried_in = days.select(
+    set_earlier = F.last(F.coalesce("last_compares", set_at_start), ignorenulls=True).over(_preceding(over_hours))
+    carried_in = hours.select(
         key,
-        "_day",
-        F.col("breaks").alias("_day_breaks"),
-        F.last("last_optional", ignorenulls=True).over(_preceding(over_days)).alias("_day_previous"),
-        F.coalesce(set_at_start, set_earlier).alias("_day_compares"),
+        "_hour",
+        F.col("breaks").alias("_hour_breaks"),
+        F.last("last_optional", ignorenulls=True).over(_preceding(over_hours)).alias("_hour_previous"),
+        F.coalesce(set_at_start, set_earlier).alias("_hour_compares"),
     )
 
-    differs = F.col(optional) != F.coalesce("_previous", "_day_previous")
-    opens = F.coalesce("_breaks", "_day_breaks") | (F.coalesce("_compares", "_day_compares") & differs)
-    return rows.join(carried_in, [key, "_day"]).where(opens).select(*states.columns)
+    differs = F.col(optional) != F.coalesce("_previous", "_hour_previous")
+    opens = F.coalesce("_breaks", "_hour_breaks") | (F.coalesce("_compares", "_hour_compares") & differs)
+    return rows.join(carried_in, [key, "_hour"]).where(opens).select(*states.columns)
 
 
 def with_validity(versions: DataFrame, key: str) -> DataFrame:
     """Number each key's versions from 1 and end each where the next one starts."""
-    in_day, over_days = _windows(key)
-    rows = versions.withColumn("_day", F.to_date(START)).withColumns(
-        {"_number": F.row_number().over(in_day), "_next": F.lead(START).over(in_day)}
+    in_hour, over_hours = _windows(key)
+    rows = versions.withColumn("_hour", time_slot(START, _HOUR)).withColumns(
+        {"_number": F.row_number().over(in_hour), "_next": F.lead(START).over(in_hour)}
     )
-    days = rows.groupBy(key, "_day").agg(F.max("_number").alias("opened"), F.min(START).alias("first_start"))
-    other_days = days.select(
+    hours = rows.groupBy(key, "_hour").agg(F.max("_number").alias("opened"), F.min(START).alias("first_start"))
+    other_hours = hours.select(
         key,
-        "_day",
-        (F.sum("opened").over(over_days) - F.col("opened")).alias("_opened_before"),
-        F.lead("first_start").over(over_days).alias("_next_day"),
+        "_hour",
+        (F.sum("opened").over(over_hours) - F.col("opened")).alias("_opened_before"),
+        F.lead("first_start").over(over_hours).alias("_next_hour"),
     )
-    end = F.coalesce("_next", "_next_day")
-    return rows.join(other_days, [key, "_day"]).select(
+    end = F.coalesce("_next", "_next_hour")
+    return rows.join(other_hours, [key, "_hour"]).select(
         *versions.columns,
         (F.col("_opened_before") + F.col("_number")).cast("int").alias("version_no"),
         end.alias(END),
@@ -105,7 +109,7 @@ def join_as_of_day(facts: DataFrame, changes: DataFrame, key: str, day: str, cha
 
 
 def _windows(key: str) -> tuple[WindowSpec, WindowSpec]:
-    return Window.partitionBy(key, "_day").orderBy(START), Window.partitionBy(key).orderBy("_day")
+    return Window.partitionBy(key, "_hour").orderBy(START), Window.partitionBy(key).orderBy("_hour")
 
 
 def _preceding(window: WindowSpec) -> WindowSpec:
