@@ -16,6 +16,6 @@ T = TypeVar("T")
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run each step in its own thread. Wait for all, then return their results or raise the first failure."""
     steps = list(steps)
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

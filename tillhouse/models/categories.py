@@ -1,7 +1,8 @@
 """Product categories by naive Bayes, from the words of the name and a log-normal price.
 
 The model is a table of sums, so a product's own contribution can be subtracted exactly. Every prediction is thus
-held out, and comparing it with a known category measures the model honestly.
+held out, and comparing it with a known category measures the model honestly. Like any classifier it weighs every
+category for every product, so it suits a taxonomy, not free text.
 """
 
 from __future__ import annotations

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Joins skip their sorts where every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # By default Spark starts one task per landed file just to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Every micro-batch runs the same few hundred generated classes; keep them compiled and shared.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
