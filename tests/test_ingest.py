@@ -9,9 +9,10 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from tests.support import frame, rows_of, write_files
+from tests.support import frame, rows_of, write_export, write_files
 from tillhouse import Options, Warehouse
 from tillhouse.feeds import CUSTOMERS, ORDERS
+from tillhouse.plans.ingest import ingest_rejected_lines
 from tillhouse.sources.landing import restore_files
 from tillhouse.streaming.landing import start_ingest
 
@@ -83,6 +84,13 @@ def test_restored_files_stay_inside_the_landing_folder(spark, tmp_path):
     assert [path.parent for path in tmp_path.rglob("*.csv")] == [tmp_path / "landing/orders"] * 2
 
 
+def test_the_quarantine_of_an_archive_grows_with_it(spark, warehouse, tmp_path):
+    files = [(f"orders/orders_{value}.csv", "2025-01-01", f"h\n1,1,{value},1") for value in ("never", "soon")]
+    for count, values in [(1, [("never",)]), (2, [("never",), ("soon",)])]:
+        export = write_export(tmp_path / f"export_{count}", files[:count])
+        assert rows_of(ingest_rejected_lines(spark, export, warehouse.root), "bad_value") == values
+
+
 def test_a_lost_checkpoint_is_reported_instead_of_skipping_files(spark, warehouse, tmp_path):
     warehouse.quarantine.write(1, warehouse.quarantine.read())
     with pytest.raises(ValueError, match="was lost"):

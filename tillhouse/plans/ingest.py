@@ -72,9 +72,11 @@ def stream_ingest_feeds(
 
 def ingest_rejected_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine every archived line that a load skips, with its place and the value at fault."""
-    quarantine = Warehouse(spark, warehouse_dir).quarantine
+    warehouse = Warehouse(spark, warehouse_dir)
+    # The loads add to their own quarantine run by run; this one always covers the whole archive.
+    quarantine = warehouse.table("governance/archive_quarantine", warehouse.quarantine.schema)
     lines = archived_lines(read_landing_archive(spark, data_dir))
-    quarantine.write(1, rejected_lines(check_lines(lines)))
+    quarantine.replace(quarantine.next_run(), rejected_lines(check_lines(lines)))
     return quarantine.read()
 
 
