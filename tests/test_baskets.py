@@ -61,12 +61,11 @@ def test_frequent_sets_of_every_size_are_found(members):
     assert rows_of(frequent_itemsets(members, 4, narrow=5)) == sorted(wanted)
 
 
-@pytest.mark.parametrize("last_edges", [0, 1000])
-def test_chains_and_stars_are_connected_end_to_end(spark, last_edges):
+def test_chains_and_stars_are_connected_end_to_end(spark):
     chain = [(f"c{node:02}", f"c{node + 1:02}") for node in range(19)]
     star = [(f"s{node}", "s5") for node in range(9)]
     edges = frame(spark, [*chain, *star, ("y", "x"), ("x", "y")], a="string", b="string")
-    assert rows_of(connected_components(edges, last_edges)) == [
+    assert rows_of(connected_components(edges)) == [
         *((f"c{node:02}", "c00", 20) for node in range(20)),
         *((f"s{node}", "s0", 9) for node in range(9)),
         ("x", "x", 2),

@@ -8,36 +8,35 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
 
-# So few edges take one task less time than it takes to launch another contraction.
-_LAST_EDGES = 100_000
+# While the order stays the same, a component is finished in as many steps as it is wide, however many nodes it has.
+_STEPS_PER_ORDER = 3
 
 
-def connected_components(edges: DataFrame, last_edges: int = _LAST_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges (``a``, ``b``): the smallest node of its ``component``, and that one's ``size``.
 
-    In each step every node merges into whichever of itself and its neighbours comes first in a fresh pseudo-random
-    order. That removes a constant share of the nodes, so even a long chain takes only logarithmically many steps.
-    Once the contracted graph is counted to have at most ``last_edges`` edges, a union-find finishes it.
+    In each step every node merges into whichever of itself and its neighbours comes first in a pseudo-random order.
+    A fresh order removes a constant share of the nodes, so even a long chain takes only logarithmically many steps.
     """
     remaining = materialize(edges.select("a", "b").where("a <> b"))
     merges: list[DataFrame] = []
-    while not merges or remaining.count() > last_edges:
-        merges.append(materialize(_leaders(remaining, seed=len(merges))))
+    while not remaining.isEmpty():
+        merges.append(materialize(_leaders(remaining, seed=len(merges) // _STEPS_PER_ORDER)))
         remaining = materialize(_contracted(remaining, merges[-1]))
 
-    final = _roots(remaining)
+    final = merges.pop() if merges else remaining.toDF("node", "leader")
     for earlier in reversed(merges):
         followed = skew_join(earlier, final.toDF("leader", "final_leader"), "leader", "left")
         final = followed.selectExpr("node", "coalesce(final_leader, leader) AS leader")
-    final = materialize(final)
+    final = materialize(final) if merges else final
     components = final.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return skew_join(final, components, "leader").select("node", "component", "size")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     near = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
-    first = F.min(F.struct(F.xxhash64(F.lit(seed), "near"), "near"))
-    return near.groupBy("node").agg(first["near"].alias("leader"))
+    first = F.min_by("near", F.xxhash64(F.lit(seed), "near"))
+    return near.groupBy("node").agg(first.alias("leader"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -45,26 +44,3 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         edges = skew_join(edges, leaders.toDF(end, f"{end}_leader"), end)
     merged = edges.selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
     return merged.where("a <> b").distinct()
-
-
-def _roots(few_edges: DataFrame) -> DataFrame:
-    """Each node with one node that stands for its whole component."""
-
-    def union_find(batches):
-        import pandas as pd
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in batch.itertuples(index=False):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pd.DataFrame({"a": list(parent), "b": [root(node) for node in parent]})
-
-    return few_edges.coalesce(1).mapInPandas(union_find, few_edges.schema)
