@@ -32,26 +32,37 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillhouse-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once and read them back from Parquet, for results that are used several times.
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path for the block to write to.
+
+    What is written there lasts until the enclosing :func:`scratch_scope` ends, or else until the application does.
+    """
+    path = new_path(spark, label)
+    try:
+        yield path
+    finally:
+        folder, scope = Folder(spark, path), _scope.get()
+        if scope is None:
+            folder.file_system.deleteOnExit(folder.path)
+        else:
+            scope.append(folder)
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back from a :func:`scratch_folder`, for results that are used several times.
 
     Like a checkpoint this cuts the lineage. In addition, readers prune columns and know the true size.
-    The files last until the enclosing :func:`scratch_scope` ends, or else until the application does.
     """
     spark = rows.sparkSession
-    path = new_path(spark, "scratch")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    folder, scope = Folder(spark, path), _scope.get()
-    if scope is None:
-        folder.file_system.deleteOnExit(folder.path)
-    else:
-        scope.append(folder)
+    with scratch_folder(spark, "scratch") as path:
+        rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the folders that :func:`materialize` makes inside the block, so that streams do not pile them up."""
+    """Remove the scratch folders that are made inside the block, so that streams do not pile them up."""
     made_here: list[Folder] = []
     token = _scope.set(made_here)
     try:
