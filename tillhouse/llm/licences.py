@@ -18,6 +18,7 @@ from tillhouse.llm import licence_notices
 from tillhouse.llm.batches import map_texts, nest, unnest
 from tillhouse.llm.columns import doc_id, text_or_empty
 from tillhouse.llm.licence_model import UNKNOWN, LicenceModel, fit_licence_model, softmax
+from tillhouse.llm.sampling import random_rows
 
 MIN_MATCH = 0.7
 
@@ -35,13 +36,10 @@ def train_licence_model(
     What is no notice it learns from at most ``sample_size`` random paragraphs of up to 4,000 characters, one per
     document. An empty corpus leaves only the built-in look-alikes for that.
     """
-    # Thinning by a hash first spares most texts the splitting, and the final sort most rows.
-    one_in = max(docs.count() // (2 * sample_size), 1)
-    drawn = docs.select(text_or_empty(), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
-    drawn = drawn.where(F.col("draw") % one_in == 0).select("draw", F.split("text", _PARAGRAPH_END).alias("parts"))
-    paragraph = F.get("parts", F.pmod(F.hash("draw"), F.size("parts"))).alias("paragraph")
-    short = drawn.select("draw", paragraph).where(F.length("paragraph") <= _MAX_EXAMPLE_CHARS)
-    ordinary = [row.paragraph for row in short.orderBy("draw", "paragraph").take(sample_size)]
+    parts = F.split("text", _PARAGRAPH_END)
+    paragraph = F.get(parts, F.pmod(F.hash("doc_id"), F.size(parts))).alias("paragraph")
+    sample = random_rows(docs.select(doc_id(), paragraph), sample_size, ["doc_id"], seed)
+    ordinary = sorted(row.paragraph for row in sample.where(F.length("paragraph") <= _MAX_EXAMPLE_CHARS).collect())
     return fit_licence_model(docs.sparkSession, templates or licence_notices.templates(), ordinary, MIN_MATCH, seed)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import make_importable, nest, spread
 from tillhouse.llm.dimension_scan import DimensionScan, cosines
-from tillhouse.operators.joins import skew_join
+from tillhouse.llm.sampling import random_rows
 from tillhouse.sources.scratch import materialize
 
 _HITS = "query_id long, vec_id long, score double"
@@ -245,10 +245,7 @@ def _first(rows: DataFrame, k: int, order: Window) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
-    """At most ``size`` rows in random order. Only their ids pass through the sort."""
-    draw = F.xxhash64(F.lit(seed), "vec_id")
-    chosen = rows.select("vec_id", draw.alias("draw")).orderBy("draw").limit(size)
-    return skew_join(rows, F.broadcast(chosen), "vec_id").toArrow().sort_by("draw")
+    return random_rows(rows, size, ["vec_id"], seed).toArrow()
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

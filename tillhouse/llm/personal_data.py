@@ -75,8 +75,8 @@ def spans_per_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """For every row of ``docs`` its ``doc_id`` and ``spans``: kind, start and end, ordered by kind and then start."""
     kind_no = F.array_position(F.lit(list(_FORMS)), F.col("kind")).alias("kind_no")
     ordered = F.sort_array(F.collect_list(F.struct(kind_no, "kind", "start", "end")))
-    lists = findings.groupBy("row_key").agg(F.transform(ordered, lambda span: span.dropFields("kind_no")).alias("spans"))
-    joined = skew_join(docs.select(row_key("text")), lists, "row_key", "left")
+    spans = F.transform(ordered, lambda span: span.dropFields("kind_no")).alias("spans")
+    joined = skew_join(docs.select(row_key("text")), findings.groupBy("row_key").agg(spans), "row_key", "left")
     return joined.select("row_key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -100,7 +100,8 @@ def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
         return F.array_join(F.transform(spans, up_to_mark), "")
 
     redacted = F.concat(let(F.split("text", ""), marked), F.substr("text", F.element_at(spans, -1)["end"] + 1))
-    return joined.withColumn("text", F.when(spans.isNull(), F.col("text")).otherwise(redacted)).select(own_columns(docs))
+    text = F.when(spans.isNull(), F.col("text")).otherwise(redacted)
+    return joined.withColumn("text", text).select(own_columns(docs))
 
 
 def _bootstrap(edges: DataFrame, seeds: DataFrame, rules: Bootstrap) -> DataFrame:
