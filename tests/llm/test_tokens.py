@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import accumulate
+from unicodedata import combining, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,15 @@ def test_the_encoder_equals_the_tokenizer_whatever_it_remembers(name):
     assert [part.tolist() for part in encoder.encode(pa.array(["", " "]))][0] == token_ids(" ", 0, name)[:-1]
 
 
+def test_words_stay_apart_where_normalising_changes_their_length():
+    draws, characters = random.Random(1), map(chr, [*range(0xD800), *range(0xE000, 0x1E000)])
+    unstable = [c for c in characters if combining(c) or c.isspace() or normalize("NFC", c) != c]
+    atoms = [*unstable, *" aİᄀ" * 400, *"\u1161\u11a8\u0344\u0f73" * 50]
+    texts = ["".join(draws.choices(atoms, k=40)) for _ in range(3000)]
+    ids, bounds = Encoder(tokenizer_file()).encode(pa.array(texts))
+    assert [[*one, 0] for one in np.split(ids, bounds[1:-1])] == [token_ids(text, 0) for text in texts]
+
+
 def test_slices_hold_every_row_once(monkeypatch):
     monkeypatch.setattr(batches, "_SLICE_BYTES", 100)
     texts = ["", "x" * 1000, *["y" * 30] * 20, "", ""]

@@ -10,11 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import split_words, unnest
+from tillhouse.llm.batches import bounds_of, nest, split_words, unnest
 
 # A worker forgets its words when it knows this many, about 70 MB. That changes its speed, never its ids.
 _REMEMBERED_WORDS = 2_000_000
-_STRINGS_PER_CALL = 1024
+_WORDS_PER_CALL = 256
 _PROBE = " It's  a Test,\tof 12\nspaced wörds . "
 
 
@@ -47,7 +47,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        whole, by_word = (self._encode_each(pa.array(parts)).flatten() for parts in ([_PROBE], _PROBE.split()))
+        whole, by_word = (self._encode_texts(parts).flatten() for parts in ([_PROBE], _PROBE.split()))
         self._drops_white_space = whole.equals(by_word)
         self._remembered_words = remembered_words
         self._forget()
@@ -55,7 +55,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
         if not self._drops_white_space:
-            ids, bounds = unnest(self._encode_each(texts))
+            ids, bounds = unnest(self._encode_texts(texts.to_pylist()))
             return ids.to_numpy(), bounds
         distinct, words, text_bounds = split_words(texts)
         ids, word_bounds = unnest(self._ids_of(distinct.cast(pa.string())).take(words))
@@ -72,19 +72,20 @@ class Encoder:
         if is_new.any():
             new_words = distinct.filter(is_new)
             place[is_new] = len(self._words) + np.arange(len(new_words))
-            self._words, self._ids = (
-                pa.concat_arrays([self._words, new_words]),
-                pa.concat_arrays([self._ids, self._encode_each(new_words)]),
-            )
+            starts = range(0, len(new_words), _WORDS_PER_CALL)
+            new_ids = [self._encode_words(new_words.slice(start, _WORDS_PER_CALL).to_pylist()) for start in starts]
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(place)
 
-    def _encode_each(self, strings: pa.Array) -> pa.ListArray:
-        parts = []
-        for start in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings.slice(start, _STRINGS_PER_CALL).to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """One call on the joined words costs far less than one per word. The tokens' offsets tell them apart again."""
+        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        token_starts, word_starts = [start for start, _ in encoding.offsets], bounds_of([len(w) + 1 for w in words])
+        return nest(np.array(encoding.ids, np.int32), np.searchsorted(token_starts, word_starts))
+
+    def _encode_texts(self, texts: list[str]) -> pa.ListArray:
+        encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        return pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], pa.list_(pa.int32()))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
