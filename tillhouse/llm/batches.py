@@ -23,8 +23,16 @@ def make_importable(spark: SparkSession) -> None:
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``work`` to slices of whole rows that hold some megabytes of ``text``, which must not be null."""
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _slices(batch):
+                yield work(part)
+                # Arrow would hold on to what the slice needed, although the executor may want it for another task.
+                pa.default_memory_pool().release_unused()
+
     make_importable(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: (work(part) for batch in batches for part in _slices(batch)), schema)
+    return rows.mapInArrow(in_slices, schema)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
