@@ -55,6 +55,12 @@ def test_huge_baskets_are_not_expanded_into_their_pairs(spark):
     assert rows_of(partners) == [(0, 2, 99_999), (1, 2, 99_999), (2, 2, 2)]
 
 
+def test_a_huge_basket_among_many_wide_ones_is_probed_while_they_are_listed(spark):
+    wide = spark.range(12 * 6).selectExpr("id div 6 AS basket", "id % 6 AS item")
+    members = wide.union(spark.range(100_000).selectExpr("-1", "id"))
+    assert rows_of(shared_baskets(members, 2, narrow=4)) == [(*pair, 13) for pair in combinations(range(6), 2)]
+
+
 def test_frequent_sets_of_every_size_are_found(members):
     wanted = [(list(items), count) for size in range(2, 14) for items, count in set_counts(size).items() if count >= 4]
     assert max(len(items) for items, _ in wanted) >= 4

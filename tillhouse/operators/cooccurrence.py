@@ -1,8 +1,9 @@
 """Exact counts of the baskets that two items share, with no limit on the size of a basket.
 
-Listing the pairs of a basket costs the square of its size, so only narrow baskets are listed. Wide ones are
-handled like a set-overlap join: they propose the few pairs that could reach the result through wide baskets
-alone, and are then probed for each candidate. A single huge basket proposes nothing at all.
+Narrow baskets list their pairs in one row each. Wide ones lose their rare items, are folded where equal, and list
+their pairs in a blocked join. That costs the square of their size, so the few baskets that dwarf all others are
+handled like a set-overlap join: they propose the pairs that could reach the result through them alone, and are then
+probed for each candidate. A single huge basket proposes nothing at all.
 """
 
 from __future__ import annotations
@@ -10,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import matching, skew_join
 from tillhouse.sources.scratch import materialize
 
 NARROW_BASKET = 128
 
+# At most this many baskets are probed, and among more wide ones only those this many times as wide as the next.
+_MOST_PROBED = 8
+_DWARFING_FACTOR = 4
+
 
 def shared_baskets(
     members: DataFrame, min_shared: int, top: int | None = None, narrow: int = NARROW_BASKET
@@ -29,8 +34,17 @@ def shared_baskets(
     if wide_baskets.isEmpty():
         return _narrow_pairs(members).where(F.col("shared") >= min_shared)
 
-    wide = materialize(_with_wider_baskets(skew_join(members, wide_baskets, "basket")))
+    widest = [row.size for row in wide_baskets.orderBy(F.desc("size")).take(_MOST_PROBED + 1)]
+    is_huge = F.col("size") > (_DWARFING_FACTOR * widest[-1] if len(widest) > _MOST_PROBED else narrow)
+    in_wide_baskets = skew_join(members, wide_baskets, "basket")
     listed = _narrow_pairs(skew_join(members, wide_baskets, "basket", "left_anti"))
+    if len(widest) > _MOST_PROBED:
+        frequent = members.groupBy("item").count().where(F.col("count") >= min_shared)
+        listed = listed.union(_blocked_pairs(matching(in_wide_baskets.where(~is_huge), frequent, "item"), narrow))
+    if wide_baskets.where(is_huge).isEmpty():
+        return _added_up(listed).where(F.col("shared") >= min_shared)
+
+    wide = materialize(_with_wider_baskets(in_wide_baskets.where(is_huge)))
     proposed = _proposed_pairs(wide, min_shared, top, narrow).withColumn("shared", F.lit(0))
     pairs = materialize(_added_up(listed.unionByName(proposed)))
     return _added_up(pairs.unionByName(_wide_hits(pairs, wide))).where(F.col("shared") >= min_shared)
@@ -65,6 +79,17 @@ def _narrow_pairs(members: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
+def _blocked_pairs(members: DataFrame, block_size: int) -> DataFrame:
+    """The pairs of each distinct basket, ``shared`` by as many baskets as equal it. A task gets a block at a time."""
+    members = materialize(members.select("basket", "item"))
+    contents = members.groupBy("basket").agg(F.count("*"), *set_fingerprint("item")).toDF("basket", "n", "low", "high")
+    alike = contents.groupBy("low", "high", F.ceil(F.col("n") / block_size).alias("blocks"))
+    kept = skew_join(members, alike.agg(F.min("basket").alias("basket"), F.count("*").alias("shared")), "basket")
+    firsts = kept.selectExpr("basket", "pmod(xxhash64(item), blocks) AS block", "item AS a", "shared")
+    seconds = kept.selectExpr("basket", "explode(sequence(0, blocks - 1)) AS block", "item AS b")
+    return firsts.join(seconds, ["basket", "block"]).where("a < b").select("a", "b", "shared")
+
+
 def _added_up(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
