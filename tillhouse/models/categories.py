@@ -1,21 +1,20 @@
 """Product categories by naive Bayes, from the words of the name and a log-normal price.
 
 The model is a table of sums, so a product's own contribution can be subtracted exactly. Every prediction is thus
-held out, and comparing it with a known category measures the model honestly. Like any classifier it weighs every
-category for every product, so it suits a taxonomy, not free text.
+held out, and comparing it with a known category measures the model honestly. A product is weighed only for
+the categories that share a word with it and for the most common one at its price, so categories may be many.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import plain_label
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
 
-# Every product has this word. Its rows carry the size of each category and how well the price fits there.
-_ANY_PRODUCT = "<any>"
+_OWN = "int(known <=> category)"
 
 
 def fill_categories(products: DataFrame, smoothing: float = 2.0) -> DataFrame:
@@ -31,7 +30,7 @@ def fill_categories(products: DataFrame, smoothing: float = 2.0) -> DataFrame:
             "product_id",
             plain_label("category").alias("known"),
             F.log2("price").cast("decimal(8,5)").alias("log_price"),
-            F.array_union(name_words, F.lit([_ANY_PRODUCT])).alias("words"),
+            F.array_distinct(name_words).alias("words"),
         )
     )
     words = described.select("product_id", "known", "log_price", F.explode("words").alias("word"))
@@ -39,17 +38,20 @@ def fill_categories(products: DataFrame, smoothing: float = 2.0) -> DataFrame:
     category = F.col("known").alias("category")
     counts = words.dropna(subset="known").groupBy("word", category).agg(F.count("*").alias("with_word"))
     sizes = described.groupBy(category).agg(F.count("*").alias("in_category"), F.sum("log_price").alias("log_prices"))
-    model = skew_join(counts, sizes, "category").withColumn("labelled", described.agg(F.count("known")).scalar())
+    sizes = materialize(sizes.dropna(subset="category"))
+    sizes = sizes.withColumn("labelled", sizes.agg(F.sum("in_category")).scalar())
 
-    own = F.expr("int(known <=> category)")
-    others = skew_join(words, model, "word").where(F.col("with_word") > own)
+    own = F.expr(_OWN)
+    by_word = skew_join(words, counts, "word").where(F.col("with_word") > own)
+    evidence = by_word.select("product_id", "known", "log_price", "category", (F.col("with_word") - own).alias("hits"))
+    evidence = evidence.unionByName(_usual_categories(described, sizes).withColumn("hits", F.lit(0)))
     prior = (F.col("in_category") - own) / F.expr("labelled - int(known IS NOT NULL)")
     usual_price = (F.col("log_prices") - own * F.col("log_price")).cast("double") / (F.col("in_category") - own)
-    base_term = F.log(prior) - F.pow(F.col("log_price") - usual_price, 2) / 2
-    word_term = F.log1p((F.col("with_word") - own) / (smoothing * prior))
-    term = F.when(F.col("word") == _ANY_PRODUCT, base_term).otherwise(word_term).cast("decimal(8,5)")
+    base_term = (F.log(prior) - F.pow(F.col("log_price") - usual_price, 2) / 2).cast("decimal(8,5)")
+    word_term = F.log1p(F.col("hits") / (smoothing * prior)).cast("decimal(8,5)")
 
-    scores = others.groupBy("product_id", "category").agg(F.sum(term).alias("score"))
+    weighed = skew_join(evidence, sizes, "category").groupBy("product_id", "category")
+    scores = weighed.agg((F.max(base_term) + F.sum(word_term)).alias("score"))
     best = scores.groupBy("product_id").agg(F.max(F.struct("score", "category"))["category"].alias("predicted"))
     return described.join(best, "product_id", "left").selectExpr(
         "product_id",
@@ -57,3 +59,22 @@ def fill_categories(products: DataFrame, smoothing: float = 2.0) -> DataFrame:
         "predicted AS predicted_category",
         "coalesce(known, predicted) AS filled_category",
     )
+
+
+def _usual_categories(described: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each product's most common ``category`` among the others in its octave of prices, or else among all others.
+
+    Leaving one product out can only let the runner-up win, so two categories per octave are all that it has to meet.
+    """
+    products = described.drop("words").withColumn("octave", F.floor("log_price"))
+    counts = products.dropna(subset="known").groupBy("octave", F.col("known").alias("category")).count()
+    place = F.row_number().over(Window.partitionBy("octave").orderBy(F.desc("count"), F.desc("category")))
+    nearby = skew_join(products, counts.withColumn("place", place).where("place <= 2").drop("place"), "octave")
+    largest = sizes.selectExpr("category", "in_category AS count").orderBy(F.desc("count"), F.desc("category")).limit(2)
+    anywhere = products.withColumn("largest", largest.agg(F.collect_list(F.struct("category", "count"))).scalar())
+    anywhere = anywhere.select(*products.columns, F.inline("largest"), F.lit(False).alias("is_near"))
+
+    others = F.col("count") - F.expr(_OWN)
+    rivals = nearby.withColumn("is_near", F.lit(True)).unionByName(anywhere).where(others > 0)
+    winner = F.max(F.struct("is_near", others, "category"))["category"].alias("category")
+    return rivals.groupBy("product_id", "known", "log_price").agg(winner)
