@@ -1,5 +1,6 @@
 """What the models may and may not learn from, on small made-up rows."""
 
+from collections import Counter
 from datetime import date, timedelta
 from random import Random
 
@@ -13,6 +14,7 @@ from tillhouse.models.customers import churn_probabilities, spend_estimates
 from tillhouse.models.forecast import revenue_by_city
 from tillhouse.models.order_outliers import order_signals, score_orders
 from tillhouse.models.recommender import recommend
+from tillhouse.models.snapshots import snapshot_days
 from tillhouse.plans.shop import open_shop
 
 CUTOFF, LOADED = date(2024, 7, 1), "2024-01-01"
@@ -62,6 +64,33 @@ def test_recommendations_follow_what_is_bought_together(spark):
     assert offered == {62: ["pegs", "gum"], 63: ["lid", "gum"], 64: []}
 
 
+def test_recommendations_equal_scoring_the_whole_catalogue(spark):
+    random = Random(3)
+    groups = [[f"{letter}{n}" for n in range(6)] for letter in "abcdef"]
+    baskets = [random.sample(group, 4) for group in groups for _ in range(30)]
+    rows = [(n, buyer, item) for n, basket in enumerate(baskets) for buyer in [random.randrange(70)] for item in basket]
+    bought = {(customer, product) for _, customer, product in rows}
+    buyers, wanted = Counter(product for _, product in bought), []
+    for customer in sorted({customer for customer, _ in bought}):
+        own = [product for buyer, product in bought if buyer == customer]
+
+        def score(product):
+            usual = len(own) * (sum(n for other, n in buyers.items() if other[0] == product[0]) / len(bought))
+            taste = (sum(other[0] == product[0] for other in own) + 1) / (usual + 1)
+            return (len(own) + 5) * (buyers[product] / len(bought)) * max(taste, 1)
+
+        best = sorted(set(buyers) - set(own), key=lambda product: (-score(product), product))[:3]
+        wanted += [(customer, rank, product, pytest.approx(score(product))) for rank, product in enumerate(best, 1)]
+    history = frame(spark, rows, order_id="int", customer_id="int", product_id="string")
+    assert rows_of(recommend(history, length=3)) == wanted
+
+
+def test_every_complete_period_with_orders_is_learned_from(spark):
+    days = [CUTOFF - timedelta(back) for back in (-5, 0, *range(1, 721), 3001)]
+    orders = raw_frame(spark, ORDERS, [("1", "1", day, 1, LOADED) for day in [*days, None, date.min]])
+    assert sorted((CUTOFF - day).days for day in snapshot_days(orders, CUTOFF, 30))[:26] == [*range(0, 721, 30), 3030]
+
+
 def test_an_ordinary_amount_for_far_too_little_is_an_outlier(spark):
     random = Random(8)
     quantities = {str(order): random.choice([1, 2, 4, 8, 16, 32]) for order in range(300)}

@@ -20,7 +20,7 @@ _CHURN_FEATURES = (
     "log1p(orders_30)",
     "log1p(orders_90)",
     "log1p(orders_365)",
-    "ln(coalesce(days_unseen, 365))",
+    "ln(coalesce(days_unseen, greatest(days_known, 365)))",
     "log1p(coalesce(activities_30, 0))",
 )
 _SPEND_FEATURES = ("orders_30", "orders_90", "orders_365", "spend_90", "spend_365")
@@ -44,7 +44,7 @@ def churn_probabilities(
     customers: DataFrame, orders: DataFrame, activity: DataFrame, cutoff: date, horizon_days: int = CHURN_DAYS
 ) -> DataFrame:
     """For each earlier buyer, a logistic model's chance of no order in the days from ``cutoff`` on, and the outcome."""
-    days = snapshot_days(cutoff, horizon_days)
+    days = snapshot_days(orders, cutoff, horizon_days)
     buying, browsing = order_snapshots(customers, orders, days, horizon_days), activity_snapshots(activity, days)
     snapshots = materialize(buying.join(browsing, ["customer_id", "snapshot"], "left")).withColumns(
         {"features": feature_vector(_CHURN_FEATURES), "label": F.expr("double(next_orders = 0)")}
@@ -67,7 +67,8 @@ def spend_estimates(customers: DataFrame, orders: DataFrame, cutoff: date) -> Da
     with the number of orders, hence the weights; they also keep one huge account from deciding the fit.
     """
     horizon_days = 90
-    snapshots = materialize(order_snapshots(customers, orders, snapshot_days(cutoff, horizon_days), horizon_days))
+    days = snapshot_days(orders, cutoff, horizon_days)
+    snapshots = materialize(order_snapshots(customers, orders, days, horizon_days))
     columns = {
         "features": feature_vector(_SPEND_FEATURES),
         "label": F.col("next_spend").cast("double"),

@@ -1,9 +1,9 @@
-"""Personal recommendations from an item-to-item model.
+"""Personal recommendations from groups of products that sell together.
 
-A product's score for a customer is its general popularity plus the pull of the products they have bought: how
-much more often than usual it turns up in orders that hold those. No customer is ever compared with the whole
-catalogue, yet the lists are exact, because a product without pull can only get in by being among the most popular
-ones that the customer lacks.
+A product's score for a customer is its general popularity times the customer's taste for its group: how much more of
+that group they have bought than the average customer would. No customer is ever compared with the whole catalogue, yet
+the lists are exact, because a product can only get in by being among the most popular ones that the customer lacks,
+either overall or in a group that they have bought from.
 """
 
 from __future__ import annotations
@@ -13,44 +13,44 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import top_partners, with_basket_counts
-from tillhouse.operators.joins import skew_join, union_all
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ranking import with_row_number
+from tillhouse.reports.baskets import linked_items
 from tillhouse.sources.scratch import materialize
 
 _PAIR = ["customer_id", "product_id"]
-# Imagined average purchases added to every customer and product, so that scant evidence counts for little.
+# Imagined purchases, in all and in each group, that make scant evidence count for little.
 _PRIOR_PURCHASES = 5
-_PRIOR_BASKETS = 10
-# Pulls are whole millionths, so that their sums do not depend on row order.
-_PULL_UNITS = 1_000_000
+_PRIOR_IN_GROUP = 1
 
 
-def recommend(history: DataFrame, length: int = 5, neighbours: int = 20) -> DataFrame:
-    """For each customer in ``history``, the ``length`` best-scored of its products that they have not bought."""
+def recommend(history: DataFrame, length: int = 5, min_shared: int = 5, min_lift: int = 2) -> DataFrame:
+    """For each customer in ``history``, the ``length`` best-scored of its products that they have not bought.
+
+    Products are in one group if they share ``min_shared`` orders and ``min_lift`` times as many as by chance.
+    """
     lines = materialize(history.select("order_id", *_PAIR).distinct())
-    customers = lines.groupBy("customer_id").agg(F.count("*").alias("purchases"))
-    bought = materialize(skew_join(lines.groupBy(*_PAIR).agg(F.count("*").alias("times")), customers, "customer_id"))
-    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    products, _ = with_row_number(buyers, [F.desc("buyers"), "product_id"], "place")
-
-    # Candidates far outnumber customers and products, so they bring ``purchases`` and ``buyers`` along.
-    links = _links(lines.selectExpr("order_id AS basket", "product_id AS item"), neighbours)
-    links = skew_join(links, products.selectExpr("product_id AS partner", "buyers"), "partner")
-    pulled = skew_join(bought, links, "product_id").selectExpr(
-        "customer_id", "purchases", "partner AS product_id", "buyers", "times * pull AS pull"
-    )
-    candidates = (
-        union_all([pulled, _popular_gaps(bought, customers, products, length), bought])
-        .groupBy(*_PAIR, "purchases")
-        .agg(F.sum("pull").alias("pull"), F.max("buyers").alias("buyers"), F.max("times").alias("times"))
-        .where("times IS NULL")
-    )
-
-    popularity = F.col("buyers") / products.agg(F.sum("buyers")).scalar()
-    score = (F.col("purchases") + _PRIOR_PURCHASES) * popularity + F.coalesce("pull", F.lit(0)) / _PULL_UNITS
+    links = linked_items(lines.selectExpr("order_id AS basket", "product_id AS item"), min_shared, min_lift)
+    groups = links.selectExpr("node AS product_id", "component AS group_id")
+    bought = materialize(skew_join(lines.select(*_PAIR).distinct(), groups, "product_id", "left"))
+    products = materialize(bought.groupBy("product_id", "group_id").agg(F.count("*").alias("buyers")))
+    customers = bought.groupBy("customer_id").agg(F.count("*").alias("purchases"))
+    tastes = bought.dropna().groupBy("customer_id", "group_id").agg(F.count("*").alias("in_group"))
+    group_sizes = products.dropna().groupBy("group_id").agg(F.sum("buyers").alias("group_buyers"))
+
+    one_group = {"group_id": F.lit("")}
+    overall = _popular_gaps(bought.withColumns(one_group), products.withColumns(one_group), length)
+    in_groups = _popular_gaps(bought.dropna(), products.dropna(), length)
+    candidates = overall.union(in_groups).subtract(bought.select(*_PAIR))
+    described = skew_join(candidates, skew_join(products, group_sizes, "group_id", "left"), "product_id")
+    described = skew_join(skew_join(described, customers, "customer_id"), tastes, ["customer_id", "group_id"], "left")
+    described = described.withColumn("all_buyers", products.agg(F.sum("buyers")).scalar())
+
+    usual_in_group = F.expr("purchases * (group_buyers / all_buyers)")
+    taste = (F.col("in_group") + _PRIOR_IN_GROUP) / (usual_in_group + _PRIOR_IN_GROUP)
+    score = (F.col("purchases") + _PRIOR_PURCHASES) * F.expr("buyers / all_buyers") * F.greatest(taste, F.lit(1))
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    ranked = candidates.withColumn("score", score).select("customer_id", rank.alias("list_rank"), "product_id", "score")
+    ranked = described.withColumn("score", score).select("customer_id", rank.alias("list_rank"), "product_id", "score")
     return ranked.where(F.col("list_rank") <= length)
 
 
@@ -63,20 +63,16 @@ def backtest(order_mart: DataFrame, cutoff: date) -> DataFrame:
     return lists.join(later, _PAIR, "left").select(*lists.columns, "bought_later").fillna(False, ["bought_later"])
 
 
-def _links(members: DataFrame, neighbours: int) -> DataFrame:
-    """Each product's nearest neighbours with their pull."""
-    partners = with_basket_counts(top_partners(members, 2, neighbours), members, "item", "partner")
-    usual = F.col("partner_baskets") / members.agg(F.count_distinct("basket")).scalar()
-    pull = F.floor((F.col("shared") / (F.col("item_baskets") + _PRIOR_BASKETS) - usual) * _PULL_UNITS)
-    return partners.select(F.col("item").alias("product_id"), "partner", pull.alias("pull")).where("pull > 0")
-
-
-def _popular_gaps(bought: DataFrame, customers: DataFrame, products: DataFrame, length: int) -> DataFrame:
-    """Candidates that include each customer's ``length`` most popular unbought products.
+def _popular_gaps(bought: DataFrame, products: DataFrame, length: int) -> DataFrame:
+    """Pairs that include a customer's ``length`` most popular unbought products in each group they have bought from.
 
-    Those follow closely on either the top of the ranking or a place that the customer has bought.
+    In a ranking by group and popularity, those follow closely on either the group's top or a place that was bought.
     """
-    near_top = skew_join(bought, products, "product_id").where(F.col("place") < F.col("purchases") + length)
-    starts = union_all([near_top, customers.withColumn("place", F.lit(0))])
-    following = starts.selectExpr(*customers.columns, f"explode(sequence(place + 1, place + {length})) AS place")
-    return skew_join(following, products, "place").drop("place")
+    ranking, _ = with_row_number(products, ["group_id", F.desc("buyers"), "product_id"], "place")
+    tops = ranking.groupBy("group_id").agg((F.min("place") - 1).alias("top"))
+    places = skew_join(bought.select(*_PAIR), skew_join(ranking, tops, "group_id"), "product_id")
+    counts = places.groupBy("customer_id", "top").count()
+    near_top = skew_join(places, counts, ["customer_id", "top"]).where(f"place < top + count + {length}")
+    starts = near_top.select("customer_id", "place").union(counts.select("customer_id", "top"))
+    following = starts.selectExpr("customer_id", f"explode(sequence(place + 1, place + {length})) AS place")
+    return skew_join(following, ranking, "place").select(*_PAIR)

@@ -13,12 +13,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TRAINING_SNAPSHOTS = 3
 
-
-def snapshot_days(cutoff: date, horizon_days: int) -> list[date]:
-    """The cutoff, and earlier days whose outcome periods follow each other up to it."""
-    return [cutoff - timedelta(days=back * horizon_days) for back in range(_TRAINING_SNAPSHOTS + 1)]
+def snapshot_days(orders: DataFrame, cutoff: date, horizon_days: int) -> list[date]:
+    """The cutoff, and the first day of every complete period before it in which the shop has any order."""
+    periods_back = F.ceil(F.date_diff(F.lit(cutoff), "order_date") / horizon_days).alias("back")
+    # The calendar bounds these rows, however many orders there are.
+    traded = orders.select(periods_back).where(F.col("back").between(1, (cutoff - date.min).days // horizon_days))
+    return [cutoff, *sorted(cutoff - timedelta(days=row.back * horizon_days) for row in traded.distinct().collect())]
 
 
 def order_snapshots(customers: DataFrame, orders: DataFrame, days: Sequence[date], horizon_days: int) -> DataFrame:
@@ -29,6 +30,7 @@ def order_snapshots(customers: DataFrame, orders: DataFrame, days: Sequence[date
 
     snapshots = (
         _aged(orders, "order_date", days)
+        .where(F.col("age") > -horizon_days)
         .groupBy("customer_id", "snapshot")
         .agg(
             F.expr("min(age) FILTER (WHERE age > 0) AS days_inactive"),
@@ -43,10 +45,10 @@ def order_snapshots(customers: DataFrame, orders: DataFrame, days: Sequence[date
 
 
 def activity_snapshots(activity: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Per ``snapshot`` day and customer who was active in the year before: how lately and how much."""
+    """Per ``snapshot`` day and customer who was active before it: how lately and how much."""
     return (
         _aged(activity, "activity_time", days)
-        .where("age BETWEEN 1 AND 365")
+        .where("age > 0")
         .groupBy("customer_id", "snapshot")
         .agg(F.min("age").alias("days_unseen"), F.expr("count_if(age <= 30) AS activities_30"))
     )

@@ -38,15 +38,19 @@ def frequent_sets(fact: DataFrame, min_orders: int = 10) -> DataFrame:
 
 def affinity_groups(products: DataFrame, fact: DataFrame, min_shared: int = 5, min_lift: int = 3) -> DataFrame:
     """Each product's group: all products it is linked to, directly or not, by selling together unusually often."""
-    members = basket_members(fact)
-    pairs = _with_basket_total(with_basket_counts(shared_baskets(members, min_shared), members, "a", "b"), members)
-    observed = F.col("shared").cast("decimal(19,0)") * F.col("all_baskets")
-    by_chance = F.col("a_baskets").cast("decimal(19,0)") * F.col("b_baskets")
-    groups = connected_components(pairs.where(observed >= by_chance * min_lift)).withColumnRenamed("node", "product_id")
+    groups = linked_items(basket_members(fact), min_shared, min_lift).withColumnRenamed("node", "product_id")
     return products.join(groups, "product_id", "left").selectExpr(
         "product_id", "coalesce(component, product_id) AS group_id", "coalesce(size, 1) AS group_size"
     )
 
 
+def linked_items(members: DataFrame, min_shared: int, min_lift: int) -> DataFrame:
+    """The components of the items that share ``min_shared`` baskets, and ``min_lift`` times as many as by chance."""
+    pairs = _with_basket_total(with_basket_counts(shared_baskets(members, min_shared), members, "a", "b"), members)
+    observed = F.col("shared").cast("decimal(19,0)") * F.col("all_baskets")
+    by_chance = F.col("a_baskets").cast("decimal(19,0)") * F.col("b_baskets")
+    return connected_components(pairs.where(observed >= by_chance * min_lift))
+
+
 def _with_basket_total(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.withColumn("all_baskets", members.agg(F.count_distinct("basket")).scalar())
