@@ -35,6 +35,6 @@ def deliver(folder: Path, number: int, delivery: dict[str, list[str]]) -> str:
 
 def load(spark: SparkSession, folder: Path, options: Options = Options()) -> Warehouse:
     warehouse = Warehouse(spark, str(folder / "warehouse"), options)
-    workflow.load_new_files(warehouse, deliver(folder, 1, FIRST_DELIVERY), FIRST_RUN)
-    workflow.load_new_files(warehouse, deliver(folder, 2, SECOND_DELIVERY), SECOND_RUN)
+    workflow.run_all(warehouse, deliver(folder, 1, FIRST_DELIVERY), FIRST_RUN)
+    workflow.run_all(warehouse, deliver(folder, 2, SECOND_DELIVERY), SECOND_RUN)
     return warehouse

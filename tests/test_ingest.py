@@ -12,6 +12,7 @@ import pytest
 from tests.support import frame, rows_of, write_export, write_files
 from tillhouse import Options, Warehouse
 from tillhouse.feeds import CUSTOMERS, ORDERS
+from tillhouse.layers.quarantine import replay_quarantine
 from tillhouse.plans.ingest import ingest_rejected_lines
 from tillhouse.sources.landing import restore_files
 from tillhouse.streaming.landing import start_ingest
@@ -35,7 +36,7 @@ def test_good_lines_load_and_bad_ones_go_to_the_quarantine(spark, warehouse, tmp
     assert rows_of(warehouse.raw(CUSTOMERS).read()) == [
         ("7", "Lee, Al", None, date(2025, 1, 1), arrived.replace(tzinfo=None), "customers/customers.csv")
     ]
-    assert rows_of(warehouse.quarantine.read()) == [
+    assert rows_of(warehouse.quarantine.read().dropna().drop("landed_at")) == [
         ("orders/2025/orders 1+1.csv", 4, "orders", "order_date", "never", "2,9,never,oops")
     ]
     assert rows_of(warehouse.load_history.read()) == [
@@ -77,6 +78,26 @@ def test_compressed_files_load_on_request(spark, tmp_path, load_compressed, orde
     assert rows_of(warehouse.raw(ORDERS).read(), "order_id") == orders
 
 
+def test_quoted_line_breaks_stay_inside_their_record_across_blocks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "16"})
+    text = '"a\nheader"\n1,"Ann\r\n\n""Lee""\n",Oslo,2024-01-01\r\n2,"B\no","Ro\nme",never\n3,Cy\n4,5" nail'
+    warehouse = Warehouse(spark, options=Options(quoted_line_breaks=True))
+    files = {"customers/customers_1.csv": text, "customers/customers_2.csv": 'h\n5,"D\ni"'}
+    start_ingest(warehouse, write_files(tmp_path / "landing", files)).awaitTermination()
+    names = rows_of(warehouse.raw(CUSTOMERS).read(), "customer_id", "name")
+    assert names == [("1", 'Ann\r\n\n"Lee"\n'), ("3", "Cy"), ("4", '5" nail'), ("5", "D\ni")]
+    assert rows_of(warehouse.quarantine.read(), "line_no", "line_text") == [(7, '2,"B\no","Ro\nme",never')]
+
+
+def test_repaired_lines_load_once_and_later_files_still_load(warehouse, tmp_path):
+    deliveries = ['h\n1,1,17/01/2025,"12,5"\n2,1,,"$12,50"', "h\n3,1,,$7\n4,1,,4"]
+    for number, text in enumerate(deliveries):
+        start_ingest(warehouse, write_files(tmp_path / "in", {f"orders/orders_{number}.csv": text})).awaitTermination()
+        replay_quarantine(warehouse)
+    assert rows_of(replay_quarantine(warehouse).groupBy("status").count()) == [("QUARANTINED", 1), ("REPLAYED", 2)]
+    assert rows_of(warehouse.raw(ORDERS).read(), "order_id", "total_amount") == [("1", 12.5), ("3", 7), ("4", 4)]
+
+
 def test_restored_files_stay_inside_the_landing_folder(spark, tmp_path):
     files = [("orders/orders_1.csv", "é\r\n"), ("orders/../../orders_2.csv", "outside")]
     restore_files(frame(spark, files, file_path="string", content="string"), str(tmp_path / "landing"))

@@ -5,14 +5,14 @@ import re
 import pytest
 
 from tests.support import assert_matches_definition, expected_inventory, physical_plan, rows_of
-from tillhouse.plans import all_plans, estimates, models, views
+from tillhouse.plans import all_plans, estimates, models, operations, views
 
-# These, like the estimates and models, are not stated in one SQL query and have tests of their own.
+# These, like the estimates, models and operations, are not stated in one SQL query and have tests of their own.
 UNDEFINED = ("retail_end_to_end", "star_integrity_checks", "anomaly_sigma_clipping")
 DEFINED = [
     name
     for name, plan in all_plans().items()
-    if name not in UNDEFINED and plan.__module__ not in (estimates.__name__, models.__name__)
+    if name not in UNDEFINED and plan.__module__ not in (estimates.__name__, models.__name__, operations.__name__)
 ]
 
 pytestmark = pytest.mark.parametrize("shop", ["odd", "sample", "empty"])

@@ -9,8 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_definition, expected_inventory, rows_of
 from tillhouse.plans import all_plans
-from tillhouse.plans.shop import RUN_TIME
-from tillhouse.sources.run_table import RunTable, run_at
+from tillhouse.sources.run_table import RunTable
 
 # The run whose writes are disturbed. For jobs with several, it is one that builds on stored rows.
 DISTURBED_RUNS = {
@@ -32,12 +31,13 @@ DISTURBED_RUNS = {
     "orders_insert_only_merge": 2,
     "load_curated_layer": 1,
     "ingest_orders": 1,
+    "quarantine_replay": 2,
     "ingest_rejected_lines": 1,
     "validate_customers": 1,
     "dim_date": 1,
-    "dq_exception_log": run_at(RUN_TIME),
-    "detect_anomalies": run_at(RUN_TIME),
-    "anomaly_quantity_per_product": run_at(RUN_TIME),
+    "dq_exception_log": 1,
+    "detect_anomalies": 1,
+    "anomaly_quantity_per_product": 1,
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from tillhouse.sources.run_table import NO_RUN
+from tillhouse.sources.run_table import NO_RUN, RunTable
 from tillhouse.sources.scratch import materialize, scratch_scope, shared_folder
 
 SCHEMA = "id string, n int"
@@ -64,6 +64,18 @@ def test_replacing_drops_all_earlier_rows(warehouse, rows):
     assert rows_of(table.read()) == [("b", 2), ("b", 2)]
 
 
+def test_a_stream_keeps_only_the_last_two_states(warehouse, rows):
+    table = warehouse.state("t", SCHEMA)
+    for run in range(1, 5):
+        table.replace(run, rows(("a", run)))
+    assert sorted(path.name for path in Path(table.path).glob("snapshot=*")) == ["snapshot=3", "snapshot=4"]
+
+
+def test_a_store_without_atomic_renames_is_refused(spark, rows):
+    with pytest.raises(ValueError, match="atomically"):
+        RunTable(spark, "s3a://example/t", SCHEMA).write(1, rows())
+
+
 def test_a_scope_removes_only_the_intermediate_results_made_in_it(spark, rows):
     outer = materialize(rows(("a", 1)))
     with scratch_scope():

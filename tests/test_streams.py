@@ -60,6 +60,7 @@ def test_a_burst_grows_over_batches_and_its_window_is_then_forgotten(warehouse):
     alerts = rows_of(activity.activity_bursts(warehouse).read(), "window_start", "activity_count")
     assert alerts == [(day(1) - timedelta(minutes=5), 12), (day(1), 12)]
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 2]
+    assert all("rocksdbGetCount" in state.customMetrics for state in query.lastProgress.stateOperators)
 
 
 def test_an_order_waits_for_the_slower_item_stream(warehouse):

@@ -10,6 +10,7 @@ from tests.corner_shop import FIRST_DELIVERY, FIRST_RUN, SECOND_DELIVERY, SECOND
 from tests.support import rows_of
 from tillhouse import catalog, workflow
 from tillhouse.feeds import ORDERS
+from tillhouse.layers.anomaly_log import findings_by_run
 from tillhouse.reports.integrity import integrity_checks
 from tillhouse.sources.run_table import RunTable
 
@@ -60,10 +61,10 @@ def test_the_next_delivery_also_finishes_a_run_that_failed(loaded, warehouse, tm
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(RunTable, "write", write_all_but_orders)
-        workflow.load_new_files(warehouse, deliver(tmp_path, 1, FIRST_DELIVERY), FIRST_RUN)
+        workflow.run_all(warehouse, deliver(tmp_path, 1, FIRST_DELIVERY), FIRST_RUN)
     assert not Path(warehouse.root, "curated").exists()
 
-    workflow.load_new_files(warehouse, deliver(tmp_path, 2, SECOND_DELIVERY), SECOND_RUN)
+    workflow.run_all(warehouse, deliver(tmp_path, 2, SECOND_DELIVERY), SECOND_RUN)
     facts = [each.fact_orders.read().drop("customer_sk", "product_sk") for each in (warehouse, loaded)]
     assert rows_of(facts[0]) == rows_of(facts[1])
     assert rows_of(warehouse.dq_exception_log.read().groupBy("error_type").count()) == [
@@ -77,10 +78,13 @@ def test_tables_are_published_by_name(spark, loaded):
     catalog.publish_tables(loaded)
     assert rows_of(spark.table("dim_date"), "date") == [(date(2025, 1, 1),), (date(2025, 1, 2),)]
     assert rows_of(spark.table("quarantine"), "bad_value", "run_no") == [("noon", 1)]
-    assert rows_of(spark.table("anomaly_log"), "detector", "business_key", "detected_at") == [
-        ("order_rules", "3", FIRST_RUN),
-        ("order_rules", "3", SECOND_RUN),
-    ]
+    logged = rows_of(spark.table("anomaly_log"), "detector", "business_key", "detected_at")
+    assert logged == [("order_rules", "3", FIRST_RUN)]
+
+
+def test_a_finding_that_is_logged_once_is_known_for_each_of_its_runs(loaded):
+    found = rows_of(findings_by_run(loaded, "order_rules"), "business_key", "detected_at")
+    assert found == [("3", FIRST_RUN), ("3", SECOND_RUN)]
 
 
 def test_watching_takes_files_through_all_layers_as_they_land(warehouse, tmp_path):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
+from tillhouse.detection import ORDER_RULES, logged_order_anomalies
 from tillhouse.feeds import FEEDS
-from tillhouse.layers import analytics, marts
-from tillhouse.layers.anomalies import ORDER_RULES, logged_order_anomalies
 from tillhouse.operators.joins import union_all
+from tillhouse.shop import StoredShop
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.run_table import RunTable
+from tillhouse.views import Views
 from tillhouse.warehouse import Warehouse
 
 LayerAndName = tuple[str, str]
@@ -49,72 +50,55 @@ def publish_tables(warehouse: Warehouse) -> None:
     tables["load_history"] = warehouse.load_history.written()
     tables["validation_history"] = warehouse.validation_history.written()
     for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+        rows.createOrReplaceTempView(warehouse.prefix + name)
+
+
+def name_tables(warehouse: Warehouse) -> list[str]:
+    """Point lasting names in the catalog, such as ``curated.fact_orders``, at the tables as they are now."""
+    records = ("quarantine", "replayed_lines", "load_history", "validation_history")
+    tables = data_tables(warehouse) | {("governance", name): getattr(warehouse, name) for name in records}
+    tables["governance", "anomaly_runs"] = warehouse.anomaly_runs(ORDER_RULES)
+    _create_databases(warehouse, tables)
+    steps = (partial(_give_name, warehouse, *place, table) for place, table in tables.items())
+    return concurrently(warehouse.spark, steps)
 
 
 def publish_views(warehouse: Warehouse, as_of: date) -> dict[LayerAndName, DataFrame]:
-    """Register the marts and analytics views in the session, over the tables as they are now."""
-    options, once = warehouse.options, warehouse.options.count_orders_once
-    dim_customers, dim_products = warehouse.dim_customers.read(), warehouse.dim_products.read()
-    fact = warehouse.fact_orders.read()
-
-    customers, orders = marts.customer_mart(dim_customers), marts.order_mart(fact)
-    anomalies = marts.anomaly_mart(logged_order_anomalies(warehouse))
-    daily_sales, sales = marts.daily_product_sales(fact, once), marts.weighted_orders(orders, once)
-    # Only a fact that keeps its earlier copies has rows that point to closed customer versions.
-    activity = marts.customer_activity_mart(dim_customers, marts.weighted_orders(fact, once), options.append_fact)
-
-    profiles = analytics.customer_360(customers, sales, anomalies, options.anomalies_by_business_key)
-    # Segments and churn can do without the findings, unless those change the spend.
-    totals = profiles if options.anomalies_by_business_key else analytics.customer_totals(customers, sales)
-    if options.fill_missing_spend:
-        totals, profiles = analytics.with_spend_filled(totals), analytics.with_spend_filled(profiles)
-    popular = analytics.best_sellers(dim_products, fact, unsold_rank_first=options.unsold_rank_first)
-    views = {
-        ("datamart", "customer_mart"): customers,
-        ("datamart", "order_mart"): orders,
-        ("datamart", "product_mart"): marts.product_mart(dim_products, daily_sales),
-        ("datamart", "customer_activity_mart"): activity,
-        ("datamart", "anomaly_mart"): anomalies,
-        ("analytics", "customer_360"): profiles,
-        ("analytics", "customer_segmentation"): analytics.customer_segmentation(totals),
-        ("analytics", "sales_insights"): analytics.sales_insights(dim_products, daily_sales),
-        ("analytics", "churn_customers"): analytics.churn_customers(totals, as_of),
-        ("analytics", "recommendations"): analytics.recommendations(customers, popular, fact),
-    }
+    """Register the marts and analytics views in the session, over the tables as they are now. No fact is read."""
+    views = Views(StoredShop(warehouse), lazily=True).by_name(as_of)
     for (_, name), view in views.items():
-        view.createOrReplaceTempView(name)
+        view.createOrReplaceTempView(warehouse.prefix + name)
     return views
 
 
-def store_views(warehouse: Warehouse, as_of: date, prefix: str = "") -> list[str]:
+def store_views(warehouse: Warehouse, as_of: date) -> list[str]:
     """Compute the marts and analytics views once for dashboards, and return their lasting names in the catalog.
 
     The databases are ``<prefix>datamart`` and ``<prefix>analytics``. A name switches to its new rows only when they
     are complete, so a reader never sees half a view.
     """
-    spark, views = warehouse.spark, publish_views(warehouse, as_of)
-    for layer in {layer for layer, _ in views}:
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [prefix + layer])
+    views = Views(StoredShop(warehouse)).by_name(as_of)
+    _create_databases(warehouse, views)
 
     def store(layer: str, name: str, view: DataFrame) -> str:
-        table, full_name = warehouse.table(f"{layer}/{name}", view.schema.toDDL()), f"{prefix}{layer}.{name}"
-        run = table.next_run()
-        table.replace(run, view)
-        folder = Folder(spark, table.snapshot_dir(run))
-        spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS SELECT * FROM parquet.`{folder.uri}`")
-        return full_name
+        table = warehouse.state(f"{layer}/{name}", view.schema.toDDL())
+        table.replace(table.next_run(), view)
+        return _give_name(warehouse, layer, name, table)
+
+    return concurrently(warehouse.spark, (partial(store, *place, view) for place, view in views.items()))
+
 
-    return concurrently(spark, (partial(store, *place, view) for place, view in views.items()))
+def contents(warehouse: Warehouse) -> dict[LayerAndName, DataFrame]:
+    """The rows of the :func:`data_tables`. Those of the anomaly log are the findings that stand."""
+    tables = {place: table.read() for place, table in data_tables(warehouse).items()}
+    return tables | {("governance", "anomaly_log"): logged_order_anomalies(warehouse)}
 
 
-def inventory(warehouse: Warehouse, views: Iterable[LayerAndName]) -> DataFrame:
-    """Rows and money of every table and published view as read back, to see at a glance what a run has left."""
-    objects = {place: table.read() for place, table in data_tables(warehouse).items()}
-    objects.update({(layer, name): warehouse.spark.table(name) for layer, name in views})
+def inventory(objects: Mapping[LayerAndName, DataFrame], amounts: Sequence[str]) -> DataFrame:
+    """Rows and money of tables and views, to see at a glance what a run has left. Money is the first of ``amounts``."""
 
     def summary(layer: str, name: str, rows: DataFrame) -> DataFrame:
-        money = next((column for column in ("total_amount", "total_revenue") if column in rows.columns), None)
+        money = next((column for column in amounts if column in rows.columns), None)
         return rows.agg(
             F.lit(layer).alias("layer"),
             F.lit(name).alias("object_name"),
@@ -123,3 +107,15 @@ def inventory(warehouse: Warehouse, views: Iterable[LayerAndName]) -> DataFrame:
         )
 
     return union_all(summary(*place, rows) for place, rows in objects.items())
+
+
+def _create_databases(warehouse: Warehouse, places: Iterable[LayerAndName]) -> None:
+    for layer in {layer for layer, _ in places}:
+        # A folder of its own, so that dropping the database cannot touch the tables.
+        location = Folder(warehouse.spark, f"{warehouse.root}/catalog/{layer}").uri
+        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.prefix}{layer}` LOCATION {location!r}")
+
+
+def _give_name(warehouse: Warehouse, layer: str, name: str, table: RunTable) -> str:
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{warehouse.prefix}{layer}`.{name} AS {table.as_sql()}")
+    return f"{warehouse.prefix}{layer}.{name}"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import catalog, workflow
 from tillhouse.feeds import FEEDS
+from tillhouse.layers.quarantine import replay_quarantine
 from tillhouse.options import Options
 from tillhouse.plans import all_plans
 from tillhouse.reports.integrity import integrity_checks
@@ -28,7 +29,8 @@ def load(spark: SparkSession, arguments: Namespace) -> None:
     warehouse = _warehouse(spark, arguments)
     if arguments.history:
         workflow.backfill_raw(warehouse, {feed: read_raw(spark, arguments.history, feed) for feed in FEEDS})
-    workflow.load_new_files(warehouse, arguments.landing, arguments.run_time)
+    workflow.run_all(warehouse, arguments.landing, arguments.run_time)
+    catalog.name_tables(warehouse)
     history = warehouse.validation_history
     history.written(after=history.last_run() - 1).orderBy("source_table").show(truncate=False)
 
@@ -47,8 +49,14 @@ def sql(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def publish(spark: SparkSession, arguments: Namespace) -> None:
-    """Store the marts and analytics views and name them in the metastore, for dashboards to read."""
-    print(*catalog.store_views(_loaded_warehouse(spark, arguments), arguments.as_of, arguments.prefix), sep="\n")
+    """Store the marts and analytics views, and name them and the tables in the metastore for dashboards to read."""
+    warehouse = _loaded_warehouse(spark, arguments)
+    print(*catalog.name_tables(warehouse), *catalog.store_views(warehouse, arguments.as_of), sep="\n")
+
+
+def repair(spark: SparkSession, arguments: Namespace) -> None:
+    """Load the quarantined lines whose values have a known wrong format. The next load validates them."""
+    replay_quarantine(_warehouse(spark, arguments)).groupBy("feed", "status").count().orderBy("feed", "status").show()
 
 
 def check(spark: SparkSession, arguments: Namespace) -> None:
@@ -62,9 +70,7 @@ def check(spark: SparkSession, arguments: Namespace) -> None:
 
 def compact(spark: SparkSession, arguments: Namespace) -> None:
     """Fold the runs of the validated and curated tables into one snapshot each, to speed up reading."""
-    for (layer, _), table in catalog.data_tables(_loaded_warehouse(spark, arguments)).items():
-        if layer in ("validated", "curated"):
-            table.compact()
+    _loaded_warehouse(spark, arguments).compact(min_runs=1)
 
 
 def run(spark: SparkSession, arguments: Namespace) -> None:
@@ -93,6 +99,7 @@ def _parser() -> ArgumentParser:
 
     warehouse, landing, output, views = (ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+    warehouse.add_argument("--prefix", default="", help="put before the names of its databases and views")
     for option in fields(Options):
         warehouse.add_argument(_flag(option.name), action=BooleanOptionalAction, help=option.metadata["help"])
     landing.add_argument("--landing", required=True, help="the folder with one subfolder of CSV files per feed")
@@ -105,7 +112,8 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     add_command(watch, warehouse, landing).add_argument("--every", default="1 minute", help="default: %(default)s")
     add_command(sql, warehouse, views, output).add_argument("query")
-    add_command(publish, warehouse, views).add_argument("--prefix", default="", help="put before the database names")
+    add_command(publish, warehouse, views)
+    add_command(repair, warehouse)
     add_command(check, warehouse)
     add_command(compact, warehouse)
 
@@ -135,7 +143,8 @@ def _flag(name: str) -> str:
 
 def _warehouse(spark: SparkSession, arguments: Namespace) -> Warehouse:
     flags = {option.name: getattr(arguments, option.name) for option in fields(Options)}
-    return Warehouse.open(spark, arguments.warehouse, **{name: on for name, on in flags.items() if on is not None})
+    opened = Warehouse.open(spark, arguments.warehouse, **{name: on for name, on in flags.items() if on is not None})
+    return Warehouse(spark, opened.root, opened.options, arguments.prefix)
 
 
 def _loaded_warehouse(spark: SparkSession, arguments: Namespace) -> Warehouse:

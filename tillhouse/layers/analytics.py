@@ -115,22 +115,21 @@ def sales_insights(dim_products: DataFrame, daily_sales: DataFrame) -> DataFrame
     return dim_products.select("product_id", "product_name", "category").join(totals, "product_id", "left")
 
 
-def best_sellers(dim_products: DataFrame, fact: DataFrame, k: int = 5, unsold_rank_first: bool = False) -> DataFrame:
-    """The ``k`` products with the most ``units`` sold, and any that tie with them."""
-    sold = materialize(fact.where("product_id IS NOT NULL").groupBy("product_id").agg(F.sum("quantity").alias("units")))
+def best_sellers(
+    dim_products: DataFrame, fact: DataFrame, k: int = 5, unsold_rank_first: bool = False, lazily: bool = False
+) -> DataFrame:
+    """The ``k`` products with the most ``units`` sold, and any that tie with them. ``lazily`` stores nothing."""
+    sold = fact.where("product_id IS NOT NULL").groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    sold = sold if lazily else materialize(sold)
     if not unsold_rank_first:
         return overall_top_with_ties(sold, k, "units")
     unsold = dim_products.select("product_id").join(sold, "product_id", "left").where("units IS NULL")
-    return unsold.unionByName(overall_top_with_ties(sold, max(k - unsold.count(), 0), "units"))
-
-
-def unbought(customers: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
-    """Each customer with each of the shortlisted products that they have not bought."""
-    pair = ["customer_id", "product_id"]
-    bought = matching(fact.select(*pair), products, "product_id").distinct()
-    return offer_each(customers.select("customer_id"), products).join(bought, pair, "left_anti")
+    return unsold.unionByName(overall_top_with_ties(sold, k, "units", taken=unsold.agg(F.count("*")).scalar()))
 
 
-def recommendations(customer_mart: DataFrame, popular: DataFrame, fact: DataFrame) -> DataFrame:
+def recommendations(customer_mart: DataFrame, popular: DataFrame, fact: DataFrame, lazily: bool = False) -> DataFrame:
     """The :func:`best_sellers` that each customer has not bought yet. Nothing replaces a bought one."""
-    return unbought(customer_mart, popular, fact).selectExpr("customer_id", "product_id AS recommended_product")
+    pair, customers = ["customer_id", "product_id"], customer_mart.select("customer_id")
+    bought = matching(fact.select(*pair), popular, "product_id").distinct()
+    offers = offer_each(customers, popular, broadcast_bytes=0) if lazily else offer_each(customers, popular)
+    return offers.join(bought, pair, "left_anti").selectExpr("customer_id", "product_id AS recommended_product")

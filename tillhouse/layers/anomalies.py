@@ -1,21 +1,15 @@
-"""The anomaly rules over the order fact, and the log that all detectors share."""
+"""The anomaly rules over the order fact."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
 from tillhouse.functions.thresholds import SigmaRule
-from tillhouse.functions.times import moment
 from tillhouse.operators.ranking import in_top_tile
-from tillhouse.sources.run_table import NO_RUN, RUN
-from tillhouse.sources.scratch import materialize, scratch_scope
-from tillhouse.warehouse import Warehouse
+from tillhouse.sources.run_table import RUN
 
-ORDER_RULES = "order_rules"
 JUDGED_COLUMNS = ("order_id", "order_item_id", "quantity", "total_amount")
 
 # The thresholds for amounts and for quantities.
@@ -50,7 +44,12 @@ def as_findings(rows: DataFrame, anomaly_type: Column, key: str, metric: str) ->
 
 
 def order_findings(fact: DataFrame) -> DataFrame:
-    """One finding per fact row and rule it meets.
+    """One finding per row of a stored fact and rule it meets."""
+    return judge_orders(fact)[0]
+
+
+def judge_orders(fact: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
+    """The findings about the fact, and the threshold of each anomaly type that has one.
 
     The limits are worked out first, and one scan then applies all three rules. The fact is never shuffled, but it
     is read several times, so pass a stored one.
@@ -67,32 +66,8 @@ def order_findings(fact: DataFrame) -> DataFrame:
         F.when(in_top_tenth, _hit("TOP_10_PERCENT_ORDERS", "total_amount", None)),
     )
     flagged = fact.where(too_valuable | too_many | in_top_tenth).select("order_id", "order_item_id", F.inline(hits))
-    return as_findings(flagged.dropna(subset="rule"), F.col("rule"), "order_id", "metric")
-
-
-def log_findings(warehouse: Warehouse, detector: str, run: int, findings: DataFrame, run_time: datetime) -> None:
-    """Append a detector's findings to the anomaly log, once per run."""
-    entries = findings.withColumns({"anomaly_id": F.expr("uuid()"), "detected_at": moment(run_time)})
-    if warehouse.options.whole_money:
-        entries = entries.withColumn("threshold_value", F.round("threshold_value"))
-    warehouse.anomaly_log(detector).write(run, entries)
-
-
-def detect_order_anomalies(warehouse: Warehouse, run: int, run_time: datetime, fact: DataFrame | None = None) -> None:
-    """Judge the whole ``fact``, by default the warehouse's, and log the findings. An empty one writes nothing."""
-    if warehouse.anomaly_log(ORDER_RULES).holds(run):
-        return
-    with scratch_scope():
-        rows = _stored_measures(warehouse, run) if fact is None else materialize(fact.select(*JUDGED_COLUMNS))
-        if not rows.isEmpty():
-            log_findings(warehouse, ORDER_RULES, run, order_findings(rows), run_time)
-
-
-def logged_order_anomalies(warehouse: Warehouse) -> DataFrame:
-    """The logged findings about the fact. Each run judges the whole fact anew, so the latest run says it all."""
-    log = warehouse.anomaly_log(ORDER_RULES)
-    after = NO_RUN if warehouse.options.all_anomaly_runs else log.last_run() - 1
-    return log.written(after).drop(RUN, "baseline_rows")
+    findings = as_findings(flagged.dropna(subset="rule"), F.col("rule"), "order_id", "metric")
+    return findings, {"HIGH_ORDER_VALUE": value_limit, "HIGH_QUANTITY": quantity_limit}
 
 
 def with_anomaly_flags(fact: DataFrame, findings: DataFrame) -> DataFrame:
@@ -115,14 +90,3 @@ def _hit(rule: str, metric: str, threshold: float | None) -> Column:
         F.col(metric).cast("decimal(38,2)").alias("metric"),
         F.lit(threshold).cast("double").alias("threshold_value"),
     )
-
-
-def _stored_measures(warehouse: Warehouse, run: int) -> DataFrame:
-    """The warehouse's fact in a form that is cheap to scan again and again."""
-    table = warehouse.fact_orders
-    if warehouse.options.append_fact:
-        # Only their run tells the copies of a row apart.
-        return table.written(through=run)
-    rows = table.read(run).select(*JUDGED_COLUMNS)
-    has_replaced_rows = table.last_run(run - 1) != NO_RUN
-    return materialize(rows) if has_replaced_rows else rows

@@ -10,16 +10,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import LOADED_AT, Feed
 from tillhouse.functions.times import moment
-from tillhouse.operators.joins import skew_join, union_all
+from tillhouse.layers.validation import chosen_rows_per_load
+from tillhouse.operators.joins import referenced_by, skew_join, union_all
+from tillhouse.sources.run_table import RUN
+from tillhouse.warehouse import Warehouse
 
 
 def failed_checks(
-    feed: Feed, raw: DataFrame, chosen: DataFrame, parents: Mapping[Feed, DataFrame], run_time: datetime
+    feed: Feed,
+    raw: DataFrame,
+    chosen: DataFrame,
+    parents: Mapping[Feed, DataFrame],
+    run_time: datetime,
+    as_loaded: bool = False,
 ) -> DataFrame:
     """Log rows for the ``raw`` rows without an id, and for the ``chosen`` row of every id.
 
     Foreign keys are checked against the validated ``parents``, and only for rows that are valid themselves. Such a
-    row stays valid, because its parent may just be late.
+    row stays valid, because its parent may just be late. With ``as_loaded`` a parent counts only from its load on.
     """
     rule, chosen = feed.rule, chosen.where(feed.has_id)
     checks = [
@@ -28,8 +36,10 @@ def failed_checks(
     ]
     for relation in feed.relations:
         column, found = relation.column, f"found_{relation.column}"
-        chosen = skew_join(chosen, parents[relation.parent].select(column, F.lit(True).alias(found)), column, "left")
-        dangles = feed.has_id & rule.passes & F.col(column).isNotNull() & F.col(found).isNull()
+        known = parents[relation.parent].select(column, F.col(LOADED_AT).alias(found))
+        chosen = skew_join(chosen, known, column, "left")
+        is_found = (F.col(found) <= F.col(LOADED_AT)).eqNullSafe(True) if as_loaded else F.col(found).isNotNull()
+        dangles = feed.has_id & rule.passes & F.col(column).isNotNull() & ~is_found
         checks.append((dangles, _error("REFERENCE", column, f"{column} is not in validated {relation.parent.name}")))
 
     examined = union_all([chosen, raw.where(~feed.has_id)])
@@ -44,6 +54,24 @@ def failed_checks(
     return failures.withColumns({"error_id": F.expr("uuid()"), "error_timestamp": moment(run_time)})
 
 
+def log_failures_by_load(warehouse: Warehouse, run: int, raw: Mapping[Feed, DataFrame], run_time: datetime) -> None:
+    """Log what fails in each load of a run whose passing rows are stored, however loads are grouped into runs.
+
+    Every load's chosen row of an id is checked, but foreign keys only for the row that was inserted.
+    """
+
+    def failures(feed: Feed) -> DataFrame:
+        inserted = warehouse.validated(feed).written(run - 1, run).drop(RUN)
+        rejected = chosen_rows_per_load(raw[feed], feed).where(~feed.rule.passes)
+        parents = {
+            relation.parent: referenced_by(warehouse.validated(relation.parent).read(run), inserted, relation.column)
+            for relation in feed.relations
+        }
+        return failed_checks(feed, raw[feed], inserted.unionByName(rejected), parents, run_time, as_loaded=True)
+
+    warehouse.dq_exception_log.write(run, union_all(map(failures, raw)))
+
+
 def _error(error_type: str, column: str, message: str) -> Column:
     fields = {"error_type": error_type, "error_column": column, "error_message": message}
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

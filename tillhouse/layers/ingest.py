@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,7 @@ _COUNTS = ("data_lines", "rows_loaded", "rows_rejected", "short_lines", "long_li
 _IS_DATA = "line_no > 1 AND NOT is_blank"
 
 
-def check_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Split each ``line_text`` and find the leftmost field that does not fit the schema of the line's ``feed``.
 
     Adds ``field_<i>``, ``field_count``, ``is_blank`` and ``fault``, which is null for a good line. Missing fields
@@ -32,8 +31,13 @@ def check_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         F.size("fields").alias("field_count"),
         (F.trim("line_text") == "").alias("is_blank"),
     )
-    faults = (F.when(F.col("feed") == feed.name, _first_fault(feed)) for feed in feeds)
-    return parsed.withColumn("fault", F.coalesce(*faults)).drop("line_text")
+    return with_faults(parsed).drop("line_text")
+
+
+def with_faults(parsed: DataFrame) -> DataFrame:
+    """Set each line's ``fault`` from its ``feed``, ``line_text`` and ``field_<i>``."""
+    faults = (F.when(F.col("feed") == feed.name, _first_fault(feed)) for feed in FEEDS)
+    return parsed.withColumn("fault", F.coalesce(*faults))
 
 
 def raw_rows(checked: DataFrame, feed: Feed) -> DataFrame:
@@ -45,7 +49,15 @@ def raw_rows(checked: DataFrame, feed: Feed) -> DataFrame:
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The skipped data lines, each with its place and the value at fault."""
-    return checked.where(f"{_IS_DATA} AND fault IS NOT NULL").select("file_path", "line_no", "feed", "fault.*")
+    rejected = checked.where(f"{_IS_DATA} AND fault IS NOT NULL")
+    return rejected.select("file_path", "line_no", "feed", "fault.*", "landed_at")
+
+
+def record_report(checked: DataFrame) -> DataFrame:
+    """Every data record with the lines that it spans, its fields as text, and whether it loads."""
+    fields = F.array(*(f"field_{i}" for i in range(_FIELDS))).alias("fields")
+    status = F.expr("if(fault IS NULL, 'LOADED', 'REJECTED') AS status")
+    return checked.where(_IS_DATA).select("file_path", "line_no", "line_count", "feed", fields, status)
 
 
 def file_report(checked: DataFrame, files: DataFrame | None = None) -> DataFrame:
@@ -66,9 +78,9 @@ def file_report(checked: DataFrame, files: DataFrame | None = None) -> DataFrame
     return counts.select("file_path", "feed", status.alias("status"), *_COUNTS)
 
 
-def load_lines(warehouse: Warehouse, run: int, checked: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
+def load_lines(warehouse: Warehouse, run: int, checked: DataFrame) -> None:
     """Append checked and numbered lines to the raw tables, the quarantine and the load history."""
-    outputs = [(warehouse.raw(feed), raw_rows(checked, feed)) for feed in feeds]
+    outputs = [(warehouse.raw(feed), raw_rows(checked, feed)) for feed in FEEDS]
     outputs += [(warehouse.quarantine, rejected_lines(checked)), (warehouse.load_history, file_report(checked))]
     concurrently(warehouse.spark, (partial(table.write, run, rows) for table, rows in outputs))
 

@@ -76,6 +76,12 @@ def load_star(warehouse: Warehouse, run: int, run_time: datetime, raw: Mapping[F
         _load_fact(warehouse, run)
 
 
+def rebuild_fact(warehouse: Warehouse, run: int) -> None:
+    """Replace the whole fact by what the validated tables and dimensions give as of ``run``."""
+    tables = (*map(warehouse.validated, (ORDERS, ORDER_ITEMS)), warehouse.dim_customers, warehouse.dim_products)
+    warehouse.fact_orders.replace(run, _fact_rows(warehouse, *(table.read(run) for table in tables)))
+
+
 def with_change_kind(fact: DataFrame, earlier: DataFrame) -> DataFrame:
     """Say of each fact row whether it was ADDED since an earlier state, REPAIRED by a late parent, or KEPT."""
     parents = F.expr("int(customer_id IS NOT NULL) + int(product_id IS NOT NULL)")
@@ -101,10 +107,12 @@ def _load_fact(warehouse: Warehouse, run: int) -> None:
         orders, items = concurrently(warehouse.spark, cuts)
         customers = referenced_by(customers, orders, "customer_id")
         products = referenced_by(products, items, "product_id")
-    fact = order_fact(orders, items, customers, products, has_hot_key(items, "order_id"))
-    if warehouse.options.whole_money:
-        fact = fact.withColumn("total_amount", F.round("total_amount"))
-    warehouse.fact_orders.write(run, fact)
+    warehouse.fact_orders.write(run, _fact_rows(warehouse, orders, items, customers, products))
+
+
+def _fact_rows(warehouse: Warehouse, orders: DataFrame, items: DataFrame, *dimensions: DataFrame) -> DataFrame:
+    fact = order_fact(orders, items, *dimensions, has_hot_key(items, "order_id"))
+    return fact.withColumn("total_amount", F.round("total_amount")) if warehouse.options.whole_money else fact
 
 
 def _affected_orders(warehouse: Warehouse, orders: DataFrame, items: DataFrame, since: int, run: int) -> DataFrame:

@@ -62,9 +62,14 @@ def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return chosen_rows(raw, feed).where(feed.rule.passes)
 
 
+def chosen_rows_per_load(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The greatest row of each non-null id in each load, valid or not."""
+    return greatest_per_key(raw.where(feed.has_id), [feed.key, LOADED_AT], [])
+
+
 def valid_rows_per_load(raw: DataFrame, feed: Feed) -> DataFrame:
     """What :func:`valid_rows` gives for each load on its own, however loads are grouped into batches."""
-    return greatest_per_key(raw.where(feed.has_id), [feed.key, LOADED_AT], []).where(feed.rule.passes)
+    return chosen_rows_per_load(raw, feed).where(feed.rule.passes)
 
 
 def first_valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -83,11 +88,14 @@ def insert_all_unseen(warehouse: Warehouse, run: int, valid: Mapping[Feed, DataF
     concurrently(warehouse.spark, (partial(insert_unseen, warehouse, feed, run, rows) for feed, rows in valid.items()))
 
 
-def validate_new_rows(warehouse: Warehouse, run: int, raw: Mapping[Feed, DataFrame], finished: int) -> list[Intake]:
+def validate_new_rows(
+    warehouse: Warehouse, run: int, raw: Mapping[Feed, DataFrame], finished: int, by_load: bool = False
+) -> list[Intake]:
     """Validate what each feed has delivered since it was last validated, and record the counts.
 
     Raw rows carry the ``run_no`` with which they arrived; those after ``run`` are left for later. Only runs up to
-    ``finished`` count as having consumed their rows, so that those of a stopped run are read again.
+    ``finished`` count as having consumed their rows, so that those of a stopped run are read again. With ``by_load``
+    a row is chosen in every load, not once in the run, and an id keeps the first that passes.
     """
 
     def validate(feed: Feed) -> Intake:
@@ -95,8 +103,10 @@ def validate_new_rows(warehouse: Warehouse, run: int, raw: Mapping[Feed, DataFra
         new = arrived.where(F.col(RUN) > warehouse.validated(feed).last_run(through=finished))
         falls_back = warehouse.options.reread_idle_feeds and new.isEmpty()
         rows = prepared(arrived if falls_back else new, feed, warehouse.options)
-        latest = materialize(greatest_per_key(rows, [feed.key], [LOADED_AT], F.count("*").alias("deliveries")))
-        insert_unseen(warehouse, feed, run, latest.where(_is_eligible(feed, warehouse.options) & feed.rule.passes))
+        keys, by = ([feed.key, LOADED_AT], []) if by_load else ([feed.key], [LOADED_AT])
+        latest = materialize(greatest_per_key(rows, keys, by, F.count("*").alias("deliveries")))
+        passing = latest.where(_is_eligible(feed, warehouse.options) & feed.rule.passes)
+        insert_unseen(warehouse, feed, run, least_per_key(passing, [feed.key], [LOADED_AT]) if by_load else passing)
         return Intake(feed, rows, latest, falls_back)
 
     intakes = concurrently(warehouse.spark, (partial(validate, feed) for feed in raw))

@@ -74,19 +74,21 @@ def join_stored(batch: DataFrame, table: DataFrame, key: str, how: str) -> DataF
 
 
 def offer_each(rows: DataFrame, choices: DataFrame, broadcast_bytes: int = _BROADCAST_BYTES) -> DataFrame:
-    """Repeat every row for each entry of a shortlist, such as the best sellers.
+    """Repeat every row for each entry of a shortlist, such as the best sellers: the product of the two.
 
     Ties can make a shortlist arbitrarily long, so it is measured first. It is broadcast if it is small;
-    otherwise both sides are shuffled on as many slots as it has entries.
+    otherwise both sides are shuffled on as many slots as it has entries. With ``broadcast_bytes`` of 0 nothing is
+    read before the result is, and the choice is left to adaptive execution.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct(*choices.columns)))
-    count, size = choices.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-    slots = max(count, 1)
-    slotted = choices.withColumn("_slot", F.pmod(F.hash(*choices.columns), F.lit(slots)))
-    if size <= broadcast_bytes:
-        slotted = F.broadcast(slotted)
-    repeated = rows.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    return repeated.join(slotted, "_slot").drop("_slot")
+    if broadcast_bytes:
+        row_bytes = F.octet_length(F.to_json(F.struct(*choices.columns)))
+        count, size = choices.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+        slots, is_small = F.lit(max(count, 1)), size <= broadcast_bytes
+    else:
+        slots, is_small = F.greatest(choices.agg(F.count("*")).scalar(), F.lit(1)), False
+    slotted = choices.withColumn("_slot", F.pmod(F.hash(*choices.columns), slots))
+    repeated = rows.withColumn("_slot", slots).withColumn("_slot", F.explode(F.sequence(F.lit(0), F.col("_slot") - 1)))
+    return repeated.join(F.broadcast(slotted) if is_small else slotted, "_slot").drop("_slot")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -85,10 +85,11 @@ def top_with_ties(rows: DataFrame, k: int, by: str, within: Sequence[str], name:
     return skew_join(rows.select("*", group), ranks, [by, "_group"]).select(*rows.columns, F.col(name).cast("int"))
 
 
-def overall_top_with_ties(rows: DataFrame, k: int, by: str) -> DataFrame:
-    """The rows that fewer than ``k`` others exceed in ``by``. Rows where it is null are left out."""
-    best = rows.select(by).dropna().orderBy(F.desc(by)).take(k)
-    return rows.where(F.col(by) >= best[-1][by]) if best else rows.limit(0)
+def overall_top_with_ties(rows: DataFrame, k: int, by: str, taken: Column | None = None) -> DataFrame:
+    """The rows that fewer than ``k`` others exceed in ``by``, less any places ``taken``. Nulls are left out."""
+    best = rows.select(by).dropna().orderBy(F.desc(by)).limit(k).agg(F.sort_array(F.collect_list(by), asc=False))
+    places = F.lit(k) if taken is None else F.greatest(k - taken, F.lit(0)).cast("int")
+    return rows.where(F.col(by) >= F.array_min(F.slice(best.scalar(), 1, places)))
 
 
 def _nth_row(rows: DataFrame, place: int, is_small: bool) -> Column:

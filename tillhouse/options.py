@@ -17,6 +17,7 @@ class Options:
     """
 
     load_compressed: bool = _switch("also load feed files that end in .csv.gz or .csv.bz2", fixed=True)
+    quoted_line_breaks: bool = _switch("keep a line break inside double quotes as part of its field", fixed=True)
     repair_ids: bool = _switch("read ids that were exported as decimals ('7.0') as whole numbers ('7')", fixed=True)
     keep_null_ids: bool = _switch("accept one item and one activity without an id per run", fixed=True)
     track_corrections: bool = _switch("let later rows of a known customer or product reach the dimensions", fixed=True)
@@ -25,6 +26,7 @@ class Options:
     append_fact: bool = _switch("append a full copy of the fact in every run instead of replacing orders", fixed=True)
 
     reread_idle_feeds: bool = _switch("validate a feed's whole raw table in a run that brings it no new rows")
+    flag_busy_customers: bool = _switch("let every run also log customers with unusually many activities or orders")
     all_anomaly_runs: bool = _switch("report the findings of every run instead of the latest run's")
     anomalies_by_business_key: bool = _switch("join findings on the customer id, repeating the spend for each")
     count_orders_once: bool = _switch("count an order's amount once per customer or product, not once per item")

@@ -6,6 +6,8 @@ start from its stored layers.
 
 Jobs that store tables also take ``warehouse_dir``; without it they work in a new folder below
 ``spark.checkpoint.dir``. Calling one again with the same folder resumes or repeats it without doubling any row.
+Given more rows than before, a job either adds them or, if its runs are fixed, refuses. If the folder has raw tables,
+the validating, curating and detecting jobs are stages of that warehouse and continue from what it holds.
 """
 
 from __future__ import annotations
@@ -15,14 +17,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.plans import anomalies, curated, dashboard, estimates, ingest, models, quality, streams, views
+from tillhouse.plans import (
+    anomalies,
+    curated,
+    dashboard,
+    estimates,
+    ingest,
+    models,
+    operations,
+    quality,
+    streams,
+    views,
+)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """Every plan by its name, in the order data passes through them."""
     return {
         name: plan
-        for module in (ingest, quality, curated, anomalies, views, dashboard, streams, estimates, models)
+        for module in (ingest, quality, curated, anomalies, views, dashboard, streams, operations, estimates, models)
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -7,12 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layers.anomalies import detect_order_anomalies, log_findings, logged_order_anomalies
+from tillhouse import detection
+from tillhouse.layers.anomalies import JUDGED_COLUMNS
+from tillhouse.layers.anomaly_log import log_changes, standing_findings
 from tillhouse.layers.marts import anomaly_mart
-from tillhouse.plans.shop import RUN_TIME, open_shop
+from tillhouse.plans.shop import RUN_TIME, open_shop, warehouse_in_use
 from tillhouse.reports import outliers
-from tillhouse.sources.run_table import run_at
-from tillhouse.sources.scratch import materialize
+from tillhouse.shop import StoredShop
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.warehouse import Warehouse
 
 
@@ -20,9 +22,16 @@ def detect_anomalies(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Log the fact rows with a high amount, a high quantity or a place in the top tenth, and return the log."""
+    if warehouse := warehouse_in_use(spark, warehouse_dir):
+        detection.detect(warehouse, run_time)
+        return detection.logged_order_anomalies(warehouse)
+    shop = open_shop(spark, data_dir)
+    if isinstance(shop, StoredShop) and not warehouse_dir and detection.is_up_to_date(shop.warehouse):
+        return shop.findings()
     warehouse = Warehouse(spark, warehouse_dir)
-    detect_order_anomalies(warehouse, run_at(run_time), run_time, open_shop(spark, data_dir).fact)
-    return logged_order_anomalies(warehouse)
+    with scratch_scope():
+        detection.judge_fact(warehouse, shop.reusable(shop.fact.select(*JUDGED_COLUMNS)), run_time)
+    return detection.logged_order_anomalies(warehouse)
 
 
 def anomaly_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +45,7 @@ def anomaly_high_customer_activity(
 ) -> DataFrame:
     """Judge every customer's number of activities and orders, and log those with unusually many."""
     shop = open_shop(spark, data_dir)
-    levels = outliers.customer_activity_levels(shop.orders, shop.activity)
-    findings = outliers.activity_findings(levels)
-    log_findings(Warehouse(spark, warehouse_dir), "customer_activity", run_at(run_time), findings, run_time)
-    return levels
+    return detection.judge_customers(Warehouse(spark, warehouse_dir), shop.orders, shop.activity, run_time)
 
 
 def anomaly_quantity_per_product(
@@ -47,10 +53,10 @@ def anomaly_quantity_per_product(
 ) -> DataFrame:
     """Log the items whose quantity is high for their own product, and return each product's threshold and count."""
     items = materialize(open_shop(spark, data_dir).items.select("order_item_id", "product_id", "quantity"))
-    warehouse, detector, run = Warehouse(spark, warehouse_dir), "product_quantity", run_at(run_time)
+    warehouse, detector = Warehouse(spark, warehouse_dir), "product_quantity"
     usual = outliers.usual_quantities(items)
-    log_findings(warehouse, detector, run, outliers.quantity_findings(items, usual), run_time)
-    return outliers.with_flagged_rows(usual, warehouse.anomaly_log(detector).written(run - 1, run))
+    log_changes(warehouse, detector, outliers.quantity_findings(items, usual), run_time)
+    return outliers.with_flagged_rows(usual, standing_findings(warehouse, detector))
 
 
 def anomaly_order_vs_own_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import workflow
 from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, PRODUCTS, STAR_FEEDS, Feed
 from tillhouse.functions.times import moment
 from tillhouse.layers import dimensions
 from tillhouse.layers.star import load_star, with_change_kind
 from tillhouse.layers.validation import insert_all_unseen, valid_rows
 from tillhouse.operators.history import in_force_at
-from tillhouse.plans.shop import RUN_TIME, SECOND_RUN_FROM, Shop, open_shop
+from tillhouse.plans.shop import RUN_TIME, SECOND_RUN_FROM, open_shop, warehouse_in_use
 from tillhouse.reports.integrity import integrity_checks
+from tillhouse.shop import Shop
 from tillhouse.warehouse import Warehouse
 
 QUARTER_STARTS = tuple(datetime(2023 + months // 12, months % 12 + 1, 1) for months in range(3, 25, 3))
@@ -25,8 +27,12 @@ def load_curated_layer(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Validate the feeds, store both dimensions and then the order fact, and return the fact."""
+    if warehouse := warehouse_in_use(spark, warehouse_dir):
+        workflow.validate(warehouse, run_time)
+        workflow.curate(warehouse, run_time)
+        return warehouse.fact_orders.read()
     shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, warehouse_dir)
-    run = warehouse.fact_orders.next_run()
+    run = max(warehouse.validated(feed).next_run() for feed in STAR_FEEDS)
     insert_all_unseen(warehouse, run, {feed: shop.validated(feed) for feed in STAR_FEEDS})
     load_star(warehouse, run, run_time)
     return warehouse.fact_orders.read()
@@ -68,8 +74,9 @@ def dim_customers_scd2_merge(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Merge two batches of customers into the stored dimension, closing changed versions and opening new ones."""
-    dimension = Warehouse(spark, warehouse_dir).dim_customers
-    batches = open_shop(spark, data_dir).two_batches(CUSTOMERS, split_at)
+    warehouse, batches = Warehouse(spark, warehouse_dir), open_shop(spark, data_dir).two_batches(CUSTOMERS, split_at)
+    warehouse.record_input("dim_customers_scd2_merge", batches.values())
+    dimension = warehouse.dim_customers
     for run, time in enumerate((split_at, run_time), start=1):
         dimension.write(run, dimensions.customer_changes(dimension.read(), valid_rows(batches[run], CUSTOMERS), time))
     return dimension.read()
@@ -96,8 +103,10 @@ def dim_products_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, split_at: datetime = SECOND_RUN_FROM
 ) -> DataFrame:
     """Upsert two batches of products into the stored dimension, and show what the second did to each product."""
-    dimension = Warehouse(spark, warehouse_dir).dim_products
-    for run, rows in open_shop(spark, data_dir).two_batches(PRODUCTS, split_at).items():
+    warehouse, batches = Warehouse(spark, warehouse_dir), open_shop(spark, data_dir).two_batches(PRODUCTS, split_at)
+    warehouse.record_input("dim_products_upsert", batches.values())
+    dimension = warehouse.dim_products
+    for run, rows in batches.items():
         dimension.write(run, dimensions.product_changes(dimension.read(), valid_rows(rows, PRODUCTS)))
     action = (
         F.when(F.col("last_loaded") < moment(split_at), "UNTOUCHED")
@@ -122,6 +131,7 @@ def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = Non
 def _load_in_two_runs(
     warehouse: Warehouse, shop: Shop, split_at: datetime, run_time: datetime, feeds: Sequence[Feed] = STAR_FEEDS
 ) -> None:
+    warehouse.record_input("star_in_two_runs", shop.raw_tables(feeds).values(), split_at)
     batches = {feed: shop.two_batches(feed, split_at) for feed in feeds}
     for run, time in enumerate((split_at, run_time), start=1):
         insert_all_unseen(warehouse, run, {feed: valid_rows(rows[run], feed) for feed, rows in batches.items()})

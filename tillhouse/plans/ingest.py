@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -10,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import workflow
-from tillhouse.catalog import inventory
+from tillhouse.catalog import contents, inventory
 from tillhouse.concurrency import concurrently
 from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.layers.ingest import check_lines, file_report, rejected_lines
+from tillhouse.layers.quarantine import replay_quarantine
 from tillhouse.plans.shop import open_shop
 from tillhouse.reports.deliveries import fault_patterns, repeated_files
 from tillhouse.reports.quality import loads_per_day
 from tillhouse.sources.exports import read_landing_archive
 from tillhouse.sources.landing import archived_lines, feed_of, manifest_of, restore_files
-from tillhouse.streaming.landing import start_ingest
+from tillhouse.streaming.archive import land_and_load, landing_dir_of
 from tillhouse.streaming.replay import DELIVERIES, time_slices
 from tillhouse.warehouse import Warehouse
 
@@ -29,10 +29,11 @@ def retail_end_to_end(
 ) -> DataFrame:
     """Build the whole warehouse from the raw export and the landed files, and list what each table and view holds."""
     warehouse, archive = Warehouse(spark, warehouse_dir), read_landing_archive(spark, data_dir)
-    landing_dir, history = _landing_dir(warehouse), open_shop(spark, data_dir).raw_tables()
+    landing_dir, history = landing_dir_of(warehouse), open_shop(spark, data_dir).raw_tables()
     preparing = [partial(workflow.backfill_raw, warehouse, history), partial(restore_files, archive, landing_dir)]
     concurrently(spark, preparing)
-    return inventory(warehouse, workflow.run_all(warehouse, landing_dir, run_time, manifest_of(archive)))
+    views = workflow.run_all(warehouse, landing_dir, run_time, manifest_of(archive))
+    return inventory(contents(warehouse) | views, ["total_amount", "total_revenue"])
 
 
 def ingest_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def stream_ingest_feeds(
     """Let the files land in the order they came while all five feeds are watched, and count the loads per day."""
     warehouse, archive = Warehouse(spark, warehouse_dir), read_landing_archive(spark, data_dir)
     for has_landed in time_slices([archive], "landed_at", deliveries):
-        _land_and_load(warehouse, archive, archive.where(has_landed), FEEDS)
+        land_and_load(warehouse, archive, archive.where(has_landed))
     return loads_per_day({feed: warehouse.raw(feed).read() for feed in FEEDS})
 
 
@@ -77,7 +78,14 @@ def ingest_rejected_lines(spark: SparkSession, data_dir: str, warehouse_dir: str
     quarantine = warehouse.table("governance/archive_quarantine", warehouse.quarantine.schema)
     lines = archived_lines(read_landing_archive(spark, data_dir))
     quarantine.replace(quarantine.next_run(), rejected_lines(check_lines(lines)))
-    return quarantine.read()
+    return quarantine.read().drop("landed_at")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load all files, then load once the quarantined lines whose values have a known wrong format, such as $19.99."""
+    warehouse, archive = Warehouse(spark, warehouse_dir), read_landing_archive(spark, data_dir)
+    land_and_load(warehouse, archive, archive)
+    return replay_quarantine(warehouse)
 
 
 def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +107,5 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(warehouse: Warehouse, data_dir: str, feed: Feed) -> DataFrame:
     archive = read_landing_archive(warehouse.spark, data_dir).where(F.col("file_path").startswith(f"{feed.name}/"))
-    _land_and_load(warehouse, archive, archive, [feed])
+    land_and_load(warehouse, archive, archive, [feed])
     return warehouse.raw(feed).read()
-
-
-def _land_and_load(warehouse: Warehouse, archive: DataFrame, arriving: DataFrame, feeds: Sequence[Feed]) -> None:
-    restore_files(arriving, _landing_dir(warehouse))
-    start_ingest(warehouse, _landing_dir(warehouse), feeds=feeds, manifest=manifest_of(archive)).awaitTermination()
-
-
-def _landing_dir(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/landing"

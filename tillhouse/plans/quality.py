@@ -7,42 +7,43 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import workflow
 from tillhouse.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
 from tillhouse.layers.exception_log import failed_checks
 from tillhouse.layers.marts import order_mart
 from tillhouse.layers.validation import chosen_rows, insert_unseen, valid_rows, validate_new_rows
 from tillhouse.operators.joins import union_all
 from tillhouse.options import Options
-from tillhouse.plans.shop import RUN_TIME, SECOND_RUN_FROM, open_shop
+from tillhouse.plans.shop import RUN_TIME, SECOND_RUN_FROM, open_shop, warehouse_in_use
 from tillhouse.reports import deliveries, quality, reconciliation
-from tillhouse.sources.run_table import RUN, run_at
+from tillhouse.sources.run_table import RUN
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.warehouse import Warehouse
 
 
 def validate_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the latest row of each customer, if it has a name."""
-    return _validate(Warehouse(spark, warehouse_dir), data_dir, CUSTOMERS)
+    return _validate(spark, data_dir, warehouse_dir, CUSTOMERS)
 
 
 def validate_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the latest row of each product, if its price is positive."""
-    return _validate(Warehouse(spark, warehouse_dir), data_dir, PRODUCTS)
+    return _validate(spark, data_dir, warehouse_dir, PRODUCTS)
 
 
 def validate_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the latest row of each order, if it has an amount that is not negative."""
-    return _validate(Warehouse(spark, warehouse_dir), data_dir, ORDERS)
+    return _validate(spark, data_dir, warehouse_dir, ORDERS)
 
 
 def validate_order_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the latest row of each order item, if its quantity is positive."""
-    return _validate(Warehouse(spark, warehouse_dir), data_dir, ORDER_ITEMS)
+    return _validate(spark, data_dir, warehouse_dir, ORDER_ITEMS)
 
 
 def validate_user_activity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the latest row of each activity, if it has a time."""
-    return _validate(Warehouse(spark, warehouse_dir), data_dir, USER_ACTIVITY)
+    return _validate(spark, data_dir, warehouse_dir, USER_ACTIVITY)
 
 
 def validate_all_feeds(
@@ -50,6 +51,7 @@ def validate_all_feeds(
 ) -> DataFrame:
     """Validate all feeds in two runs and a third without new rows, which rereads them; return each run's counts."""
     shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, warehouse_dir, Options(reread_idle_feeds=True))
+    warehouse.record_input("validate_all_feeds", shop.raw_tables().values(), split_at)
     raw = {
         feed: union_all(rows.withColumn(RUN, F.lit(run)) for run, rows in shop.two_batches(feed, split_at).items())
         for feed in FEEDS
@@ -66,8 +68,9 @@ def orders_insert_only_merge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, split_at: datetime = SECOND_RUN_FROM
 ) -> DataFrame:
     """Merge two batches of orders into the validated table, and show which run inserted each order."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    for run, rows in open_shop(spark, data_dir).two_batches(ORDERS, split_at).items():
+    shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, warehouse_dir)
+    warehouse.record_input("orders_insert_only_merge", [shop.raw(ORDERS)], split_at)
+    for run, rows in shop.two_batches(ORDERS, split_at).items():
         insert_unseen(warehouse, ORDERS, run, valid_rows(rows, ORDERS))
     return warehouse.validated(ORDERS).written().withColumn(RUN, F.col(RUN).cast("int"))
 
@@ -76,12 +79,15 @@ def dq_exception_log(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Log every failed null, value and foreign-key check. Records are stored as variants and returned as JSON."""
-    shop, log = open_shop(spark, data_dir), Warehouse(spark, warehouse_dir).dq_exception_log
-    parents = {CUSTOMERS: shop.customers, PRODUCTS: shop.products, ORDERS: shop.orders}
-    raw = shop.raw_tables()
-    failures = (failed_checks(feed, rows, chosen_rows(rows, feed), parents, run_time) for feed, rows in raw.items())
-    log.write(run_at(run_time), union_all(failures))
-    return log.read().withColumn("error_record", F.to_json("error_record"))
+    if warehouse := warehouse_in_use(spark, warehouse_dir):
+        workflow.validate(warehouse, run_time)
+    else:
+        shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, warehouse_dir)
+        raw, parents = shop.raw_tables(), {CUSTOMERS: shop.customers, PRODUCTS: shop.products, ORDERS: shop.orders}
+        warehouse.record_input("dq_exception_log", raw.values())
+        failures = (failed_checks(feed, rows, chosen_rows(rows, feed), parents, run_time) for feed, rows in raw.items())
+        warehouse.dq_exception_log.write(1, union_all(failures))
+    return warehouse.dq_exception_log.read().withColumn("error_record", F.to_json("error_record"))
 
 
 def dq_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +149,10 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.totals_against_list_prices(shop.orders, shop.items, shop.raw(PRODUCTS))
 
 
-def _validate(warehouse: Warehouse, data_dir: str, feed: Feed) -> DataFrame:
-    table = warehouse.validated(feed)
-    insert_unseen(warehouse, feed, table.next_run(), valid_rows(open_shop(warehouse.spark, data_dir).raw(feed), feed))
-    return table.read()
+def _validate(spark: SparkSession, data_dir: str, warehouse_dir: str | None, feed: Feed) -> DataFrame:
+    if warehouse := warehouse_in_use(spark, warehouse_dir):
+        workflow.validate(warehouse, RUN_TIME)
+    else:
+        warehouse, valid = Warehouse(spark, warehouse_dir), valid_rows(open_shop(spark, data_dir).raw(feed), feed)
+        insert_unseen(warehouse, feed, warehouse.validated(feed).next_run(), valid)
+    return warehouse.validated(feed).read()

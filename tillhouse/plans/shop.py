@@ -1,26 +1,15 @@
-"""The layers that the ready-made jobs read, from an export or a warehouse, and the dates they use by default."""
+"""What the ready-made jobs read, an export or a warehouse, and the dates they use by default."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import cached_property, partial
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY, Feed
-from tillhouse.functions.times import moment
-from tillhouse.layers import analytics, marts
-from tillhouse.layers.anomalies import JUDGED_COLUMNS, logged_order_anomalies, order_findings
-from tillhouse.layers.dimensions import open_versions
-from tillhouse.layers.star import order_fact
-from tillhouse.layers.validation import prepared, valid_rows, with_repaired_ids
-from tillhouse.operators.history import START
-from tillhouse.operators.joins import has_hot_key, matching
-from tillhouse.operators.merge import with_surrogate_keys
+from tillhouse.shop import Shop, StoredShop, stored_raw
 from tillhouse.sources.exports import read_raw
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.run_table import NO_RUN
 from tillhouse.warehouse import Warehouse
 
 REPORT_DATE = date(2025, 1, 1)
@@ -30,105 +19,16 @@ SECOND_RUN_FROM = datetime(2024, 7, 1)
 
 
 def open_shop(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> Shop:
-    """The stored layers if ``data_dir`` is a loaded warehouse, or else those that follow from its raw export."""
+    """The stored layers if ``data_dir`` is a loaded warehouse, or else those that follow from its raw rows."""
     warehouse = Warehouse.open(spark, data_dir)
-    return StoredShop(warehouse) if warehouse.is_loaded() else Shop(partial(read_raw, spark, data_dir), run_time)
+    if warehouse.is_loaded():
+        return StoredShop(warehouse)
+    if warehouse.last_delivery() != NO_RUN:
+        return Shop(partial(stored_raw, warehouse), run_time)
+    return Shop(partial(read_raw, spark, data_dir), run_time)
 
 
-class Shop:
-    """What a single run over each feed's ``raw`` rows would store, without storing it.
-
-    A report takes only the layers it needs, and Catalyst drops every column and join that it does not use.
-    """
-
-    def __init__(self, raw: Callable[[Feed], DataFrame], run_time: datetime = RUN_TIME) -> None:
-        self.raw = raw
-        self.run_time = run_time
-
-    def with_repaired_ids(self) -> Shop:
-        """The layers that the same rows give once ids like '7.0' are read as '7'."""
-        return Shop(lambda feed: with_repaired_ids(self.raw(feed), feed), self.run_time)
-
-    def raw_tables(self, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, DataFrame]:
-        return {feed: self.raw(feed) for feed in feeds}
-
-    def two_batches(self, feed: Feed, split_at: datetime) -> dict[int, DataFrame]:
-        """The raw rows by run number: those loaded before ``split_at``, and the rest."""
-        rows, is_early = self.raw(feed), F.col(LOADED_AT) < moment(split_at)
-        return {1: rows.where(is_early), 2: rows.where(~is_early)}
-
-    def validated(self, feed: Feed) -> DataFrame:
-        return valid_rows(self.raw(feed), feed)
-
-    def findings(self, stored_fact: DataFrame | None = None) -> DataFrame:
-        """What the anomaly rules say about the fact. A caller that has stored the fact can pass it."""
-        return order_findings(materialize(self.fact.select(*JUDGED_COLUMNS)) if stored_fact is None else stored_fact)
-
-    @cached_property
-    def customers(self) -> DataFrame:
-        return self.validated(CUSTOMERS)
-
-    @cached_property
-    def products(self) -> DataFrame:
-        return self.validated(PRODUCTS)
-
-    @cached_property
-    def orders(self) -> DataFrame:
-        return self.validated(ORDERS)
-
-    @cached_property
-    def items(self) -> DataFrame:
-        return self.validated(ORDER_ITEMS)
-
-    @cached_property
-    def activity(self) -> DataFrame:
-        return self.validated(USER_ACTIVITY)
-
-    @cached_property
-    def dim_customers(self) -> DataFrame:
-        return with_surrogate_keys(open_versions(self.customers, self.run_time), "customer_sk", ["customer_id", START])
-
-    @cached_property
-    def dim_products(self) -> DataFrame:
-        return with_surrogate_keys(self.products, "product_sk", ["product_id"])
-
-    @cached_property
-    def fact(self) -> DataFrame:
-        """The fact by business keys. Surrogate keys only mean something beside stored dimensions."""
-        huge_orders = has_hot_key(self.raw(ORDER_ITEMS), "order_id")
-        fact = order_fact(self.orders, self.items, self.dim_customers, self.dim_products, huge_orders)
-        return fact.drop("customer_sk", "product_sk")
-
-    @cached_property
-    def customer_mart(self) -> DataFrame:
-        return marts.customer_mart(self.dim_customers)
-
-    @cached_property
-    def order_mart(self) -> DataFrame:
-        return marts.order_mart(self.fact)
-
-    @cached_property
-    def sales(self) -> DataFrame:
-        """The orders with a known product, weighted by their number of such items. The customer may be unknown."""
-        return marts.weighted_by_items(self.orders, matching(self.items, self.products, "product_id"), "inner")
-
-    @cached_property
-    def customer_totals(self) -> DataFrame:
-        return analytics.customer_totals(self.customer_mart, self.sales)
-
-
-class StoredShop(Shop):
-    """The layers of a loaded warehouse, so that a report repeats neither the validation nor the fact's joins."""
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(lambda feed: prepared(warehouse.raw(feed).read(), feed, warehouse.options))
-        self.warehouse = warehouse
-        self.dim_customers = warehouse.dim_customers.read()
-        self.dim_products = warehouse.dim_products.read()
-        self.fact = warehouse.fact_orders.read().drop("customer_sk", "product_sk")
-
-    def validated(self, feed: Feed) -> DataFrame:
-        return self.warehouse.validated(feed).read()
-
-    def findings(self, stored_fact: DataFrame | None = None) -> DataFrame:
-        return logged_order_anomalies(self.warehouse)
+def warehouse_in_use(spark: SparkSession, warehouse_dir: str | None) -> Warehouse | None:
+    """The warehouse in that folder if it has raw tables. A stage then continues from those, not from an export."""
+    warehouse = Warehouse.open(spark, warehouse_dir) if warehouse_dir else None
+    return warehouse if warehouse and warehouse.last_delivery() != NO_RUN else None

@@ -6,8 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.detection import logged_order_anomalies
 from tillhouse.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, USER_ACTIVITY
-from tillhouse.layers.anomalies import logged_order_anomalies, with_anomaly_flags
+from tillhouse.layers.anomalies import with_anomaly_flags
 from tillhouse.plans.shop import open_shop
 from tillhouse.streaming import activity, layers, orders
 from tillhouse.streaming.order_matching import OrderMatching
@@ -19,12 +20,22 @@ def stream_task_chain(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Validate, curate and detect as raw rows arrive; return the final fact with the rules each row meets."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    replay(warehouse, open_shop(spark, data_dir).raw_tables(), layers.start_task_chain, deliveries)
+    warehouse, start = Warehouse(spark, warehouse_dir), partial(layers.start_task_chain, log_exceptions=False)
+    replay(warehouse, open_shop(spark, data_dir).raw_tables(), start, deliveries)
     fact = warehouse.fact_orders.read().drop("customer_sk", "product_sk")
     return with_anomaly_flags(fact, logged_order_anomalies(warehouse))
 
 
+def stream_exception_log(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Run the chain with its exception log, so that no row is rejected without a trace; return the failed checks."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay(warehouse, open_shop(spark, data_dir).raw_tables(), layers.start_task_chain, deliveries)
+    check = ("source_table", "business_key", "error_type", "error_column")
+    return warehouse.dq_exception_log.read().selectExpr(*check, "to_json(error_record) AS error_record", "loaded_at")
+
+
 def stream_validate_orders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:

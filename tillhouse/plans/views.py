@@ -6,33 +6,30 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.layers import analytics, marts
+from tillhouse.layers import marts
 from tillhouse.plans.anomalies import detect_anomalies
 from tillhouse.plans.shop import REPORT_DATE, RUN_TIME, open_shop
-from tillhouse.sources.scratch import materialize
+from tillhouse.views import Views
 
 
 def customer_mart(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The current version of every customer."""
-    return _published("customer_mart", open_shop(spark, data_dir, run_time).customer_mart)
+    return _published("customer_mart", Views(open_shop(spark, data_dir, run_time)).customer_mart())
 
 
 def order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order item with a known order, customer and product, and its price per unit."""
-    return _published("order_mart", open_shop(spark, data_dir).order_mart)
+    return _published("order_mart", Views(open_shop(spark, data_dir)).order_mart())
 
 
 def product_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue per product and day, unsold products included."""
-    shop = open_shop(spark, data_dir)
-    return _published("product_mart", marts.product_mart(shop.dim_products, marts.daily_product_sales(shop.fact)))
+    return _published("product_mart", Views(open_shop(spark, data_dir)).product_mart())
 
 
 def customer_activity_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, spend and mean order value per customer and day, customers without orders included."""
-    shop = open_shop(spark, data_dir)
-    weighted = marts.weighted_by_items(shop.orders, shop.items, "left")
-    return _published("customer_activity_mart", marts.customer_activity_mart(shop.dim_customers, weighted))
+    return _published("customer_activity_mart", Views(open_shop(spark, data_dir)).customer_activity_mart())
 
 
 def anomaly_mart(
@@ -44,37 +41,27 @@ def anomaly_mart(
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per customer: orders, spend, last order and anomalies, with gaps filled from overall means."""
-    shop = open_shop(spark, data_dir)
-    fact = materialize(shop.fact)
-    sales = marts.weighted_orders(marts.order_mart(fact))
-    profiles = materialize(analytics.customer_360(shop.customer_mart, sales, shop.findings(fact)))
-    return _published("customer_360", analytics.with_spend_filled(profiles))
+    return _published("customer_360", Views(open_shop(spark, data_dir)).customer_360())
 
 
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's segment by spend and by number of orders."""
-    totals = analytics.with_spend_filled(materialize(open_shop(spark, data_dir).customer_totals))
-    return _published("customer_segmentation", analytics.customer_segmentation(totals))
+    return _published("customer_segmentation", Views(open_shop(spark, data_dir)).customer_segmentation())
 
 
 def sales_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and mean revenue per selling day of every product."""
-    shop = open_shop(spark, data_dir)
-    daily_sales = marts.daily_product_sales(shop.fact)
-    return _published("sales_insights", analytics.sales_insights(shop.dim_products, daily_sales))
+    return _published("sales_insights", Views(open_shop(spark, data_dir)).sales_insights())
 
 
 def churn_customers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Which customers have not ordered for more than 30 days."""
-    return _published("churn_customers", analytics.churn_customers(open_shop(spark, data_dir).customer_totals, as_of))
+    return _published("churn_customers", Views(open_shop(spark, data_dir)).churn_customers(as_of))
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every customer, those of the five best sellers that they have not bought."""
-    shop = open_shop(spark, data_dir)
-    sold = materialize(shop.fact.select("customer_id", "product_id", "quantity").where("product_id IS NOT NULL"))
-    popular = analytics.best_sellers(shop.dim_products, sold)
-    return _published("recommendations", analytics.recommendations(shop.customer_mart, popular, sold))
+    return _published("recommendations", Views(open_shop(spark, data_dir)).recommendations())
 
 
 def _published(name: str, view: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of
-from tillhouse.layers.analytics import CHURN_DAYS, best_sellers, unbought, value_segment, with_churn, with_segments
-from tillhouse.operators.joins import matching
-from tillhouse.operators.ranking import with_running_totals
+from tillhouse.layers.analytics import CHURN_DAYS, best_sellers, value_segment, with_churn, with_segments
+from tillhouse.operators.joins import matching, skew_join
+from tillhouse.operators.ranking import with_row_number, with_running_totals
 from tillhouse.sources.scratch import materialize
 
 
@@ -76,8 +76,12 @@ def win_back_list(totals: DataFrame, popular: DataFrame, fact: DataFrame, as_of:
     lost = with_churn(with_segments(totals), as_of).where(
         "churn_status = 'CHURNED' AND value_segment <> 'LOW VALUE' AND total_orders > 0"
     )
-    best = F.min_by("product_id", F.struct(-F.col("units"), "product_id")).alias("offer_product")
-    offers = unbought(lost, popular, fact).groupBy("customer_id").agg(best)
+    ranking, _ = with_row_number(popular, [F.desc("units"), "product_id"], "place")
+    bought = skew_join(fact, ranking, "product_id").select("customer_id", "place").distinct()
+    # A customer's first unbought place is the top one or follows a bought one, however long the ranking is.
+    candidates = lost.selectExpr("customer_id", "1 AS place").union(bought.selectExpr("customer_id", "place + 1"))
+    first = candidates.subtract(bought).groupBy("customer_id").agg(F.min("place").alias("place"))
+    offers = skew_join(first, ranking.selectExpr("place", "product_id AS offer_product"), "place")
     columns = ("customer_id", "name", "value_segment", "total_spent", "days_inactive", "offer_product")
     return lost.join(offers, "customer_id", "left").select(*columns)
 

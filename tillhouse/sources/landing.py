@@ -37,7 +37,7 @@ def watch_lines(
     landing_dir: str,
     feeds: Sequence[Feed] = FEEDS,
     suffixes: Sequence[str] = CSV_SUFFIXES,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """A stream of the lines of every feed file, present or future. Large files are read in parallel blocks.
 
@@ -47,7 +47,7 @@ def watch_lines(
     lines = (
         spark.readStream.option("lineSep", "\n")
         .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
         # By default Spark overlooks a file that is dated a week before the newest one.
         .option("maxFileAge", "36500d")
         .text(f"{root}/{{{','.join(feed.name for feed in feeds)}}}")
@@ -57,10 +57,12 @@ def watch_lines(
     file_path = _unescaped(below_root)
     return lines.select(
         file_path.alias("file_path"),
-        feed_of(file_path, feeds, suffixes).alias("feed"),
+        # A batch that is repeated after a stop may hold the files of a feed that is no longer watched.
+        feed_of(file_path, FEEDS, suffixes).alias("feed"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block"),
         _without_cr("value").alias("line_text"),
+        F.col("value").endswith("\r").alias("ends_in_cr"),
     ).where("feed IS NOT NULL")
 
 

@@ -1,8 +1,8 @@
 """Parquet tables that numbered runs add to, so that a stopped job can simply be started again.
 
 Each run writes one ``run_no=<n>`` folder under a hidden name and then renames it. A folder that exists is
-therefore complete, and a repeated run finds its work done. Nothing is overwritten or removed. Like Spark's
-streaming checkpoints, this needs a file system with atomic renames and one writer per table.
+therefore complete, and a repeated run finds its work done. Nothing is overwritten. Like Spark's streaming
+checkpoints, this needs one writer per table and a file system with atomic renames; others are refused.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections import defaultdict
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +24,13 @@ RUN = "run_no"
 NO_RUN = -1
 
 _SNAPSHOT = "snapshot"
+# The schemes of object stores that rename a folder by copying file after file.
+_WITHOUT_ATOMIC_RENAME = ("s3", "s3a", "s3n", "gs", "oss", "wasb", "wasbs", "swift")
 
-_log = logging.getLogger(__name__)
-
+# Per table without history, the snapshots that this process has written and not yet removed.
+_own_snapshots: dict[str, list[Folder]] = defaultdict(list)
 
-def run_at(run_time: datetime) -> int:
-    """The number of a run that is known by its time, such as 20250101000000."""
-    return int(f"{run_time:%Y%m%d%H%M%S}")
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -46,14 +46,23 @@ class RunTable:
     schema: str
     key: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
+    keeps_history: bool = True
 
     def write(self, run: int, rows: DataFrame) -> None:
         """Add the rows of a run, unless it is stored already."""
         self._commit(RUN, run, rows)
 
     def replace(self, run: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table as of a run, unless that has been done."""
-        self._commit(_SNAPSHOT, run, rows)
+        """Make ``rows`` the whole content of the table as of a run, unless that has been done.
+
+        Of the snapshots that a process writes to a table without history, only the last two stay.
+        """
+        if self._commit(_SNAPSHOT, run, rows) and not self.keeps_history:
+            own = _own_snapshots[self.path]
+            own.append(Folder(self.spark, self.snapshot_dir(run)))
+            if len(own) > 2:
+                oldest = own.pop(0)
+                oldest.file_system.delete(oldest.path, True)
 
     def compact(self) -> None:
         """Fold all runs into one snapshot, which spares readers the many small folders.
@@ -64,6 +73,15 @@ class RunTable:
         if self.last_run(run - 1) != NO_RUN and run not in self._folders()[_SNAPSHOT]:
             self._store(_SNAPSHOT, run, self.read(run))
 
+    def runs(self) -> list[int]:
+        """The runs that have added rows, in order."""
+        return self._folders()[RUN]
+
+    def runs_since_snapshot(self) -> list[int]:
+        """The runs that a reader has to open one by one."""
+        folders = self._folders()
+        return [run for run in folders[RUN] if run > max(folders[_SNAPSHOT], default=NO_RUN)]
+
     def snapshot_dir(self, run: int) -> str:
         """The plain Parquet folder that :meth:`replace` wrote for a run."""
         return f"{self.path}/{_SNAPSHOT}={run}"
@@ -103,6 +121,21 @@ class RunTable:
             rows = skew_join(rows, newest, self.key, "left").where(f"newest_run IS NULL OR newest_run = {RUN}")
         return rows.select(*oldest.drop(RUN).columns)
 
+    def as_sql(self) -> str:
+        """A query for the present content that any session can run, to define a view in the catalog."""
+        root, columns = Folder(self.spark, self.path).uri, ", ".join(StructType.fromDDL(self.schema).names)
+        parts = [f"{_SNAPSHOT}={run}" for run in self._folders()[_SNAPSHOT][-1:]]
+        parts += [f"{RUN}={run}" for run in self.runs_since_snapshot()]
+        if not parts:
+            return f"SELECT inline(cast(array() AS array<struct<{self.schema}>>))"
+        rows = f"parquet.`{root}/{{{','.join(parts)}}}`"
+        if not self.key or len(parts) == 1:
+            return f"SELECT {columns} FROM {rows}"
+        key, run = ", ".join(self.key), "bigint(regexp_extract(_metadata.file_path, '=([0-9]+)/[^/]+$'))"
+        newest = f"SELECT {key}, max({run}) AS newest FROM parquet.`{root}/{{{','.join(parts[1:])}}}` GROUP BY {key}"
+        joined = f"(SELECT *, {run} AS run FROM {rows}) LEFT JOIN ({newest}) USING ({key})"
+        return f"SELECT {columns} FROM {joined} WHERE newest IS NULL OR newest = run"
+
     def written(self, after: int = NO_RUN, through: int | None = None) -> DataFrame:
         """The rows written by the runs in ``(after, through]``, each with its ``run_no``."""
         return self._scan(RUN, [run for run in self._folders(through)[RUN] if run > after])
@@ -127,13 +160,16 @@ class RunTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{kind}={run}" for run in runs)).withColumnRenamed(kind, RUN)
 
-    def _commit(self, kind: str, run: int, rows: DataFrame) -> None:
+    def _commit(self, kind: str, run: int, rows: DataFrame) -> bool:
+        if self.path.partition("://")[0] in _WITHOUT_ATOMIC_RENAME:
+            raise ValueError(f"{self.path} cannot rename a folder atomically, so a stop could leave half a run")
         folders = self._folders()
         if run in folders[kind]:
-            return
+            return False
         if any(stored > run for runs in folders.values() for stored in runs):
             raise ValueError(f"{self.path} already holds runs later than {run}")
         self._store(kind, run, rows)
+        return True
 
     def _store(self, kind: str, run: int, rows: DataFrame) -> None:
         started = time.monotonic()

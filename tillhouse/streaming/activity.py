@@ -14,7 +14,7 @@ from tillhouse.feeds import LOADED_AT, USER_ACTIVITY
 from tillhouse.functions.times import as_event_time, from_event_time, microseconds, moment, time_slot
 from tillhouse.operators.joins import referenced_by, union_all
 from tillhouse.sources.run_table import RunTable
-from tillhouse.streaming.runner import raw_stream, start_job
+from tillhouse.streaming.runner import raw_stream, start_job, state_on_disk
 from tillhouse.warehouse import Warehouse
 
 
@@ -25,7 +25,7 @@ def unique_activity(warehouse: Warehouse) -> RunTable:
 
 def recent_activity_ids(warehouse: Warehouse) -> RunTable:
     """The ids that :func:`start_activity_dedup` still remembers."""
-    return warehouse.table("state/recent_activity_ids", f"activity_id string, {LOADED_AT} timestamp_ntz")
+    return warehouse.state("state/recent_activity_ids", f"activity_id string, {LOADED_AT} timestamp_ntz")
 
 
 def activity_bursts(warehouse: Warehouse) -> RunTable:
@@ -121,4 +121,5 @@ def start_burst_alerts(
             # Spark only commits its state for a batch that is consumed, even if the output is stored already.
             rows.write.format("noop").mode("append").save()
 
-    return start_job(warehouse, "activity_bursts", bursts, store, [alerts], every, output_mode="update")
+    with state_on_disk(warehouse.spark):
+        return start_job(warehouse, "activity_bursts", bursts, store, [alerts], every, output_mode="update")

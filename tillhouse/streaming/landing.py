@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.layers.ingest import check_lines, load_lines
+from tillhouse.layers.quarantine import finish_replay
 from tillhouse.sources.landing import (
     COMPRESSED_SUFFIXES,
     CSV_SUFFIXES,
@@ -17,6 +19,7 @@ from tillhouse.sources.landing import (
     with_line_numbers,
     with_read_order,
 )
+from tillhouse.sources.records import join_quoted_lines
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.runner import start_job
 from tillhouse.warehouse import Warehouse
@@ -29,17 +32,32 @@ def start_ingest(
     feeds: Sequence[Feed] = FEEDS,
     manifest: DataFrame | None = None,
     after_load: Callable[[], None] | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = FILES_PER_BATCH,
+    audit: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Load the files of ``landing_dir`` that this warehouse has not loaded before; the checkpoint lists those."""
+    """Load the files of ``landing_dir`` that this warehouse has not loaded before; the checkpoint lists those.
+
+    Calls for different ``feeds`` may follow each other in any order. ``audit`` is shown each run's checked records.
+    """
 
     def load(lines: DataFrame, run: int) -> None:
-        checked = materialize(check_lines(with_read_order(lines), feeds), partition_by=["feed"])
-        load_lines(warehouse, run, with_line_numbers(checked, manifest), feeds)
+        lines = with_read_order(lines)
+        if warehouse.options.quoted_line_breaks:
+            records = join_quoted_lines(with_line_numbers(materialize(lines), manifest))
+            checked = materialize(check_lines(records), partition_by=["feed"])
+        else:
+            records = lines.drop("ends_in_cr").withColumn("line_count", F.lit(1))
+            checked = with_line_numbers(materialize(check_lines(records), partition_by=["feed"]), manifest)
+        load_lines(warehouse, run, checked)
+        if audit:
+            audit(checked, run)
         if after_load:
             after_load()
 
-    writes = [*map(warehouse.raw, feeds), warehouse.quarantine, warehouse.load_history]
+    finish_replay(warehouse)
+    # The later layers take their run numbers from the loads.
+    later = [*map(warehouse.validated, FEEDS), warehouse.dq_exception_log]
+    writes = [*map(warehouse.raw, FEEDS), warehouse.quarantine, warehouse.load_history, *later]
     suffixes = CSV_SUFFIXES + COMPRESSED_SUFFIXES if warehouse.options.load_compressed else CSV_SUFFIXES
     stream = watch_lines(warehouse.spark, landing_dir, feeds, suffixes, files_per_batch)
-    return start_job(warehouse, "ingest", stream, load, writes, every)
+    return start_job(warehouse, "ingest", stream, load, writes, every, repairs=warehouse.replayed_lines)

@@ -2,40 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.concurrency import concurrently
+from tillhouse.detection import detect
 from tillhouse.feeds import CUSTOMERS, FEEDS, PRODUCTS, Feed
-from tillhouse.layers.anomalies import ORDER_RULES, detect_order_anomalies
 from tillhouse.layers.dimensions import customer_history_changes, product_changes
+from tillhouse.layers.exception_log import log_failures_by_load
 from tillhouse.layers.star import load_star
 from tillhouse.layers.validation import first_valid_rows, insert_all_unseen, insert_unseen, valid_rows_per_load
+from tillhouse.rollback import finish_withdrawal, is_withdrawn
 from tillhouse.sources.run_table import RUN
 from tillhouse.streaming.runner import raw_stream, raw_streams, split_by_feed, start_job
-from tillhouse.warehouse import Warehouse
-
-TASK_CHAIN = "task_chain"
+from tillhouse.warehouse import TASK_CHAIN, Warehouse
 
 
 def start_task_chain(
-    warehouse: Warehouse, every: str | None = None, clock: Callable[[], datetime] = datetime.now
+    warehouse: Warehouse,
+    every: str | None = None,
+    clock: Callable[[], datetime] = datetime.now,
+    log_exceptions: bool = True,
 ) -> StreamingQuery:
-    """Whenever any feed has new raw rows: validate them, then update the star schema, then log anomalies."""
+    """Whenever any feed has new raw rows, take them through :func:`run_chain`. Withdrawn loads are passed over."""
 
-    def run_chain(rows: DataFrame, run: int) -> None:
-        raw, run_time = split_by_feed(rows, FEEDS), clock()
-        insert_all_unseen(warehouse, run, {feed: first_valid_rows(raw[feed], feed) for feed in FEEDS})
-        load_star(warehouse, run, run_time, {feed: raw[feed].withColumn(RUN, F.lit(run)) for feed in FEEDS})
-        detect_order_anomalies(warehouse, run, run_time)
+    def apply_batch(rows: DataFrame, run: int) -> None:
+        run_chain(warehouse, run, split_by_feed(rows, FEEDS), clock(), log_exceptions)
 
     warehouse.record_options()
+    finish_withdrawal(warehouse, clock())
     star = [warehouse.dim_customers, warehouse.dim_products, warehouse.fact_orders]
-    writes = [*map(warehouse.validated, FEEDS), *star, warehouse.anomaly_log(ORDER_RULES)]
-    return start_job(warehouse, TASK_CHAIN, raw_streams(warehouse, FEEDS), run_chain, writes, every)
+    writes = [*map(warehouse.validated, FEEDS), *star, warehouse.dq_exception_log]
+    stream = raw_streams(warehouse, FEEDS).where(~is_withdrawn(warehouse))
+    return start_job(warehouse, TASK_CHAIN, stream, apply_batch, writes, every, repairs=warehouse.withdrawn_loads)
+
+
+def run_chain(
+    warehouse: Warehouse, run: int, raw: Mapping[Feed, DataFrame], run_time: datetime, log_exceptions: bool = True
+) -> None:
+    """Validate new raw rows load by load, then update the star schema, then log the anomalies that changed."""
+    insert_all_unseen(warehouse, run, {feed: first_valid_rows(raw[feed], feed) for feed in FEEDS})
+    numbered = {feed: rows.withColumn(RUN, F.lit(run)) for feed, rows in raw.items()}
+    steps = [partial(load_star, warehouse, run, run_time, numbered)]
+    if log_exceptions:
+        steps.append(partial(log_failures_by_load, warehouse, run, raw, run_time))
+    concurrently(warehouse.spark, steps)
+    detect(warehouse, run_time, run)
+    warehouse.compact()
 
 
 def start_validation(warehouse: Warehouse, feed: Feed, every: str | None = None) -> StreamingQuery:

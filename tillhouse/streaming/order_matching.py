@@ -37,8 +37,8 @@ class OrderMatching:
         self.within = within
         self.pairs = warehouse.table("live/order_item_pairs", f"{_ORDER_SCHEMA}, {_ITEM_SCHEMA}")
         self.overdue_orders = warehouse.table("live/orders_without_items", _ORDER_SCHEMA)
-        self.open_orders = warehouse.table("state/open_orders", f"{_ORDER_SCHEMA}, is_matched boolean")
-        self.open_items = warehouse.table("state/open_items", f"order_id string, {_ITEM_SCHEMA}")
+        self.open_orders = warehouse.state("state/open_orders", f"{_ORDER_SCHEMA}, is_matched boolean")
+        self.open_items = warehouse.state("state/open_items", f"order_id string, {_ITEM_SCHEMA}")
 
     def start(self, every: str | None = None) -> StreamingQuery:
         stream = raw_streams(self.warehouse, [ORDERS, ORDER_ITEMS])

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.feeds import LOADED_AT, ORDERS
 from tillhouse.functions.thresholds import MOMENTS, clearly_above, money_moments
-from tillhouse.layers.anomalies import HIGH_VALUE, as_findings, log_findings
+from tillhouse.layers.anomalies import HIGH_VALUE, as_findings
+from tillhouse.layers.anomaly_log import log_findings
 from tillhouse.layers.validation import chosen_rows, first_valid_rows
 from tillhouse.operators.joins import matching, skew_join, union_all
 from tillhouse.operators.merge import unseen_rows
@@ -26,7 +27,7 @@ _VALUE_ALERTS = "order_value_alerts"
 def daily_revenue(warehouse: Warehouse) -> RunTable:
     """The output of :func:`start_daily_revenue`."""
     schema = "order_date date, order_count bigint, revenue decimal(38,2), avg_order_value double"
-    return warehouse.table("live/daily_revenue", schema)
+    return warehouse.state("live/daily_revenue", schema)
 
 
 def start_daily_revenue(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -73,7 +74,7 @@ def start_value_alerts(
     """
     accepted = _accepted_orders(warehouse)
     schema = "load_date date, amounts bigint, cents decimal(38,0), squared_cents decimal(38,0)"
-    statistics = warehouse.table("state/order_value_moments", schema)
+    statistics = warehouse.state("state/order_value_moments", schema)
 
     def judge(rows: DataFrame, run: int) -> None:
         accepted.write(run, unseen_rows(accepted.read(), first_valid_rows(rows, ORDERS), "order_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,17 +14,26 @@ from tillhouse.concurrency import concurrently
 from tillhouse.feeds import LOADED_AT, Feed
 from tillhouse.functions.times import moment
 from tillhouse.operators.joins import union_all
+from tillhouse.sources.run_table import NO_RUN, RunTable
 from tillhouse.warehouse import Warehouse
 
 DELIVERIES = 3
 
 
-def time_slices(tables: Sequence[DataFrame], column: str, count: int) -> list[Column]:
-    """Conditions that cut the time span of the tables into ``count`` equal parts, oldest first."""
+def time_slices(tables: Sequence[DataFrame], column: str, count: int, after: datetime | None = None) -> list[Column]:
+    """Conditions that cut the time span of the tables into ``count`` equal parts, oldest first.
+
+    The first part reaches beyond ``after``, for which it takes in as many of the others as needed.
+    """
     first, last = union_all(rows.select(column) for rows in tables).agg(F.min(column), F.max(column)).first()
-    cuts = [] if first == last else [moment(first + (last - first) * i / count) for i in range(1, count)]
-    starts = [F.lit(True), *(F.col(column) >= cut for cut in cuts)]
-    ends = [*(F.col(column) < cut for cut in cuts), F.lit(True)]
+    cuts = [] if first == last else [first + (last - first) * i / count for i in range(1, count)]
+    return periods(column, [cut for cut in cuts if after is None or cut > after])
+
+
+def periods(column: str, cuts: Sequence[datetime]) -> list[Column]:
+    """Conditions for the times before the first of the ascending ``cuts``, between them, and from the last one on."""
+    starts = [F.lit(True), *(F.col(column) >= moment(cut) for cut in cuts)]
+    ends = [*(F.col(column) < moment(cut) for cut in cuts), F.lit(True)]
     return [start & end for start, end in zip(starts, ends)]
 
 
@@ -35,9 +45,33 @@ def replay(
 ) -> None:
     """Append ``raw`` to the warehouse's raw tables in load order, and let the job catch up after each delivery.
 
-    A load is never split. The job is stopped between deliveries and resumes from its checkpoint.
+    A load is never split. The job is stopped between deliveries and resumes from its checkpoint. Each feed goes on
+    after the last load that it holds, so a further call may have more loads or another number of ``deliveries``.
     """
-    for run, is_due in enumerate(time_slices(list(raw.values()), LOADED_AT, deliveries), start=1):
-        writes = (partial(warehouse.raw(feed).write, run, rows.where(is_due)) for feed, rows in raw.items())
-        concurrently(warehouse.spark, writes)
+    reached = {feed: _last_load(warehouse.raw(feed), rows) for feed, rows in raw.items()}
+    waiting = {
+        feed: rows.where(F.col(LOADED_AT) > moment(reached[feed])) if reached[feed] else rows
+        for feed, rows in raw.items()
+    }
+    # A stop can leave one feed ahead of the others, which must catch up with it before the job sees any of them.
+    furthest = max(filter(None, reached.values()), default=None)
+    if furthest and all(rows.isEmpty() for rows in waiting.values()):
         start(warehouse).awaitTermination()
+        return
+
+    def deliver(feed: Feed, is_due: Column) -> None:
+        table = warehouse.raw(feed)
+        table.write(table.next_run(), waiting[feed].where(is_due))
+
+    for is_due in time_slices(list(raw.values()), LOADED_AT, deliveries, furthest):
+        concurrently(warehouse.spark, (partial(deliver, feed, is_due) for feed in raw))
+        start(warehouse).awaitTermination()
+
+
+def _last_load(table: RunTable, recorded: DataFrame) -> datetime | None:
+    if table.last_run() == NO_RUN:
+        return None
+    last, count = table.read().agg(F.max(LOADED_AT), F.count("*")).first()
+    if last and recorded.where(F.col(LOADED_AT) <= moment(last)).count() != count:
+        raise ValueError(f"the loads up to {last} differ from those that were replayed into {table.path}")
+    return last

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,6 +40,18 @@ def split_by_feed(batch: DataFrame, feeds: Sequence[Feed]) -> dict[Feed, DataFra
     return {feed: stored.where(F.col("feed") == feed.name).select(*feed.columns, LOADED_AT) for feed in feeds}
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that first start inside the block keep their state in RocksDB, so that no backlog can fill the heap."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def start_job(
     warehouse: Warehouse,
     name: str,
@@ -47,11 +60,13 @@ def start_job(
     writes: Sequence[RunTable],
     every: str | None,
     output_mode: str = "append",
+    repairs: RunTable | None = None,
 ) -> StreamingQuery:
     """Call ``apply_batch(rows, run)`` whenever the stream has new rows.
 
     With ``every`` (such as ``"1 minute"``) the job keeps watching; without, it catches up and stops. After a stop
     Spark repeats the unfinished batch with the same rows and run, which the tables it ``writes`` take only once.
+    The runs of ``repairs`` were made by hand on the same tables while the job stood still, and are skipped.
     """
     checkpoint_dir = warehouse.checkpoint_dir(name)
     if not Folder(warehouse.spark, checkpoint_dir).exists():
@@ -61,8 +76,11 @@ def start_job(
                 raise ValueError(f"{table.path} was written by another job, or {checkpoint_dir} was lost")
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
+        run = BACKFILL_RUN + 1 + batch_id
+        for taken in repairs.runs() if repairs else ():
+            run += taken <= run
         with scratch_scope():
-            apply_batch(rows, BACKFILL_RUN + 1 + batch_id)
+            apply_batch(rows, run)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)

@@ -3,26 +3,37 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import asdict, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.feeds import ORDERS, Feed
+from tillhouse.feeds import FEEDS, ORDERS, Feed
 from tillhouse.options import Options
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.run_table import NO_RUN, RunTable
 from tillhouse.sources.scratch import new_path
 
+TASK_CHAIN = "task_chain"
+
 _ANOMALY_LOG = "governance/anomaly_log"
 
 
 class Warehouse:
-    """The tables below ``root``, by default a new folder in the cluster's shared folder."""
+    """The tables below ``root``. Without one they lie in the cluster's shared folder until the application ends.
+
+    ``prefix`` starts every name under which they are published, so that one catalog can hold several warehouses.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, options: Options = Options()) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, options: Options = Options(), prefix: str = ""
+    ) -> None:
         self.spark = spark
-        self.root = (root or new_path(spark, "warehouse")).rstrip("/")
+        self.root = root.rstrip("/") if root else _temporary_root(spark)
         self.options = options
+        self.prefix = prefix
+        self._is_temporary = not root
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, **changes: bool) -> Warehouse:
@@ -38,13 +49,42 @@ class Warehouse:
         elif conflicts := self.options.conflicts_with(recorded):
             raise ValueError(f"{self.root} was first loaded with another choice of {', '.join(conflicts)}")
 
+    def record_input(self, job: str, tables: Iterable[DataFrame], *settings: object) -> None:
+        """Remember what a job with fixed run numbers reads, and refuse other input, which it would take as done."""
+        if self._is_temporary:
+            return
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+        digest = repr([*(tuple(rows.agg(F.count("*"), F.sum(row_hash)).first()) for rows in tables), *settings])
+        recorded = self.table(f"governance/inputs/{job}", "digest string")
+        recorded.write(0, self.spark.sql("SELECT ? AS digest", [digest]))
+        if recorded.read().first().digest != digest:
+            raise ValueError(f"{job} has already run in {self.root} on other input; give it a new folder")
+
+    def last_delivery(self) -> int:
+        """The latest run that is complete in all five raw tables. A load writes to all, even if it has no rows."""
+        return min(self.raw(feed).last_run() for feed in FEEDS)
+
     def is_loaded(self) -> bool:
         """Whether any run has got as far as the fact."""
         return self.fact_orders.last_run() != NO_RUN
 
+    def is_kept_by_task_chain(self) -> bool:
+        """Whether the streaming chain maintains the later layers, which then have its run numbers."""
+        return Folder(self.spark, self.checkpoint_dir(TASK_CHAIN)).exists()
+
+    def compact(self, min_runs: int = 40) -> None:
+        """Fold each validated and curated table that has gathered ``min_runs`` runs, so that readers open few."""
+        for table in (*map(self.validated, FEEDS), self.dim_customers, self.dim_products, self.fact_orders):
+            if len(table.runs_since_snapshot()) >= min_runs:
+                table.compact()
+
     def table(self, name: str, schema: str, key: tuple[str, ...] = (), sorted_by: tuple[str, ...] = ()) -> RunTable:
         return RunTable(self.spark, f"{self.root}/{name}", schema, key, sorted_by)
 
+    def state(self, name: str, schema: str) -> RunTable:
+        """A table that a stream replaces again and again, and whose earlier contents nobody reads."""
+        return replace(self.table(name, schema), keeps_history=False)
+
     def checkpoint_dir(self, job: str) -> str:
         """Where a streaming job keeps its offsets: beside the tables, because they are only valid together."""
         return f"{self.root}/checkpoints/{job}"
@@ -81,9 +121,20 @@ class Warehouse:
 
     @property
     def quarantine(self) -> RunTable:
-        schema = "file_path string, line_no bigint, feed string, bad_column string, bad_value string, line_text string"
+        schema = """file_path string, line_no bigint, feed string, bad_column string, bad_value string,
+            line_text string, landed_at timestamp_ntz"""
         return self.table("governance/quarantine", schema)
 
+    @property
+    def replayed_lines(self) -> RunTable:
+        """The quarantined lines that were repaired and loaded after all, as they came."""
+        return self.table("governance/replayed_lines", self.quarantine.schema)
+
+    @property
+    def withdrawn_loads(self) -> RunTable:
+        """One period per run, whose loads are to be treated as if they had never arrived."""
+        return self.table("governance/withdrawn_loads", "loaded_from timestamp_ntz, loaded_before timestamp_ntz")
+
     @property
     def load_history(self) -> RunTable:
         schema = """file_path string, feed string, status string, data_lines bigint, rows_loaded bigint,
@@ -113,6 +164,11 @@ class Warehouse:
             detected_at timestamp_ntz, baseline_rows bigint"""
         return self.table(f"{_ANOMALY_LOG}/detector={detector}", schema)
 
+    def anomaly_runs(self, detector: str) -> RunTable:
+        """One row per finished run of a detector: its time, the state of the fact it saw, and its limits by type."""
+        schema = "detected_at timestamp_ntz, fact_run bigint, thresholds map<string, double>"
+        return self.table(f"governance/anomaly_runs/detector={detector}", schema)
+
     def detectors(self) -> list[str]:
         """The detectors that have written to the anomaly log."""
         names = Folder(self.spark, f"{self.root}/{_ANOMALY_LOG}").entries()
@@ -126,3 +182,11 @@ class Warehouse:
         if self._options_table.last_run() == NO_RUN:
             return None
         return Options(**json.loads(self._options_table.read().first().options))
+
+
+def _temporary_root(spark: SparkSession) -> str:
+    root = new_path(spark, "warehouse")
+    folder = Folder(spark, root)
+    folder.file_system.mkdirs(folder.path)
+    folder.file_system.deleteOnExit(folder.path)
+    return root

@@ -1,4 +1,4 @@
-"""The whole warehouse in one call: load, validate, curate, detect, publish.
+"""The whole warehouse in one call, or stage by stage: load, validate, curate, detect, publish.
 
 Each stage starts only after the one before has succeeded, and takes up its input where its own tables left off.
 Calling again therefore finishes a stopped run, processes new files, or does nothing.
@@ -13,20 +13,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.catalog import LayerAndName, publish_views
+from tillhouse.catalog import LayerAndName, name_tables, publish_views
 from tillhouse.concurrency import concurrently
-from tillhouse.feeds import FEEDS, ORDERS, Feed
-from tillhouse.layers.anomalies import detect_order_anomalies
+from tillhouse.detection import detect
+from tillhouse.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed
 from tillhouse.layers.dimensions import calendar
-from tillhouse.layers.exception_log import failed_checks
+from tillhouse.layers.exception_log import failed_checks, log_failures_by_load
 from tillhouse.layers.star import load_star
 from tillhouse.layers.validation import Intake, validate_new_rows
 from tillhouse.operators.joins import referenced_by, union_all
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.landing import FILES_PER_BATCH
 from tillhouse.sources.run_table import NO_RUN
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.streaming.landing import start_ingest
-from tillhouse.streaming.layers import TASK_CHAIN
 from tillhouse.streaming.runner import BACKFILL_RUN
 from tillhouse.warehouse import Warehouse
 
@@ -34,31 +33,35 @@ from tillhouse.warehouse import Warehouse
 def run_all(
     warehouse: Warehouse, landing_dir: str, run_time: datetime, manifest: DataFrame | None = None
 ) -> dict[LayerAndName, DataFrame]:
-    """Load all new files, and publish the marts and analytics views as of the day of ``run_time``."""
-    load_new_files(warehouse, landing_dir, run_time, manifest)
-    return publish_views(warehouse, run_time.date())
-
-
-def load_new_files(
-    warehouse: Warehouse, landing_dir: str, run_time: datetime, manifest: DataFrame | None = None
-) -> None:
-    """Take the files of ``landing_dir`` that were not loaded before through every stored layer."""
+    """Take the files that were not loaded before through every layer, and publish the views as of ``run_time``."""
     warehouse.record_options()
     start_ingest(warehouse, landing_dir, manifest=manifest).awaitTermination()
-    refresh_layers(warehouse, run_time)
+    return refresh_layers(warehouse, run_time)
 
 
 def watch(
-    warehouse: Warehouse, landing_dir: str, every: str = "1 minute", clock: Callable[[], datetime] = datetime.now
+    warehouse: Warehouse,
+    landing_dir: str,
+    every: str | None = "1 minute",
+    clock: Callable[[], datetime] = datetime.now,
+    manifest: DataFrame | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Keep looking for new files, and take them through every layer whenever there are some."""
+    """Keep looking for new files, take them through every layer, and keep all published names up to date.
+
+    A feed's files with one arrival time are a load, and an id keeps the passing row of its earliest load. So that no
+    load is judged by halves, a backlog is validated only after all its batches, and later batches take every new file.
+    Without ``every`` the job stops once it has caught up.
+    """
 
     def refresh() -> None:
-        refresh_layers(warehouse, clock())
+        refresh_layers(warehouse, clock(), by_load=True)
+        name_tables(warehouse)
 
     warehouse.record_options()
+    start_ingest(warehouse, landing_dir, manifest=manifest, files_per_batch=files_per_batch).awaitTermination()
     refresh()
-    return start_ingest(warehouse, landing_dir, every, after_load=refresh)
+    return start_ingest(warehouse, landing_dir, every, manifest=manifest, after_load=refresh, files_per_batch=None)
 
 
 def backfill_raw(warehouse: Warehouse, history: Mapping[Feed, DataFrame]) -> None:
@@ -67,28 +70,38 @@ def backfill_raw(warehouse: Warehouse, history: Mapping[Feed, DataFrame]) -> Non
     concurrently(warehouse.spark, writes)
 
 
-def refresh_layers(warehouse: Warehouse, run_time: datetime) -> None:
-    """Bring all later layers up to the latest run that is complete in all five raw tables."""
-    if Folder(warehouse.spark, warehouse.checkpoint_dir(TASK_CHAIN)).exists():
-        raise ValueError(f"{warehouse.root} is kept by the task chain, which numbers its runs in another way")
-    run = min(warehouse.raw(feed).last_run() for feed in FEEDS)
-    if run == NO_RUN:
-        return
-    # Runs that have reached the fact are done with, and need not even be listed.
-    consumed = NO_RUN if warehouse.options.reread_idle_feeds else warehouse.fact_orders.last_run()
-    raw = {feed: warehouse.raw(feed).written(after=consumed) for feed in FEEDS}
-    _validate(warehouse, run, run_time, raw)
-    curating = [partial(load_star, warehouse, run, run_time, raw), partial(_fill_calendar, warehouse, run)]
-    concurrently(warehouse.spark, curating)
-    detect_order_anomalies(warehouse, run, run_time)
+def refresh_layers(warehouse: Warehouse, run_time: datetime, by_load: bool = False) -> dict[LayerAndName, DataFrame]:
+    """Bring all later layers, and the views that the session has over them, up to date with the raw tables."""
+    validate(warehouse, run_time, by_load)
+    curate(warehouse, run_time)
+    detect(warehouse, run_time)
+    warehouse.compact()
+    return publish_views(warehouse, run_time.date())
+
+
+def curate(warehouse: Warehouse, run_time: datetime) -> None:
+    """Bring the dimensions and the fact up to the last finished validation."""
+    _refuse_task_chain(warehouse)
+    run = warehouse.dq_exception_log.last_run()
+    if run != NO_RUN:
+        tracked = (CUSTOMERS, PRODUCTS) if warehouse.options.track_corrections else ()
+        raw = {feed: warehouse.raw(feed).written(after=warehouse.fact_orders.last_run()) for feed in tracked}
+        steps = [partial(load_star, warehouse, run, run_time, raw), partial(_fill_calendar, warehouse, run)]
+        concurrently(warehouse.spark, steps)
+
 
+def validate(warehouse: Warehouse, run_time: datetime, by_load: bool = False) -> None:
+    """Validate the raw rows that each feed has not consumed yet, and log what fails.
 
-def _validate(warehouse: Warehouse, run: int, run_time: datetime, raw: Mapping[Feed, DataFrame]) -> None:
-    """The exception log is written last, so its runs are the ones for which this stage has finished."""
+    The exception log is written last, so its runs are the ones for which this stage has finished.
+    """
+    _refuse_task_chain(warehouse)
     log = warehouse.dq_exception_log
-    if log.holds(run):
+    run, finished = warehouse.last_delivery(), log.last_run()
+    if run <= finished:
         return
-    finished = log.last_run()
+    consumed = NO_RUN if warehouse.options.reread_idle_feeds else finished
+    raw = {feed: warehouse.raw(feed).written(after=consumed) for feed in FEEDS}
 
     def failures(intake: Intake) -> DataFrame:
         parents = {}
@@ -101,7 +114,17 @@ def _validate(warehouse: Warehouse, run: int, run_time: datetime, raw: Mapping[F
         return found.limit(0) if intake.used_fallback else found
 
     with scratch_scope():
-        log.write(run, union_all(map(failures, validate_new_rows(warehouse, run, raw, finished))))
+        intakes = validate_new_rows(warehouse, run, raw, finished, by_load)
+        if by_load:
+            new = {intake.feed: intake.raw.limit(0) if intake.used_fallback else intake.raw for intake in intakes}
+            log_failures_by_load(warehouse, run, new, run_time)
+        else:
+            log.write(run, union_all(map(failures, intakes)))
+
+
+def _refuse_task_chain(warehouse: Warehouse) -> None:
+    if warehouse.is_kept_by_task_chain():
+        raise ValueError(f"{warehouse.root} is kept by the task chain, which numbers its runs in another way")
 
 
 def _fill_calendar(warehouse: Warehouse, run: int) -> None:
