@@ -91,6 +91,14 @@ def test_every_complete_period_with_orders_is_learned_from(spark):
     assert sorted((CUTOFF - day).days for day in snapshot_days(orders, CUTOFF, 30))[:26] == [*range(0, 721, 30), 3030]
 
 
+def test_most_planted_tenfold_slips_score_among_the_highest_tenth(spark, exports):
+    shop, slipped = open_shop(spark, exports["sample"]), F.xxhash64("order_id") % 100 == 0
+    orders = shop.orders.withColumn("total_amount", F.col("total_amount") * F.when(slipped, 10).otherwise(1))
+    scored = score_orders(order_signals(orders, shop.items, shop.products, shop.customers, shop.activity))
+    scores = scored.select("outlier_score", slipped.alias("slipped")).toPandas()
+    assert (scores.outlier_score.rank(pct=True)[scores.slipped] > 0.9).mean() >= 0.6
+
+
 def test_an_ordinary_amount_for_far_too_little_is_an_outlier(spark):
     random = Random(8)
     quantities = {str(order): random.choice([1, 2, 4, 8, 16, 32]) for order in range(300)}
