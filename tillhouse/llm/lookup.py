@@ -1,8 +1,15 @@
-"""Bringing narrow results back to wide documents without moving the texts, where that is safe."""
+"""Bringing narrow results back to wide documents while moving as few texts as possible.
+
+A table that is measured to be small is broadcast. A larger one is joined by a shuffle, but a Bloom filter of its keys
+first lets the documents that it cannot list go round that shuffle. Only a table with too many keys for a filter of
+bounded size has all documents shuffled. The result is the same in every case.
+"""
 
 from __future__ import annotations
 
+import operator
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,29 +17,78 @@ from pyspark.sql import functions as F
 from tillhouse.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
+FILTER_BYTES = 64 << 20
+
+# The size of the bitmaps that Spark's bitmap_construct_agg builds. All bits of a key lie in one of them.
+_BLOCK_BITS = 1 << 15
+_BITS_SET_PER_KEY = 3
+# A filter with this much room per key passes 2% of the unlisted keys, and a crowded one 25%.
+_AMPLE_BITS_PER_KEY, _CROWDED_BITS_PER_KEY = 10, 3
 
 
 def look_up(docs: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, Column]:
     """``docs`` joined with a ``table`` of distinct keys and their values; and the value, null for unlisted keys."""
-    side = _join_side(table)
-    return docs.join(side, key == side[0], "left"), side[1]
+    joined = _joined(docs, key, table, "left")
+    return joined, F.col(joined.columns[-1])
 
 
 def only_listed(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The ``docs`` whose key occurs in the one column of ``keys``."""
-    side = _join_side(keys.distinct())
-    return docs.join(side, key == side[0], "left_semi")
+    return _joined(docs, key, keys.distinct(), "left_semi")
 
 
 def without_listed(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The ``docs`` whose key does not occur in the one column of ``keys``."""
-    side = _join_side(keys.distinct())
-    return docs.join(side, key == side[0], "left_anti")
+    return _joined(docs, key, keys.distinct(), "left_anti")
+
+
+def possibly_listed(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """What :func:`only_listed` gives and maybe more, without a shuffle: for rows that are aggregated before a join."""
+    return _joined(rows, key, keys.distinct(), "left_semi", exactly=False)
+
+
+def _joined(docs: DataFrame, key: Column, table: DataFrame, how: str, exactly: bool = True) -> DataFrame:
+    side = materialize(table)
+    n_keys, size = side.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    side = side.toDF(*map(_unused_name, side.columns))
+    same_key = key == F.col(side.columns[0])
+    if (size or 0) <= BROADCAST_BYTES:
+        return docs.join(F.broadcast(side), same_key, how)
+
+    suspects, unlisted = _screened(docs, key, side.select(side.columns[0]), n_keys)
+    joined = suspects.join(side, same_key, how) if exactly else suspects
+    if how == "left_semi":
+        return joined
+    no_values = (F.lit(None).cast(field.dataType) for field in joined.schema.fields[len(docs.columns) :])
+    return joined.union(unlisted.select("*", *no_values))
+
+
+def _screened(docs: DataFrame, key: Column, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
+    """The ``docs`` whose key may be among ``keys``, and those whose key is certainly not."""
+    if n_keys * _CROWDED_BITS_PER_KEY > 8 * FILTER_BYTES:
+        return docs, docs.limit(0)
+    n_blocks = -(-min(n_keys * _AMPLE_BITS_PER_KEY, 8 * FILTER_BYTES) // _BLOCK_BITS)
+    number, bitmap = _unused_name("block"), _unused_name("bitmap")
+    block, bits = _places(keys[0], n_blocks)
+    # Grouped before they are combined, the keys cost some bytes each instead of a whole filter per task.
+    marks = keys.select(block.alias(number), F.explode(F.array(*bits)).alias("bit")).repartition(number)
+    blocks = materialize(marks.groupBy(number).agg(F.bitmap_construct_agg("bit").alias(bitmap)))
+
+    def is_set(bit: Column) -> Column:
+        byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10).cast("int")
+        return F.getbit(byte, (bit % 8).cast("int")).eqNullSafe(1)
+
+    block, bits = _places(key, n_blocks)
+    probed = docs.join(F.broadcast(blocks), block == F.col(number), "left")
+    passes = reduce(operator.and_, map(is_set, bits))
+    return probed.where(passes).drop(number, bitmap), probed.where(~passes).drop(number, bitmap)
+
+
+def _places(key: Column, n_blocks: int) -> tuple[Column, list[Column]]:
+    """A key's block and its bits there. Hashed as text, equal numbers of different types agree."""
+    block, *bits = (F.xxhash64(F.lit(seed), key.cast("string")) for seed in range(_BITS_SET_PER_KEY + 1))
+    return F.pmod(block, F.lit(n_blocks)), [F.pmod(bit, F.lit(_BLOCK_BITS)) for bit in bits]
 
 
-def _join_side(table: DataFrame) -> DataFrame:
-    """The table under column names that no other has. It is broadcast if measured to be small, else shuffled."""
-    stored = materialize(table)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    renamed = stored.toDF(*(f"{name}_{uuid.uuid4().hex[:8]}" for name in stored.columns))
-    return F.broadcast(renamed) if size <= BROADCAST_BYTES else renamed
+def _unused_name(name: str) -> str:
+    return f"{name}_{uuid.uuid4().hex[:8]}"
