@@ -5,7 +5,7 @@ import random
 import re
 from collections import Counter
 
-from tests.llm.corpus import documents, keeps_extra_columns, odd_rows, write_corpus
+from tests.llm.corpus import documents, keeps_extra_columns, odd_rows, prose, write_corpus
 from tillhouse.llm import queries
 from tillhouse.llm.personal_data import Bootstrap, find_personal_data, redact
 
@@ -64,6 +64,14 @@ def test_patterns_find_identifiers_that_in_turn_teach_new_patterns(spark):
     assert learned(spark, texts, rules=Bootstrap(min_confidence=0.6)) == first | {"zoë_7731": 1}
 
 
+def test_a_word_that_precedes_anything_is_no_cue(spark):
+    texts = [prose(n, 100).replace(" ", " the ") for n in range(40)]
+    texts += [f"{word} {word}{n}@example.org" for word in ("the", "mail") for n in range(20)]
+    texts += ["the 2019-2020", "mail desk-4471"]
+    assert set(learned(spark, texts)) == {"desk-4471"}
+    assert set(learned(spark, texts, rules=Bootstrap(min_specificity=0))) == {"desk-4471", "2019-2020"}
+
+
 def test_repeats_of_one_seed_teach_nothing_but_listed_seeds_do(spark):
     texts = ["contact admin@example.org"] * 30 + ["contact desk-4471"] + [f"patient P-{n}00417" for n in range(6)]
     seeds = spark.createDataFrame([(f"P-{n}00417",) for n in range(5)], "value string")

@@ -3,7 +3,8 @@
 Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words around them are
 patterns, such as "reach me _". A pattern is trusted if most of the distinct identifiers that it frames are known; its
 other identifiers then become known too and vouch for further patterns (after Agichtein and Gravano, "Snowball", 2000).
-Everything here runs in Spark's own expressions, and only the matches are shuffled, never the texts.
+Patterns such as "the _", which frame ordinary words nearly all the time, are never trusted. Everything here runs in
+Spark's own expressions, and only matches and counts are shuffled, never the texts.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import let, own_columns, row_key
-from tillhouse.llm.lookup import look_up
-from tillhouse.operators.joins import skew_join
+from tillhouse.llm.lookup import look_up, possibly_listed
+from tillhouse.operators.joins import matching, skew_join
 from tillhouse.sources.scratch import materialize
 
 SEED_KINDS = ("email", "ip", "card", "phone")
@@ -33,6 +34,7 @@ _FORMS = {
 _IN_EVERY_FORM = "[0-9@_]"
 # A pattern's words lie within this many characters of the identifier.
 _CONTEXT_CHARS = 48
+_CONTEXT_WORD = r"\p{L}+"
 
 
 @dataclass(frozen=True)
@@ -41,13 +43,15 @@ class Bootstrap:
 
     A pattern needs ``min_support`` known identifiers and a confidence of ``min_confidence``: the summed scores of its
     distinct identifiers divided by their number plus one. Seeds score 1, others the confidence of their best trusted
-    pattern. Strings under ``min_length`` characters, such as years and version numbers, are no identifiers.
+    pattern. In the whole corpus it must also frame ``min_specificity`` possible identifiers for every word that it
+    frames. Strings under ``min_length`` characters, such as years and version numbers, are no identifiers.
     """
 
     iterations: int = 3
     min_support: int = 3
     min_confidence: float = 0.7
     min_length: int = 6
+    min_specificity: float = 0.02
 
 
 def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, rules: Bootstrap = Bootstrap()) -> DataFrame:
@@ -65,7 +69,7 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, rules: B
     is_seed = F.col("kind") != LEARNED_KIND
     known = mentions.where(is_seed).select("value")
     known = known if seeds is None else known.union(seeds.select("value"))
-    scores = _bootstrap(mentions.select(F.explode("patterns").alias("pattern"), "value"), known, rules)
+    scores = _bootstrap(_cue_edges(docs, mentions, rules), known, rules)
     learned = skew_join(mentions.where(~is_seed), scores, "value")
     found = mentions.where(is_seed).withColumn("confidence", F.lit(1.0)).unionByName(learned)
     return found.select("row_key.doc_id", "kind", "start", "end", "value", "confidence", "row_key")
@@ -104,9 +108,23 @@ def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.withColumn("text", text).select(own_columns(docs))
 
 
+def _cue_edges(docs: DataFrame, mentions: DataFrame, rules: Bootstrap) -> DataFrame:
+    """The distinct pairs of ``pattern`` and ``value``, for the specific patterns that could make some value known."""
+    is_open = (F.col("kind") == LEARNED_KIND).alias("is_open")
+    framed = mentions.select(F.explode("patterns").alias("pattern"), "value", "uses", is_open)
+    tallies = (F.sum("uses").alias("uses"), F.max("is_open").alias("is_open"))
+    edges = materialize(framed.groupBy("pattern", "value").agg(*tallies))
+    patterns = edges.groupBy("pattern").agg(F.count("*").alias("n_values"), *tallies)
+    promising = materialize(patterns.where(F.col("is_open") & (F.col("n_values") >= rules.min_support)))
+
+    around_words = possibly_listed(_patterns_around_words(docs), F.col("pattern"), promising.select("pattern"))
+    counted = promising.join(around_words.groupBy("pattern").count(), "pattern", "left").fillna({"count": 0})
+    specific = counted.where(F.col("uses") >= rules.min_specificity * F.col("count"))
+    return materialize(matching(edges, specific, "pattern").select("pattern", "value"))
+
+
 def _bootstrap(edges: DataFrame, seeds: DataFrame, rules: Bootstrap) -> DataFrame:
     """The ``confidence`` of each known ``value``, after passing scores back and forth between values and patterns."""
-    edges = materialize(edges.distinct())
     scores = materialize(seeds.distinct().withColumn("confidence", F.lit(1.0)))
     # Summed as decimals, scores do not depend on the order of the rows.
     confidence = F.sum(F.col("confidence").cast("decimal(10,9)")).cast("double") / (F.count("*") + 1)
@@ -120,11 +138,12 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, rules: Bootstrap) -> DataFram
 
 
 def _mentions(docs: DataFrame, min_length: int) -> DataFrame:
-    """The seeds and the possible identifiers outside them, each with its place and the patterns around it."""
+    """The seeds and the possible identifiers outside them, each with its place, its patterns and its ``uses``."""
     so_far = Window.partitionBy("row_key", "kind").orderBy("match_no").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int")
     # Repeated rows are folded before a document's matches meet in one task.
-    matches = _matches(docs).distinct().repartition("row_key")
+    matches = _matches(docs)
+    matches = matches.groupBy(matches.columns).agg(F.count("*").alias("uses")).repartition("row_key")
     placed = matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
 
     is_seed = F.col("kind") != LEARNED_KIND
@@ -133,7 +152,7 @@ def _mentions(docs: DataFrame, min_length: int) -> DataFrame:
     after_seeds = F.coalesce(F.max(F.when(is_seed, F.col("end"))).over(forwards) <= F.col("start"), F.lit(True))
     before_seeds = F.coalesce(F.min(F.when(is_seed, F.col("start"))).over(backwards) >= F.col("end"), F.lit(True))
     valid = placed.where(_is_valid(min_length)).withColumn("stands", is_seed | (after_seeds & before_seeds))
-    return valid.where("stands").select("row_key", "kind", "start", "end", "value", "patterns")
+    return valid.where("stands").select("row_key", "kind", "start", "end", "value", "patterns", "uses")
 
 
 def _matches(docs: DataFrame) -> DataFrame:
@@ -162,17 +181,29 @@ def _matches(docs: DataFrame) -> DataFrame:
 
 
 def _patterns(before: Column, after: Column) -> Column:
-    """The word before a slot, the two words before it, the words on both sides of it, and the two words after it."""
-    left, right = (F.regexp_extract_all(side, F.lit(r"\p{L}+"), 0) for side in (before, after))
+    """The patterns of a slot between two texts."""
+    left, right = (F.regexp_extract_all(side, F.lit(_CONTEXT_WORD), 0) for side in (before, after))
     far_left, near_left = F.try_element_at(left, F.lit(-2)), F.try_element_at(left, F.lit(-1))
-    near_right, far_right = F.get(right, 0), F.get(right, 1)
-    patterns = (
+    return F.array_compact(_frames(far_left, near_left, F.get(right, 0), F.get(right, 1)))
+
+
+def _patterns_around_words(docs: DataFrame) -> DataFrame:
+    """A row for each ``pattern`` of each word of the corpus, as if that word were an identifier."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_CONTEXT_WORD), 0)
+    padded = docs.select(F.concat(F.array_repeat(F.lit(None).cast("string"), 2), words).alias("words"))
+    shifted = (F.slice("words", 3 + shift, F.size("words") - 2) for shift in (-2, -1, 1, 2))
+    neighbours = padded.select(F.inline(F.arrays_zip(*shifted)))
+    return neighbours.select(F.explode(_frames(*map(F.col, neighbours.columns))).alias("pattern"))
+
+
+def _frames(far_left: Column, near_left: Column, near_right: Column, far_right: Column) -> Column:
+    """The word before a slot, the two before it, those on both sides, and the two after it; null for want of a word."""
+    return F.array(
         F.concat(near_left, F.lit(" _")),
         F.concat(far_left, F.lit(" "), near_left, F.lit(" _")),
         F.concat(near_left, F.lit(" _ "), near_right),
         F.concat(F.lit("_ "), near_right, F.lit(" "), far_right),
     )
-    return F.array_compact(F.array(*patterns))
 
 
 def _is_valid(min_length: int) -> Column:
