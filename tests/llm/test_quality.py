@@ -31,6 +31,14 @@ def test_signals_equal_brute_force(spark, tmp_path):
     assert not any(row.kept and row.base_failed for row in found)
 
 
+def test_windows_with_the_same_hash_are_told_apart(spark):
+    words = spark.range(400_000).select(F.md5(F.hex("id")).alias("word"))
+    alike = words.groupBy(F.hash(F.lit("a"), F.lit("b"), "word")).agg(F.collect_list("word").alias("words"))
+    one, other, *_ = alike.where("size(words) > 1").first().words
+    rows = [(0, f"a b {one} a b {other}", "s"), (1, f"a b {one} c a b {other} d a b {one}", "s")]
+    assert [row.n_repeat_words for row in judge_documents(documents(spark, rows)).sort("doc_id").collect()] == [0, 6]
+
+
 def test_each_rule_rejects_and_a_limit_that_is_met_is_kept(spark):
     half = prose("half", 25)
     texts = {

@@ -7,6 +7,7 @@ Everything here runs in Spark's own expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_START_BITS = 31
 # The prior counts as at least and at most this many documents.
 _PRIOR_STRENGTH = (2.0, 1000.0)
 
@@ -137,19 +139,36 @@ def _signals() -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Sorting brings equal windows side by side."""
-    n_windows = F.size(words) - (_WINDOW_WORDS - 1)
+    """How many words lie in a window that occurs more than once.
 
-    def window(start: Column) -> Column:
-        text = F.concat_ws(" ", *(F.get(words, start + step) for step in range(_WINDOW_WORDS)))
-        return F.struct(text.alias("text"), start.alias("start"))
+    Sorting brings equal windows side by side. All windows are first sorted as single numbers, a hash followed by the
+    start; only those that share their hash are then spelled out and compared.
+    """
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            return (one["text"] == F.get(ordered, at - 1)["text"]) | (one["text"] == F.get(ordered, at + 1)["text"])
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(_WINDOW_WORDS)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), _START_BITS) + start
 
-        return F.filter(ordered, has_twin)["start"]
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-    starts = let(F.sort_array(F.transform(F.sequence(F.lit(0), n_windows - 1), window)), repeated)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), hashed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, _START_BITS))
+    starts = _with_twins(F.transform(suspects, spelled_out), lambda one: one["text"])["start"]
     covered = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + (_WINDOW_WORDS - 1))))
     return F.size(F.array_distinct(covered))
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``values`` that share their ``key``, by which they must sort, with another."""
+
+    def neighbouring(ordered: Column) -> Column:
+        def has_twin(one: Column, at: Column) -> Column:
+            return key(one).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), neighbouring)
