@@ -89,3 +89,14 @@ def test_blocks_are_equal_and_every_prefix_of_the_schedule_has_the_weights(spark
 @pytest.mark.parametrize("n_slots", [1, 2, 6, 30_030, 10**12])
 def test_the_golden_step_visits_every_point(n_slots):
     assert math.gcd(golden_step(n_slots), n_slots) == 1
+
+
+@pytest.mark.parametrize("budget", [0.4, 2.3])
+def test_each_document_is_repeated_as_often_as_the_schedule_reads_it(spark, budget):
+    rows = [(n, prose(n, n % 40) if n else None, (None, "a", "a", "b", "")[n % 5]) for n in range(300)]
+    weights = spark.createDataFrame([(None, 1.0), ("a", 1.0), ("b", 9.0)], "source string, weight double")
+    mix = mix_sources(documents(spark, rows), weights, budget, max_epochs=4, block_words=64, seed=7)
+    taken = mix.usage().where("size > 0").collect()
+    wanted = Counter({row.doc_id: (2 * row.taken + row.size) // (2 * row.size) for row in taken})
+    assert Counter(row.doc_id for row in mix.documents().collect()) == wanted
+    assert len(set(wanted.values())) > 2

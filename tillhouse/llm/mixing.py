@@ -37,6 +37,7 @@ class Mix:
     docs: DataFrame
     sized: DataFrame
     schedule: DataFrame
+    seed: int
 
     def usage(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and ``target``, and how many of its words are ``taken``."""
@@ -47,13 +48,18 @@ class Mix:
     def documents(self) -> DataFrame:
         """The input rows with all their columns, once for every epoch that takes at least half of their words.
 
-        Rows that are equal in id, text and source get the mean of their numbers of copies, rounded.
+        Rows that are equal in id, text and source get the mean of their numbers of copies, rounded. A source is read
+        in the order of a hash, so its last draw tells each document whether it is taken: the texts meet one row per
+        source, not one per document, and stay where they are.
         """
         copies = F.round(F.sum("n_words") / F.first("size"))
         taken = self.schedule.groupBy("row_no").agg(copies.alias("copies"))
         per_row = self.sized.join(taken, "row_no", "left").fillna({"copies": 0})
-        per_key = per_row.groupBy("row_key").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
-        joined, count = look_up(self.docs, row_key("text", "source"), per_key.where("copies > 0"))
+        last_epochs = per_row.groupBy("origin", "row_key").agg(F.expr("int(round(avg(copies))) - 1 AS epoch"))
+        last_pass = F.max(F.struct("epoch", _draw(self.seed, F.col("epoch"), F.col("row_key")))).alias("last_pass")
+        joined, last = look_up(self.docs, _origin(), last_epochs.where("epoch >= 0").groupBy("origin").agg(last_pass))
+        in_last_epoch = _draw(self.seed, last["epoch"], row_key("text", "source")) <= last["draw"]
+        count = F.when(text_or_empty().rlike(WORD), last["epoch"] + in_last_epoch.cast("int"))
         return joined.select(F.inline(F.array_repeat(F.struct(*own_columns(self.docs)), count)))
 
 
@@ -82,8 +88,7 @@ def mix_sources(
     own. The plan depends on the rows and ``seed``, not on their partitioning. Other columns are ignored. No rows give
     an empty mix.
     """
-    # As a struct, a null source is an ordinary join key.
-    origin = F.struct("source").alias("origin")
+    origin = _origin()
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
     row_no = F.monotonically_increasing_id().alias("row_no")
     sizes = materialize(docs.select(row_no, row_key("text", "source"), "source", origin, size))
@@ -101,7 +106,7 @@ def mix_sources(
     slots = _ranked_slots(sources, overall["blocks_end"], overall["source_no"])
     schedule = _blocks(sized, max_epochs, block_words, seed).join(slots, ["source_no", "block"])
     columns = ("slot", "offset", "source", "doc_id", "epoch", "first_word", "n_words", "size", "row_no")
-    return Mix(docs, sized, schedule.select(*columns))
+    return Mix(docs, sized, schedule.select(*columns), seed)
 
 
 def golden_step(n_slots: int) -> int:
@@ -122,6 +127,16 @@ def golden_step(n_slots: int) -> int:
     return min(coprime, key=lambda step: (roughness(step), abs(step - ideal)))
 
 
+def _origin() -> Column:
+    """The source as a struct, which makes a null source an ordinary join key."""
+    return F.struct("source").alias("origin")
+
+
+def _draw(seed: int, epoch: Column, key: Column) -> Column:
+    """A document's place in the shuffled order of an epoch."""
+    return F.xxhash64(F.lit(seed), epoch, key).alias("draw")
+
+
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Each source's ``target``: its weight times a common level, or all that it can give if that is less.
 
@@ -160,7 +175,7 @@ def _blocks(sized: DataFrame, max_epochs: int, block_words: int, seed: int) -> D
         (max_epochs * (F.col("words_end") - F.col("source_size"))).alias("source_start"),
         F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))).alias("epoch"),
     )
-    shuffled = passes.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "row_key"))
+    shuffled = passes.withColumn("draw", _draw(seed, F.col("epoch"), F.col("row_key")))
     laid_out, _ = with_running_totals(shuffled, ["source_no", "epoch", "draw", "row_no"], {"so_far": "size"})
 
     start = F.col("so_far") - F.col("size") - F.col("source_start")
