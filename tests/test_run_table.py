@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -6,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 from tillhouse.sources.run_table import NO_RUN, RunTable
 from tillhouse.sources.scratch import materialize, scratch_scope, shared_folder
 
@@ -56,6 +57,23 @@ def test_a_run_replaces_all_rows_of_its_keys_also_after_compaction(warehouse, ro
     assert all("snapshot=2" in path for path in table.read(through=2).inputFiles())
 
 
+def test_a_monthly_table_follows_rows_across_months_and_prunes_by_month(spark, tmp_path):
+    table = RunTable(spark, str(tmp_path), "id string, day date", ("id",), ("day",), month_of="day")
+    first = [("a", "2024-01-31"), ("b", "2024-01-01"), ("c", None), ("d", "0001-01-01"), ("e", "9999-12-31")]
+    days = {}
+    for run, changes in enumerate([[], first, [], [("a", "2024-02-01")], [("c", "2024-02-29")]], 1):
+        table.write(run, frame(spark, changes, id="string", day="date").repartition(3))
+        table.compact(min_runs=4)
+        days.update(changes)
+        wanted = rows_of(frame(spark, days.items(), id="string", day="date"))
+        assert rows_of(table.read()) == rows_of(spark.sql(table.as_sql())) == wanted
+
+    january = table.read_with_month().where("year_month = 202401")
+    assert rows_of(january, "id") == [("b",)]
+    assert re.search(r"PartitionFilters: \[[^]]*year_month#\d+ = 202401", physical_plan(january))
+    assert len(list(tmp_path.glob("run_no=2/year_month=202401/*.parquet"))) == 1
+
+
 def test_replacing_drops_all_earlier_rows(warehouse, rows):
     table = warehouse.table("t", SCHEMA)
     table.write(1, rows(("a", 1)))

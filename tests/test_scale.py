@@ -9,7 +9,7 @@ from tests.support import physical_plan
 from tillhouse.feeds import ORDER_ITEMS, ORDERS
 from tillhouse.layers.star import order_fact
 from tillhouse.layers.validation import valid_rows
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import pruned_for, skew_join
 from tillhouse.operators.merge import unseen_rows
 from tillhouse.plans import quality
 from tillhouse.plans.shop import SECOND_RUN_FROM, open_shop
@@ -66,6 +66,14 @@ def test_a_small_batch_narrows_a_large_table_before_any_shuffle(spark):
     assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*Range \(0, 1000000000000", plan)
 
 
+def test_the_keys_of_a_small_batch_reach_the_scan(spark):
+    table = materialize(spark.range(1000))
+    pruned = pruned_for(table, spark.range(0, 2000, 50), "id")
+    assert re.search(r"PushedFilters: \[Or\(.*In\(id", physical_plan(pruned))
+    assert sorted(row.id for row in pruned.collect()) == list(range(0, 1000, 50))
+    assert [pruned_for(table, spark.range(size), "id").count() for size in (0, 200, 201)] == [0, 200, 1000]
+
+
 def test_copies_of_an_id_are_reduced_before_the_shuffle_and_the_batch_filter_reaches_the_scan(spark, exports):
     batch = open_shop(spark, exports["odd"]).two_batches(ORDERS, SECOND_RUN_FROM)[2]
     plan = physical_plan(valid_rows(batch, ORDERS))

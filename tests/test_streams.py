@@ -89,3 +89,18 @@ def test_revenue_follows_corrections_and_withdrawals_in_any_order(warehouse):
         orders.start_daily_revenue(warehouse).awaitTermination()
         totals.append(rows_of(orders.daily_revenue(warehouse).read(), "order_date", "order_count", "revenue"))
     assert totals == [[(None, 1, 40), (monday, 2, 30)], [(None, 1, 40), (tuesday, 1, 11)]]
+
+
+def test_order_streams_compact_what_they_reread_and_forget_superseded_versions(warehouse, monkeypatch):
+    for module in (orders, layers):
+        monkeypatch.setattr(module, "RUNS_PER_SNAPSHOT", 2)
+    for number in range(5):
+        append(warehouse, ORDERS, ("corrected", "1", None, number, day(number)), (number, "1", None, 10, day(number)))
+        for query in (orders.start_daily_revenue(warehouse), layers.start_validation(warehouse, ORDERS)):
+            query.awaitTermination()
+
+    assert rows_of(orders.daily_revenue(warehouse).read(), "order_count", "revenue") == [(6, 54)]
+    assert warehouse.spark.read.parquet(f"{warehouse.root}/state/order_versions/snapshot=4").count() == 5
+    validated = warehouse.validated(ORDERS)
+    assert rows_of(validated.read(), "total_amount") == [(0,), *[(10,)] * 5]
+    assert validated.runs_since_snapshot() == [5]

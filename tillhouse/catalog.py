@@ -46,6 +46,7 @@ def publish_tables(warehouse: Warehouse) -> None:
         warehouse.anomaly_log(detector).written().withColumn("detector", F.lit(detector))
         for detector in warehouse.detectors() or [ORDER_RULES]
     )
+    tables["fact_orders_by_month"] = warehouse.fact_orders.read_with_month()
     tables["quarantine"] = warehouse.quarantine.written()
     tables["load_history"] = warehouse.load_history.written()
     tables["validation_history"] = warehouse.validation_history.written()

@@ -119,6 +119,10 @@ def _is_eligible(feed: Feed, options: Options) -> Column:
 
 
 def _run_counts(warehouse: Warehouse, run: int, intakes: Sequence[Intake]) -> DataFrame:
+    """A run's counts. Table sizes carry on from the last recorded ones, so that no stored row is counted twice."""
+    history = warehouse.validation_history
+    recorded = history.last_run(through=run - 1)
+
     def tallies(intake: Intake) -> DataFrame:
         feed = intake.feed
         is_chosen = _is_eligible(feed, warehouse.options)
@@ -127,11 +131,12 @@ def _run_counts(warehouse: Warehouse, run: int, intakes: Sequence[Intake]) -> Da
             is_chosen.cast("int").alias("rows_chosen"),
             (is_chosen & feed.rule.passes).cast("int").alias("rows_valid"),
         )
-        inserted = warehouse.validated(feed).written(run - 1, run).selectExpr("1 AS rows_inserted")
-        stored = warehouse.validated(feed).read(run).selectExpr("1 AS table_rows")
+        added = warehouse.validated(feed).written(recorded, run)
+        inserted = added.selectExpr(f"int({RUN} = {run}) AS rows_inserted", "1 AS table_rows")
+        before = history.written(recorded - 1, recorded).where(F.col("source_table") == feed.raw_table)
         even_if_empty = warehouse.spark.sql("SELECT 0 AS rows_read")
         labels = {"source_table": F.lit(feed.raw_table), "used_fallback": F.lit(intake.used_fallback)}
-        return union_all([read, inserted, stored, even_if_empty]).withColumns(labels)
+        return union_all([read, inserted, before.select("table_rows"), even_if_empty]).withColumns(labels)
 
     sums = (F.sum(name).alias(name) for name in _COUNTS)
     return union_all(map(tallies, intakes)).groupBy("source_table", "used_fallback").agg(*sums).fillna(0)

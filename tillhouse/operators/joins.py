@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -15,6 +16,10 @@ _HOT_SHARE = 1e-4
 _HOT_ROWS = 2000
 _SAMPLED_SHARE = 0.01
 
+_FEW_ROWS = 200
+# Of a longer list, Parquet's page index is asked only about the span from its least to its greatest value.
+_KEYS_PER_LIST = 10
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
@@ -68,6 +73,19 @@ def referenced_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(batch.select(key).distinct(), key, "left_semi")
 
 
+def pruned_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A part of ``table`` with all rows whose key is in ``batch``: just those for a small batch, else the whole.
+
+    A join's keys never reach a Parquet scan, but literal ones do, and a table sorted by key then reads few pages.
+    """
+    found = batch.select(key).dropna().head(_FEW_ROWS + 1)
+    if len(found) > _FEW_ROWS:
+        return table
+    keys = sorted({row[0] for row in found})
+    lists = (F.col(key).isin(keys[at : at + _KEYS_PER_LIST]) for at in range(0, len(keys), _KEYS_PER_LIST))
+    return table.where(reduce(operator.or_, lists, F.lit(False)))
+
+
 def join_stored(batch: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """A left or anti join of a batch with a much larger table, where both have one row per key."""
     return batch.join(referenced_by(table, batch, key), key, how)

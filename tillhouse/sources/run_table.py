@@ -11,6 +11,7 @@ import logging
 import time
 import uuid
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,10 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.sources.folders import Folder
 
 RUN = "run_no"
+MONTH = "year_month"
 NO_RUN = -1
+# Tables that every run reads are compacted when they have gathered this many runs.
+RUNS_PER_SNAPSHOT = 40
 
 _SNAPSHOT = "snapshot"
 # The schemes of object stores that rename a folder by copying file after file.
@@ -38,7 +42,8 @@ class RunTable:
     """A stored table. With a ``key``, a run's rows replace all earlier rows that have the same key.
 
     An update thus costs as much as the rows it changes, however large the table is. Each file is ordered by the
-    columns ``sorted_by``, so that a filter on them skips most of its row groups and pages.
+    columns ``sorted_by``, so that a filter on them skips most of its row groups and pages. With a ``month_of``, a
+    date column, each run has one subfolder per month, such as ``year_month=202403``.
     """
 
     spark: SparkSession
@@ -47,6 +52,7 @@ class RunTable:
     key: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
     keeps_history: bool = True
+    month_of: str | None = None
 
     def write(self, run: int, rows: DataFrame) -> None:
         """Add the rows of a run, unless it is stored already."""
@@ -64,14 +70,14 @@ class RunTable:
                 oldest = own.pop(0)
                 oldest.file_system.delete(oldest.path, True)
 
-    def compact(self) -> None:
-        """Fold all runs into one snapshot, which spares readers the many small folders.
+    def compact(self, min_runs: int = 1, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once there are ``min_runs`` runs to open, fold all into one snapshot of the rows to ``keep``.
 
         The table's writer can carry on meanwhile: its new runs simply come after the snapshot.
         """
-        run = self.last_run()
-        if self.last_run(run - 1) != NO_RUN and run not in self._folders()[_SNAPSHOT]:
-            self._store(_SNAPSHOT, run, self.read(run))
+        runs = self.runs_since_snapshot()
+        if len(runs) >= max(min_runs, 1) and self.last_run(runs[-1] - 1) != NO_RUN:
+            self._store(_SNAPSHOT, runs[-1], keep(self.read(runs[-1])))
 
     def runs(self) -> list[int]:
         """The runs that have added rows, in order."""
@@ -100,6 +106,10 @@ class RunTable:
 
     def read(self, through: int | None = None) -> DataFrame:
         """The content of the table, now or as it was after the run ``through``."""
+        return self.read_with_month(through).drop(MONTH)
+
+    def read_with_month(self, through: int | None = None) -> DataFrame:
+        """:meth:`read` with the ``year_month`` of a monthly table. A filter on that opens no other month's files."""
         folders = self._folders(through)
         if folders[_SNAPSHOT]:
             oldest_run = folders[_SNAPSHOT][-1]
@@ -126,19 +136,24 @@ class RunTable:
         root, columns = Folder(self.spark, self.path).uri, ", ".join(StructType.fromDDL(self.schema).names)
         parts = [f"{_SNAPSHOT}={run}" for run in self._folders()[_SNAPSHOT][-1:]]
         parts += [f"{RUN}={run}" for run in self.runs_since_snapshot()]
+        if self.month_of:
+            # A run without rows has no month, and so no file.
+            parts = [part for part in parts if MONTH in "".join(Folder(self.spark, f"{self.path}/{part}").entries())]
         if not parts:
             return f"SELECT inline(cast(array() AS array<struct<{self.schema}>>))"
-        rows = f"parquet.`{root}/{{{','.join(parts)}}}`"
+        months = f"/{MONTH}=*" if self.month_of else ""
+        rows, later = (f"parquet.`{root}/{{{','.join(some)}}}{months}`" for some in (parts, parts[1:]))
         if not self.key or len(parts) == 1:
             return f"SELECT {columns} FROM {rows}"
-        key, run = ", ".join(self.key), "bigint(regexp_extract(_metadata.file_path, '=([0-9]+)/[^/]+$'))"
-        newest = f"SELECT {key}, max({run}) AS newest FROM parquet.`{root}/{{{','.join(parts[1:])}}}` GROUP BY {key}"
+        key, below_run = ", ".join(self.key), "/[^/]+" * (2 if self.month_of else 1)
+        run = f"bigint(regexp_extract(_metadata.file_path, '=([0-9]+){below_run}$'))"
+        newest = f"SELECT {key}, max({run}) AS newest FROM {later} GROUP BY {key}"
         joined = f"(SELECT *, {run} AS run FROM {rows}) LEFT JOIN ({newest}) USING ({key})"
         return f"SELECT {columns} FROM {joined} WHERE newest IS NULL OR newest = run"
 
     def written(self, after: int = NO_RUN, through: int | None = None) -> DataFrame:
         """The rows written by the runs in ``(after, through]``, each with its ``run_no``."""
-        return self._scan(RUN, [run for run in self._folders(through)[RUN] if run > after])
+        return self._scan(RUN, [run for run in self._folders(through)[RUN] if run > after]).drop(MONTH)
 
     def stream(self) -> DataFrame:
         """The rows of past and future runs as a stream."""
@@ -153,7 +168,7 @@ class RunTable:
         return {kind: sorted(runs) for kind, runs in found.items()}
 
     def _scan(self, kind: str, runs: list[int]) -> DataFrame:
-        schema = f"{self.schema}, {kind} bigint"
+        schema = f"{self.schema}, {kind} bigint" + (f", {MONTH} int" if self.month_of else "")
         if not runs:
             # The limit tells the optimizer that the table is empty, which removes every join with it.
             return self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
@@ -175,6 +190,11 @@ class RunTable:
         started = time.monotonic()
         pending, target = f"{self.path}/_pending/{uuid.uuid4().hex}", f"{self.path}/{kind}={run}"
         rows = rows.to(StructType.fromDDL(self.schema))
-        (rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows).write.parquet(pending)
+        partitions = [MONTH] if self.month_of else []
+        if self.month_of:
+            # Rebalancing gives each month a few large files, and splits a month that is too large for one task.
+            rows = rows.withColumn(MONTH, F.year(self.month_of) * 100 + F.month(self.month_of)).hint("rebalance", MONTH)
+        rows = rows.sortWithinPartitions(*partitions, *self.sorted_by) if self.sorted_by else rows
+        rows.write.partitionBy(*partitions).parquet(pending)
         Folder(self.spark, pending).rename(Folder(self.spark, target))
         _log.info("stored %s in %.1f s", target, time.monotonic() - started)

@@ -16,9 +16,11 @@ from tillhouse.feeds import CUSTOMERS, FEEDS, PRODUCTS, Feed
 from tillhouse.layers.dimensions import customer_history_changes, product_changes
 from tillhouse.layers.exception_log import log_failures_by_load
 from tillhouse.layers.star import load_star
-from tillhouse.layers.validation import first_valid_rows, insert_all_unseen, insert_unseen, valid_rows_per_load
+from tillhouse.layers.validation import first_valid_rows, insert_all_unseen, valid_rows_per_load
+from tillhouse.operators.joins import pruned_for
+from tillhouse.operators.merge import unseen_rows
 from tillhouse.rollback import finish_withdrawal, is_withdrawn
-from tillhouse.sources.run_table import RUN
+from tillhouse.sources.run_table import RUN, RUNS_PER_SNAPSHOT
 from tillhouse.streaming.runner import raw_stream, raw_streams, split_by_feed, start_job
 from tillhouse.warehouse import TASK_CHAIN, Warehouse
 
@@ -58,12 +60,13 @@ def run_chain(
 
 def start_validation(warehouse: Warehouse, feed: Feed, every: str | None = None) -> StreamingQuery:
     """Validate one feed load by load. Each id enters the validated table with its first passing row."""
+    table = warehouse.validated(feed)
 
     def validate(rows: DataFrame, run: int) -> None:
-        insert_unseen(warehouse, feed, run, first_valid_rows(rows, feed))
+        table.write(run, unseen_rows(pruned_for(table.read(), rows, feed.key), first_valid_rows(rows, feed), feed.key))
+        table.compact(RUNS_PER_SNAPSHOT)
 
-    stream = raw_stream(warehouse, feed)
-    return start_job(warehouse, f"validate_{feed.name}", stream, validate, [warehouse.validated(feed)], every)
+    return start_job(warehouse, f"validate_{feed.name}", raw_stream(warehouse, feed), validate, [table], every)
 
 
 def start_customer_history(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -72,6 +75,7 @@ def start_customer_history(warehouse: Warehouse, every: str | None = None) -> St
 
     def apply_changes(rows: DataFrame, run: int) -> None:
         dimension.write(run, customer_history_changes(dimension.read(), rows, warehouse.options.null_is_a_change))
+        dimension.compact(RUNS_PER_SNAPSHOT)
 
     return start_job(warehouse, "customer_history", raw_stream(warehouse, CUSTOMERS), apply_changes, [dimension], every)
 
@@ -82,5 +86,6 @@ def start_product_upsert(warehouse: Warehouse, every: str | None = None) -> Stre
 
     def upsert(rows: DataFrame, run: int) -> None:
         dimension.write(run, product_changes(dimension.read(), valid_rows_per_load(rows, PRODUCTS)))
+        dimension.compact(RUNS_PER_SNAPSHOT)
 
     return start_job(warehouse, "product_upsert", raw_stream(warehouse, PRODUCTS), upsert, [dimension], every)

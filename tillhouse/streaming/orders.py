@@ -14,10 +14,10 @@ from tillhouse.functions.thresholds import MOMENTS, clearly_above, money_moments
 from tillhouse.layers.anomalies import HIGH_VALUE, as_findings
 from tillhouse.layers.anomaly_log import log_findings
 from tillhouse.layers.validation import chosen_rows, first_valid_rows
-from tillhouse.operators.joins import matching, skew_join, union_all
+from tillhouse.operators.joins import matching, pruned_for, skew_join, union_all
 from tillhouse.operators.merge import unseen_rows
 from tillhouse.operators.ranking import with_running_totals
-from tillhouse.sources.run_table import RunTable
+from tillhouse.sources.run_table import RUNS_PER_SNAPSHOT, RunTable
 from tillhouse.streaming.runner import raw_stream, start_job
 from tillhouse.warehouse import Warehouse
 
@@ -34,19 +34,21 @@ def start_daily_revenue(warehouse: Warehouse, every: str | None = None) -> Strea
     """Keep revenue per order date current while orders arrive in any order, are corrected or become invalid.
 
     A batch takes back what its orders counted for so far and adds what they count for now; the totals are never
-    recomputed from all orders.
+    recomputed from all orders. Compaction forgets the versions that were superseded.
     """
     totals = daily_revenue(warehouse)
     schema = f"{ORDERS.schema}, replaced struct<order_date: date, total_amount: decimal(10,2)>"
-    versions = warehouse.table("state/order_versions", schema)
+    versions = warehouse.table("state/order_versions", schema, sorted_by=("order_id",))
 
     def update(rows: DataFrame, run: int) -> None:
-        versions.write(run, _newer_orders(versions.read().drop("replaced"), chosen_rows(rows, ORDERS)))
+        known = pruned_for(versions.read().drop("replaced"), rows, "order_id")
+        versions.write(run, _newer_orders(known, chosen_rows(rows, ORDERS)))
         changed = versions.written(run - 1, run)
         terms = [totals.read(run - 1), _counted(changed, 1), _counted(changed.select("replaced.*"), -1)]
         sums = (F.sum(name).alias(name) for name in ("order_count", "revenue"))
         days = union_all(terms).groupBy("order_date").agg(*sums).where("order_count > 0")
         totals.replace(run, days.selectExpr("*", "double(revenue) / order_count AS avg_order_value"))
+        versions.compact(RUNS_PER_SNAPSHOT, keep=lambda stored: chosen_rows(stored, ORDERS))
 
     return start_job(warehouse, "daily_revenue", raw_stream(warehouse, ORDERS), update, [versions, totals], every)
 
@@ -77,7 +79,8 @@ def start_value_alerts(
     statistics = warehouse.state("state/order_value_moments", schema)
 
     def judge(rows: DataFrame, run: int) -> None:
-        accepted.write(run, unseen_rows(accepted.read(), first_valid_rows(rows, ORDERS), "order_id"))
+        known = pruned_for(accepted.read(), rows, "order_id")
+        accepted.write(run, unseen_rows(known, first_valid_rows(rows, ORDERS), "order_id"))
         new = accepted.written(run - 1, run).withColumn("load_date", F.to_date(LOADED_AT))
         days = statistics.read(run - 1).unionByName(new.groupBy("load_date").agg(*money_moments("total_amount")))
         statistics.replace(run, days.groupBy("load_date").agg(*(F.sum(name).alias(name) for name in MOMENTS)))
@@ -86,6 +89,7 @@ def start_value_alerts(
         high = judged.where(clearly_above("total_amount", F.col("threshold_value")))
         findings = as_findings(high, F.lit("HIGH_ORDER_VALUE"), "order_id", "total_amount")
         log_findings(warehouse, _VALUE_ALERTS, run, findings, clock())
+        accepted.compact(RUNS_PER_SNAPSHOT)
 
     writes = [accepted, statistics, warehouse.anomaly_log(_VALUE_ALERTS)]
     return start_job(warehouse, _VALUE_ALERTS, raw_stream(warehouse, ORDERS), judge, writes, every)
@@ -105,7 +109,7 @@ def value_alerts(warehouse: Warehouse) -> DataFrame:
 
 def _accepted_orders(warehouse: Warehouse) -> RunTable:
     schema = f"order_id string, total_amount decimal(10,2), {LOADED_AT} timestamp_ntz"
-    return warehouse.table("state/accepted_orders", schema)
+    return warehouse.table("state/accepted_orders", schema, sorted_by=("order_id",))
 
 
 def _thresholds_by_day(days: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import FEEDS, ORDERS, Feed
 from tillhouse.options import Options
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.run_table import NO_RUN, RunTable
+from tillhouse.sources.run_table import NO_RUN, RUNS_PER_SNAPSHOT, RunTable
 from tillhouse.sources.scratch import new_path
 
 TASK_CHAIN = "task_chain"
@@ -72,11 +72,10 @@ class Warehouse:
         """Whether the streaming chain maintains the later layers, which then have its run numbers."""
         return Folder(self.spark, self.checkpoint_dir(TASK_CHAIN)).exists()
 
-    def compact(self, min_runs: int = 40) -> None:
+    def compact(self, min_runs: int = RUNS_PER_SNAPSHOT) -> None:
         """Fold each validated and curated table that has gathered ``min_runs`` runs, so that readers open few."""
         for table in (*map(self.validated, FEEDS), self.dim_customers, self.dim_products, self.fact_orders):
-            if len(table.runs_since_snapshot()) >= min_runs:
-                table.compact()
+            table.compact(min_runs)
 
     def table(self, name: str, schema: str, key: tuple[str, ...] = (), sorted_by: tuple[str, ...] = ()) -> RunTable:
         return RunTable(self.spark, f"{self.root}/{name}", schema, key, sorted_by)
@@ -93,7 +92,7 @@ class Warehouse:
         return self.table(f"raw/{feed.name}", f"{feed.schema}, file_path string")
 
     def validated(self, feed: Feed) -> RunTable:
-        return self.table(f"validated/{feed.name}", feed.schema)
+        return self.table(f"validated/{feed.name}", feed.schema, sorted_by=(feed.key,))
 
     @property
     def dim_customers(self) -> RunTable:
@@ -113,11 +112,11 @@ class Warehouse:
 
     @property
     def fact_orders(self) -> RunTable:
-        """Keyed by order, so that a run replaces all rows of the orders it touches."""
+        """Keyed by order, so that a run replaces all rows of the orders it touches, and stored by order month."""
         schema = """order_id string, order_item_id string, customer_sk bigint, product_sk bigint, customer_id string,
             product_id string, order_date date, quantity bigint, total_amount decimal(10,2)"""
         key = () if self.options.append_fact else ("order_id",)
-        return self.table("curated/fact_orders", schema, key, sorted_by=("order_date",))
+        return replace(self.table("curated/fact_orders", schema, key, sorted_by=("order_date",)), month_of="order_date")
 
     @property
     def quarantine(self) -> RunTable:
