@@ -13,10 +13,18 @@ from tillhouse.concurrency import concurrently
 from tillhouse.feeds import LOADED_AT, USER_ACTIVITY
 from tillhouse.functions.times import as_event_time, from_event_time, microseconds, moment, time_slot
 from tillhouse.operators.joins import referenced_by, union_all
+from tillhouse.session import configured
 from tillhouse.sources.run_table import RunTable
-from tillhouse.streaming.runner import raw_stream, start_job, state_on_disk
+from tillhouse.streaming.runner import raw_stream, start_job
 from tillhouse.warehouse import Warehouse
 
+# With its state in RocksDB, no backlog can fill the heap of a stream's executors.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 def unique_activity(warehouse: Warehouse) -> RunTable:
     """The output of :func:`start_activity_dedup`."""
@@ -121,5 +129,5 @@ def start_burst_alerts(
             # Spark only commits its state for a batch that is consumed, even if the output is stored already.
             rows.write.format("noop").mode("append").save()
 
-    with state_on_disk(warehouse.spark):
+    with configured(warehouse.spark, _STATE_ON_DISK):
         return start_job(warehouse, "activity_bursts", bursts, store, [alerts], every, output_mode="update")
