@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import frame, physical_plan, rows_of
+from tillhouse.sources import run_table
 from tillhouse.sources.run_table import NO_RUN, RunTable
 from tillhouse.sources.scratch import materialize, scratch_scope, shared_folder
 
@@ -57,13 +58,16 @@ def test_a_run_replaces_all_rows_of_its_keys_also_after_compaction(warehouse, ro
     assert all("snapshot=2" in path for path in table.read(through=2).inputFiles())
 
 
-def test_a_monthly_table_follows_rows_across_months_and_prunes_by_month(spark, tmp_path):
+@pytest.mark.parametrize("fold", [2, 40])
+def test_a_monthly_table_follows_rows_across_months_and_prunes_by_month(spark, tmp_path, monkeypatch, fold):
+    monkeypatch.setattr(run_table, "RUNS_PER_FOLD", fold)
     table = RunTable(spark, str(tmp_path), "id string, day date", ("id",), ("day",), month_of="day")
     first = [("a", "2024-01-31"), ("b", "2024-01-01"), ("c", None), ("d", "0001-01-01"), ("e", "9999-12-31")]
     days = {}
     for run, changes in enumerate([[], first, [], [("a", "2024-02-01")], [("c", "2024-02-29")]], 1):
         table.write(run, frame(spark, changes, id="string", day="date").repartition(3))
-        table.compact(min_runs=4)
+        if run == 4:
+            table.compact()
         days.update(changes)
         wanted = rows_of(frame(spark, days.items(), id="string", day="date"))
         assert rows_of(table.read()) == rows_of(spark.sql(table.as_sql())) == wanted
@@ -74,6 +78,42 @@ def test_a_monthly_table_follows_rows_across_months_and_prunes_by_month(spark, t
     assert len(list(tmp_path.glob("run_no=2/year_month=202401/*.parquet"))) == 1
 
 
+def opened_folders(rows):
+    return {Path(path).parent.name for path in rows.inputFiles()}
+
+
+def test_readers_open_few_folders_and_still_know_the_run_of_every_row(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr(run_table, "RUNS_PER_FOLD", 3)
+    table, runs = warehouse.table("t", f"{SCHEMA}, record variant"), range(0, 28, 2)
+    for run in runs:
+        table.write(run, rows(("a", run)).withColumn("record", F.expr("to_variant_object(struct(n))")))
+
+    assert opened_folders(table.read()) == {"run_no=0", "span=2_18", "span=20_24", "run_no=26"}
+    assert opened_folders(table.written(4, 22)) == {"run_no=6", "span=8_12", "span=14_18", "run_no=20", "run_no=22"}
+    assert rows_of(table.written(4, 22), "n", "run_no") == [(run, run) for run in range(6, 23, 2)]
+    assert rows_of(table.read(), "n") == rows_of(spark.sql(table.as_sql()), "n") == [(run,) for run in runs]
+
+
+def test_the_newest_run_of_a_key_wins_inside_a_span(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr(run_table, "RUNS_PER_FOLD", 3)
+    table = warehouse.table("t", SCHEMA, key=("id",))
+    for run, ids in enumerate(["abcd", "bcd", "cd", "", "d"]):
+        table.write(run, rows(*((one, run) for one in ids)))
+    assert "span=1_3" in opened_folders(table.read())
+    assert rows_of(table.read()) == rows_of(spark.sql(table.as_sql())) == [("a", 0), ("b", 1), ("c", 2), ("d", 4)]
+    assert rows_of(table.read(through=1)) == [("a", 0), ("b", 1), ("c", 1), ("d", 1)]
+
+
+def test_a_large_table_is_rewritten_only_once_it_has_grown(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(run_table, "RUNS_PER_FOLD", 2)
+    table, waiting = warehouse.table("t", SCHEMA), []
+    for run, size in enumerate([20_000, 1, 1, 1, 10_000, 1]):
+        table.write(run, spark.range(0, size, numPartitions=1).selectExpr("md5(string(id)) AS id", "1 AS n"))
+        table.compact_if_due()
+        waiting.append(len(table.runs_since_snapshot()))
+    assert waiting == [1, 2, 3, 4, 5, 0] and table.read().count() == 30_004
+
+
 def test_replacing_drops_all_earlier_rows(warehouse, rows):
     table = warehouse.table("t", SCHEMA)
     table.write(1, rows(("a", 1)))

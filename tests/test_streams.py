@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 
 from tests.support import raw_frame, rows_of
 from tillhouse.feeds import ORDER_ITEMS, ORDERS, USER_ACTIVITY
+from tillhouse.sources import run_table
 from tillhouse.streaming import activity, layers, orders
 from tillhouse.streaming.order_matching import OrderMatching
 from tillhouse.streaming.runner import raw_stream, start_job
@@ -92,8 +93,7 @@ def test_revenue_follows_corrections_and_withdrawals_in_any_order(warehouse):
 
 
 def test_order_streams_compact_what_they_reread_and_forget_superseded_versions(warehouse, monkeypatch):
-    for module in (orders, layers):
-        monkeypatch.setattr(module, "RUNS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(run_table, "RUNS_PER_FOLD", 2)
     for number in range(5):
         append(warehouse, ORDERS, ("corrected", "1", None, number, day(number)), (number, "1", None, 10, day(number)))
         for query in (orders.start_daily_revenue(warehouse), layers.start_validation(warehouse, ORDERS)):

@@ -70,7 +70,7 @@ def check(spark: SparkSession, arguments: Namespace) -> None:
 
 def compact(spark: SparkSession, arguments: Namespace) -> None:
     """Fold the runs of the validated and curated tables into one snapshot each, to speed up reading."""
-    _loaded_warehouse(spark, arguments).compact(min_runs=1)
+    _loaded_warehouse(spark, arguments).compact()
 
 
 def run(spark: SparkSession, arguments: Namespace) -> None:

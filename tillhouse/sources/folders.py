@@ -32,6 +32,10 @@ class Folder:
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         return [posixpath.basename(path) for path in listing.splitlines()]
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self.file_system.getContentSummary(self.path).getLength()
+
     def rename(self, target: Folder) -> None:
         """Move the folder to a place that is still free."""
         if target.exists() or not self.file_system.rename(self.path, target.path):

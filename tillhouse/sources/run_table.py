@@ -3,6 +3,9 @@
 Each run writes one ``run_no=<n>`` folder under a hidden name and then renames it. A folder that exists is
 therefore complete, and a repeated run finds its work done. Nothing is overwritten. Like Spark's streaming
 checkpoints, this needs one writer per table and a file system with atomic renames; others are refused.
+
+Every 40 runs are also copied into one ``span=<first>_<last>`` folder, every 40 spans into a longer one, and so on. The
+folders that a reader opens, and the copies of a row, thus grow only with the logarithm of the number of runs.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import logging
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +27,12 @@ from tillhouse.sources.folders import Folder
 RUN = "run_no"
 MONTH = "year_month"
 NO_RUN = -1
-# Tables that every run reads are compacted when they have gathered this many runs.
-RUNS_PER_SNAPSHOT = 40
+RUNS_PER_FOLD = 40
 
 _SNAPSHOT = "snapshot"
+_SPAN = "span"
+# Rewriting a whole table is worth its cost once the later runs hold this share of the bytes of its bulk.
+_GROWTH_PER_SNAPSHOT = 0.25
 # The schemes of object stores that rename a folder by copying file after file.
 _WITHOUT_ATOMIC_RENAME = ("s3", "s3a", "s3n", "gs", "oss", "wasb", "wasbs", "swift")
 
@@ -57,6 +62,7 @@ class RunTable:
     def write(self, run: int, rows: DataFrame) -> None:
         """Add the rows of a run, unless it is stored already."""
         self._commit(RUN, run, rows)
+        self._gather_spans()
 
     def replace(self, run: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table as of a run, unless that has been done.
@@ -70,21 +76,29 @@ class RunTable:
                 oldest = own.pop(0)
                 oldest.file_system.delete(oldest.path, True)
 
-    def compact(self, min_runs: int = 1, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Once there are ``min_runs`` runs to open, fold all into one snapshot of the rows to ``keep``.
+    def compact(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Fold all runs into one snapshot of the rows to ``keep``.
 
         The table's writer can carry on meanwhile: its new runs simply come after the snapshot.
         """
-        runs = self.runs_since_snapshot()
-        if len(runs) >= max(min_runs, 1) and self.last_run(runs[-1] - 1) != NO_RUN:
-            self._store(_SNAPSHOT, runs[-1], keep(self.read(runs[-1])))
+        *_, later = self._layers()
+        if later:
+            self._store(_SNAPSHOT, later[-1], keep(self.read(later[-1])))
+
+    def compact_if_due(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Every 40 runs, :meth:`compact` if the table has grown by a quarter. A trickle never rewrites a large one."""
+        kind, bulk, later = self._layers()
+        if later and len(self.runs_since_snapshot()) % RUNS_PER_FOLD == 0:
+            grown = sum(self._size(*part) for part in self._cover(later).items())
+            if grown >= _GROWTH_PER_SNAPSHOT * self._size(kind, bulk):
+                self.compact(keep)
 
     def runs(self) -> list[int]:
         """The runs that have added rows, in order."""
         return self._folders()[RUN]
 
     def runs_since_snapshot(self) -> list[int]:
-        """The runs that a reader has to open one by one."""
+        """The runs that no snapshot holds yet."""
         folders = self._folders()
         return [run for run in folders[RUN] if run > max(folders[_SNAPSHOT], default=NO_RUN)]
 
@@ -110,20 +124,13 @@ class RunTable:
 
     def read_with_month(self, through: int | None = None) -> DataFrame:
         """:meth:`read` with the ``year_month`` of a monthly table. A filter on that opens no other month's files."""
-        folders = self._folders(through)
-        if folders[_SNAPSHOT]:
-            oldest_run = folders[_SNAPSHOT][-1]
-            oldest = self._scan(_SNAPSHOT, [oldest_run])
-        elif self.key and folders[RUN]:
-            oldest_run = folders[RUN][0]
-            oldest = self._scan(RUN, [oldest_run])
-        else:
-            return self._scan(RUN, folders[RUN]).drop(RUN)
-
-        later_runs = [run for run in folders[RUN] if run > oldest_run]
+        kind, bulk, later_runs = self._layers(through)
+        if kind == RUN and not self.key:
+            return self._scan_runs(bulk + later_runs).drop(RUN)
+        oldest = self._scan(kind, bulk)
         if not later_runs:
             return oldest.drop(RUN)
-        later = self._scan(RUN, later_runs)
+        later = self._scan_runs(later_runs)
         rows = oldest.unionByName(later)
         if self.key:
             # Only the keys of the later runs are aggregated; the bulk of the table is just probed.
@@ -134,26 +141,35 @@ class RunTable:
     def as_sql(self) -> str:
         """A query for the present content that any session can run, to define a view in the catalog."""
         root, columns = Folder(self.spark, self.path).uri, ", ".join(StructType.fromDDL(self.schema).names)
-        parts = [f"{_SNAPSHOT}={run}" for run in self._folders()[_SNAPSHOT][-1:]]
-        parts += [f"{RUN}={run}" for run in self.runs_since_snapshot()]
-        if self.month_of:
-            # A run without rows has no month, and so no file.
-            parts = [part for part in parts if MONTH in "".join(Folder(self.spark, f"{self.path}/{part}").entries())]
-        if not parts:
+        months, below_run = (f"/{MONTH}=*", "/[^/]+/[^/]+") if self.month_of else ("", "/[^/]+")
+        run_in_path = f"bigint(regexp_extract(_metadata.file_path, '=([0-9]+){below_run}$'))"
+
+        def select(kind: str, labels: Sequence[int | str]) -> str:
+            parts = [f"{kind}={label}" for label in labels]
+            # In a monthly table a run without rows has no month, and so no file.
+            parts = [part for part in parts if not months or MONTH in "".join(self._folder(part).entries())]
+            files = f"parquet.`{root}/{{{','.join(parts)}}}{months}`"
+            return f"SELECT {columns}, {RUN if kind == _SPAN else run_in_path} AS run FROM {files}" if parts else ""
+
+        kind, bulk, later_runs = self._layers()
+        later = " UNION ALL ".join(filter(None, (select(*part) for part in self._cover(later_runs).items())))
+        rows = " UNION ALL ".join(filter(None, (select(kind, bulk), later)))
+        if not rows:
             return f"SELECT inline(cast(array() AS array<struct<{self.schema}>>))"
-        months = f"/{MONTH}=*" if self.month_of else ""
-        rows, later = (f"parquet.`{root}/{{{','.join(some)}}}{months}`" for some in (parts, parts[1:]))
-        if not self.key or len(parts) == 1:
-            return f"SELECT {columns} FROM {rows}"
-        key, below_run = ", ".join(self.key), "/[^/]+" * (2 if self.month_of else 1)
-        run = f"bigint(regexp_extract(_metadata.file_path, '=([0-9]+){below_run}$'))"
-        newest = f"SELECT {key}, max({run}) AS newest FROM {later} GROUP BY {key}"
-        joined = f"(SELECT *, {run} AS run FROM {rows}) LEFT JOIN ({newest}) USING ({key})"
+        if not self.key or not later:
+            return f"SELECT {columns} FROM ({rows})"
+        key = ", ".join(self.key)
+        joined = f"({rows}) LEFT JOIN (SELECT {key}, max(run) AS newest FROM ({later}) GROUP BY {key}) USING ({key})"
         return f"SELECT {columns} FROM {joined} WHERE newest IS NULL OR newest = run"
 
     def written(self, after: int = NO_RUN, through: int | None = None) -> DataFrame:
         """The rows written by the runs in ``(after, through]``, each with its ``run_no``."""
-        return self._scan(RUN, [run for run in self._folders(through)[RUN] if run > after]).drop(MONTH)
+        return self._scan_runs([run for run in self._folders(through)[RUN] if run > after]).drop(MONTH)
+
+    def was_replaced(self, after: int) -> bool:
+        """Whether a later run has replaced the content, so that :meth:`written` does not show all that changed."""
+        folders = self._folders()
+        return any(run > after and run not in folders[RUN] for run in folders[_SNAPSHOT])
 
     def stream(self) -> DataFrame:
         """The rows of past and future runs as a stream."""
@@ -167,13 +183,57 @@ class RunTable:
                 found[kind].append(int(number))
         return {kind: sorted(runs) for kind, runs in found.items()}
 
-    def _scan(self, kind: str, runs: list[int]) -> DataFrame:
-        schema = f"{self.schema}, {kind} bigint" + (f", {MONTH} int" if self.month_of else "")
-        if not runs:
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def _size(self, kind: str, labels: Sequence[int | str]) -> int:
+        return sum(self._folder(f"{kind}={label}").size() for label in labels)
+
+    def _layers(self, through: int | None = None) -> tuple[str, list[int], list[int]]:
+        """The kind and run, if any, of the bulk, which is the last snapshot or else the first run; and later runs."""
+        folders = self._folders(through)
+        kind, bulk = (_SNAPSHOT, folders[_SNAPSHOT][-1:]) if folders[_SNAPSHOT] else (RUN, folders[RUN][:1])
+        return kind, bulk, [run for run in folders[RUN] if run > bulk[0]]
+
+    def _gather_spans(self) -> None:
+        """Store the latest complete span of every length, where it is missing."""
+        *_, runs = self._layers()
+        length = RUNS_PER_FOLD
+        while length <= len(runs):
+            members = runs[: len(runs) - len(runs) % length][-length:]
+            label = f"{members[0]}_{members[-1]}"
+            if not self._folder(f"{_SPAN}={label}").exists():
+                self._store(_SPAN, label, self._scan_runs(members))
+            length *= RUNS_PER_FOLD
+
+    def _cover(self, runs: list[int]) -> dict[str, list[int | str]]:
+        """By kind, the labels of the fewest single runs and spans that hold just these consecutive ``runs``."""
+        names = Folder(self.spark, self.path).entries() if len(runs) >= RUNS_PER_FOLD else []
+        spans = (map(int, name.partition("=")[2].split("_")) for name in names if name.startswith(f"{_SPAN}="))
+        furthest = dict(sorted((first, last) for first, last in spans if last <= runs[-1]))
+        cover, reached = {RUN: [], _SPAN: []}, NO_RUN
+        for run in runs:
+            if run > reached and run in furthest:
+                reached = furthest[run]
+                cover[_SPAN].append(f"{run}_{reached}")
+            elif run > reached:
+                cover[RUN].append(run)
+        return cover
+
+    def _scan_runs(self, runs: list[int]) -> DataFrame:
+        cover = self._cover(runs)
+        singles = self._scan(RUN, cover[RUN])
+        return singles.unionByName(self._scan(_SPAN, cover[_SPAN])) if cover[_SPAN] else singles
+
+    def _scan(self, kind: str, labels: Sequence[int | str]) -> DataFrame:
+        origin = f"{RUN} bigint, {_SPAN} string" if kind == _SPAN else f"{kind} bigint"
+        schema = f"{self.schema}, {origin}" + (f", {MONTH} int" if self.month_of else "")
+        if not labels:
             # The limit tells the optimizer that the table is empty, which removes every join with it.
             return self.spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{kind}={run}" for run in runs)).withColumnRenamed(kind, RUN)
+        rows = reader.parquet(*(f"{self.path}/{kind}={label}" for label in labels))
+        return rows.drop(_SPAN) if kind == _SPAN else rows.withColumnRenamed(kind, RUN)
 
     def _commit(self, kind: str, run: int, rows: DataFrame) -> bool:
         if self.path.partition("://")[0] in _WITHOUT_ATOMIC_RENAME:
@@ -186,14 +246,16 @@ class RunTable:
         self._store(kind, run, rows)
         return True
 
-    def _store(self, kind: str, run: int, rows: DataFrame) -> None:
+    def _store(self, kind: str, label: int | str, rows: DataFrame) -> None:
         started = time.monotonic()
-        pending, target = f"{self.path}/_pending/{uuid.uuid4().hex}", f"{self.path}/{kind}={run}"
-        rows = rows.to(StructType.fromDDL(self.schema))
+        pending, target = f"{self.path}/_pending/{uuid.uuid4().hex}", f"{self.path}/{kind}={label}"
+        rows = rows.to(StructType.fromDDL(f"{self.schema}, {RUN} bigint" if kind == _SPAN else self.schema))
         partitions = [MONTH] if self.month_of else []
         if self.month_of:
             # Rebalancing gives each month a few large files, and splits a month that is too large for one task.
             rows = rows.withColumn(MONTH, F.year(self.month_of) * 100 + F.month(self.month_of)).hint("rebalance", MONTH)
+        elif kind == _SPAN:
+            rows = rows.hint("rebalance")
         rows = rows.sortWithinPartitions(*partitions, *self.sorted_by) if self.sorted_by else rows
         rows.write.partitionBy(*partitions).parquet(pending)
         Folder(self.spark, pending).rename(Folder(self.spark, target))

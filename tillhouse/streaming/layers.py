@@ -20,7 +20,7 @@ from tillhouse.layers.validation import first_valid_rows, insert_all_unseen, val
 from tillhouse.operators.joins import pruned_for
 from tillhouse.operators.merge import unseen_rows
 from tillhouse.rollback import finish_withdrawal, is_withdrawn
-from tillhouse.sources.run_table import RUN, RUNS_PER_SNAPSHOT
+from tillhouse.sources.run_table import RUN
 from tillhouse.streaming.runner import raw_stream, raw_streams, split_by_feed, start_job
 from tillhouse.warehouse import TASK_CHAIN, Warehouse
 
@@ -55,7 +55,7 @@ def run_chain(
         steps.append(partial(log_failures_by_load, warehouse, run, raw, run_time))
     concurrently(warehouse.spark, steps)
     detect(warehouse, run_time, run)
-    warehouse.compact()
+    warehouse.compact_if_due()
 
 
 def start_validation(warehouse: Warehouse, feed: Feed, every: str | None = None) -> StreamingQuery:
@@ -64,7 +64,7 @@ def start_validation(warehouse: Warehouse, feed: Feed, every: str | None = None)
 
     def validate(rows: DataFrame, run: int) -> None:
         table.write(run, unseen_rows(pruned_for(table.read(), rows, feed.key), first_valid_rows(rows, feed), feed.key))
-        table.compact(RUNS_PER_SNAPSHOT)
+        table.compact_if_due()
 
     return start_job(warehouse, f"validate_{feed.name}", raw_stream(warehouse, feed), validate, [table], every)
 
@@ -75,7 +75,7 @@ def start_customer_history(warehouse: Warehouse, every: str | None = None) -> St
 
     def apply_changes(rows: DataFrame, run: int) -> None:
         dimension.write(run, customer_history_changes(dimension.read(), rows, warehouse.options.null_is_a_change))
-        dimension.compact(RUNS_PER_SNAPSHOT)
+        dimension.compact_if_due()
 
     return start_job(warehouse, "customer_history", raw_stream(warehouse, CUSTOMERS), apply_changes, [dimension], every)
 
@@ -86,6 +86,6 @@ def start_product_upsert(warehouse: Warehouse, every: str | None = None) -> Stre
 
     def upsert(rows: DataFrame, run: int) -> None:
         dimension.write(run, product_changes(dimension.read(), valid_rows_per_load(rows, PRODUCTS)))
-        dimension.compact(RUNS_PER_SNAPSHOT)
+        dimension.compact_if_due()
 
     return start_job(warehouse, "product_upsert", raw_stream(warehouse, PRODUCTS), upsert, [dimension], every)

@@ -17,7 +17,7 @@ from tillhouse.layers.validation import chosen_rows, first_valid_rows
 from tillhouse.operators.joins import matching, pruned_for, skew_join, union_all
 from tillhouse.operators.merge import unseen_rows
 from tillhouse.operators.ranking import with_running_totals
-from tillhouse.sources.run_table import RUNS_PER_SNAPSHOT, RunTable
+from tillhouse.sources.run_table import RunTable
 from tillhouse.streaming.runner import raw_stream, start_job
 from tillhouse.warehouse import Warehouse
 
@@ -48,7 +48,7 @@ def start_daily_revenue(warehouse: Warehouse, every: str | None = None) -> Strea
         sums = (F.sum(name).alias(name) for name in ("order_count", "revenue"))
         days = union_all(terms).groupBy("order_date").agg(*sums).where("order_count > 0")
         totals.replace(run, days.selectExpr("*", "double(revenue) / order_count AS avg_order_value"))
-        versions.compact(RUNS_PER_SNAPSHOT, keep=lambda stored: chosen_rows(stored, ORDERS))
+        versions.compact_if_due(keep=lambda stored: chosen_rows(stored, ORDERS))
 
     return start_job(warehouse, "daily_revenue", raw_stream(warehouse, ORDERS), update, [versions, totals], every)
 
@@ -89,7 +89,7 @@ def start_value_alerts(
         high = judged.where(clearly_above("total_amount", F.col("threshold_value")))
         findings = as_findings(high, F.lit("HIGH_ORDER_VALUE"), "order_id", "total_amount")
         log_findings(warehouse, _VALUE_ALERTS, run, findings, clock())
-        accepted.compact(RUNS_PER_SNAPSHOT)
+        accepted.compact_if_due()
 
     writes = [accepted, statistics, warehouse.anomaly_log(_VALUE_ALERTS)]
     return start_job(warehouse, _VALUE_ALERTS, raw_stream(warehouse, ORDERS), judge, writes, every)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import FEEDS, ORDERS, Feed
 from tillhouse.options import Options
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.run_table import NO_RUN, RUNS_PER_SNAPSHOT, RunTable
+from tillhouse.sources.run_table import NO_RUN, RunTable
 from tillhouse.sources.scratch import new_path
 
 TASK_CHAIN = "task_chain"
@@ -72,10 +72,15 @@ class Warehouse:
         """Whether the streaming chain maintains the later layers, which then have its run numbers."""
         return Folder(self.spark, self.checkpoint_dir(TASK_CHAIN)).exists()
 
-    def compact(self, min_runs: int = RUNS_PER_SNAPSHOT) -> None:
-        """Fold each validated and curated table that has gathered ``min_runs`` runs, so that readers open few."""
-        for table in (*map(self.validated, FEEDS), self.dim_customers, self.dim_products, self.fact_orders):
-            table.compact(min_runs)
+    def compact(self) -> None:
+        """Fold the runs of each validated and curated table into one snapshot."""
+        for table in self._merged_tables():
+            table.compact()
+
+    def compact_if_due(self) -> None:
+        """:meth:`compact` those tables that have grown enough to make it worth while."""
+        for table in self._merged_tables():
+            table.compact_if_due()
 
     def table(self, name: str, schema: str, key: tuple[str, ...] = (), sorted_by: tuple[str, ...] = ()) -> RunTable:
         return RunTable(self.spark, f"{self.root}/{name}", schema, key, sorted_by)
@@ -177,6 +182,9 @@ class Warehouse:
     def _options_table(self) -> RunTable:
         return self.table("governance/options", "options string")
 
+    def _merged_tables(self) -> list[RunTable]:
+        return [*map(self.validated, FEEDS), self.dim_customers, self.dim_products, self.fact_orders]
+
     def _recorded_options(self) -> Options | None:
         if self._options_table.last_run() == NO_RUN:
             return None

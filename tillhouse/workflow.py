@@ -75,7 +75,7 @@ def refresh_layers(warehouse: Warehouse, run_time: datetime, by_load: bool = Fal
     validate(warehouse, run_time, by_load)
     curate(warehouse, run_time)
     detect(warehouse, run_time)
-    warehouse.compact()
+    warehouse.compact_if_due()
     return publish_views(warehouse, run_time.date())
 
 
