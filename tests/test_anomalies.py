@@ -1,18 +1,24 @@
 import statistics
+from datetime import datetime
 from decimal import Decimal
 from random import Random
 
 import pytest
 
 from tests.support import expected, frame, rows_of, write_export
+from tillhouse.detection import ORDER_RULES, detect, logged_order_anomalies
+from tillhouse.layers import anomaly_log
 from tillhouse.layers.anomalies import order_findings
 from tillhouse.plans import anomalies
+from tillhouse.sources.run_table import RunTable
+
+FACT = dict(order_id="string", order_item_id="string", quantity="bigint", total_amount="decimal(10,2)")
+NOW = datetime(2025, 1, 1)
 
 
 def findings(spark, measures):
     rows = [(f"{number:02}", None, quantity, amount) for number, (quantity, amount) in enumerate(measures)]
-    types = dict(order_id="string", order_item_id="string", quantity="bigint", total_amount="decimal(10,2)")
-    return rows_of(order_findings(frame(spark, rows, **types)), "anomaly_type", "business_key", "threshold_value")
+    return rows_of(order_findings(frame(spark, rows, **FACT)), "anomaly_type", "business_key", "threshold_value")
 
 
 def test_equal_values_only_meet_the_top_tenth_rule(spark):
@@ -33,6 +39,45 @@ def test_an_empty_fact_writes_no_log(spark, exports, warehouse):
     assert warehouse.detectors() == []
 
 
+def assert_detects_as_if_afresh(warehouse):
+    detect(warehouse, NOW)
+    columns = ("anomaly_type", "business_key", "order_item_id", "metric_value", "threshold_value")
+    wanted = rows_of(order_findings(warehouse.fact_orders.read()), *columns)
+    assert rows_of(logged_order_anomalies(warehouse), *columns) == list(map(pytest.approx, wanted))
+
+
+def test_a_small_run_compares_only_changed_orders_and_those_between_the_limits(spark, warehouse, monkeypatch):
+    compared, balance = [], anomaly_log._balance
+    monkeypatch.setattr(anomaly_log, "_balance", lambda terms: compared.append(terms.count()) or balance(terms))
+    backfill = [(f"{n:04}", "1", 40 if n % 20 == 0 else 1, (n // 3) ** 3 // 1000) for n in range(2000)]
+    corrected = [("1999", "1", 1, 5), ("0020", "1", 1, 0), ("0020", "2", 41, 0)]
+    for run, rows in enumerate([backfill, [("new", "1", 99, 300_000)], corrected], 1):
+        warehouse.fact_orders.write(run, frame(spark, rows, **FACT))
+        assert_detects_as_if_afresh(warehouse)
+    assert max(compared) < 40 and logged_order_anomalies(warehouse).count() > 400
+
+
+def test_findings_are_put_right_after_a_stop_and_after_a_replaced_fact(spark, warehouse, monkeypatch):
+    fact, write = warehouse.fact_orders, RunTable.write
+    usual = [(f"{n:02}", "1", None, 500 if n > 47 else n) for n in range(50)]
+
+    def stopping_before_the_record(table, run, rows):
+        if table == warehouse.anomaly_runs(ORDER_RULES):
+            raise OSError
+        write(table, run, rows)
+
+    fact.write(1, frame(spark, usual, **FACT))
+    detect(warehouse, NOW)
+    fact.write(2, frame(spark, [("slip", "1", None, 90_000)], **FACT))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(RunTable, "write", stopping_before_the_record)
+        detect(warehouse, NOW)
+    fact.write(3, frame(spark, [("slip", "1", 1, 9)], **FACT))
+    assert_detects_as_if_afresh(warehouse)
+    fact.replace(4, frame(spark, usual[:-1], **FACT))
+    assert_detects_as_if_afresh(warehouse)
+
+
 def test_busy_customers_are_logged_once(spark, exports, warehouse):
     for _ in range(2):
         anomalies.anomaly_high_customer_activity(spark, exports["odd"], warehouse.root)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillhouse.operators.ranking import (
-    in_top_tile,
     overall_top_with_ties,
     tile_of,
+    top_tile,
     top_with_ties,
     with_row_number,
     with_running_totals,
@@ -47,8 +47,9 @@ def test_tiles_equal_ntile(spark, count):
 @pytest.mark.parametrize("few_rows", [0, 10_000])
 def test_the_top_tile_can_end_inside_a_tie(amounts, few_rows):
     tiled = amounts.withColumn("tile", F.ntile(10).over(Window.orderBy(F.desc("amount"), "id", "part")))
-    found = amounts.where(in_top_tile(amounts, 10, "amount", ["id", "part"], few_rows))
-    assert rows_of(found) == rows_of(tiled.where("tile = 1").drop("tile"))
+    is_inside, least = top_tile(amounts, 10, "amount", ["id", "part"], few_rows)
+    assert rows_of(amounts.where(is_inside)) == rows_of(tiled.where("tile = 1").drop("tile"))
+    assert (least,) == min(rows_of(amounts.where(is_inside), "amount"))
 
 
 @pytest.mark.parametrize("k", [1, 5])

@@ -27,8 +27,9 @@ def detect(warehouse: Warehouse, run_time: datetime, run: int | None = None) ->
     # Only their run tells the copies of a row in an appended fact apart.
     fact = table.written(through=run) if warehouse.options.append_fact else table.read(run).select(*JUDGED_COLUMNS)
     with scratch_scope():
-        if judged_fact_run(warehouse, ORDER_RULES) < run:
-            judge_fact(warehouse, fact, run_time, run)
+        judged = judged_fact_run(warehouse, ORDER_RULES)
+        if judged < run:
+            judge_fact(warehouse, fact, run_time, run, _changed_orders(warehouse, judged, run))
         if warehouse.options.flag_busy_customers and judged_fact_run(warehouse, CUSTOMER_ACTIVITY) < run:
             has_orders = F.lit(not fact.isEmpty())
             events = (warehouse.validated(feed).read(run).where(has_orders) for feed in (ORDERS, USER_ACTIVITY))
@@ -40,11 +41,17 @@ def is_up_to_date(warehouse: Warehouse) -> bool:
     return judged_fact_run(warehouse, ORDER_RULES) == warehouse.fact_orders.last_run()
 
 
-def judge_fact(warehouse: Warehouse, fact: DataFrame, run_time: datetime, fact_run: int = NO_RUN) -> None:
+def judge_fact(
+    warehouse: Warehouse,
+    fact: DataFrame,
+    run_time: datetime,
+    fact_run: int = NO_RUN,
+    changed_orders: DataFrame | None = None,
+) -> None:
     """Apply the three order rules to a stored ``fact``. An empty one writes nothing, unless findings have to go."""
     if warehouse.anomaly_log(ORDER_RULES).last_run() != NO_RUN or not fact.isEmpty():
         findings, thresholds = judge_orders(fact)
-        log_changes(warehouse, ORDER_RULES, findings, run_time, thresholds, fact_run)
+        log_changes(warehouse, ORDER_RULES, findings, run_time, thresholds, fact_run, changed_orders)
 
 
 def judge_customers(
@@ -81,3 +88,11 @@ def finding_histories(warehouse: Warehouse, last_run_time: datetime) -> DataFram
             (F.max("detected_at") == moment(last_run_time)).alias("still_open"),
         )
     )
+
+
+def _changed_orders(warehouse: Warehouse, since: int, run: int) -> DataFrame | None:
+    """The ids of the orders whose fact rows were written after the run ``since``; None where that can be all."""
+    fact = warehouse.fact_orders
+    if since == NO_RUN or warehouse.options.append_fact or fact.was_replaced(after=since):
+        return None
+    return fact.written(since, run).select("order_id")

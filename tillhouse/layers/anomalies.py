@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
 from tillhouse.functions.thresholds import SigmaRule
-from tillhouse.operators.ranking import in_top_tile
+from tillhouse.operators.ranking import top_tile
 from tillhouse.sources.run_table import RUN
 
 JUDGED_COLUMNS = ("order_id", "order_item_id", "quantity", "total_amount")
@@ -49,15 +49,15 @@ def order_findings(fact: DataFrame) -> DataFrame:
 
 
 def judge_orders(fact: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
-    """The findings about the fact, and the threshold of each anomaly type that has one.
+    """The findings about the fact, and per anomaly type the value at which its findings begin.
 
     The limits are worked out first, and one scan then applies all three rules. The fact is never shuffled, but it
     is read several times, so pass a stored one.
     """
     thresholds = fact.agg(HIGH_VALUE.aggregate("total_amount"), HIGH_QUANTITY.aggregate("quantity"))
     row_id = [name for name in ("order_id", "order_item_id", RUN) if name in fact.columns]
-    (value_limit, quantity_limit), in_top_tenth = concurrently(
-        fact.sparkSession, [thresholds.first, lambda: in_top_tile(fact, 10, "total_amount", row_id)]
+    (value_limit, quantity_limit), (in_top_tenth, tenth_from) = concurrently(
+        fact.sparkSession, [thresholds.first, lambda: top_tile(fact, 10, "total_amount", row_id)]
     )
     too_valuable, too_many = F.col("total_amount") > value_limit, F.col("quantity") > quantity_limit
     hits = F.array(
@@ -67,7 +67,8 @@ def judge_orders(fact: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
     )
     flagged = fact.where(too_valuable | too_many | in_top_tenth).select("order_id", "order_item_id", F.inline(hits))
     findings = as_findings(flagged.dropna(subset="rule"), F.col("rule"), "order_id", "metric")
-    return findings, {"HIGH_ORDER_VALUE": value_limit, "HIGH_QUANTITY": quantity_limit}
+    limits = {"HIGH_ORDER_VALUE": value_limit, "HIGH_QUANTITY": quantity_limit, "TOP_10_PERCENT_ORDERS": tenth_from}
+    return findings, {rule: None if limit is None else float(limit) for rule, limit in limits.items()}
 
 
 def with_anomaly_flags(fact: DataFrame, findings: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.sources.run_table import NO_RUN, RUN
 from tillhouse.warehouse import Warehouse
 
+Thresholds = Mapping[str, float | None]
+
 _FINDING = ("anomaly_type", "business_key", "order_item_id", "metric_value")
 _COLUMNS = ("anomaly_id", *_FINDING, "threshold_value", "anomaly_flag", "anomaly_reason", "detected_at")
 _SIGN = "if(anomaly_flag = 'YES', 1, -1)"
@@ -35,17 +37,29 @@ def log_changes(
     detector: str,
     findings: DataFrame,
     run_time: datetime,
-    thresholds: Mapping[str, float | None] | None = None,
+    thresholds: Thresholds | None = None,
     fact_run: int = NO_RUN,
+    changed_keys: DataFrame | None = None,
 ) -> None:
-    """Make ``findings`` the ones that stand, as the detector's next run. Repeating that adds no entry."""
-    log = warehouse.anomaly_log(detector)
+    """Make ``findings`` the ones that stand, as the detector's next run. Repeating that adds no entry.
+
+    A caller may list the ``changed_keys`` whose rows differ from those of the last finished run. Then only their
+    findings, and those between a rule's old and new threshold, are shuffled to be compared with the log.
+    """
+    log, runs = warehouse.anomaly_log(detector), warehouse.anomaly_runs(detector)
     run = log.next_run()
-    log_findings(warehouse, detector, run, findings if run == 1 else _changes(log.read(), findings), run_time)
+    if run > 1:
+        undone = log.read().select(*_FINDING, "anomaly_reason", (-F.expr(_SIGN)).alias("change"))
+        terms = union_all([findings.withColumn("change", F.lit(1)), undone])
+        # After a stop between the two writes below, the log follows thresholds that were never recorded.
+        if changed_keys is not None and runs.last_run() == run - 1:
+            terms = _in_doubt(terms, changed_keys, runs.written(after=run - 2).first().thresholds, thresholds)
+        findings = _balance(terms)
+    log_findings(warehouse, detector, run, findings, run_time)
     record = warehouse.spark.sql(
         "SELECT ? AS fact_run, from_json(?, 'map<string, double>') AS thresholds", [fact_run, json.dumps(thresholds)]
     )
-    warehouse.anomaly_runs(detector).write(run, record.withColumn("detected_at", moment(run_time)))
+    runs.write(run, record.withColumn("detected_at", moment(run_time)))
 
 
 def judged_fact_run(warehouse: Warehouse, detector: str) -> int:
@@ -86,19 +100,29 @@ def findings_by_run(warehouse: Warehouse, detector: str) -> DataFrame:
     return _as_found(warehouse, skew_join(found, warehouse.anomaly_runs(detector).written().select(RUN, record), RUN))
 
 
-def _changes(logged: DataFrame, findings: DataFrame) -> DataFrame:
-    """The entries that turn what stands in the log into ``findings``. Equal findings each count."""
-    undone = logged.select(*_FINDING, "anomaly_reason", (-F.expr(_SIGN)).alias("change"))
+def _in_doubt(findings: DataFrame, changed_keys: DataFrame, before: Thresholds, now: Thresholds) -> DataFrame:
+    """The findings that can have appeared or gone. Every other one is about the same row and beyond both thresholds."""
+    is_settled = F.lit(False)
+    for anomaly_type, threshold in now.items():
+        if threshold is not None and before.get(anomaly_type) is not None:
+            beyond_both = F.col("metric_value") > max(threshold, before[anomaly_type])
+            is_settled |= (F.col("anomaly_type") == anomaly_type) & beyond_both
+    changed = changed_keys.toDF("business_key").distinct().withColumn("is_changed", F.lit(True))
+    return skew_join(findings, changed, "business_key", "left").where(F.col("is_changed") | ~is_settled)
+
+
+def _balance(terms: DataFrame) -> DataFrame:
+    """The entries that the log needs for each finding's summed ``change``. Equal findings each count."""
     details = (F.max(name).alias(name) for name in ("anomaly_reason", "threshold_value", "baseline_rows"))
-    both = union_all([findings.withColumn("change", F.lit(1)), undone])
-    balance = both.groupBy(*_FINDING).agg(F.sum("change").alias("change"), *details)
+    balance = terms.groupBy(*_FINDING).agg(F.sum("change").alias("change"), *details)
     flags = F.expr("array_repeat(if(change > 0, 'YES', 'NO'), int(abs(change)))")
     return balance.withColumn("anomaly_flag", F.explode(flags))
 
 
 def _as_found(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    threshold = _kept(warehouse, F.expr("coalesce(record.thresholds[anomaly_type], threshold_value)"))
-    stamps = {"threshold_value": threshold, "detected_at": F.col("record.detected_at")}
+    # A rule that goes by rank records where it ends, but shows no threshold.
+    threshold = F.expr("nvl2(threshold_value, coalesce(record.thresholds[anomaly_type], threshold_value), NULL)")
+    stamps = {"threshold_value": _kept(warehouse, threshold), "detected_at": F.col("record.detected_at")}
     return entries.withColumns(stamps).select(*_COLUMNS)
 
 

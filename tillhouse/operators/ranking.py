@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -54,11 +54,13 @@ def tile_of(row_number: Column, count: int, tiles: int) -> Column:
     return (F.when(in_larger < larger_tiles, in_larger).otherwise(in_smaller) + 1).cast("int")
 
 
-def in_top_tile(rows: DataFrame, tiles: int, by: str, ties: Sequence[str], few_rows: int = _FEW_ROWS) -> Column:
-    """A condition for exactly the rows that ``ntile(tiles)`` puts first by descending ``by``, then by ``ties``.
+def top_tile(
+    rows: DataFrame, tiles: int, by: str, ties: Sequence[str], few_rows: int = _FEW_ROWS
+) -> tuple[Column, Total | None]:
+    """A condition for exactly the rows that ``ntile(tiles)`` puts first, and the least ``by`` among them, if any.
 
-    ``by`` is a number that is never null. A histogram shows the narrow band of values in which the tile ends,
-    and only that band is ranked to find the tile's last row.
+    The order is by descending ``by``, a number that is never null, and then by ``ties``. A histogram shows the narrow
+    band of values in which the tile ends, and only that band is ranked to find the tile's last row.
     """
     band_no = F.signum(by) * F.floor(F.log1p(F.abs(by)) * _BANDS_PER_E)
     bands = rows.groupBy(band_no).agg(F.count("*").alias("size"), F.min(by), F.max(by)).collect()
@@ -66,9 +68,11 @@ def in_top_tile(rows: DataFrame, tiles: int, by: str, ties: Sequence[str], few_r
     for _, size, low, high in sorted(bands, reverse=True):
         if place <= size:
             band = rows.where(F.col(by).between(low, high)).select((-F.col(by)).alias(by), *ties)
-            return F.struct((-F.col(by)).alias(by), *ties) <= _nth_row(band, place, is_small=size <= few_rows)
+            last = _nth_row(band, place, is_small=size <= few_rows)
+            bound = (F.lit(last[field.name]).cast(field.dataType).alias(field.name) for field in band.schema)
+            return F.struct((-F.col(by)).alias(by), *ties) <= F.struct(*bound), -last[by]
         place -= size
-    return F.lit(False)
+    return F.lit(False), None
 
 
 def top_with_ties(rows: DataFrame, k: int, by: str, within: Sequence[str], name: str) -> DataFrame:
@@ -92,14 +96,12 @@ def overall_top_with_ties(rows: DataFrame, k: int, by: str, taken: Column | None
     return rows.where(F.col(by) >= F.array_min(F.slice(best.scalar(), 1, places)))
 
 
-def _nth_row(rows: DataFrame, place: int, is_small: bool) -> Column:
-    """As a literal struct, the row at a place from 1 when the rows are ordered by all their columns."""
+def _nth_row(rows: DataFrame, place: int, is_small: bool) -> Row:
+    """The row at a place from 1 when the rows are ordered by all their columns."""
     if is_small:
-        found = rows.orderBy(*rows.columns).offset(place - 1).first()
-    else:
-        numbered, _ = with_row_number(materialize(rows), rows.columns, "_place")
-        found = numbered.where(F.col("_place") == place).first()
-    return F.struct(*(F.lit(found[field.name]).cast(field.dataType).alias(field.name) for field in rows.schema))
+        return rows.orderBy(*rows.columns).offset(place - 1).first()
+    numbered, _ = with_row_number(materialize(rows), rows.columns, "_place")
+    return numbered.where(F.col("_place") == place).first()
 
 
 def _sorted_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
