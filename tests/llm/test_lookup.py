@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, keeps_extra_columns, odd_rows
+from tests.llm.corpus import documents, explained, keeps_extra_columns, odd_rows
 from tests.support import physical_plan
 from tillhouse.llm import lookup
 from tillhouse.llm.columns import doc_id
@@ -44,7 +44,3 @@ def test_unlisted_documents_go_round_the_shuffle(spark, way):
     shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", explained(kept))
     assert 20_000 <= max(map(float, shuffled)) < 25_000
     assert "NestedLoop" not in physical_plan(kept)
-
-
-def explained(rows):
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

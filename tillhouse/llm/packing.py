@@ -2,7 +2,8 @@
 
 Pieces are dealt by length into pools of a fixed size, so that every pool has the length distribution of the whole
 corpus. Each pool is packed by several islands of a grouping genetic algorithm, one Spark group per island. After each
-epoch a shuffle takes every island's best packing to the next island of its pool. The search sees only lengths.
+epoch a shuffle takes every island's best packing to the next island of its pool. The search sees only lengths; the
+token ids stay in the files to which they were first written.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import as_binaries, bounds_of, make_importable, map_texts, spread
 from tillhouse.llm.columns import doc_id, own_columns, text_or_empty
 from tillhouse.llm.evolution import Island
+from tillhouse.llm.parking import park, with_results
 from tillhouse.llm.tokens import encode
 from tillhouse.operators.ranking import with_row_number
-from tillhouse.sources.scratch import materialize
 
 _PACKINGS = "pool long, island long, lengths array<int>, bins array<int>, cost array<long>"
 
@@ -75,10 +76,8 @@ def pack(
     above ``capacity`` fits nowhere and gets nulls.
     """
     length = F.when(F.col("length").between(0, capacity), F.col("length").cast("int")).alias("length")
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    rows = pieces.select(row_no, length, F.struct(*ties).alias("ties"), F.struct("*").alias("row"))
-    rows = materialize(rows, compression="zstd")
-    lengths = rows.drop("row").dropna(subset="length")
+    rows = park(pieces.select(length, F.struct(*ties).alias("ties"), F.struct("*").alias("row")))
+    lengths = rows.select("row_no", "length", "ties").dropna(subset="length")
     ranked, count = with_row_number(lengths, [F.desc("length"), "ties", "row_no"], "rank")
 
     n_pools = max(-(-count // search.pool_size), 1)
@@ -91,10 +90,9 @@ def pack(
     )
     offset = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("rank")) - F.col("length")
     places = ranked.join(placed, "rank").select("row_no", "sequence_id", offset.alias("offset"))
-    results = ("sequence_id", "offset")
-    # Hashing the narrow places spares the wide pieces a sort.
-    joined = rows.join(places.hint("shuffle_hash"), "row_no", "left")
-    return joined.select(*own_columns(pieces, results, "row"), *results)
+    placeless = rows.where("length IS NULL").select("row_no")
+    joined = with_results(rows, places.unionByName(placeless, allowMissingColumns=True))
+    return joined.select(*own_columns(pieces, ("sequence_id", "offset"), "row"), "result.sequence_id", "result.offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
