@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_texts
 from tillhouse.llm.columns import doc_id, own_columns, text_or_empty
-from tillhouse.llm.lookup import only_listed, without_listed
+from tillhouse.llm.lookup import only_listed, possibly_listed, without_listed
 from tillhouse.llm.minhash import band_keys, bands_needed, shingle_sets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import matching, skew_join
@@ -48,7 +48,8 @@ def find_near_duplicates(
     texts = docs.select(doc_id(), text_or_empty())
     sketches = materialize(_sketches(texts, shingle_words, bands_needed(similarity, miss_chance)))
     linkable = sketches.where("size > 0 AND doc_id IS NOT NULL").groupBy("fingerprint")
-    nodes = linkable.agg(F.min("doc_id").alias("node"), *(F.first(name).alias(name) for name in ("size", "buckets")))
+    alike = (F.first(name).alias(name) for name in ("size", "buckets"))
+    nodes = materialize(linkable.agg(F.min("doc_id").alias("node"), *alike))
 
     spokes = materialize(_spokes(nodes))
     in_stars = spokes.select(F.explode(F.array("node", "centre")).alias("node"))
@@ -107,7 +108,10 @@ def _spokes(nodes: DataFrame) -> DataFrame:
     Among edited copies that is the least edited one, which is the likeliest to be linked with all of them.
     """
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    members = materialize(skew_join(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket"))
+    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
+    # Most entries are alone in their bucket. They are dropped where they lie instead of being shuffled again.
+    suspects = possibly_listed(entries, F.col("bucket"), shared.select("bucket"))
+    members = materialize(skew_join(suspects, shared, "bucket"))
     met = F.sum("count").over(Window.partitionBy("node"))
     best = F.min(F.struct(-F.col("met"), "size", "node"))
     centres = members.withColumn("met", met).groupBy("bucket")
