@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_definition, expected_inventory, physical_plan, rows_of
 from tillhouse.plans import all_plans, estimates, models, operations, views
@@ -18,13 +19,27 @@ DEFINED = [
 pytestmark = pytest.mark.parametrize("shop", ["odd", "sample", "empty"])
 
 
+def assert_is_distributed(plan):
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
 @pytest.fixture(scope="module")
 def work(spark, exports):
+    write = DataFrameWriter.parquet
+
+    # A job that stores its rows returns a plain scan, so the plans of its writes are checked as well.
+    def checked_write(writer, *arguments, **options):
+        assert_is_distributed(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
     def run(name, shop):
         result = all_plans()[name](spark, exports[shop])
         return result.toArrow(), physical_plan(result)
 
-    return run
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield run
 
 
 @pytest.mark.parametrize("name", ["retail_end_to_end"])
@@ -43,7 +58,6 @@ def test_plan_matches_its_definition(spark, exports, outcome, name, shop):
     assert_matches_definition(rows, name, exports[shop])
     assert rows.num_rows > 0 or shop == "empty"
 
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    assert_is_distributed(plan)
     if all_plans()[name].__module__ == views.__name__:
         assert spark.table(name).columns == rows.column_names

@@ -19,16 +19,17 @@ class Views:
 
     def by_name(self, as_of: date) -> dict[tuple[str, str], DataFrame]:
         """All ten views by layer and name, with churn judged on the day ``as_of``."""
+        profiles, segments, churn = self._customer_views(as_of)
         return {
             ("datamart", "customer_mart"): self.customer_mart(),
             ("datamart", "order_mart"): self.order_mart(),
             ("datamart", "product_mart"): self.product_mart(),
             ("datamart", "customer_activity_mart"): self.customer_activity_mart(),
             ("datamart", "anomaly_mart"): marts.anomaly_mart(self._shop.findings()),
-            ("analytics", "customer_360"): self.customer_360(),
-            ("analytics", "customer_segmentation"): self.customer_segmentation(),
+            ("analytics", "customer_360"): profiles,
+            ("analytics", "customer_segmentation"): segments,
             ("analytics", "sales_insights"): self.sales_insights(),
-            ("analytics", "churn_customers"): self.churn_customers(as_of),
+            ("analytics", "churn_customers"): churn,
             ("analytics", "recommendations"): self.recommendations(),
         }
 
@@ -66,6 +67,14 @@ class Views:
         popular = analytics.best_sellers(shop.dim_products, sold, unsold_rank_first=unsold_first, lazily=self._lazily)
         return analytics.recommendations(shop.customer_mart, popular, sold, self._lazily)
 
+    def _customer_views(self, as_of: date) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Profiles, segments and churn. Where parts may be stored, one aggregation of the fact serves all three."""
+        if self._lazily:
+            return self.customer_360(), self.customer_segmentation(), self.churn_customers(as_of)
+        totals = materialize(self._profiles())
+        profiles = analytics.with_spend_filled(totals) if self._options.fill_missing_spend else totals
+        return profiles, analytics.customer_segmentation(profiles), analytics.churn_customers(totals, as_of)
+
     def _daily_sales(self) -> DataFrame:
         return marts.daily_product_sales(self._shop.fact, self._options.count_orders_once)
 
