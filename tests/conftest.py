@@ -1,10 +1,11 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import corner_shop
 from tests.odd_shop import write_odd_shop
-from tests.support import sample_dir, write_export
+from tests.support import physical_plan, sample_dir, write_export
 from tillhouse import Warehouse, build_session
 
 
@@ -64,6 +65,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def write_plans(monkeypatch):
+    """Gives the plans of the test's Parquet writes so far to paths that contain a text."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer, path, **options):
+        plans.append((path, physical_plan(writer._df)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    return lambda text="": "\n".join(plan for path, plan in plans if text in path)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -54,15 +54,23 @@ def failed_checks(
     return failures.withColumns({"error_id": F.expr("uuid()"), "error_timestamp": moment(run_time)})
 
 
-def log_failures_by_load(warehouse: Warehouse, run: int, raw: Mapping[Feed, DataFrame], run_time: datetime) -> None:
+def log_failures_by_load(
+    warehouse: Warehouse,
+    run: int,
+    raw: Mapping[Feed, DataFrame],
+    run_time: datetime,
+    chosen: Mapping[Feed, DataFrame] | None = None,
+) -> None:
     """Log what fails in each load of a run whose passing rows are stored, however loads are grouped into runs.
 
-    Every load's chosen row of an id is checked, but foreign keys only for the row that was inserted.
+    Every load's chosen row of an id is checked, but foreign keys only for the row that was inserted. A caller that has
+    stored those ``chosen`` rows can pass them.
     """
 
     def failures(feed: Feed) -> DataFrame:
         inserted = warehouse.validated(feed).written(run - 1, run).drop(RUN)
-        rejected = chosen_rows_per_load(raw[feed], feed).where(~feed.rule.passes)
+        examined = chosen[feed] if chosen else chosen_rows_per_load(raw[feed], feed)
+        rejected = examined.where(~feed.rule.passes).select(*inserted.columns)
         parents = {
             relation.parent: referenced_by(warehouse.validated(relation.parent).read(run), inserted, relation.column)
             for relation in feed.relations

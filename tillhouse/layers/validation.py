@@ -10,14 +10,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
 from tillhouse.feeds import LOADED_AT, ORDER_ITEMS, USER_ACTIVITY, Feed
 from tillhouse.functions.text import repair_id
 from tillhouse.operators.dedup import greatest_per_key, least_per_key
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import has_hot_key, union_all
 from tillhouse.operators.merge import unseen_rows
 from tillhouse.options import Options
 from tillhouse.sources.run_table import RUN
@@ -103,10 +103,13 @@ def validate_new_rows(
         new = arrived.where(F.col(RUN) > warehouse.validated(feed).last_run(through=finished))
         falls_back = warehouse.options.reread_idle_feeds and new.isEmpty()
         rows = prepared(arrived if falls_back else new, feed, warehouse.options)
-        keys, by = ([feed.key, LOADED_AT], []) if by_load else ([feed.key], [LOADED_AT])
-        latest = materialize(greatest_per_key(rows, keys, by, F.count("*").alias("deliveries")))
+        deliveries = F.count("*").alias("deliveries")
+        if by_load:
+            latest = materialize(_marked_per_load(rows, feed, deliveries))
+        else:
+            latest = materialize(greatest_per_key(rows, [feed.key], [LOADED_AT], deliveries))
         passing = latest.where(_is_eligible(feed, warehouse.options) & feed.rule.passes)
-        insert_unseen(warehouse, feed, run, least_per_key(passing, [feed.key], [LOADED_AT]) if by_load else passing)
+        insert_unseen(warehouse, feed, run, _first_of_marked(passing, feed) if by_load else passing)
         return Intake(feed, rows, latest, falls_back)
 
     intakes = concurrently(warehouse.spark, (partial(validate, feed) for feed in raw))
@@ -114,6 +117,26 @@ def validate_new_rows(
     return intakes
 
 
+def _marked_per_load(raw: DataFrame, feed: Feed, *extras: Column) -> DataFrame:
+    """The greatest row of each id in each load, and whether it ``is_first`` among those of its id that pass.
+
+    One shuffle by id serves both. The mark is null where that would give one task too many rows: for those without
+    an id, and for all if some id is hot.
+    """
+    per_load = [feed.key, LOADED_AT]
+    if has_hot_key(raw, feed.key):
+        return greatest_per_key(raw, per_load, [], *extras).withColumn("is_first", F.lit(None).cast("boolean"))
+    chosen = greatest_per_key(raw.where(feed.has_id).repartition(feed.key), per_load, [], *extras)
+    so_far = Window.partitionBy(feed.key).orderBy(LOADED_AT).rowsBetween(Window.unboundedPreceding, 0)
+    marked = chosen.withColumn("is_first", feed.rule.passes & (F.count_if(feed.rule.passes).over(so_far) == 1))
+    return union_all([marked, greatest_per_key(raw.where(~feed.has_id), per_load, [], *extras)])
+
+
+def _first_of_marked(passing: DataFrame, feed: Feed) -> DataFrame:
+    unmarked = passing.where("is_first IS NULL")
+    return passing.where("is_first").unionByName(least_per_key(unmarked, [feed.key], [LOADED_AT]))
+
+
 def _is_eligible(feed: Feed, options: Options) -> Column:
     return F.lit(True) if options.keep_null_ids and feed in (ORDER_ITEMS, USER_ACTIVITY) else feed.has_id
 

@@ -117,7 +117,8 @@ def validate(warehouse: Warehouse, run_time: datetime, by_load: bool = False) ->
         intakes = validate_new_rows(warehouse, run, raw, finished, by_load)
         if by_load:
             new = {intake.feed: intake.raw.limit(0) if intake.used_fallback else intake.raw for intake in intakes}
-            log_failures_by_load(warehouse, run, new, run_time)
+            chosen = {each.feed: each.latest.limit(0) if each.used_fallback else each.latest for each in intakes}
+            log_failures_by_load(warehouse, run, new, run_time, chosen)
         else:
             log.write(run, union_all(map(failures, intakes)))
 
