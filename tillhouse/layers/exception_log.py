@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import concurrently
 from tillhouse.feeds import LOADED_AT, Feed
 from tillhouse.functions.times import moment
 from tillhouse.layers.validation import chosen_rows_per_load
-from tillhouse.operators.joins import referenced_by, skew_join, union_all
+from tillhouse.operators.joins import join_stored, matching, skew_join, union_all
 from tillhouse.sources.run_table import RUN
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
 
@@ -23,26 +26,35 @@ def failed_checks(
     parents: Mapping[Feed, DataFrame],
     run_time: datetime,
     as_loaded: bool = False,
+    screened: bool = False,
 ) -> DataFrame:
     """Log rows for the ``raw`` rows without an id, and for the ``chosen`` row of every id.
 
     Foreign keys are checked against the validated ``parents``, and only for rows that are valid themselves. Such a
     row stays valid, because its parent may just be late. With ``as_loaded`` a parent counts only from its load on.
+
+    If ``screened``, the distinct foreign keys are looked up first, and the rows only meet those in doubt, which are
+    usually few enough to broadcast. That reads ``chosen`` several times, so it is for stored rows.
     """
     rule, chosen = feed.rule, chosen.where(feed.has_id)
     checks = [
         (~feed.has_id, _error("NULL_CHECK", feed.key, f"expected {feed.key} IS NOT NULL")),
         (~rule.passes, _error(rule.error_type, rule.column, f"expected {rule.column} {rule.condition}")),
     ]
+    resolved = chosen
     for relation in feed.relations:
-        column, found = relation.column, f"found_{relation.column}"
+        column, found, doubted = relation.column, f"found_{relation.column}", f"doubted_{relation.column}"
         known = parents[relation.parent].select(column, F.col(LOADED_AT).alias(found))
-        chosen = skew_join(chosen, known, column, "left")
         is_found = (F.col(found) <= F.col(LOADED_AT)).eqNullSafe(True) if as_loaded else F.col(found).isNotNull()
+        if screened:
+            in_doubt = join_stored(_first_uses(chosen, column), known, column, "left").where(~is_found)
+            known = materialize(in_doubt.select(column, found)).withColumn(doubted, F.lit(True))
+            is_found |= F.col(doubted).isNull()
+        resolved = skew_join(resolved, known, column, "left")
         dangles = feed.has_id & rule.passes & F.col(column).isNotNull() & ~is_found
         checks.append((dangles, _error("REFERENCE", column, f"{column} is not in validated {relation.parent.name}")))
 
-    examined = union_all([chosen, raw.where(~feed.has_id)])
+    examined = union_all([resolved, raw.where(~feed.has_id)])
     errors = [F.when(fails, error) for fails, error in checks]
     failures = examined.where(F.coalesce(*errors).isNotNull()).select(
         F.lit(feed.raw_table).alias("source_table"),
@@ -69,15 +81,27 @@ def log_failures_by_load(
 
     def failures(feed: Feed) -> DataFrame:
         inserted = warehouse.validated(feed).written(run - 1, run).drop(RUN)
-        examined = chosen[feed] if chosen else chosen_rows_per_load(raw[feed], feed)
+        examined = chosen[feed] if chosen else _rejected_rows(raw[feed], feed)
         rejected = examined.where(~feed.rule.passes).select(*inserted.columns)
-        parents = {
-            relation.parent: referenced_by(warehouse.validated(relation.parent).read(run), inserted, relation.column)
-            for relation in feed.relations
-        }
-        return failed_checks(feed, raw[feed], inserted.unionByName(rejected), parents, run_time, as_loaded=True)
+        parents = {relation.parent: warehouse.validated(relation.parent).read(run) for relation in feed.relations}
+        rows = inserted.unionByName(rejected)
+        return failed_checks(feed, raw[feed], rows, parents, run_time, as_loaded=True, screened=True)
+
+    log = warehouse.dq_exception_log
+    if not log.holds(run):
+        log.write(run, union_all(concurrently(warehouse.spark, (partial(failures, feed) for feed in raw))))
+
+
+def _rejected_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that are chosen in their load and fail. Only ids with some failing row need to have one chosen."""
+    failing = materialize(raw.where(feed.has_id & ~feed.rule.passes).select(feed.key).distinct())
+    return materialize(chosen_rows_per_load(matching(raw, failing, feed.key), feed).where(~feed.rule.passes))
+
 
-    warehouse.dq_exception_log.write(run, union_all(map(failures, raw)))
+def _first_uses(rows: DataFrame, column: str) -> DataFrame:
+    """Each value of a foreign key with its earliest load, which is null if that of any of its rows is."""
+    earliest = F.when(F.count(LOADED_AT) == F.count("*"), F.min(LOADED_AT))
+    return rows.dropna(subset=column).groupBy(column).agg(earliest.alias(LOADED_AT))
 
 
 def _error(error_type: str, column: str, message: str) -> Column:

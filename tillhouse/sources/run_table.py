@@ -257,6 +257,6 @@ class RunTable:
         elif kind == _SPAN:
             rows = rows.hint("rebalance")
         rows = rows.sortWithinPartitions(*partitions, *self.sorted_by) if self.sorted_by else rows
-        rows.write.partitionBy(*partitions).parquet(pending)
+        rows.write.partitionBy(*partitions).parquet(pending, compression="zstd")
         Folder(self.spark, pending).rename(Folder(self.spark, target))
         _log.info("stored %s in %.1f s", target, time.monotonic() - started)
