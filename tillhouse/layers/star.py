@@ -102,8 +102,8 @@ def _load_fact(warehouse: Warehouse, run: int) -> None:
     since = warehouse.fact_orders.last_run()
     if since != NO_RUN and not warehouse.options.append_fact:
         # All four tables are cut down to what the run touches, so a small run scans them but shuffles none.
-        affected = materialize(_affected_orders(warehouse, orders, items, since, run))
-        cuts = [partial(materialize, matching(rows, affected, "order_id")) for rows in (orders, items)]
+        reopened = materialize(_reopened_orders(warehouse, since, run))
+        cuts = [partial(_touched, warehouse.validated(feed), reopened, since, run) for feed in (ORDERS, ORDER_ITEMS)]
         orders, items = concurrently(warehouse.spark, cuts)
         customers = referenced_by(customers, orders, "customer_id")
         products = referenced_by(products, items, "product_id")
@@ -115,14 +115,25 @@ def _fact_rows(warehouse: Warehouse, orders: DataFrame, items: DataFrame, *dimen
     return fact.withColumn("total_amount", F.round("total_amount")) if warehouse.options.whole_money else fact
 
 
-def _affected_orders(warehouse: Warehouse, orders: DataFrame, items: DataFrame, since: int, run: int) -> DataFrame:
-    """The orders that are new, have a new item, or point to a customer or product with a new surrogate key."""
+def _touched(table: RunTable, reopened: DataFrame, since: int, run: int) -> DataFrame:
+    """The orders or items that came after the run ``since``, and the earlier ones of the ``reopened`` orders."""
+    earlier = materialize(matching(table.read(since), reopened, "order_id"))
+    return table.written(since, run).drop(RUN).unionByName(earlier)
+
+
+def _reopened_orders(warehouse: Warehouse, since: int, run: int) -> DataFrame:
+    """The orders with earlier rows that get a further one, or point to a customer or product with a new surrogate key.
+
+    Orders that are new altogether are left out. So even a large run usually reopens few enough to broadcast them.
+    """
+    tables = [warehouse.validated(feed) for feed in (ORDERS, ORDER_ITEMS)]
+    orders, items = (table.read(since) for table in tables)
+    arrived = union_all(table.written(since, run).select("order_id") for table in tables).distinct()
     customers = warehouse.dim_customers.written(since, run).select("customer_id").distinct()
     last_product_key = warehouse.dim_products.read(since).agg(F.max("product_sk")).scalar()
     is_new_product = F.col("product_sk") > F.coalesce(last_product_key, F.lit(0))
     causes = [
-        warehouse.validated(ORDERS).written(since, run),
-        warehouse.validated(ORDER_ITEMS).written(since, run),
+        matching(union_all(rows.select("order_id") for rows in (orders, items)), arrived, "order_id"),
         matching(orders, customers, "customer_id"),
         matching(items, warehouse.dim_products.written(since, run).where(is_new_product), "product_id"),
     ]

@@ -25,6 +25,8 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
 _COUNTS = ("rows_read", "rows_chosen", "rows_valid", "rows_inserted", "table_rows")
+# About as many keys as Spark broadcasts by default.
+_BULK_ROWS = 400_000
 
 
 @dataclass(frozen=True)
@@ -77,10 +79,20 @@ def first_valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return least_per_key(valid_rows_per_load(raw, feed), [feed.key], [LOADED_AT])
 
 
-def insert_unseen(warehouse: Warehouse, feed: Feed, run: int, valid: DataFrame) -> None:
+def insert_unseen(warehouse: Warehouse, feed: Feed, run: int, valid: DataFrame, is_bulk: bool = False) -> None:
     """Merge rows, one per id, into the feed's validated table."""
     table = warehouse.validated(feed)
-    table.write(run, unseen_rows(table.read(), valid, feed.key))
+    table.write(run, unseen_rows(table.read(), valid, feed.key, is_bulk))
+
+
+def insert_first_valid(warehouse: Warehouse, feed: Feed, run: int, raw: DataFrame) -> None:
+    """Merge the :func:`first_valid_rows` of stored ``raw`` rows into the feed's validated table.
+
+    One shuffle by id serves the choice within a load, that among loads, and the merge. Only if an id is hot are its
+    copies reduced first, which takes a shuffle for each choice.
+    """
+    rows = raw if has_hot_key(raw, feed.key) else raw.where(feed.has_id).repartition(feed.key)
+    insert_unseen(warehouse, feed, run, first_valid_rows(rows, feed), is_bulk=raw.count() > _BULK_ROWS)
 
 
 def insert_all_unseen(warehouse: Warehouse, run: int, valid: Mapping[Feed, DataFrame]) -> None:

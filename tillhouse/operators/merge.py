@@ -12,8 +12,13 @@ from tillhouse.operators.joins import join_stored
 _KEY_LANES = 8192
 
 
-def unseen_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Insert-only merge: the source rows whose key is not in the target. A null key matches nothing."""
+def unseen_rows(target: DataFrame, source: DataFrame, key: str, is_bulk: bool = False) -> DataFrame:
+    """Insert-only merge: the source rows whose key is not in the target. A null key matches nothing.
+
+    A source that ``is_bulk`` has too many keys to broadcast, so narrowing the target would only compute it twice.
+    """
+    if is_bulk:
+        return source.join(target.select(key).hint("merge"), key, "left_anti")
     return join_stored(source, target.select(key), key, "left_anti")
 
 

@@ -16,7 +16,7 @@ from tillhouse.feeds import CUSTOMERS, FEEDS, PRODUCTS, Feed
 from tillhouse.layers.dimensions import customer_history_changes, product_changes
 from tillhouse.layers.exception_log import log_failures_by_load
 from tillhouse.layers.star import load_star
-from tillhouse.layers.validation import first_valid_rows, insert_all_unseen, valid_rows_per_load
+from tillhouse.layers.validation import first_valid_rows, insert_first_valid, valid_rows_per_load
 from tillhouse.operators.joins import pruned_for
 from tillhouse.operators.merge import unseen_rows
 from tillhouse.rollback import finish_withdrawal, is_withdrawn
@@ -48,7 +48,8 @@ def run_chain(
     warehouse: Warehouse, run: int, raw: Mapping[Feed, DataFrame], run_time: datetime, log_exceptions: bool = True
 ) -> None:
     """Validate new raw rows load by load, then update the star schema, then log the anomalies that changed."""
-    insert_all_unseen(warehouse, run, {feed: first_valid_rows(raw[feed], feed) for feed in FEEDS})
+    waiting = [feed for feed in FEEDS if not warehouse.validated(feed).holds(run)]
+    concurrently(warehouse.spark, (partial(insert_first_valid, warehouse, feed, run, raw[feed]) for feed in waiting))
     numbered = {feed: rows.withColumn(RUN, F.lit(run)) for feed, rows in raw.items()}
     steps = [partial(load_star, warehouse, run, run_time, numbered)]
     if log_exceptions:
