@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,3 +44,19 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def read_with(spark: SparkSession, settings: Mapping[str, str], read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """What ``read`` gives, as a DataFrame of ``spark`` whose files are listed and split under other ``settings``.
+
+    A file stream consults the session that defined it in every batch, long after a :func:`configured` block has
+    ended. So a copy of the session defines it, and hands it over through a view.
+    """
+    reader, name = spark.newSession(), f"tillhouse_source_{uuid.uuid4().hex}"
+    for setting, value in {**spark.conf.getAll, **settings}.items() - reader.conf.getAll.items():
+        reader.conf.set(setting, value)
+    read(reader).createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.operators.joins import skew_join
+from tillhouse.session import read_with
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import materialize
 
@@ -21,6 +22,9 @@ COMPRESSED_SUFFIXES = (".csv.gz", ".csv.bz2")
 # blocks stays small enough for Spark to broadcast it, so that the lines themselves are never shuffled.
 FILES_PER_BATCH = 100_000
 
+# What opening a landed file costs, in bytes read. Spark's 4 MB would give a task only 32 files, however small they are.
+_OPEN_COST = "64k"
+
 # A few folders and a file with a suffix, all with short ASCII names that start with a letter or digit.
 _PLAIN_PATH = r"\A(?:[^\W_][\w -]{0,80}/){0,6}[^\W_][\w -]{0,160}\.[\w.]{1,20}\z"
 
@@ -43,6 +47,17 @@ def watch_lines(
 
     ``landed_at`` is the file's modification time. Compressed files are unpacked according to their suffix.
     """
+    settings = {
+        "spark.sql.files.openCostInBytes": _OPEN_COST,
+        # By default Spark starts one task per file of a batch just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+    }
+    return read_with(spark, settings, lambda reader: _lines(reader, landing_dir, feeds, suffixes, files_per_batch))
+
+
+def _lines(
+    spark: SparkSession, landing_dir: str, feeds: Sequence[Feed], suffixes: Sequence[str], files_per_batch: int | None
+) -> DataFrame:
     root = Folder(spark, landing_dir).uri.rstrip("/")
     lines = (
         spark.readStream.option("lineSep", "\n")
