@@ -76,10 +76,16 @@ def load_star(warehouse: Warehouse, run: int, run_time: datetime, raw: Mapping[F
         _load_fact(warehouse, run)
 
 
-def rebuild_fact(warehouse: Warehouse, run: int) -> None:
-    """Replace the whole fact by what the validated tables and dimensions give as of ``run``."""
-    tables = (*map(warehouse.validated, (ORDERS, ORDER_ITEMS)), warehouse.dim_customers, warehouse.dim_products)
-    warehouse.fact_orders.replace(run, _fact_rows(warehouse, *(table.read(run) for table in tables)))
+def rebuild_fact(warehouse: Warehouse, run: int, affected: DataFrame) -> None:
+    """Replace the fact by what the validated tables and dimensions give as of ``run``.
+
+    ``affected`` lists every order whose rows can differ from the stored ones. Only those are joined again.
+    """
+    fact = warehouse.fact_orders
+    cuts = (matching(warehouse.validated(feed).read(run), affected, "order_id") for feed in (ORDERS, ORDER_ITEMS))
+    orders, items = concurrently(warehouse.spark, (partial(materialize, rows) for rows in cuts))
+    rebuilt = _fact_rows(warehouse, orders, items, warehouse.dim_customers.read(run), warehouse.dim_products.read(run))
+    fact.replace(run, skew_join(fact.read(run - 1), affected, "order_id", "left_anti").unionByName(rebuilt))
 
 
 def with_change_kind(fact: DataFrame, earlier: DataFrame) -> DataFrame:

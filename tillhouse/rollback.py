@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
 from tillhouse.detection import detect
-from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, PRODUCTS, Feed
+from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDER_ITEMS, ORDERS, PRODUCTS, Feed
 from tillhouse.functions.times import moment
 from tillhouse.layers.star import rebuild_fact
 from tillhouse.layers.validation import first_valid_rows
-from tillhouse.operators.joins import matching
+from tillhouse.operators.joins import matching, union_all
+from tillhouse.operators.merge import unseen_rows
 from tillhouse.shop import stored_raw
 from tillhouse.sources.run_table import NO_RUN, RUN, RunTable
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.warehouse import Warehouse
 
 _VALUES = ("customer_id", "product_id", "order_date", "quantity", "total_amount")
@@ -44,7 +46,8 @@ def withdraw_loads(warehouse: Warehouse, start: datetime, end: datetime, run_tim
         period = warehouse.spark.range(1).select(moment(start), moment(end))
         periods.write(run, period.toDF("loaded_from", "loaded_before"))
         finish_withdrawal(warehouse, run_time)
-    return fact_changes(fact.read(run - 1), fact.read(run))
+    affected = _affected_orders(warehouse, run, is_withdrawn(warehouse))
+    return fact_changes(*(matching(fact.read(state), affected, "order_id") for state in (run - 1, run)))
 
 
 def finish_withdrawal(warehouse: Warehouse, run_time: datetime) -> None:
@@ -54,10 +57,12 @@ def finish_withdrawal(warehouse: Warehouse, run_time: datetime) -> None:
         return
     if warehouse.fact_orders.last_run() < run:
         withdrawn = is_withdrawn(warehouse)
-        concurrently(warehouse.spark, (partial(_repair_validated, warehouse, feed, run, withdrawn) for feed in FEEDS))
-        _repair_dimension(warehouse.dim_customers, warehouse.validated(CUSTOMERS), CUSTOMERS, run)
-        _repair_dimension(warehouse.dim_products, warehouse.validated(PRODUCTS), PRODUCTS, run)
-        rebuild_fact(warehouse, run)
+        repairs = [partial(_repair_validated, warehouse, feed, run, withdrawn) for feed in FEEDS]
+        with scratch_scope():
+            concurrently(warehouse.spark, repairs)
+            _repair_dimension(warehouse.dim_customers, warehouse.validated(CUSTOMERS), CUSTOMERS, run)
+            _repair_dimension(warehouse.dim_products, warehouse.validated(PRODUCTS), PRODUCTS, run)
+            rebuild_fact(warehouse, run, _affected_orders(warehouse, run, withdrawn))
     detect(warehouse, run_time, run)
 
 
@@ -78,10 +83,31 @@ def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return changes.select("row_id.*", "change_kind", "shown.*")
 
 
+def _affected_orders(warehouse: Warehouse, run: int, withdrawn: Column) -> DataFrame:
+    """The ids of the orders that a withdrawal takes a row, an item, the customer or a product from, or an item to."""
+
+    def taken(feed: Feed) -> DataFrame:
+        return warehouse.validated(feed).read(run - 1).where(withdrawn)
+
+    def orphaned(parent: Feed) -> DataFrame:
+        gone = unseen_rows(warehouse.validated(parent).read(run), taken(parent).select(parent.key), parent.key)
+        return matching(warehouse.fact_orders.read(run - 1), materialize(gone), parent.key)
+
+    def substitutes() -> DataFrame:
+        ids = materialize(taken(ORDER_ITEMS).select(ORDER_ITEMS.key))
+        return matching(warehouse.validated(ORDER_ITEMS).read(run), ids, ORDER_ITEMS.key)
+
+    lookups = [partial(orphaned, CUSTOMERS), partial(orphaned, PRODUCTS), substitutes]
+    causes = [taken(ORDERS), taken(ORDER_ITEMS), *concurrently(warehouse.spark, lookups)]
+    return materialize(union_all(rows.select("order_id") for rows in causes).distinct())
+
+
 def _repair_validated(warehouse: Warehouse, feed: Feed, run: int, withdrawn: Column) -> None:
     table = warehouse.validated(feed)
     stored = table.read(run - 1)
-    other_loads = matching(stored_raw(warehouse, feed).where(~withdrawn), stored.where(withdrawn), feed.key)
+    # Unless the ids are stored, Spark learns that they are few only after it has shuffled the raw table.
+    ids = materialize(stored.where(withdrawn).select(feed.key))
+    other_loads = matching(stored_raw(warehouse, feed).where(~withdrawn), ids, feed.key)
     table.replace(run, stored.where(~withdrawn).unionByName(first_valid_rows(other_loads, feed)))
 
 
