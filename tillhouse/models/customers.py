@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.layers.analytics import CHURN_DAYS
-from tillhouse.models.snapshots import activity_snapshots, feature_vector, order_snapshots, snapshot_days
+from tillhouse.models.snapshots import (
+    activity_snapshots,
+    feature_vector,
+    order_snapshots,
+    snapshot_days,
+    snapshot_tasks,
+)
 from tillhouse.sources.scratch import materialize
 
 _CHURN_FEATURES = (
@@ -45,8 +51,11 @@ def churn_probabilities(
 ) -> DataFrame:
     """For each earlier buyer, a logistic model's chance of no order in the days from ``cutoff`` on, and the outcome."""
     days = snapshot_days(orders, cutoff, horizon_days)
-    buying, browsing = order_snapshots(customers, orders, days, horizon_days), activity_snapshots(activity, days)
-    snapshots = materialize(buying.join(browsing, ["customer_id", "snapshot"], "left")).withColumns(
+    tasks, key = snapshot_tasks(customers, days), ["customer_id", "snapshot"]
+    buying = order_snapshots(customers, orders, days, horizon_days, tasks).drop("spend_90", "spend_365", "next_spend")
+    browsing = activity_snapshots(activity, days, tasks)
+    joined = buying.repartition(tasks, *key).join(browsing.repartition(tasks, *key).hint("merge"), key, "left")
+    snapshots = materialize(joined).withColumns(
         {"features": feature_vector(_CHURN_FEATURES), "label": F.expr("double(next_orders = 0)")}
     )
     past, present = _split(snapshots, cutoff)
@@ -68,7 +77,7 @@ def spend_estimates(customers: DataFrame, orders: DataFrame, cutoff: date) -> Da
     """
     horizon_days = 90
     days = snapshot_days(orders, cutoff, horizon_days)
-    snapshots = materialize(order_snapshots(customers, orders, days, horizon_days))
+    snapshots = materialize(order_snapshots(customers, orders, days, horizon_days, snapshot_tasks(customers, days)))
     columns = {
         "features": feature_vector(_SPEND_FEATURES),
         "label": F.col("next_spend").cast("double"),

@@ -13,6 +13,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A task holds the snapshots of its customers in memory, some 200 bytes each.
+_SNAPSHOTS_PER_TASK = 250_000
+
 
 def snapshot_days(orders: DataFrame, cutoff: date, horizon_days: int) -> list[date]:
     """The cutoff, and the first day of every complete period before it in which the shop has any order."""
@@ -22,35 +25,45 @@ def snapshot_days(orders: DataFrame, cutoff: date, horizon_days: int) -> list[da
     return [cutoff, *sorted(cutoff - timedelta(days=row.back * horizon_days) for row in traded.distinct().collect())]
 
 
-def order_snapshots(customers: DataFrame, orders: DataFrame, days: Sequence[date], horizon_days: int) -> DataFrame:
+def snapshot_tasks(customers: DataFrame, days: Sequence[date]) -> int:
+    """How many tasks share the snapshots. Spark goes by the shuffled bytes, and cannot see that rows multiply later."""
+    needed = -(-customers.count() * len(days) // _SNAPSHOTS_PER_TASK)
+    return max(needed, customers.sparkSession.sparkContext.defaultParallelism)
+
+
+def order_snapshots(
+    customers: DataFrame, orders: DataFrame, days: Sequence[date], horizon_days: int, tasks: int
+) -> DataFrame:
     """Per ``snapshot`` day and customer with an earlier order: their past, and ``next_orders`` and ``next_spend``."""
 
     def within(aggregate: str, first_age: int, last_age: int) -> Column:
         return F.expr(f"coalesce({aggregate} FILTER (WHERE age BETWEEN {first_age} AND {last_age}), 0)")
 
-    snapshots = (
-        _aged(orders, "order_date", days)
+    daily = _daily(orders, "order_date", F.sum("total_amount").alias("spend"))
+    daily = daily.join(customers, "customer_id", "left_semi")
+    return (
+        _aged(daily, days, tasks)
         .where(F.col("age") > -horizon_days)
         .groupBy("customer_id", "snapshot")
         .agg(
             F.expr("min(age) FILTER (WHERE age > 0) AS days_inactive"),
             F.max("age").alias("days_known"),
-            *(within("count(*)", 1, span).alias(f"orders_{span}") for span in (30, 90, 365)),
-            *(within("sum(total_amount)", 1, span).alias(f"spend_{span}") for span in (90, 365)),
-            within("count(*)", 1 - horizon_days, 0).alias("next_orders"),
-            within("sum(total_amount)", 1 - horizon_days, 0).alias("next_spend"),
+            *(within("sum(events)", 1, span).alias(f"orders_{span}") for span in (30, 90, 365)),
+            *(within("sum(spend)", 1, span).alias(f"spend_{span}") for span in (90, 365)),
+            within("sum(events)", 1 - horizon_days, 0).alias("next_orders"),
+            within("sum(spend)", 1 - horizon_days, 0).alias("next_spend"),
         )
+        .where("days_inactive IS NOT NULL")
     )
-    return snapshots.where("days_inactive IS NOT NULL").join(customers, "customer_id", "left_semi")
 
 
-def activity_snapshots(activity: DataFrame, days: Sequence[date]) -> DataFrame:
+def activity_snapshots(activity: DataFrame, days: Sequence[date], tasks: int) -> DataFrame:
     """Per ``snapshot`` day and customer who was active before it: how lately and how much."""
     return (
-        _aged(activity, "activity_time", days)
+        _aged(_daily(activity, "activity_time"), days, tasks)
         .where("age > 0")
         .groupBy("customer_id", "snapshot")
-        .agg(F.min("age").alias("days_unseen"), F.expr("count_if(age <= 30) AS activities_30"))
+        .agg(F.min("age").alias("days_unseen"), F.expr("sum(if(age <= 30, events, 0)) AS activities_30"))
     )
 
 
@@ -59,6 +72,12 @@ def feature_vector(expressions: Sequence[str]) -> Column:
     return array_to_vector(F.array(*(F.expr(expression).cast("double") for expression in expressions)))
 
 
-def _aged(events: DataFrame, time: str, days: Sequence[date]) -> DataFrame:
-    repeated = events.withColumn("snapshot", F.explode(F.lit(list(days))))
-    return repeated.withColumn("age", F.date_diff("snapshot", F.to_date(time)))
+def _daily(events: DataFrame, time: str, *totals: Column) -> DataFrame:
+    """One row per customer and ``day``, so that the calendar bounds the rows of even the busiest customer."""
+    return events.groupBy("customer_id", F.to_date(time).alias("day")).agg(F.count("*").alias("events"), *totals)
+
+
+def _aged(daily: DataFrame, days: Sequence[date], tasks: int) -> DataFrame:
+    """Rows are repeated only once those of a customer are together, so each snapshot is held by just one task."""
+    repeated = daily.repartition(tasks, "customer_id").withColumn("snapshot", F.explode(F.lit(list(days))))
+    return repeated.withColumn("age", F.date_diff("snapshot", "day"))
