@@ -6,6 +6,9 @@ checkpoints, this needs one writer per table and a file system with atomic renam
 
 Every 40 runs are also copied into one ``span=<first>_<last>`` folder, every 40 spans into a longer one, and so on. The
 folders that a reader opens, and the copies of a row, thus grow only with the logarithm of the number of runs.
+
+A large run of a keyed table also lists the keys whose earlier rows it replaces. Readers probe the table with those,
+which are usually few enough to broadcast, instead of shuffling it to meet all the keys of the run.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import skew_join, union_all
 from tillhouse.sources.folders import Folder
 
 RUN = "run_no"
@@ -31,6 +34,10 @@ RUNS_PER_FOLD = 40
 
 _SNAPSHOT = "snapshot"
 _SPAN = "span"
+# The underscore hides this folder from those who read the run's rows.
+_REPLACED = "_replaced/keys"
+# All keys of a smaller run can be broadcast, so it need not look up which of them are stored.
+_LARGE_RUN_BYTES = 256 << 10
 # Rewriting a whole table is worth its cost once the later runs hold this share of the bytes of its bulk.
 _GROWTH_PER_SNAPSHOT = 0.25
 # The schemes of object stores that rename a folder by copying file after file.
@@ -134,7 +141,7 @@ class RunTable:
         rows = oldest.unionByName(later)
         if self.key:
             # Only the keys of the later runs are aggregated; the bulk of the table is just probed.
-            newest = later.groupBy(*self.key).agg(F.max(RUN).alias("newest_run"))
+            newest = self._replacing_keys(later_runs).groupBy(*self.key).agg(F.max(RUN).alias("newest_run"))
             rows = skew_join(rows, newest, self.key, "left").where(f"newest_run IS NULL OR newest_run = {RUN}")
         return rows.select(*oldest.drop(RUN).columns)
 
@@ -220,6 +227,27 @@ class RunTable:
                 cover[RUN].append(run)
         return cover
 
+    def _replacing_keys(self, runs: list[int]) -> DataFrame:
+        """With their ``run_no``, the keys that these runs list as replaced, and all keys of those without a list."""
+        cover = self._cover(runs)
+        listed = [run for run in cover[RUN] if self._folder(f"{RUN}={run}/{_REPLACED}").exists()]
+        cover[RUN] = [run for run in cover[RUN] if run not in listed]
+        parts = [self._scan(kind, labels).select(*self.key, RUN) for kind, labels in cover.items() if labels]
+        for run in listed:
+            parts.append(self._keys_in(f"{self.path}/{RUN}={run}/{_REPLACED}").withColumn(RUN, F.lit(run)))
+        return union_all(parts)
+
+    def _list_replaced_keys(self, pending: str) -> None:
+        kind, bulk, later = self._layers()
+        if bulk and Folder(self.spark, pending).size() > _LARGE_RUN_BYTES:
+            stored = self._scan(kind, bulk).unionByName(self._scan_runs(later)).select(*self.key)
+            replaced = skew_join(stored, self._keys_in(pending).distinct(), self.key, "left_semi")
+            replaced.distinct().write.parquet(f"{pending}/{_REPLACED}")
+
+    def _keys_in(self, path: str) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        return self.spark.read.schema(StructType([fields[name] for name in self.key])).parquet(path).select(*self.key)
+
     def _scan_runs(self, runs: list[int]) -> DataFrame:
         cover = self._cover(runs)
         singles = self._scan(RUN, cover[RUN])
@@ -258,5 +286,7 @@ class RunTable:
             rows = rows.hint("rebalance")
         rows = rows.sortWithinPartitions(*partitions, *self.sorted_by) if self.sorted_by else rows
         rows.write.partitionBy(*partitions).parquet(pending, compression="zstd")
+        if self.key and kind == RUN:
+            self._list_replaced_keys(pending)
         Folder(self.spark, pending).rename(Folder(self.spark, target))
         _log.info("stored %s in %.1f s", target, time.monotonic() - started)
