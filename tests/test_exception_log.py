@@ -2,8 +2,9 @@
 
 from datetime import datetime
 
-from tests.support import rows_of
-from tillhouse.feeds import CUSTOMERS, LOADED_AT, ORDERS
+from tests.support import raw_frame, rows_of
+from tillhouse import workflow
+from tillhouse.feeds import CUSTOMERS, FEEDS, LOADED_AT, ORDERS
 from tillhouse.layers.exception_log import log_failures_by_load
 from tillhouse.sources.scratch import materialize
 
@@ -31,3 +32,14 @@ def test_sound_rows_stay_in_place_when_loads_are_logged(spark, warehouse, config
     logged = rows_of(warehouse.dq_exception_log.read(), "business_key", "error_type")
     assert logged == [("1", "REFERENCE"), ("2", "REFERENCE"), ("3", "VALUE_CHECK")]
     assert "Exchange hashpartitioning" not in write_plans("dq_exception_log")
+
+
+def test_sound_rows_stay_in_place_when_a_whole_run_is_logged(spark, warehouse, configure, write_plans):
+    configure(SMALL_BROADCASTS)
+    idle = {feed: raw_frame(spark, feed, []) for feed in FEEDS}
+    workflow.backfill_raw(warehouse, idle | dict(zip((CUSTOMERS, ORDERS), customers_and_orders(spark))))
+    workflow.validate(warehouse, datetime(2025, 1, 1))
+
+    logged = rows_of(warehouse.dq_exception_log.read(), "business_key", "error_type")
+    assert logged == [("1", "REFERENCE"), ("3", "VALUE_CHECK")]
+    assert "Exchange hashpartitioning" not in write_plans("dq_exception_log")

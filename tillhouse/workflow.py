@@ -21,7 +21,7 @@ from tillhouse.layers.dimensions import calendar
 from tillhouse.layers.exception_log import failed_checks, log_failures_by_load
 from tillhouse.layers.star import load_star
 from tillhouse.layers.validation import Intake, validate_new_rows
-from tillhouse.operators.joins import referenced_by, union_all
+from tillhouse.operators.joins import union_all
 from tillhouse.sources.landing import FILES_PER_BATCH
 from tillhouse.sources.run_table import NO_RUN
 from tillhouse.sources.scratch import scratch_scope
@@ -104,13 +104,9 @@ def validate(warehouse: Warehouse, run_time: datetime, by_load: bool = False) ->
     raw = {feed: warehouse.raw(feed).written(after=consumed) for feed in FEEDS}
 
     def failures(intake: Intake) -> DataFrame:
-        parents = {}
-        for relation in intake.feed.relations:
-            parents[relation.parent] = warehouse.validated(relation.parent).read(run)
-            # The first run points to nearly all parents, so narrowing them would only add work.
-            if finished != NO_RUN:
-                parents[relation.parent] = referenced_by(parents[relation.parent], intake.latest, relation.column)
-        found = failed_checks(intake.feed, intake.raw, intake.latest, parents, run_time)
+        feed = intake.feed
+        parents = {relation.parent: warehouse.validated(relation.parent).read(run) for relation in feed.relations}
+        found = failed_checks(feed, intake.raw, intake.latest, parents, run_time, screened=True)
         return found.limit(0) if intake.used_fallback else found
 
     with scratch_scope():
@@ -120,7 +116,7 @@ def validate(warehouse: Warehouse, run_time: datetime, by_load: bool = False) ->
             chosen = {each.feed: each.latest.limit(0) if each.used_fallback else each.latest for each in intakes}
             log_failures_by_load(warehouse, run, new, run_time, chosen)
         else:
-            log.write(run, union_all(map(failures, intakes)))
+            log.write(run, union_all(concurrently(warehouse.spark, (partial(failures, each) for each in intakes))))
 
 
 def _refuse_task_chain(warehouse: Warehouse) -> None:
