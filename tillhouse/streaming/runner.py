@@ -33,8 +33,8 @@ def raw_streams(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
 def split_by_feed(batch: DataFrame, feeds: Sequence[Feed]) -> dict[Feed, DataFrame]:
     """A batch of :func:`raw_streams` as one table per feed.
 
-    Filters cannot reach into a micro-batch. Each of its tasks reads one feed, so once it is stored, Parquet's statistics
-    let a reader skip the files of the others. Folders by feed would make Spark sort the whole batch.
+    Filters cannot reach into a micro-batch. Each of its tasks reads one feed, so once it is stored, Parquet's
+    statistics let a reader skip the files of the others. Folders by feed would make Spark sort the whole batch.
     """
     stored = materialize(batch, compression="zstd")
     return {feed: stored.where(F.col("feed") == feed.name).select(*feed.columns, LOADED_AT) for feed in feeds}
